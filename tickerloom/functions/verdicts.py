@@ -1,0 +1,28 @@
+"""Turn model output into the classes, directions and signed scores that people read."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_probability(p_up: Column) -> Column:
+    """Tell whether a value lies in [0, 1]. NaN does not, as Spark sorts it above all numbers."""
+    return p_up.between(0.0, 1.0)
+
+
+def predicted_class(p_up: Column) -> Column:
+    """Give 1 for a predicted rise, else 0. Even odds are no rise."""
+    return (p_up > 0.5).cast("int")
+
+
+def direction_and_confidence(p_up: Column) -> dict[str, Column]:
+    """Give the more likely direction and its probability, to four decimals with halves to even."""
+    return {
+        "direction": F.when(p_up > 0.5, "up").when(p_up <= 0.5, "down"),
+        "confidence": F.bround(F.greatest(p_up, 1 - p_up), 4),
+    }
+
+
+def signed_sentiment(label: Column, score: Column) -> Column:
+    """Give plus the score for good news, minus it for bad news, and 0 for anything else."""
+    signed = F.when(label == "positive", score).when(label == "negative", -score)
+    return F.coalesce(signed, F.lit(0.0))

@@ -1,0 +1,26 @@
+"""Submit independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 4
+
+
+def run_together(
+    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``task`` to each item, a few at a time, and return the results in order.
+
+    Fitting a model is a long chain of short jobs that leaves executors idle in between, so
+    several fits take little longer than one. Job groups and tags carry over to each thread.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        return [result.result() for result in pending]

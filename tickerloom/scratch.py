@@ -1,0 +1,58 @@
+"""Intermediate results: where they go, and how they outlive a lost executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerloom.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach, and let Spark checkpoint into it.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session that runs on a single
+    machine falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="tickerloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared one. It lasts until the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage and return a scan of the result.
+
+    This cuts the lineage, survives the loss of any executor, lets each later pass read only
+    the columns it needs, and gives the planner a true size for choosing joins.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for the actions inside the block; lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

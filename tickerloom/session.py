@@ -1,0 +1,26 @@
+"""A Spark session with the settings that suit these jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splitting a hot ticker is worth an extra shuffle further down the plan.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A news reply that repeats a JSON member is still a reply.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("tickerloom")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -1,0 +1,27 @@
+"""A folder of input tables, read with their declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerloom.schemas import INPUT_SCHEMAS
+from tickerloom.sources import store
+
+_STORED_INPUTS = {spec.name: spec for spec in (store.PRICES, store.NEWS, store.TRAINING_RUNS)}
+
+
+def table_path(folder: str, name: str) -> str:
+    """Give the Parquet file or folder that holds an input table."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one input table. If ``folder`` is a store that keeps it, its current rows are read."""
+    if name in _STORED_INPUTS:
+        stored = store.Store(spark, folder).table(_STORED_INPUTS[name])
+        if stored.exists():
+            return stored.read()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several input tables, in the order named."""
+    return [read_table(spark, folder, name) for name in names]

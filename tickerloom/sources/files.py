@@ -1,0 +1,69 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether a file or folder is there."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell a location out in full, so that it means the same from any working folder."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a pattern, in order."""
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """Read one file whole."""
+    system, path = _locate(spark, location)
+    if not system.exists(path):
+        raise FileNotFoundError(location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small UTF-8 file."""
+    return read_bytes(spark, location).decode()
+
+
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
+    system, path = _locate(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not system.rename(draft, path):
+        raise OSError(f"Could not create {location}.")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a uniquely named folder in ``parent``; only that new folder goes when Spark exits."""
+    location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return location

@@ -1,0 +1,17 @@
+"""Small tables of values that a job already holds, such as settings and fitted coefficients."""
+
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str
+) -> DataFrame:
+    """Make a table whose size the planner knows and that no Python worker has to unpack."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -1,0 +1,127 @@
+"""The store: every table that the jobs keep, under one location."""
+
+from pyspark.sql import SparkSession
+
+from tickerloom import schemas
+from tickerloom.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
+    DATE,
+    DOUBLE,
+    FEATURES,
+    HEADLINE_KEY,
+    INT,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    schema,
+)
+from tickerloom.sources.table import Table, TableSpec
+
+PRICES = TableSpec("prices", schemas.PRICES, BAR_KEY, ("id", *BAR_KEY), time_column="date")
+NEWS = TableSpec(
+    "news", schemas.NEWS, HEADLINE_KEY, ("id", "published", *HEADLINE_KEY), time_column="published"
+)
+FEATURE_ROWS = TableSpec(
+    "features",
+    schema(
+        id=LONG,
+        ticker=STRING,
+        date=DATE,
+        **dict.fromkeys(FEATURES, DOUBLE),
+        target=INT,
+        created_at=TIMESTAMP,
+    ),
+    BAR_KEY,
+    ("id", *BAR_KEY),
+    time_column="date",
+)
+DOWNLOADED_BARS = TableSpec(
+    "downloaded_bars",
+    schema(download_id=LONG, line_no=INT, ticker=STRING, date=DATE, **BAR_VALUES),
+    ("download_id", "line_no"),
+    time_column="date",
+)
+HEADLINE_SCORES = TableSpec("headline_scores", schema(title=STRING, sentiment=DOUBLE), ("title",))
+
+REJECTED_BARS = TableSpec(
+    "rejected_bars",
+    schema(**{field.name: field.dataType for field in schemas.VENDOR_BARS}, reason=STRING),
+    ("arrival_id",),
+)
+REJECTED_LINES = TableSpec(
+    "rejected_lines",
+    schema(download_id=LONG, line_no=INT, ticker=STRING, status=STRING, line=STRING),
+    ("download_id", "line_no"),
+)
+REJECTED_ARTICLES = TableSpec(
+    "rejected_articles",
+    schema(response_id=LONG, position=INT, ticker=STRING, reason=STRING),
+    ("response_id", "position"),
+)
+
+TRAINING_RUNS = TableSpec("training_runs", schemas.TRAINING_RUNS, ("run_id",))
+PUBLISHED_MODEL = TableSpec(
+    "published_model", schema(run_id=STRING, model_path=STRING, created_at=TIMESTAMP), ("run_id",)
+)
+
+_VERDICT = {"direction": STRING, "confidence": DOUBLE}
+FORECASTS = TableSpec(
+    "forecasts",
+    schema(
+        id=LONG,
+        ticker=STRING,
+        feature_date=DATE,
+        p_up=DOUBLE,
+        **_VERDICT,
+        prediction_date=DATE,
+        run_id=STRING,
+        created_at=TIMESTAMP,
+    ),
+    ("ticker", "prediction_date"),
+    time_column="prediction_date",
+)
+HORIZON_FORECASTS = TableSpec(
+    "horizon_forecasts",
+    schema(ticker=STRING, horizon=INT, feature_date=DATE, train_rows=LONG, p_up=DOUBLE, **_VERDICT),
+    ("ticker", "horizon"),
+)
+ANSWERS = TableSpec(
+    "answers",
+    schema(
+        request_id=LONG,
+        ticker=STRING,
+        status=STRING,
+        feature_date=DATE,
+        **_VERDICT,
+        prediction_date=DATE,
+    ),
+    ("request_id",),
+)
+
+
+class Store:
+    """The tables and saved models under ``location``. Opening a store touches no file."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.models_folder = f"{self.location}/models"
+
+        self.prices = self.table(PRICES)
+        self.news = self.table(NEWS)
+        self.features = self.table(FEATURE_ROWS)
+        self.downloaded_bars = self.table(DOWNLOADED_BARS)
+        self.headline_scores = self.table(HEADLINE_SCORES)
+        self.rejected_bars = self.table(REJECTED_BARS)
+        self.rejected_lines = self.table(REJECTED_LINES)
+        self.rejected_articles = self.table(REJECTED_ARTICLES)
+        self.training_runs = self.table(TRAINING_RUNS)
+        self.published_model = self.table(PUBLISHED_MODEL)
+        self.forecasts = self.table(FORECASTS)
+        self.horizon_forecasts = self.table(HORIZON_FORECASTS)
+        self.answers = self.table(ANSWERS)
+
+    def table(self, spec: TableSpec) -> Table:
+        """Open the store's table of that name."""
+        return Table(self.spark, f"{self.location}/{spec.name}", spec)

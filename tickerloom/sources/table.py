@@ -1,0 +1,229 @@
+"""Keyed Parquet tables that can be written again after a failure.
+
+Plain Parquet has no keys and no transactions, so every write goes to a new ``batch=...`` folder,
+which counts once Spark has put its ``_SUCCESS`` marker there. A write that stops half way is
+never read, and no file is rewritten or removed. Updates and deletions are batches too: readers
+let the newest version of a key win. A table takes one writer at a time.
+"""
+
+import json
+import re
+import uuid
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
+
+from tickerloom import schemas
+from tickerloom.functions.dates import utc_now
+from tickerloom.operators.keys import first_per_key, narrow_to_keys, new_rows
+from tickerloom.scratch import cached
+from tickerloom.sources import files
+
+_APPEND, _CHANGE, _SNAPSHOT = "append", "change", "snapshot"
+_LAYOUT = schemas.schema(_deleted=BooleanType(), batch=schemas.STRING, year=schemas.INT)
+_LABEL = re.compile(r"[A-Za-z0-9_.-]*")
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's columns and rules. Files are partitioned by the year of ``time_column``."""
+
+    name: str
+    schema: StructType
+    key: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    time_column: str | None = None
+
+
+class _Batch(NamedTuple):
+    path: str
+    number: int
+    kind: str
+    label: str
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Batch":
+        path = marker.removesuffix("/_SUCCESS")
+        number, kind, _attempt, label = path.rpartition("batch=")[2].split(".", 3)
+        return cls(path, int(number), kind, label)
+
+
+class Table:
+    """One stored table.
+
+    Writers create the table if it is missing, fill in ``id`` and ``created_at`` where the schema
+    has them and the rows do not, and return the written rows as read back. A ``label`` names a
+    write, so that a restarted job can find what it already did.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self.spark = spark
+        self.path = path
+        self.spec = spec
+        self._definition_file = f"{path}/_table.json"
+
+    def exists(self) -> bool:
+        """Tell whether the table has been created."""
+        return files.exists(self.spark, self._definition_file)
+
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Create the table, holding a copy of ``rows`` if given. An existing one is left alone."""
+        if self.exists():
+            return
+        if rows is not None:
+            self._write_batch(rows, _SNAPSHOT, "")
+        self._define(history=None)
+
+    def adopt(self, history: str) -> None:
+        """Create the table on top of existing Parquet files, which are read where they lie."""
+        if not self.exists():
+            self._define(history=files.qualified(self.spark, history))
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """Return the current rows, optionally from a day on. Later writes do not show in them."""
+        batches = self._live_batches()
+        kinds = [batch.kind for batch in batches]
+        settled = kinds.index(_CHANGE) if _CHANGE in kinds else len(batches)
+        rows = self._scan(batches[:settled], since, self._history(batches))
+        if settled < len(batches):
+            changes = self._scan(batches[settled:], since)
+            newest = first_per_key(changes, self.spec.key, F.desc("batch"))
+            kept = newest.where(F.col("_deleted").isNull())
+            rows = new_rows(rows, changes, self.spec.key).unionByName(kept)
+        return rows.select(self.spec.schema.names)
+
+    def read_near(self, wanted: DataFrame, key: tuple[str, ...] | None = None) -> DataFrame:
+        """Return at least the rows that share a key with ``wanted``, which should be cached."""
+        key = key or self.spec.key
+        time_column = self.spec.time_column
+        since = wanted.agg(F.min(time_column)).first()[0] if time_column in key else None
+        return narrow_to_keys(self.read(since), wanted, key)
+
+    def has_label(self, label: str) -> bool:
+        """Tell whether a write with this label has been committed."""
+        return any(batch.label == label for batch in self._batches())
+
+    def read_label(self, label: str) -> DataFrame:
+        """Return the rows that the writes with this label added."""
+        return self._written([batch for batch in self._batches() if batch.label == label])
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows whose keys are known to be distinct and new."""
+        return self._write_if_any(rows, _APPEND, label)
+
+    def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add those of ``rows``, distinct on the key, whose key is not stored yet."""
+        if self._is_blank():
+            return self.append(rows, label)
+        with cached(rows):
+            return self.append(new_rows(rows, self.read_near(rows), self.spec.key), label)
+
+    def upsert(
+        self, rows: DataFrame, label: str = "", delete: DataFrame | None = None
+    ) -> DataFrame:
+        """Insert or replace ``rows``, and remove the keys of ``delete``, in one step."""
+        if self._is_blank():
+            return self.append(rows, label)
+        if delete is not None:
+            removals = delete.select(*self.spec.key, F.lit(True).alias("_deleted"))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        return self._write_if_any(rows, _CHANGE, label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make ``rows`` the table's whole content."""
+        batch = self._write_batch(rows, _SNAPSHOT, label)
+        self.create()
+        return self._written([batch])
+
+    def compact(self) -> list[str]:
+        """Fold all batches into one, and list the folders that readers no longer need."""
+        if len(self._live_batches()) > 1:
+            self.replace(self.read())
+        live = self._live_batches()
+        return [batch.path for batch in self._batches() if batch not in live]
+
+    def _define(self, history: str | None) -> None:
+        definition = {"schema": self.spec.schema.simpleString(), "history": history}
+        files.write_new(self.spark, self._definition_file, json.dumps(definition).encode())
+
+    def _history(self, live: list[_Batch]) -> str | None:
+        """Check the table's definition and give the adopted files, unless they were superseded."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no {self.spec.name} table at {self.path}.")
+        definition = json.loads(files.read_text(self.spark, self._definition_file))
+        if definition["schema"] != self.spec.schema.simpleString():
+            raise ValueError(f"{self.path} holds other columns: {definition['schema']}.")
+        return None if live and live[0].kind == _SNAPSHOT else definition["history"]
+
+    def _is_blank(self) -> bool:
+        return not self.exists() or not (self._batches() or self._history([]))
+
+    def _batches(self) -> list[_Batch]:
+        markers = files.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return [_Batch.from_marker(marker) for marker in markers]
+
+    def _live_batches(self) -> list[_Batch]:
+        batches = self._batches()
+        snapshots = [index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT]
+        return batches[max(snapshots, default=0) :]
+
+    def _scan(
+        self, batches: list[_Batch], since: date | None = None, history: str | None = None
+    ) -> DataFrame:
+        """Read every row of some batches, superseded or not, with the layout columns."""
+        layout = StructType(self.spec.schema.fields + _LAYOUT.fields)
+        reader = self.spark.read.schema(layout)
+        if batches:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(batch.path for batch in batches))
+        if since:
+            rows = rows.where(F.col("year") >= since.year)
+        if history:
+            adopted = self.spark.read.schema(self.spec.schema).parquet(history)
+            rows = rows.unionByName(adopted, allowMissingColumns=True)
+        return rows.where(F.col(self.spec.time_column) >= since) if since else rows
+
+    def _written(self, batches: list[_Batch]) -> DataFrame:
+        return self._scan(batches).where(F.col("_deleted").isNull()).select(self.spec.schema.names)
+
+    def _write_if_any(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        self.create()
+        with cached(rows):
+            return self._written([self._write_batch(rows, kind, label)] if rows.count() else [])
+
+    def _write_batch(self, rows: DataFrame, kind: str, label: str) -> _Batch:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}.")
+        number = max((batch.number for batch in self._batches()), default=0) + 1
+        path = f"{self.path}/batch={number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
+
+        partitions = []
+        if self.spec.time_column:
+            rows, partitions = rows.withColumn("year", F.year(self.spec.time_column)), ["year"]
+        clustered = rows.hint("rebalance", *partitions, self.spec.key[0])
+        ordered = clustered.sortWithinPartitions(*partitions, *self.spec.key)
+        layout = [name for name in ("_deleted", *partitions) if name in rows.columns]
+        (
+            self._with_audit_columns(ordered)
+            .select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema), *layout)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(path, partitionBy=partitions)
+        )
+        return _Batch(path, number, kind, label)
+
+    def _with_audit_columns(self, rows: DataFrame) -> DataFrame:
+        """Give rows without them a load time, and an id above every id that the table holds."""
+        names = self.spec.schema.names
+        if "created_at" in names and "created_at" not in rows.columns:
+            rows = rows.withColumn("created_at", utc_now())
+        if "id" not in names:
+            return rows
+        live = self._live_batches()
+        stored = self._scan(live, history=self._history(live) if self.exists() else None)
+        highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        fresh = highest + 1 + F.monotonically_increasing_id()
+        return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)

@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.from_arrow(pq.read_table(path)).create(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _same(left: object, right: object, tolerance: float) -> bool:
@@ -29,18 +29,20 @@ def _same(left: object, right: object, tolerance: float) -> bool:
     return left == right
 
 
-def _kind(column: pa.Field) -> str:
-    is_list = pa.types.is_list(column.type)
-    return f"list<{column.type.value_type}>" if is_list else str(column.type)
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [
+        (c.name, f"list<{c.type.value_type}>" if pa.types.is_list(c.type) else str(c.type))
+        for c in table.schema
+    ]
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any row order."""
     actual = result.toArrow()
-    assert [(c.name, _kind(c)) for c in actual.schema] == [(c.name, _kind(c)) for c in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
 
-    exact = [c.name for c in actual.schema if not (pa.types.is_floating(c.type) or pa.types.is_list(c.type))]
+    exact = [name for name, kind in _columns(actual) if not kind.startswith(("double", "list"))]
     order = [(name, "ascending") for name in exact]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         differing = [name for name in got if not _same(got[name], wanted[name], tolerance)]

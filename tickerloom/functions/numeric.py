@@ -20,6 +20,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def percent(part: str, whole: str) -> Column:
+    """Give one count as a percentage of another; null if that is 0."""
+    return F.try_divide(100 * F.col(part), whole)
+
+
 def is_infinite(value: Column | str) -> Column:
     """Tell whether a value is infinite, of either sign."""
     return F.abs(value) == math.inf

@@ -1,11 +1,9 @@
 """Keep the stored features table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.operators.keys import classify_changes
+from tickerloom.operators.keys import classify_changes, new_rows
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.scratch import cached
 from tickerloom.sources.store import Store
 
 
@@ -13,7 +11,7 @@ def save_features(store: Store, fresh: DataFrame, label: str = "") -> DataFrame:
     """Add the feature rows whose key is not stored, and return them. Stored rows never change."""
     if not store.features.exists():
         return store.features.replace(fresh, label)
-    return store.features.insert_new(fresh, label)
+    return store.features.append(new_rows(fresh, store.features.read(), BAR_KEY), label)
 
 
 def refresh_features(store: Store, fresh: DataFrame, label: str = "") -> DataFrame:
@@ -26,6 +24,5 @@ def refresh_features(store: Store, fresh: DataFrame, label: str = "") -> DataFra
         return store.features.replace(fresh, label)
     stored = store.features.read().drop("created_at")
     compared = classify_changes(fresh, stored, BAR_KEY, [*FEATURES, "target"], "full")
-    is_deleted = F.col("change") == "deleted"
-    with cached(compared.where(F.col("change") != "unchanged")) as changes:
-        return store.features.upsert(changes.where(~is_deleted), label, changes.where(is_deleted))
+    changes = compared.where("change != 'unchanged'")
+    return store.features.upsert(changes, label, delete="change = 'deleted'")

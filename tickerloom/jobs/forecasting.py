@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ def current_verdicts(store: Store) -> DataFrame:
     return to_verdicts(model.score(latest_rows(store.features.read())))
 
 
-def store_answers(store: Store, requests: DataFrame, verdicts: DataFrame, label: str = "") -> DataFrame:
+def store_answers(
+    store: Store, requests: DataFrame, verdicts: DataFrame, label: str = ""
+) -> DataFrame:
     """Answer the requests that have no stored answer yet, and return the new answers."""
     return store.answers.insert_new(answer_requests(requests, verdicts), label)
 
@@ -56,5 +58,5 @@ def forecast_horizons(
         described = {"horizon": F.lit(horizon), "train_rows": F.lit(training.row_count)}
         return to_verdicts(model.score(newest)).withColumns(described)
 
-    forecasts = run_together(store.spark, forecast, horizons)
+    forecasts = run_together(store.spark, *(partial(forecast, horizon) for horizon in horizons))
     return store.horizon_forecasts.replace(reduce(DataFrame.unionByName, forecasts))

@@ -3,26 +3,35 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.operators.keys import new_rows
 from tickerloom.operators.loading import due_wire_headlines, first_headlines
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.operators.sentiment import Scorer
+from tickerloom.parallel import run_together
 from tickerloom.schemas import HEADLINE_KEY
 from tickerloom.scratch import cached, materialize
 from tickerloom.sources.news_replies import accepted_articles, parse_replies, rejected_articles
 from tickerloom.sources.store import Store
 
 
-def load_replies(store: Store, assets: DataFrame, responses: DataFrame, label: str = "") -> DataFrame:
+def load_replies(
+    store: Store, assets: DataFrame, responses: DataFrame, label: str = ""
+) -> DataFrame:
     """Store each tracked ticker's unseen titles from the news service's replies; return them.
 
     Failed replies and malformed articles go to the ``rejected_articles`` table and affect no
     other row.
     """
     with cached(parse_replies(responses)) as parsed:
-        store.rejected_articles.insert_new(rejected_articles(parsed), label)
-        return store.news.insert_new(first_headlines(accepted_articles(parsed), assets), label)
+        headlines = first_headlines(accepted_articles(parsed), assets)
+        stored, _ = run_together(
+            store.spark,
+            lambda: store.news.insert_new(headlines, label),
+            lambda: store.rejected_articles.insert_new(rejected_articles(parsed), label),
+        )
+        return stored
 
 
 def load_wire(
@@ -39,8 +48,22 @@ def load_wire(
     return unseen
 
 
-def score_new_titles(store: Store, news: DataFrame, scorer: Scorer, label: str = "") -> DataFrame:
-    """Score the distinct titles that ``headline_scores`` lacks, add them, and return them."""
+def score_new_titles(store: Store, news: DataFrame, scorer: Scorer, model: str) -> DataFrame:
+    """Score the distinct titles that this ``model`` has not scored yet; store and return them."""
+    unscored = new_rows(news.select("title").distinct(), _stored_scores(store, model), ["title"])
+    return store.headline_scores.append(scorer(unscored).withColumn("model", F.lit(model)))
+
+
+def remembering(store: Store, scorer: Scorer, model: str) -> Scorer:
+    """Wrap a costly scorer so that it sees each title only once, in this run or any later one."""
+
+    def score(headlines: DataFrame) -> DataFrame:
+        score_new_titles(store, headlines, scorer, model)
+        return headlines.join(_stored_scores(store, model), "title")
+
+    return score
+
+
+def _stored_scores(store: Store, model: str) -> DataFrame:
     store.headline_scores.create()
-    unscored = new_rows(news.select("title").distinct(), store.headline_scores.read(), ["title"])
-    return store.headline_scores.append(scorer(unscored).select("title", "sentiment"), label)
+    return store.headline_scores.read().where(F.col("model") == model).drop("model")

@@ -1,27 +1,35 @@
 """Load landed bars into the stored prices table."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom.operators.keys import classify_changes
 from tickerloom.operators.loading import due_bars, first_deliveries, last_deliveries
+from tickerloom.parallel import run_together
 from tickerloom.schemas import BAR_KEY, BAR_VALUES
 from tickerloom.scratch import cached
 from tickerloom.sources.bar_feeds import parse_downloads, unkeyed_bars
 from tickerloom.sources.store import Store
 
 
+def _with_quarantine(
+    store: Store, landed: DataFrame, label: str, write_bars: Callable[[], DataFrame]
+) -> DataFrame:
+    """Write the good bars while rows without a ticker or date go to ``rejected_bars``."""
+    written, _ = run_together(
+        store.spark, write_bars, lambda: store.rejected_bars.insert_new(unkeyed_bars(landed), label)
+    )
+    return written
+
+
 def load_prices(
     store: Store, assets: DataFrame, landed: DataFrame, today: date, label: str = ""
 ) -> DataFrame:
-    """Append each tracked ticker's bars from its cursor through today, and return those added.
-
-    Rows without a ticker or date go to the ``rejected_bars`` table.
-    """
-    store.rejected_bars.insert_new(unkeyed_bars(landed), label)
-    return store.prices.append(due_bars(landed, assets, store.prices.read(), today), label)
+    """Append each tracked ticker's bars from its cursor through today, and return those added."""
+    due = due_bars(landed, assets, store.prices.read(), today)
+    return _with_quarantine(store, landed, label, lambda: store.prices.append(due, label))
 
 
 def merge_bars(store: Store, landed: DataFrame, label: str = "") -> DataFrame:
@@ -29,8 +37,8 @@ def merge_bars(store: Store, landed: DataFrame, label: str = "") -> DataFrame:
 
     This fills holes behind the cursor of ``load_prices``. It returns the rows added.
     """
-    store.rejected_bars.insert_new(unkeyed_bars(landed), label)
-    return store.prices.insert_new(first_deliveries(landed), label)
+    firsts = first_deliveries(landed)
+    return _with_quarantine(store, landed, label, lambda: store.prices.insert_new(firsts, label))
 
 
 def apply_revisions(store: Store, landed: DataFrame, label: str = "") -> DataFrame:
@@ -39,16 +47,21 @@ def apply_revisions(store: Store, landed: DataFrame, label: str = "") -> DataFra
     Only bars that are new or really differ are written. A revised bar keeps its id and gets a
     new load time, so that later jobs can see that it changed.
     """
-    store.rejected_bars.insert_new(unkeyed_bars(landed), label)
-    with cached(last_deliveries(landed)) as newest:
-        stored = store.prices.read_near(newest).drop("created_at")
-        compared = classify_changes(newest, stored, BAR_KEY, list(BAR_VALUES), "left")
-        return store.prices.upsert(compared.where(F.col("change") != "unchanged"), label)
+
+    def revise() -> DataFrame:
+        with cached(last_deliveries(landed)) as newest:
+            stored = store.prices.read_near(newest).drop("created_at")
+            compared = classify_changes(newest, stored, BAR_KEY, list(BAR_VALUES), "left")
+            return store.prices.upsert(compared.where("change != 'unchanged'"), label)
+
+    return _with_quarantine(store, landed, label, revise)
 
 
 def load_downloads(store: Store, downloads: DataFrame, label: str = "") -> None:
     """Parse price files: good lines go to ``downloaded_bars``, the others to ``rejected_lines``."""
-    is_good = F.col("status") == "ok"
     with cached(parse_downloads(downloads)) as lines:
-        store.rejected_lines.insert_new(lines.where(~is_good), label)
-        store.downloaded_bars.insert_new(lines.where(is_good), label)
+        run_together(
+            store.spark,
+            lambda: store.downloaded_bars.insert_new(lines.where("status = 'ok'"), label),
+            lambda: store.rejected_lines.insert_new(lines.where("status != 'ok'"), label),
+        )

@@ -5,6 +5,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ def compare_settings(
         model, results = trial
         return -results["f1"], model.settings.n_estimators, model.settings.max_depth
 
-    trials = [trial for group in run_together(store.spark, try_depth, depths) for trial in group]
+    by_depth = run_together(store.spark, *(partial(try_depth, depth) for depth in depths))
+    trials = [trial for group in by_depth for trial in group]
     best, _ = min(trials, key=rank)
     best_path = registry.new_model_path(store, SETTINGS_EXPERIMENT)
     best.save(best_path)
@@ -83,7 +85,8 @@ def compare_settings(
         parameters = run_parameters(model, validation)
         metrics = {name: results[name] for name in METRICS}
         path = best_path if model is best else None
-        runs.append(registry.Run(registry.new_run_id(), SETTINGS_EXPERIMENT, parameters, metrics, path))
+        run_id = registry.new_run_id()
+        runs.append(registry.Run(run_id, SETTINGS_EXPERIMENT, parameters, metrics, path))
         sizes = {"fit_rows": validation.training.row_count, "validation_rows": results["test_rows"]}
         rows.append({**parameters, **sizes, **metrics, "is_best": model is best})
     registry.record_runs(store, runs)
@@ -106,7 +109,8 @@ def walk_forward(
     known = features.where("outcome_known")
 
     def run_fold(start: date) -> dict[str, object]:
-        test = known.where((F.col("date") >= start) & (F.col("date") < F.add_months(F.lit(start), 3)))
+        end = F.add_months(F.lit(start), 3)
+        test = known.where((F.col("date") >= start) & (F.col("date") < end))
         up_rows, down_rows, _ = class_balance(test).first()
         fold = {"fold_start": start, "test_rows": up_rows + down_rows, "up_rows": up_rows}
         try:
@@ -116,9 +120,10 @@ def walk_forward(
         results = evaluate(DirectionModel.fit(training, settings), test)
         return {**fold, "train_rows": training.row_count, **results}
 
+    spark = features.sparkSession
     return literal_table(
-        features.sparkSession,
-        run_together(features.sparkSession, run_fold, fold_starts),
+        spark,
+        run_together(spark, *(partial(run_fold, start) for start in fold_starts)),
         f"fold_start date, train_rows bigint, test_rows bigint, up_rows bigint, {_RESULT_COLUMNS}",
     )
 
@@ -133,9 +138,10 @@ def sentiment_ablation(features: DataFrame, settings: BoostingSettings) -> DataF
         described = {"variant": variant, "feature_count": len(model.features)}
         return {**described, **run_parameters(model, holdout), **evaluate(model, holdout.test)}
 
+    spark = features.sparkSession
     return literal_table(
-        features.sparkSession,
-        run_together(features.sparkSession, run_variant, variants),
+        spark,
+        run_together(spark, *(partial(run_variant, variant) for variant in variants)),
         "variant string, feature_count int, n_estimators int, train_rows bigint, "
         f"test_rows bigint, {_RESULT_COLUMNS}",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.verdicts import predicted_class
 from tickerloom.operators.splits import class_balance, fittable
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.scratch import cached, shared_folder
+from tickerloom.scratch import shared_folder
 from tickerloom.sources import files
 
 # Every level of every tree is a Spark job. Tasks smaller than this mostly wait on scheduling,
@@ -57,7 +57,8 @@ def training_set(rows: DataFrame) -> TrainingSet:
     if not (up_rows and down_rows):
         raise SingleClassError(up_rows, down_rows)
     weight = F.when(F.col("target") == 1, positive_weight).otherwise(1.0)
-    return TrainingSet(finite_rows.withColumn("weight", weight), up_rows + down_rows, positive_weight)
+    weighted = finite_rows.withColumn("weight", weight)
+    return TrainingSet(weighted, up_rows + down_rows, positive_weight)
 
 
 def _task_count(training: TrainingSet) -> int:
@@ -88,7 +89,8 @@ class DirectionModel:
         """
         shared_folder(training.rows.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
-        laid_out = training.rows.repartition(_task_count(training), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+        dealt = training.rows.repartition(_task_count(training), *BAR_KEY)
+        laid_out = dealt.sortWithinPartitions(*BAR_KEY)
         learner = GBTClassifier(
             featuresCol="_vector",
             labelCol="target",
@@ -98,8 +100,7 @@ class DirectionModel:
             stepSize=settings.learning_rate,
             seed=settings.seed,
         )
-        with cached(assembler.transform(laid_out).select("_vector", "target", "weight")) as examples:
-            return cls(assembler, learner.fit(examples))
+        return cls(assembler, learner.fit(assembler.transform(laid_out)))
 
     @classmethod
     def load(
@@ -126,14 +127,16 @@ class DirectionModel:
     def settings(self) -> BoostingSettings:
         """The settings that the trees were really grown with."""
         trees = self._trees
-        return BoostingSettings(trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed())
+        return BoostingSettings(
+            trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()
+        )
 
     def importances(self) -> dict[str, float]:
         """Give each feature's share of the improvement that the splits achieve."""
         return dict(zip(self.features, self._trees.featureImportances.toArray().tolist()))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_up`` and the ``predicted`` class. Infinite features simply take the outer branch."""
+        """Add ``p_up`` and the ``predicted`` class. An infinite feature takes the outer branch."""
         p_up = vector_to_array("probability")[1]
         scored = self._trees.transform(self._assembler.transform(rows))
         return scored.select(*rows.columns, p_up.alias("p_up")).withColumn(
@@ -156,7 +159,8 @@ class DirectionModel:
             stop = min(start + step, total)
             group = self._tree_range(start, stop).setProbabilityCol("").setPredictionCol("")
             scored = group.setRawPredictionCol(f"_raw_{stop}").transform(scored)
-            scored = scored.withColumn(f"_margin_{stop}", margin + vector_to_array(f"_raw_{stop}")[1])
+            margin += vector_to_array(f"_raw_{stop}")[1]
+            scored = scored.withColumn(f"_margin_{stop}", margin)
             margin = F.col(f"_margin_{stop}")
             p_up = 1 / (1 + F.exp(-2 * margin))
             stages.append(F.struct(F.lit(stop).alias("trees"), p_up.alias("p_up")))
@@ -164,16 +168,16 @@ class DirectionModel:
 
     def _tree_range(self, start: int, stop: int) -> GBTClassificationModel:
         """Assemble some of the trees into a model. MLlib has this constructor in the JVM only."""
-        whole, jvm = self._trees._java_obj, SparkSession.active()._jvm
-        cut = jvm.java.util.Arrays.copyOfRange
-        part = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(),
-            cut(whole.trees(), start, stop),
-            cut(whole.treeWeights(), start, stop),
-            whole.numFeatures(),
-            whole.numClasses(),
+        gateway, whole = SparkSession.active().sparkContext._gateway, self._trees._java_obj
+        mllib = gateway.jvm.org.apache.spark.ml
+        trees = gateway.new_array(mllib.regression.DecisionTreeRegressionModel, stop - start)
+        gateway.jvm.System.arraycopy(whole.trees(), start, trees, 0, stop - start)
+        weights = gateway.jvm.java.util.Arrays.copyOfRange(whole.treeWeights(), start, stop)
+        part = mllib.classification.GBTClassificationModel(
+            whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses()
         )
         model = GBTClassificationModel(part)
-        for parameter, value in self._trees.extractParamMap({self._trees.maxIter: stop - start}).items():
+        parameters = self._trees.extractParamMap({self._trees.maxIter: stop - start})
+        for parameter, value in parameters.items():
             model.set(model.getParam(parameter.name), value)
         return model

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import scored_text, words
 from tickerloom.functions.verdicts import signed_sentiment
+from tickerloom.parallel import spread_text
 from tickerloom.scratch import cached
 from tickerloom.sources import files
 
@@ -28,7 +29,7 @@ def usable_labels(labelled: DataFrame) -> DataFrame:
 def _with_terms(headlines: DataFrame) -> DataFrame:
     """Add a title's words and word pairs. Pairs tell "fails to beat" from "beat"."""
     tokens = F.col("_words")
-    pairs = F.transform(tokens, lambda word, index: F.concat(word, F.lit(" "), F.get(tokens, index + 1)))
+    pairs = F.transform(tokens, lambda word, at: F.concat(word, F.lit(" "), F.get(tokens, at + 1)))
     worded = headlines.withColumn("_words", words(scored_text(F.coalesce("title", F.lit("")))))
     return worded.withColumn("_terms", F.concat(tokens, F.array_compact(pairs))).drop("_words")
 
@@ -41,10 +42,12 @@ class HeadlineModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "HeadlineModel":
-        """Learn from rows with a ``title`` and a ``label``; other labels than the three are ignored."""
+        """Learn from rows with a ``title`` and a ``label``, ignoring labels of no known class."""
         index = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
         examples = _with_terms(usable_labels(labelled)).select("_terms", index.alias("_class"))
-        counter = CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True)
+        counter = CountVectorizer(
+            inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True
+        )
         classifier = LogisticRegression(
             featuresCol="_counts",
             labelCol="_class",
@@ -58,7 +61,7 @@ class HeadlineModel:
         )
         with cached(examples):
             if examples.select("_class").distinct().count() < 2:
-                raise ValueError("A headline model needs labelled examples of at least two classes.")
+                raise ValueError("A headline model needs examples of at least two classes.")
             return cls(Pipeline(stages=[counter, classifier]).fit(examples))
 
     @classmethod
@@ -82,7 +85,7 @@ class HeadlineModel:
         score = F.when(titled, F.array_max(vector_to_array("_probabilities")))
         scores = {"label": label, "score": score, "sentiment": signed_sentiment(label, score)}
         return (
-            self._stages.transform(_with_terms(headlines))
+            self._stages.transform(_with_terms(spread_text(headlines)))
             .withColumns(scores)
             .drop("_terms", "_counts", "_margins", "_probabilities", "_predicted")
         )

@@ -2,11 +2,12 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import scored_text, words
 from tickerloom.operators.keys import join_lookup
+from tickerloom.parallel import spread_text
 
 # A headline whose weights add up to this much, either way, has the strongest score.
 FULL_STRENGTH = 8
@@ -29,7 +30,7 @@ class LexiconScorer:
         """Add ``label``, ``score`` and the signed ``sentiment`` of each ``title``."""
         weighed = self._join(headlines) if self._weights is None else self._look_up(headlines)
         net = F.col("_net")
-        sentiment = F.greatest(F.least(net, F.lit(FULL_STRENGTH)), F.lit(-FULL_STRENGTH)) / FULL_STRENGTH
+        sentiment = F.greatest(F.least(net / FULL_STRENGTH, F.lit(1.0)), F.lit(-1.0))
         label = F.when(net > 0, "positive").when(net < 0, "negative").otherwise("neutral")
         scores = {"label": label, "score": F.abs(sentiment), "sentiment": sentiment}
         return weighed.withColumns(scores).drop("_net")
@@ -37,15 +38,16 @@ class LexiconScorer:
     def _look_up(self, headlines: DataFrame) -> DataFrame:
         """Test words against a hash set first, as looking one up in a map is a linear search."""
         weights = F.from_json(F.lit(json.dumps(self._weights)), "map<string, int>")
-        net = F.aggregate(
-            words(scored_text("title")),
-            F.lit(0).cast("long"),
-            lambda total, word: total + F.when(word.isin(*self._weights), weights[word]).otherwise(0),
-        )
-        return headlines.withColumn("_net", net)
+
+        def add_weight(total: Column, word: Column) -> Column:
+            return total + F.when(word.isin(*self._weights), weights[word]).otherwise(0)
+
+        net = F.aggregate(words(scored_text("title")), F.lit(0).cast("long"), add_weight)
+        return spread_text(headlines).withColumn("_net", net)
 
     def _join(self, headlines: DataFrame) -> DataFrame:
         titles = headlines.select("title").distinct()
-        hits = titles.withColumn("word", F.explode(words(scored_text("title")))).join(self._lexicon, "word")
+        title_words = titles.withColumn("word", F.explode(words(scored_text("title"))))
+        hits = title_words.join(self._lexicon, "word")
         nets = hits.groupBy("title").agg(F.sum("weight").alias("_net"))
         return join_lookup(headlines, nets, ["title"], "left").fillna({"_net": 0})

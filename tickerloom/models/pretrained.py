@@ -35,7 +35,8 @@ def _classify_or_isolate(classify: Classifier, texts: list[str]) -> list[tuple]:
         if len(texts) == 1:
             return [(None, None)]
     middle = len(texts) // 2
-    return _classify_or_isolate(classify, texts[:middle]) + _classify_or_isolate(classify, texts[middle:])
+    halves = texts[:middle], texts[middle:]
+    return [verdict for half in halves for verdict in _classify_or_isolate(classify, half)]
 
 
 class PretrainedScorer:
@@ -50,7 +51,7 @@ class PretrainedScorer:
         self._batch_texts = batch_texts
 
     def __call__(self, headlines: DataFrame) -> DataFrame:
-        """Add ``label``, ``score`` and ``sentiment``. A title the model fails on is null, null, 0."""
+        """Add ``label``, ``score`` and ``sentiment``: null, null and 0 where the model fails."""
         load, size = self._load, self._batch_texts
 
         @F.pandas_udf("label string, score double")

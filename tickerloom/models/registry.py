@@ -61,7 +61,8 @@ def find_run(store: Store, run_id: str) -> Run | None:
 def publish(store: Store, run: Run) -> None:
     """Put a run's saved model into service, in one step."""
     pointer = [{"run_id": run.run_id, "model_path": run.model_path}]
-    store.published_model.replace(literal_table(store.spark, pointer, "run_id string, model_path string"))
+    rows = literal_table(store.spark, pointer, "run_id string, model_path string")
+    store.published_model.replace(rows)
 
 
 def published_model(store: Store) -> tuple[str, DirectionModel]:

@@ -1,9 +1,15 @@
-"""How much history is stored, and where it has holes."""
+"""How much history is stored, where it has holes, and which bars look wrong."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.series import following
+from tickerloom.functions.series import following, last_known
+from tickerloom.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
+
+# A close that moves by this factor overnight is more likely an unadjusted split than a trade.
+JUMP_FACTOR = Decimal("1.8")
 
 
 def _extent(rows: DataFrame, column: str, count: str, noun: str) -> DataFrame:
@@ -61,3 +67,28 @@ def missing_bars(assets: DataFrame, prices: DataFrame) -> DataFrame:
         .where(F.col("missing_days") > 0)
         .select("ticker", "gap_start", "gap_end", "missing_days")
     )
+
+
+def suspect_bars(prices: DataFrame, jump_factor: Decimal = JUMP_FACTOR) -> DataFrame:
+    """List the stored bars that look wrong, with their ``problems``.
+
+    Loads keep whatever the vendor sent, and one bad close distorts indicators for weeks. A jump
+    is measured from the last positive close, so that a gap or a zero cannot hide one.
+    """
+    high, low, close = F.col("high"), F.col("low"), F.col("close")
+    before = F.col("last_close")
+    checks = {
+        "missing_value": F.array_contains(F.array(*map(F.isnull, BAR_VALUES)), True),
+        "price_not_positive": F.least(*PRICE_COLUMNS) <= 0,
+        "no_volume": F.col("volume") <= 0,
+        "high_below_low": high < low,
+        "close_outside_range": (high >= low) & ~close.between(low, high),
+        "price_jump": (close > 0)
+        & ((close >= before * jump_factor) | (before >= close * jump_factor)),
+    }
+    problems = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    return (
+        prices.withColumn("last_close", last_known(F.when(close > 0, close), bars_back=1))
+        .select(*BAR_KEY, problems.alias("problems"))
+        .where(F.size("problems") > 0)
+    )

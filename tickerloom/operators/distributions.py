@@ -33,7 +33,8 @@ def _period_counts() -> list[Column]:
 
 def _histogram(values: DataFrame) -> DataFrame:
     """Count each period's values in a bucket (``_here``), below it (``_below``) and overall."""
-    counts = values.groupBy("feature", _bucket(F.col("value")).alias("bucket")).agg(*_period_counts())
+    bucketed = values.withColumn("bucket", _bucket(F.col("value")))
+    counts = bucketed.groupBy("feature", "bucket").agg(*_period_counts())
     ascending = Window.partitionBy("feature").orderBy("bucket")
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
@@ -86,7 +87,8 @@ def ks_distances(values: DataFrame) -> DataFrame:
         _share_through("baseline") - _share_below("current"),
         _share_through("current") - _share_below("baseline"),
     )
-    bounded = _histogram(values).withColumn("reached", F.max(gap).over(Window.partitionBy("feature")))
+    best_bound = F.max(gap).over(Window.partitionBy("feature"))
+    bounded = _histogram(values).withColumn("reached", best_bound)
     candidates = bounded.where(widest_possible >= F.col("reached"))
     return _refine(values, candidates).groupBy("feature").agg(F.max(gap).alias("ks_distance"))
 

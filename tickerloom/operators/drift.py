@@ -27,7 +27,8 @@ def drift_samples(features: DataFrame, today: date, current_days: int = CURRENT_
 
 def comparable(rows: DataFrame, features: Sequence[str] = INDICATORS) -> DataFrame:
     """Round the features for comparison, and turn infinite ones into null."""
-    return rows.withColumns({name: F.round(finite(F.col(name)), COMPARED_DECIMALS) for name in features})
+    rounded = {name: F.round(finite(F.col(name)), COMPARED_DECIMALS) for name in features}
+    return rows.withColumns(rounded)
 
 
 def feature_values(

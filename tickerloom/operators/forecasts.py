@@ -13,7 +13,7 @@ from tickerloom.operators.keys import join_lookup
 
 
 def to_verdicts(scored: DataFrame) -> DataFrame:
-    """Turn scored feature rows into ``feature_date``, ``p_up``, ``direction`` and ``confidence``."""
+    """Give scored feature rows as ``feature_date``, ``p_up``, ``direction`` and ``confidence``."""
     rows = scored.select("ticker", F.col("date").alias("feature_date"), "p_up")
     return rows.withColumns(direction_and_confidence(F.col("p_up")))
 
@@ -66,7 +66,8 @@ def unknown_tickers(requests: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     asked_for = prices.join(requests.select("ticker").distinct(), "ticker", "left_semi")
-    supply = with_indicators(asked_for).groupBy("ticker").agg(F.bool_or(is_complete()).alias("ready"))
+    bars = with_indicators(asked_for)
+    supply = bars.groupBy("ticker").agg(F.bool_or(is_complete()).alias("ready"))
     ready = F.col("ready")
     reason = F.when(ready.isNull(), "no_bars").when(~ready, "incomplete_history")
     judged = demand.join(supply, "ticker", "left").withColumn("reason", reason)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import finite, ratio
 from tickerloom.functions.series import bar_number, last_known, previous, rolling
 from tickerloom.operators.smoothing import Observation, with_exponential_means
+from tickerloom.schemas import INDICATOR_INPUTS
 
 SHORT_MEAN_BARS = 7
 LONG_MEAN_BARS = 21
@@ -37,11 +38,7 @@ Steps = list[dict[str, Column]]
 def _add(bars: DataFrame, *indicators: Steps) -> DataFrame:
     """Take the steps of several indicators side by side, then drop their working columns."""
     given = bars.columns
-    inputs = {
-        f"_{name}": F.col(name).cast("double")
-        for name in ("high", "low", "close", "volume")
-        if name in given
-    }
+    inputs = {f"_{name}": F.col(name).cast("double") for name in INDICATOR_INPUTS if name in given}
     rows = bars.withColumns(inputs)
     for steps in zip_longest(*indicators, fillvalue={}):
         rows = rows.withColumns(dict(ChainMap(*steps)))

@@ -38,15 +38,15 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
 
 
 def narrow_to_keys(
-    table: DataFrame, wanted: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_KEYS
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int
 ) -> DataFrame:
     """Shed, while scanning, rows of a large ``table`` that cannot join to ``wanted``.
 
-    The result is a superset of the matches, meant to feed an exact join. ``wanted`` is counted
-    now, so cache it. Up to ``limit`` rows, the hashes of its keys are broadcast as a filter and
-    the table is never shuffled whole; beyond that the table is returned as it is.
+    The result is a superset of the matches, meant to feed an exact join. If ``wanted_rows``, the
+    counted size of ``wanted``, is within the limit, the hashes of its keys are broadcast as a
+    filter and the table is never shuffled whole. Otherwise the table is returned as it is.
     """
-    if wanted.count() > limit:
+    if wanted_rows > MAX_BROADCAST_KEYS:
         return table
     hashes = wanted.select(F.xxhash64(*key).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")

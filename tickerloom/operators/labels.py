@@ -24,7 +24,7 @@ def with_next_move(bars: DataFrame) -> DataFrame:
     ahead = bars.withColumns({"next_date": following("date"), "next_close": following("close")})
     actual = _rose_to(F.col("next_close"))
     return ahead.withColumns(
-        {"actual": actual, "target": F.coalesce(actual, F.lit(0)), "outcome_known": actual.isNotNull()}
+        {"actual": actual, "target": F.zeroifnull(actual), "outcome_known": actual.isNotNull()}
     )
 
 

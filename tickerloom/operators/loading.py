@@ -63,6 +63,22 @@ def last_deliveries(landed: DataFrame) -> DataFrame:
     return _one_delivery(landed, newest=True)
 
 
+def combine_feeds(landed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pool the first delivery of each bar from the landed rows and from the parsed price files.
+
+    ``feeds`` says who had the bar: rows, files or both. The rows win where both did, and
+    ``close_difference`` then says by how much the files' close is higher.
+    """
+    first_lines = first_per_key(lines.where("status = 'ok'"), BAR_KEY, "download_id", "line_no")
+    rows = first_deliveries(landed).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("row"))
+    files = first_lines.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("line"))
+    row, line = F.col("row"), F.col("line")
+    feeds = F.when(line.isNull(), "rows").when(row.isNull(), "files").otherwise("both")
+    pooled = rows.join(files, list(BAR_KEY), "full").withColumn("bar", F.coalesce(row, line))
+    difference = (line["close"] - row["close"]).alias("close_difference")
+    return pooled.select(*BAR_KEY, feeds.alias("feeds"), "bar.*", difference)
+
+
 def due_bars(landed: DataFrame, assets: DataFrame, prices: DataFrame, today: date) -> DataFrame:
     """Keep the first arrival of each tracked ticker's bars from its cursor through today.
 

@@ -8,7 +8,7 @@ from tickerloom.operators.keys import first_per_key, join_lookup
 
 
 def anchored_phrases(assets: DataFrame) -> DataFrame:
-    """Give each asset's ``phrase`` as distinct words, and the ``word`` fewest other phrases share."""
+    """Give each asset's ``phrase`` as distinct words, and the ``word`` fewest phrases share."""
     phrases = assets.select("ticker", F.array_distinct(words("search_terms")).alias("phrase"))
     phrase_words = phrases.withColumn("word", F.explode("phrase"))
     uses = phrase_words.groupBy("word").agg(F.count("*").alias("uses"))

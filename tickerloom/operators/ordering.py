@@ -19,7 +19,8 @@ def _with_offsets(sizes: DataFrame) -> DataFrame:
     per shuffle partition, meet in one task. The cut is stored, since it comes from a sample and
     both sums must see the same one.
     """
-    sliced = materialize(sizes.repartitionByRange("ticker").withColumn("slice", F.spark_partition_id()))
+    ranges = sizes.repartitionByRange("ticker")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     totals = sliced.groupBy("slice").agg(F.sum("bars").alias("bars"))
     starts = totals.select("slice", _sum_before("bars", Window.orderBy("slice")).alias("start"))
     within = _sum_before("bars", Window.partitionBy("slice").orderBy("ticker"))

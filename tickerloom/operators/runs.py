@@ -10,7 +10,8 @@ PARAMETERS = ("n_estimators", "max_depth", "learning_rate")
 
 def _entry(entries: str, name: str) -> Column:
     """Give the value of a list's last entry with this name, or null."""
-    return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))["value"]
+    named = F.filter(entries, lambda entry: entry["name"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
 
 
 def run_metric(name: str) -> Column:

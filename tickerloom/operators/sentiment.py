@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import ratio_or_zero
+from tickerloom.functions.numeric import percent, ratio_or_zero
 from tickerloom.schemas import BAR_KEY
 
 # Adds ``label``, ``score`` and the signed ``sentiment`` to rows that have a ``title``.
@@ -86,7 +86,7 @@ def next_session_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def sentiment_trend(daily: DataFrame, days: int = TREND_DAYS) -> DataFrame:
-    """Give, for each day with news, the mean over the last ``days`` days and the ``days`` before."""
+    """Give, for each day with news, the mean of the last ``days`` days and of those before."""
     calendar = Window.partitionBy("ticker").orderBy(F.unix_date("date"))
     recent = calendar.rangeBetween(1 - days, 0)
     before = calendar.rangeBetween(1 - 2 * days, -days)
@@ -117,7 +117,7 @@ def sentiment_coverage(feature_keys: DataFrame, daily: DataFrame) -> DataFrame:
         "ticker",
         "feature_rows",
         "zero_rows",
-        F.try_divide(100 * F.col("zero_rows"), "feature_rows").alias("zero_percent"),
+        percent("zero_rows", "feature_rows").alias("zero_percent"),
         "no_news_rows",
         "unused_headlines",
     )

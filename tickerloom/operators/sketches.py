@@ -49,9 +49,8 @@ def monthly_drift_distance(features: DataFrame) -> DataFrame:
             F.kll_sketch_agg_double("value", _RANK_SKETCH_SIZE).alias("current"),
         )
     )
-    earlier = (
-        Window.partitionBy("feature").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    months = Window.partitionBy("feature").orderBy("month_start")
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     paired = monthly.withColumns(
         {
             "baseline_rows": F.sum("current_rows").over(earlier),
@@ -61,10 +60,11 @@ def monthly_drift_distance(features: DataFrame) -> DataFrame:
 
     key = ["month_start", "feature", "baseline_rows", "current_rows"]
     ranks = ", ".join(f"{(point + 0.5) / _RANK_POINTS}D" for point in range(_RANK_POINTS))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})"))
     points = paired.unpivot(key, ["baseline", "current"], "period", "sketch").select(
         *key,
         F.when(F.col("period") == "current", 1).otherwise(-1).alias("step"),
-        F.explode(F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})"))).alias("value"),
+        F.explode(quantiles).alias("value"),
     )
     lead = F.sum("step").over(Window.partitionBy("feature", "month_start").orderBy("value"))
     gaps = points.withColumn("gap", F.abs(lead) / _RANK_POINTS)

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numeric import percent
 from tickerloom.operators.features import infinite_features
 from tickerloom.operators.keys import top_per_key
 from tickerloom.schemas import BAR_KEY, FEATURES
@@ -22,7 +23,8 @@ def split_cutoff(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFr
     if not 0 < train_share < 1:
         raise ValueError(f"The training share must lie between 0 and 1, not {train_share}.")
     position = F.floor(F.size("dates") * train_share.numerator / train_share.denominator)
-    calendar = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    dates = rows.select("date").distinct()
+    calendar = dates.agg(F.sort_array(F.collect_list("date")).alias("dates"))
     return calendar.select(F.get("dates", position.cast("int")).alias("cutoff_date"))
 
 
@@ -60,7 +62,7 @@ def fittable(rows: DataFrame) -> DataFrame:
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
-    """Count ``up_rows`` and ``down_rows``, with the ``positive_weight`` that would even them out."""
+    """Count ``up_rows`` and ``down_rows``, with the ``positive_weight`` that evens them out."""
     counts = rows.agg(
         F.count_if(F.col("target") == 1).alias("up_rows"),
         F.count_if(F.col("target") == 0).alias("down_rows"),
@@ -129,5 +131,5 @@ def training_set_audit(daily_counts: DataFrame) -> DataFrame:
         F.try_divide("down_rows", "up_rows").alias("class_weight"),
         "infinite_cells",
         "zero_sentiment_rows",
-        F.try_divide(100 * F.col("zero_sentiment_rows"), "row_count").alias("zero_sentiment_percent"),
+        percent("zero_sentiment_rows", "row_count").alias("zero_sentiment_percent"),
     )

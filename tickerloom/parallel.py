@@ -1,26 +1,41 @@
-"""Submit independent Spark jobs side by side."""
+"""Keep the cluster's cores busy when a single job would leave them idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# Spark does not split a scan more finely than the first size. Compressed text is worth a task
+# of its own from the second on.
+_SMALLEST_SCAN_SPLIT = 4 << 20
+_TEXT_BYTES_PER_TASK = 256 << 10
 
-def run_together(
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``task`` to each item, a few at a time, and return the results in order.
 
-    Fitting a model is a long chain of short jobs that leaves executors idle in between, so
-    several fits take little longer than one. Job groups and tags carry over to each thread.
+def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """Run independent tasks, a few at a time, and return their results in order.
+
+    Fitting a model or committing a small table is a chain of short Spark jobs, so several take
+    little longer than one. Job groups and tags carry over to each thread.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [result.result() for result in pending]
+
+
+def spread_text(rows: DataFrame) -> DataFrame:
+    """Share out a table of texts that is too small for Spark to split, ahead of costly work on it.
+
+    A table large enough to occupy every core is returned as it is, with no shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SCAN_SPLIT else rows

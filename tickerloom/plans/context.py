@@ -5,9 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.jobs.news import remembering
 from tickerloom.models.direction import BoostingSettings
+from tickerloom.models.headlines import HeadlineModel
 from tickerloom.models.lexicon import LexiconScorer
+from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.operators.features import feature_rows
+from tickerloom.operators.sentiment import Scorer
 from tickerloom.scratch import scratch_folder
 from tickerloom.sources import files
 from tickerloom.sources.dataset import read_table, read_tables, table_path
@@ -20,14 +24,14 @@ EARLIER_LOAD = datetime(2025, 6, 14)
 
 # Trees in the published model, and in each model of a plan that fits several side by side.
 WEEKLY_TREES = BoostingSettings().n_estimators
-STUDY_TREES = 30
+STUDY_TREES = 20
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
     """Open a store. Where it lacks prices or news, it starts from those of the data folder."""
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     for table in (store.prices, store.news):
-        kept = Store(spark, data_dir).table(table.spec)
+        kept = Store(spark, data_dir).tables[table.spec.name]
         if kept.exists():
             table.create(kept.read())
         elif files.exists(spark, history := table_path(data_dir, table.spec.name)):
@@ -35,15 +39,28 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Sto
     return store
 
 
-def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
-    """Score headlines with the data folder's word list."""
-    return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+def headline_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Scorer:
+    """Score with the ONNX export or learned model in ``model_dir``, or else with the word list."""
+    if model_dir is None:
+        return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    if files.exists(spark, f"{model_dir}/model.onnx"):
+        return PretrainedScorer(onnx_classifier(spark, model_dir))
+    return HeadlineModel.load(spark, model_dir)
+
+
+def store_scorer(store: Store, data_dir: str, model_dir: str | None = None) -> Scorer:
+    """Choose a scorer like ``headline_scorer``, keeping a model's scores in the store.
+
+    The word list is cheaper to apply again than its scores are to look up.
+    """
+    scorer = headline_scorer(store.spark, data_dir, model_dir)
+    return remembering(store, scorer, model_dir) if model_dir else scorer
 
 
 def fresh_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """Compute the feature rows of the data folder's prices and news."""
     prices, news = read_tables(spark, data_dir, "prices", "news")
-    return feature_rows(prices, news, lexicon_scorer(spark, data_dir), *also)
+    return feature_rows(prices, news, headline_scorer(spark, data_dir), *also)
 
 
 def added_since(before: DataFrame) -> Column:

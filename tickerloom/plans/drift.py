@@ -85,4 +85,5 @@ def approx_drift_distance(
 
 def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow month by month how each feature relates to the next move."""
-    return drift.concept_drift(fresh_features(spark, data_dir, "outcome_known").where("outcome_known"))
+    features = fresh_features(spark, data_dir, "outcome_known")
+    return drift.concept_drift(features.where("outcome_known"))

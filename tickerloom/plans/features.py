@@ -21,17 +21,19 @@ from tickerloom.plans.context import (
     EARLIER_LOAD,
     added_since,
     fresh_features,
-    lexicon_scorer,
+    headline_scorer,
     open_store,
+    store_scorer,
 )
 from tickerloom.schemas import BAR_KEY, FEATURES
 from tickerloom.scratch import materialize, scratch_folder
-from tickerloom.sources.dataset import read_table, read_tables
+from tickerloom.sources.dataset import read_table
 
 
 def _features_as_of(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
-    prices, news = (loaded_before(rows, moment) for rows in read_tables(spark, data_dir, "prices", "news"))
-    return feature_rows(prices, news, lexicon_scorer(spark, data_dir))
+    prices = loaded_before(read_table(spark, data_dir, "prices"), moment)
+    news = loaded_before(read_table(spark, data_dir, "news"), moment)
+    return feature_rows(prices, news, headline_scorer(spark, data_dir))
 
 
 def _split_bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -39,10 +41,16 @@ def _split_bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return splits.with_split(materialize(bars.select(*BAR_KEY, *columns)))
 
 
-def feature_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Build and store the model's input: indicators, sentiment and label per ticker and day."""
     store = open_store(spark, data_dir, store_dir)
-    fresh = feature_rows(store.prices.read(), store.news.read(), lexicon_scorer(spark, data_dir))
+    scorer = store_scorer(store, data_dir, sentiment_model)
+    fresh = feature_rows(store.prices.read(), store.news.read(), scorer)
     feature_jobs.refresh_features(store, fresh)
     return store.features.read().select(*FEATURE_COLUMNS)
 
@@ -83,7 +91,8 @@ def stale_features(
     spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
 ) -> DataFrame:
     """Find the feature rows of an earlier load whose label or sentiment no longer holds."""
-    return stale_rows(_features_as_of(spark, data_dir, earlier_load), fresh_features(spark, data_dir))
+    stored = _features_as_of(spark, data_dir, earlier_load)
+    return stale_rows(stored, fresh_features(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +101,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split by date without leaks, setting aside unlabeled rows and those labelled by a test close."""
+    """Split by date, setting aside unlabeled rows and those whose label leaks a test close."""
     return splits.purge_split(_split_bars(spark, data_dir, "next_date", "actual"))
 
 
@@ -103,13 +112,13 @@ def split_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the size, dates, class balance, infinities and sentiment of both sets before fitting."""
+    """Check the size, dates, class balance, infinities and sentiment of both sets."""
     daily_counts = splits.daily_audit_counts(fresh_features(spark, data_dir))
     return splits.training_set_audit(materialize(daily_counts))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export model-ready vectors, labels and weights, in one folder for training and one for test."""
+    """Export model-ready vectors, labels and weights, with a folder each for train and test."""
     export_dir = export_dir or f"{scratch_folder(spark, 'export')}/matrix"
     matrix = splits.feature_matrix(splits.with_split(materialize(fresh_features(spark, data_dir))))
     matrix.write.partitionBy("split").parquet(export_dir)

@@ -12,7 +12,7 @@ from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.operators import sentiment
 from tickerloom.operators.features import complete_bars, loaded_before
 from tickerloom.operators.sketches import scoring_load
-from tickerloom.plans.context import EARLIER_LOAD, lexicon_scorer, open_store
+from tickerloom.plans.context import EARLIER_LOAD, headline_scorer, open_store
 from tickerloom.schemas import BAR_KEY
 from tickerloom.scratch import scratch_folder
 from tickerloom.sources.dataset import read_table
@@ -22,7 +22,7 @@ LABEL_CUTOFF = date(2025, 1, 1)
 
 
 def _scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lexicon_scorer(spark, data_dir)(read_table(spark, data_dir, "news"))
+    return headline_scorer(spark, data_dir)(read_table(spark, data_dir, "news"))
 
 
 def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +49,12 @@ def score_new_headlines(
     spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
 ) -> DataFrame:
     """Keep a table of title scores through two loads, and show which run scored each title."""
-    store, scorer = open_store(spark, data_dir, None), lexicon_scorer(spark, data_dir)
+    store, scorer = open_store(spark, data_dir, None), headline_scorer(spark, data_dir)
     news = store.news.read()
-    first = score_new_titles(store, loaded_before(news, earlier_load), scorer)
-    second = score_new_titles(store, news, scorer)
-    return first.withColumn("run_no", F.lit(1)).union(second.withColumn("run_no", F.lit(2)))
+    first = score_new_titles(store, loaded_before(news, earlier_load), scorer, "word_list")
+    second = score_new_titles(store, news, scorer, "word_list")
+    scores = first.withColumn("run_no", F.lit(1)).union(second.withColumn("run_no", F.lit(2)))
+    return scores.select("title", "sentiment", "run_no")
 
 
 def approx_scoring_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,18 +106,18 @@ def train_headline_classifier(
     label_cutoff: date = LABEL_CUTOFF,
 ) -> DataFrame:
     """Learn and save a sentiment model from the earlier labels, and try it on the later ones."""
-    model = HeadlineModel.load(spark, _train_headline_model(spark, data_dir, model_dir, label_cutoff))
+    model_dir = _train_headline_model(spark, data_dir, model_dir, label_cutoff)
+    model = HeadlineModel.load(spark, model_dir)
     labels = usable_labels(read_table(spark, data_dir, "headline_labels"))
     later = labels.where(F.col("labeled_on") >= label_cutoff).withColumnRenamed("label", "given")
-    return model(later).select(
-        "label_id", F.col("given").alias("label"), F.col("label").alias("predicted"), "score", "sentiment"
-    )
+    scored = model(later).select("label_id", "given", "label", "score", "sentiment")
+    return scored.toDF("label_id", "label", "predicted", "score", "sentiment")
 
 
 def learned_daily_sentiment(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Average a learned model's scores per ticker and day. Without a saved model, learn one first."""
+    """Average a learned model's scores per ticker and day, learning one if none is given."""
     model_dir = model_dir or _train_headline_model(spark, data_dir, None, LABEL_CUTOFF)
     scored = HeadlineModel.load(spark, model_dir)(read_table(spark, data_dir, "news"))
     return sentiment.daily_sentiment(

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs import forecasting, training, weekly
 from tickerloom.models.direction import BoostingSettings
 from tickerloom.operators import dashboard, forecasts
-from tickerloom.plans.context import AS_OF, STUDY_TREES, WEEKLY_TREES, lexicon_scorer, open_store
+from tickerloom.plans.context import (
+    AS_OF,
+    STUDY_TREES,
+    WEEKLY_TREES,
+    headline_scorer,
+    open_store,
+    store_scorer,
+)
 from tickerloom.sources.dataset import read_table, read_tables
 from tickerloom.sources.store import Store
 from tickerloom.streaming.replay import replay
@@ -19,7 +26,7 @@ def _serving_store(spark: SparkSession, data_dir: str, store_dir: str | None) ->
     if store_dir:
         return Store(spark, store_dir)
     store = open_store(spark, data_dir, None)
-    training.retrain(store, lexicon_scorer(spark, data_dir))
+    training.retrain(store, store_scorer(store, data_dir))
     return store
 
 
@@ -52,10 +59,15 @@ def stream_forecast_requests(
 
 
 def multi_horizon_forecast(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, trees: int = STUDY_TREES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    trees: int = STUDY_TREES,
 ) -> DataFrame:
     """Forecast every ticker's direction 1, 7 and 21 bars ahead, with one model per horizon."""
-    store, scorer = open_store(spark, data_dir, store_dir), lexicon_scorer(spark, data_dir)
+    store = open_store(spark, data_dir, store_dir)
+    scorer = store_scorer(store, data_dir, sentiment_model)
     return forecasting.forecast_horizons(store, scorer, BoostingSettings(trees))
 
 
@@ -64,13 +76,15 @@ def weekly_refresh(
     data_dir: str,
     store_dir: str | None = None,
     today: date = AS_OF,
+    sentiment_model: str | None = None,
     trees: int = WEEKLY_TREES,
 ) -> DataFrame:
     """Load both feeds, refresh the features, retrain, publish, and forecast every ticker."""
+    store = open_store(spark, data_dir, store_dir)
     return weekly.weekly_refresh(
-        open_store(spark, data_dir, store_dir),
+        store,
         *read_tables(spark, data_dir, "assets", "vendor_bars", "news_responses"),
-        lexicon_scorer(spark, data_dir),
+        store_scorer(store, data_dir, sentiment_model),
         today,
         BoostingSettings(trees),
     )
@@ -84,4 +98,4 @@ def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tracked asset's latest price, indicators, recent sentiment and last forecast."""
     tables = read_tables(spark, data_dir, "assets", "prices", "news", "prediction_log")
-    return dashboard.ticker_dashboard(*tables, lexicon_scorer(spark, data_dir))
+    return dashboard.ticker_dashboard(*tables, headline_scorer(spark, data_dir))

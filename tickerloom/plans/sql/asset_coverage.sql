@@ -3,7 +3,8 @@ WITH bars AS (
     FROM prices GROUP BY ticker
 ),
 headlines AS (
-    SELECT ticker, count(*) AS n, min(published) AS first_published, max(published) AS last_published
+    SELECT
+        ticker, count(*) AS n, min(published) AS first_published, max(published) AS last_published
     FROM news GROUP BY ticker
 )
 SELECT

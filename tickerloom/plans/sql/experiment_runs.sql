@@ -13,7 +13,9 @@ WITH flat AS (
 SELECT
     *,
     CASE WHEN f1 IS NOT NULL THEN CAST(1 + (
-        SELECT count(*) FROM flat other WHERE other.experiment = flat.experiment AND other.f1 > flat.f1
+        SELECT count(*) FROM flat other
+        WHERE other.experiment = flat.experiment AND other.f1 > flat.f1
     ) AS INT) END AS f1_rank,
-    row_number() OVER (PARTITION BY experiment ORDER BY created_at DESC, run_id DESC) = 1 AS is_latest
+    row_number() OVER (PARTITION BY experiment ORDER BY created_at DESC, run_id DESC) = 1
+        AS is_latest
 FROM flat

@@ -4,7 +4,8 @@ WITH lists AS (
     WHERE reason IS NULL
 ),
 elements AS (
-    SELECT response_id, ticker, unnest(articles) AS article, generate_subscripts(articles, 1) AS place
+    SELECT
+        response_id, ticker, unnest(articles) AS article, generate_subscripts(articles, 1) AS place
     FROM lists
 )
 SELECT

@@ -10,5 +10,6 @@ WITH means AS (
 )
 SELECT
     *,
-    CASE WHEN ma_21 = 0 THEN nullif(ma_7, 0) * CAST('inf' AS DOUBLE) ELSE ma_7 / ma_21 END AS ma_ratio
+    CASE WHEN ma_21 = 0 THEN nullif(ma_7, 0) * CAST('inf' AS DOUBLE) ELSE ma_7 / ma_21 END
+        AS ma_ratio
 FROM means

@@ -1,5 +1,5 @@
 WITH moves AS (
-    SELECT ticker, date, coalesce(close - lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) AS move
+    SELECT *, coalesce(close - lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) AS move
     FROM prices
 )
 SELECT

@@ -17,7 +17,8 @@ WITH counted AS (
     FROM news
 )
 SELECT
-    table_name, unnest(names) AS column_name, CAST(generate_subscripts(names, 1) AS INT) AS position,
+    table_name, unnest(names) AS column_name,
+    CAST(generate_subscripts(names, 1) AS INT) AS position,
     unnest(kinds) AS data_type, row_count, CAST(len(names) AS INT) AS column_count,
     row_count - unnest(filled) AS null_count
 FROM counted

@@ -9,7 +9,13 @@ from tickerloom.jobs import studies, training
 from tickerloom.models.baseline import logistic_coefficients
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.operators import runs, splits
-from tickerloom.plans.context import STUDY_TREES, WEEKLY_TREES, fresh_features, lexicon_scorer, open_store
+from tickerloom.plans.context import (
+    STUDY_TREES,
+    WEEKLY_TREES,
+    fresh_features,
+    open_store,
+    store_scorer,
+)
 from tickerloom.schemas import BAR_KEY
 from tickerloom.scratch import materialize, scratch_folder
 from tickerloom.sources.dataset import read_table
@@ -27,11 +33,16 @@ def _fit(spark: SparkSession, data_dir: str, trees: int) -> tuple[DirectionModel
 
 
 def retrain_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, trees: int = WEEKLY_TREES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    trees: int = WEEKLY_TREES,
 ) -> DataFrame:
     """Build features, fit and test the classifier, record the run and publish the model."""
     store = open_store(spark, data_dir, store_dir)
-    report = training.retrain(store, lexicon_scorer(spark, data_dir), BoostingSettings(trees))
+    scorer = store_scorer(store, data_dir, sentiment_model)
+    report = training.retrain(store, scorer, BoostingSettings(trees))
     return literal_table(
         spark,
         [report],

@@ -33,6 +33,17 @@ FEATURES = (
 )
 INDICATORS = tuple(name for name in FEATURES if name != "sentiment_score")
 
+# What the indicators read of a bar, and what they carry from one bar to the next.
+INDICATOR_INPUTS = ("high", "low", "close", "volume")
+INDICATOR_STATE = (
+    "known_close",
+    "known_volume",
+    "ema_12",
+    "ema_12_weight",
+    "ema_26",
+    "ema_26_weight",
+)
+
 
 def schema(**columns: T.DataType) -> T.StructType:
     """Build a schema from column names and types, in the order given."""

@@ -22,17 +22,18 @@ def unkeyed_bars(landed: DataFrame) -> DataFrame:
     """List each arrival that lacks its ticker or date once, with a ``reason``."""
     no_ticker, no_date = F.col("ticker").isNull(), F.col("date").isNull()
     reason = F.when(no_ticker, "missing_ticker").otherwise("missing_date")
-    return landed.where(no_ticker | no_date).dropDuplicates(["arrival_id"]).withColumn("reason", reason)
+    rejects = landed.where(no_ticker | no_date).dropDuplicates(["arrival_id"])
+    return rejects.withColumn("reason", reason)
 
 
 def with_stored_types(landed: DataFrame) -> DataFrame:
-    """Round a landed row's values to the stored types, and count the prices lost as ``lost_values``.
+    """Round a landed row's values to the stored types, and count its ``lost_values``.
 
     NaN, infinities and prices too large for the column become null. Implausible values stay.
     """
     stored = {name: F.col(name).try_cast(kind) for name, kind in BAR_VALUES.items()}
-    lost = sum((F.col(name).isNotNull() & stored[name].isNull()).cast("int") for name in PRICE_COLUMNS)
-    return landed.withColumns({**stored, "lost_values": lost})
+    lost = [F.col(name).isNotNull() & stored[name].isNull() for name in PRICE_COLUMNS]
+    return landed.withColumns({**stored, "lost_values": sum(flag.cast("int") for flag in lost)})
 
 
 def normalize_bars(landed: DataFrame) -> DataFrame:

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import INPUT_SCHEMAS
-from tickerloom.sources import store
-
-_STORED_INPUTS = {spec.name: spec for spec in (store.PRICES, store.NEWS, store.TRAINING_RUNS)}
+from tickerloom.sources.store import Store
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,12 +12,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table. If ``folder`` is a store that keeps it, its current rows are read."""
-    if name in _STORED_INPUTS:
-        stored = store.Store(spark, folder).table(_STORED_INPUTS[name])
-        if stored.exists():
-            return stored.read()
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one input table.
+
+    The folder may also be a store. What the store keeps is then read in its current state, and
+    its forecasts serve as the prediction log.
+    """
+    schema, store = INPUT_SCHEMAS[name], Store(spark, folder)
+    if name in store.tables and store.tables[name].exists():
+        return store.tables[name].read()
+    if name == "prediction_log" and store.forecasts.exists():
+        log = store.forecasts.read().withColumnsRenamed({"id": "log_id", "created_at": "logged_at"})
+        return log.select(schema.names)
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -65,7 +65,8 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     )
 
     members = {
-        name: F.try_variant_get("article", path, "variant") for name, path in ARTICLE_MEMBERS.items()
+        name: F.try_variant_get("article", path, "variant")
+        for name, path in ARTICLE_MEMBERS.items()
     }
     values = {name: _text(member) for name, member in members.items()}
     values["published"] = parse_clock_time(values["published"])
@@ -94,6 +95,6 @@ def accepted_articles(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_articles(parsed: DataFrame) -> DataFrame:
-    """List the failed replies and malformed articles of parsed replies, each with its ``reason``."""
+    """List the failed replies and malformed articles, each with its ``reason``."""
     rejects = parsed.where(~F.col("status").isin(ACCEPTED, EMPTY_REPLY))
     return rejects.select("response_id", "position", "ticker", F.col("status").alias("reason"))

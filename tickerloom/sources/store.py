@@ -1,8 +1,9 @@
-"""The store: every table that the jobs keep, under one location."""
+"""The store: every table that the jobs and streams keep, under one location."""
 
 from pyspark.sql import SparkSession
 
 from tickerloom import schemas
+from tickerloom.functions.metrics import METRICS
 from tickerloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -10,40 +11,52 @@ from tickerloom.schemas import (
     DOUBLE,
     FEATURES,
     HEADLINE_KEY,
+    INDICATOR_INPUTS,
+    INDICATOR_STATE,
+    INDICATORS,
     INT,
     LONG,
+    PRICE,
     STRING,
     TIMESTAMP,
     schema,
 )
 from tickerloom.sources.table import Table, TableSpec
 
+
+def _doubles(*names: str) -> dict:
+    return dict.fromkeys(names, DOUBLE)
+
+
+_BAR = {"ticker": STRING, "date": DATE}
+_VERDICT = {"direction": STRING, "confidence": DOUBLE}
+_DAILY_TOTALS = schema(**_BAR, headlines=LONG, sentiment_sum=DOUBLE, sentiment_score=DOUBLE)
+
+# Market data, and what is derived from it in batch.
 PRICES = TableSpec("prices", schemas.PRICES, BAR_KEY, ("id", *BAR_KEY), time_column="date")
 NEWS = TableSpec(
     "news", schemas.NEWS, HEADLINE_KEY, ("id", "published", *HEADLINE_KEY), time_column="published"
 )
 FEATURE_ROWS = TableSpec(
     "features",
-    schema(
-        id=LONG,
-        ticker=STRING,
-        date=DATE,
-        **dict.fromkeys(FEATURES, DOUBLE),
-        target=INT,
-        created_at=TIMESTAMP,
-    ),
+    schema(id=LONG, **_BAR, **_doubles(*FEATURES), target=INT, created_at=TIMESTAMP),
     BAR_KEY,
     ("id", *BAR_KEY),
     time_column="date",
 )
 DOWNLOADED_BARS = TableSpec(
     "downloaded_bars",
-    schema(download_id=LONG, line_no=INT, ticker=STRING, date=DATE, **BAR_VALUES),
+    schema(download_id=LONG, line_no=INT, **_BAR, **BAR_VALUES),
     ("download_id", "line_no"),
     time_column="date",
 )
-HEADLINE_SCORES = TableSpec("headline_scores", schema(title=STRING, sentiment=DOUBLE), ("title",))
+HEADLINE_SCORES = TableSpec(
+    "headline_scores",
+    schema(title=STRING, model=STRING, label=STRING, score=DOUBLE, sentiment=DOUBLE),
+    ("title", "model"),
+)
 
+# Quarantines.
 REJECTED_BARS = TableSpec(
     "rejected_bars",
     schema(**{field.name: field.dataType for field in schemas.VENDOR_BARS}, reason=STRING),
@@ -60,12 +73,11 @@ REJECTED_ARTICLES = TableSpec(
     ("response_id", "position"),
 )
 
-TRAINING_RUNS = TableSpec("training_runs", schemas.TRAINING_RUNS, ("run_id",))
+# Models and their forecasts.
+TRAINING_RUNS = TableSpec("training_runs", schemas.TRAINING_RUNS, ("run_id",), compact_after=32)
 PUBLISHED_MODEL = TableSpec(
     "published_model", schema(run_id=STRING, model_path=STRING, created_at=TIMESTAMP), ("run_id",)
 )
-
-_VERDICT = {"direction": STRING, "confidence": DOUBLE}
 FORECASTS = TableSpec(
     "forecasts",
     schema(
@@ -99,6 +111,54 @@ ANSWERS = TableSpec(
     ("request_id",),
 )
 
+# What the streams maintain, each followed by the state that it needs for that.
+DAILY_SENTIMENT = TableSpec("daily_sentiment", _DAILY_TOTALS, BAR_KEY, time_column="date")
+WIRE_SENTIMENT = TableSpec("wire_sentiment", _DAILY_TOTALS, BAR_KEY, time_column="date")
+WIRE_HEADLINES = TableSpec(
+    "wire_headlines",
+    schema(ticker=STRING, title=STRING, article_id=LONG, published=TIMESTAMP),
+    HEADLINE_KEY,
+)
+LIVE_INDICATORS = TableSpec(
+    "live_indicators",
+    schema(**_BAR, **_doubles(*INDICATORS, *INDICATOR_INPUTS, *INDICATOR_STATE)),
+    BAR_KEY,
+    time_column="date",
+)
+INDICATOR_TAILS = TableSpec(
+    "indicator_tails",
+    schema(**_BAR, position=INT, **_doubles(*INDICATOR_INPUTS, *INDICATOR_STATE)),
+    ("ticker", "position"),
+    compact_after=8,
+)
+WEEKLY_QUALITY = TableSpec(
+    "weekly_quality",
+    schema(
+        week_start=DATE,
+        judged=LONG,
+        pending=LONG,
+        **_doubles("up_rate", "predicted_up_rate", *METRICS),
+    ),
+    ("week_start",),
+    compact_after=32,
+)
+LIVE_OUTCOMES = TableSpec(
+    "live_outcomes",
+    schema(
+        ticker=STRING,
+        feature_date=DATE,
+        run_id=STRING,
+        log_id=LONG,
+        p_up=DOUBLE,
+        predicted=INT,
+        next_date=DATE,
+        actual=INT,
+    ),
+    ("ticker", "feature_date", "run_id"),
+    time_column="feature_date",
+)
+SEEN_CLOSES = TableSpec("seen_closes", schema(**_BAR, close=PRICE), BAR_KEY, time_column="date")
+
 
 class Store:
     """The tables and saved models under ``location``. Opening a store touches no file."""
@@ -107,21 +167,34 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self.models_folder = f"{self.location}/models"
+        self.checkpoints_folder = f"{self.location}/checkpoints"
+        self.tables: dict[str, Table] = {}
+
+        self.prices = self._open(PRICES)
+        self.news = self._open(NEWS)
+        self.features = self._open(FEATURE_ROWS)
+        self.downloaded_bars = self._open(DOWNLOADED_BARS)
+        self.headline_scores = self._open(HEADLINE_SCORES)
+
+        self.rejected_bars = self._open(REJECTED_BARS)
+        self.rejected_lines = self._open(REJECTED_LINES)
+        self.rejected_articles = self._open(REJECTED_ARTICLES)
+
+        self.training_runs = self._open(TRAINING_RUNS)
+        self.published_model = self._open(PUBLISHED_MODEL)
+        self.forecasts = self._open(FORECASTS)
+        self.horizon_forecasts = self._open(HORIZON_FORECASTS)
+        self.answers = self._open(ANSWERS)
+
+        self.daily_sentiment = self._open(DAILY_SENTIMENT)
+        self.wire_sentiment = self._open(WIRE_SENTIMENT)
+        self.wire_headlines = self._open(WIRE_HEADLINES)
+        self.live_indicators = self._open(LIVE_INDICATORS)
+        self.indicator_tails = self._open(INDICATOR_TAILS)
+        self.weekly_quality = self._open(WEEKLY_QUALITY)
+        self.live_outcomes = self._open(LIVE_OUTCOMES)
+        self.seen_closes = self._open(SEEN_CLOSES)
 
-        self.prices = self.table(PRICES)
-        self.news = self.table(NEWS)
-        self.features = self.table(FEATURE_ROWS)
-        self.downloaded_bars = self.table(DOWNLOADED_BARS)
-        self.headline_scores = self.table(HEADLINE_SCORES)
-        self.rejected_bars = self.table(REJECTED_BARS)
-        self.rejected_lines = self.table(REJECTED_LINES)
-        self.rejected_articles = self.table(REJECTED_ARTICLES)
-        self.training_runs = self.table(TRAINING_RUNS)
-        self.published_model = self.table(PUBLISHED_MODEL)
-        self.forecasts = self.table(FORECASTS)
-        self.horizon_forecasts = self.table(HORIZON_FORECASTS)
-        self.answers = self.table(ANSWERS)
-
-    def table(self, spec: TableSpec) -> Table:
-        """Open the store's table of that name."""
-        return Table(self.spark, f"{self.location}/{spec.name}", spec)
+    def _open(self, spec: TableSpec) -> Table:
+        self.tables[spec.name] = Table(self.spark, f"{self.location}/{spec.name}", spec)
+        return self.tables[spec.name]

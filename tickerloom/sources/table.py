@@ -1,9 +1,10 @@
 """Keyed Parquet tables that can be written again after a failure.
 
-Plain Parquet has no keys and no transactions, so every write goes to a new ``batch=...`` folder,
-which counts once Spark has put its ``_SUCCESS`` marker there. A write that stops half way is
-never read, and no file is rewritten or removed. Updates and deletions are batches too: readers
-let the newest version of a key win. A table takes one writer at a time.
+Plain Parquet has no keys and no transactions, so every write goes to a new ``batch=...``
+partition, which counts only once it holds a ``_COMMITTED`` marker. A write that stops half way is
+never read, a write without rows leaves nothing behind, and no file is rewritten or removed.
+Updates and deletions are batches too: readers let the newest version of a key win. A table takes
+one writer at a time.
 """
 
 import json
@@ -24,32 +25,42 @@ from tickerloom.scratch import cached
 from tickerloom.sources import files
 
 _APPEND, _CHANGE, _SNAPSHOT = "append", "change", "snapshot"
+_MARKER = "_COMMITTED"
 _LAYOUT = schemas.schema(_deleted=BooleanType(), batch=schemas.STRING, year=schemas.INT)
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and rules. Files are partitioned by the year of ``time_column``."""
+    """A table's columns and rules.
+
+    Files are partitioned by the year of ``time_column``. A table that is small next to its
+    stream of updates sets ``compact_after``, the number of batches at which it folds them.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     time_column: str | None = None
+    compact_after: int | None = None
 
 
 class _Batch(NamedTuple):
-    path: str
     number: int
     kind: str
+    attempt: str
     label: str
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Batch":
-        path = marker.removesuffix("/_SUCCESS")
-        number, kind, _attempt, label = path.rpartition("batch=")[2].split(".", 3)
-        return cls(path, int(number), kind, label)
+        name = marker.split("/")[-2].removeprefix("batch=")
+        number, kind, attempt, label = name.split("_", 3)
+        return cls(int(number), kind, attempt, label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}_{self.kind}_{self.attempt}_{self.label}"
 
 
 class Table:
@@ -75,7 +86,7 @@ class Table:
         if self.exists():
             return
         if rows is not None:
-            self._write_batch(rows, _SNAPSHOT, "")
+            self._commit(rows, _SNAPSHOT, "")
         self._define(history=None)
 
     def adopt(self, history: str) -> None:
@@ -100,20 +111,21 @@ class Table:
         """Return at least the rows that share a key with ``wanted``, which should be cached."""
         key = key or self.spec.key
         time_column = self.spec.time_column
-        since = wanted.agg(F.min(time_column)).first()[0] if time_column in key else None
-        return narrow_to_keys(self.read(since), wanted, key)
+        earliest = F.min(time_column) if time_column in key else F.lit(None)
+        wanted_rows, since = wanted.agg(F.count("*"), earliest).first()
+        return narrow_to_keys(self.read(since), wanted, key, wanted_rows)
 
     def has_label(self, label: str) -> bool:
-        """Tell whether a write with this label has been committed."""
+        """Tell whether rows have been committed under this label."""
         return any(batch.label == label for batch in self._batches())
 
     def read_label(self, label: str) -> DataFrame:
-        """Return the rows that the writes with this label added."""
+        """Return the rows that were committed under this label."""
         return self._written([batch for batch in self._batches() if batch.label == label])
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows whose keys are known to be distinct and new."""
-        return self._write_if_any(rows, _APPEND, label)
+        return self._extend(rows, _APPEND, label)
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of ``rows``, distinct on the key, whose key is not stored yet."""
@@ -122,29 +134,24 @@ class Table:
         with cached(rows):
             return self.append(new_rows(rows, self.read_near(rows), self.spec.key), label)
 
-    def upsert(
-        self, rows: DataFrame, label: str = "", delete: DataFrame | None = None
-    ) -> DataFrame:
-        """Insert or replace ``rows``, and remove the keys of ``delete``, in one step."""
-        if self._is_blank():
-            return self.append(rows, label)
-        if delete is not None:
-            removals = delete.select(*self.spec.key, F.lit(True).alias("_deleted"))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        return self._write_if_any(rows, _CHANGE, label)
+    def upsert(self, rows: DataFrame, label: str = "", delete: str | None = None) -> DataFrame:
+        """Insert or replace ``rows``. Those that meet the condition ``delete`` remove their key."""
+        if delete:
+            rows = rows.withColumn("_deleted", F.when(F.expr(delete), True))
+        return self._extend(rows, _APPEND if self._is_blank() and not delete else _CHANGE, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the table's whole content."""
-        batch = self._write_batch(rows, _SNAPSHOT, label)
+        """Make ``rows`` the table's whole content. They are written as they lie, unshuffled."""
+        written = self._commit(rows, _SNAPSHOT, label)
         self.create()
-        return self._written([batch])
+        return written
 
     def compact(self) -> list[str]:
         """Fold all batches into one, and list the folders that readers no longer need."""
         if len(self._live_batches()) > 1:
-            self.replace(self.read())
+            self.replace(self._clustered(self.read()))
         live = self._live_batches()
-        return [batch.path for batch in self._batches() if batch not in live]
+        return [self._folder(batch) for batch in self._batches() if batch not in live]
 
     def _define(self, history: str | None) -> None:
         definition = {"schema": self.spec.schema.simpleString(), "history": history}
@@ -160,10 +167,13 @@ class Table:
         return None if live and live[0].kind == _SNAPSHOT else definition["history"]
 
     def _is_blank(self) -> bool:
-        return not self.exists() or not (self._batches() or self._history([]))
+        return not self._batches() and not (self.exists() and self._history([]))
+
+    def _folder(self, batch: _Batch) -> str:
+        return f"{self.path}/batch={batch.name}"
 
     def _batches(self) -> list[_Batch]:
-        markers = files.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = files.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
         return [_Batch.from_marker(marker) for marker in markers]
 
     def _live_batches(self) -> list[_Batch]:
@@ -175,11 +185,10 @@ class Table:
         self, batches: list[_Batch], since: date | None = None, history: str | None = None
     ) -> DataFrame:
         """Read every row of some batches, superseded or not, with the layout columns."""
-        layout = StructType(self.spec.schema.fields + _LAYOUT.fields)
-        reader = self.spark.read.schema(layout)
+        reader = self.spark.read.schema(StructType(self.spec.schema.fields + _LAYOUT.fields))
         if batches:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*(batch.path for batch in batches))
+        rows = reader.parquet(*map(self._folder, batches))
         if since:
             rows = rows.where(F.col("year") >= since.year)
         if history:
@@ -188,32 +197,44 @@ class Table:
         return rows.where(F.col(self.spec.time_column) >= since) if since else rows
 
     def _written(self, batches: list[_Batch]) -> DataFrame:
-        return self._scan(batches).where(F.col("_deleted").isNull()).select(self.spec.schema.names)
+        return self._scan(batches).where("_deleted IS NULL").select(self.spec.schema.names)
 
-    def _write_if_any(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather rows into files of a useful size; Spark splits a key too large for one."""
+        return rows.hint("rebalance", self.spec.key[0])
+
+    def _extend(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         self.create()
-        with cached(rows):
-            return self._written([self._write_batch(rows, kind, label)] if rows.count() else [])
+        written = self._commit(self._clustered(rows), kind, label)
+        if self.spec.compact_after and len(self._live_batches()) >= self.spec.compact_after:
+            self.compact()
+        return written
 
-    def _write_batch(self, rows: DataFrame, kind: str, label: str) -> _Batch:
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}.")
         number = max((batch.number for batch in self._batches()), default=0) + 1
-        path = f"{self.path}/batch={number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
-
-        partitions = []
-        if self.spec.time_column:
-            rows, partitions = rows.withColumn("year", F.year(self.spec.time_column)), ["year"]
-        clustered = rows.hint("rebalance", *partitions, self.spec.key[0])
-        ordered = clustered.sortWithinPartitions(*partitions, *self.spec.key)
-        layout = [name for name in ("_deleted", *partitions) if name in rows.columns]
+        batch = _Batch(number, kind, uuid.uuid4().hex[:8], label)
+
+        time_column = self.spec.time_column
+        years = {"year": F.year(time_column)} if time_column else {}
+        stored = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.spec.schema]
+        if "_deleted" in rows.columns:
+            stored.append("_deleted")
+        # The batch name is added after the sort, which the writer drops if it involves a constant.
         (
-            self._with_audit_columns(ordered)
-            .select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema), *layout)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(path, partitionBy=partitions)
+            self._with_audit_columns(rows)
+            .selectExpr(*stored)
+            .withColumns(years)
+            .sortWithinPartitions(*years, *self.spec.key)
+            .withColumn("batch", F.lit(batch.name))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(self.path, mode="append", partitionBy=["batch", *years])
         )
-        return _Batch(path, number, kind, label)
+        if kind != _SNAPSHOT and not files.exists(self.spark, self._folder(batch)):
+            return self._written([])
+        files.write_new(self.spark, f"{self._folder(batch)}/{_MARKER}", b"")
+        return self._written([batch])
 
     def _with_audit_columns(self, rows: DataFrame) -> DataFrame:
         """Give rows without them a load time, and an id above every id that the table holds."""
@@ -222,8 +243,9 @@ class Table:
             rows = rows.withColumn("created_at", utc_now())
         if "id" not in names:
             return rows
-        live = self._live_batches()
-        stored = self._scan(live, history=self._history(live) if self.exists() else None)
-        highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        fresh = highest + 1 + F.monotonically_increasing_id()
+        fresh = F.monotonically_increasing_id() + 1
+        if self.exists():
+            live = self._live_batches()
+            stored = self._scan(live, history=self._history(live))
+            fresh += stored.agg(F.zeroifnull(F.max("id"))).scalar()
         return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)

@@ -1,9 +1,10 @@
 """Keep the nine indicators current as bars arrive, without recomputing whole histories.
 
 The rolling indicators look back 20 bars at most. The exponential means look back forever, but a
-mean and its weight sum up all that came before. So each ticker's last 21 rows, its tail, are all
-that a new bar needs: the oldest stands in for the history, and the batch definitions do the rest.
-Only a ticker that receives a late bar is computed again from its stored bars.
+mean and its weight sum up all that came before. So the 21 stored rows before a ticker's earliest
+new bar are all that is needed: the oldest stands in for the history, and the batch definitions do
+the rest. Each ticker's last 21 rows, its tail, are kept in a small table of their own. The large
+table is therefore read only for tickers that receive a late bar.
 """
 
 from pyspark.sql import DataFrame
@@ -13,33 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.indicators import MACD_SPANS, WARM_UP_BARS, with_indicators
 from tickerloom.operators.keys import first_per_key, top_per_key
 from tickerloom.operators.smoothing import Observation
-from tickerloom.schemas import BAR_KEY, DATE, DOUBLE, INDICATORS, INT, STRING, schema
+from tickerloom.schemas import BAR_KEY, INDICATOR_INPUTS, INDICATOR_STATE
 from tickerloom.scratch import cached
 from tickerloom.sources.store import Store
-from tickerloom.sources.table import TableSpec
+from tickerloom.sources.table import Table
 from tickerloom.streaming import runner
 
 _TAIL_BARS = WARM_UP_BARS + 1
-_INPUTS = ("high", "low", "close", "volume")
-_CARRIED = (
-    "known_close",
-    "known_volume",
-    *(f"ema_{span}{suffix}" for span in MACD_SPANS for suffix in ("", "_weight")),
-)
+_TAIL_COLUMNS = (*BAR_KEY, *INDICATOR_INPUTS, *INDICATOR_STATE)
 # Keeps a mean alive whose weight has decayed to nothing over thousands of bars without a close.
 _LEAST_WEIGHT = 1e-200
 
-LIVE_INDICATORS = TableSpec(
-    "live_indicators",
-    schema(ticker=STRING, date=DATE, **dict.fromkeys(_INPUTS + INDICATORS, DOUBLE)),
-    BAR_KEY,
-    time_column="date",
-)
-INDICATOR_TAILS = TableSpec(
-    "indicator_tails",
-    schema(ticker=STRING, position=INT, date=DATE, **dict.fromkeys(_INPUTS + _CARRIED, DOUBLE)),
-    ("ticker", "position"),
-)
+
+def _last_bars(rows: DataFrame) -> DataFrame:
+    return top_per_key(rows, ["ticker"], [F.desc("date")], _TAIL_BARS)
 
 
 def _resumable(tails: DataFrame) -> DataFrame:
@@ -49,57 +37,56 @@ def _resumable(tails: DataFrame) -> DataFrame:
         name: F.when(is_oldest, F.col(f"known_{name}")).otherwise(F.col(name))
         for name in ("close", "volume")
     }
-    state = F.when(is_oldest, F.struct(*_CARRIED))
-    return tails.withColumns(filled).select(*BAR_KEY, *_INPUTS, state.alias("state"))
+    state = F.when(is_oldest, F.struct(*INDICATOR_STATE))
+    return tails.withColumns(filled).select(*BAR_KEY, *INDICATOR_INPUTS, state.alias("state"))
+
+
+def _observation(span: int) -> Observation:
+    weight = F.greatest(F.coalesce(f"state.ema_{span}_weight", F.lit(1.0)), F.lit(_LEAST_WEIGHT))
+    return Observation(F.coalesce(f"state.ema_{span}", "close"), weight)
 
 
-def _observations() -> dict[int, Observation]:
-    observations = {}
-    for span in MACD_SPANS:
-        weight = F.coalesce(f"state.ema_{span}_weight", F.lit(1.0))
-        observations[span] = Observation(
-            F.coalesce(f"state.ema_{span}", "close"), F.greatest(weight, F.lit(_LEAST_WEIGHT))
-        )
-    return observations
+def _known_rows(table: Table, tails: DataFrame) -> DataFrame:
+    """Give the tail of each ticker whose new bars are in order, and all rows of the others."""
+    overtaken = tails.where("position = 1 AND date >= first_new").select("ticker", "first_new")
+    if overtaken.isEmpty():
+        return tails.drop("position")
+    stored = table.read_near(overtaken, ("ticker",)).select(*_TAIL_COLUMNS)
+    histories = stored.join(overtaken, "ticker")
+    return histories.unionByName(tails.drop("position").join(overtaken, "ticker", "left_anti"))
 
 
-def _earlier_bars(store: Store, tails: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Give the tail of each ticker whose new bars are in order, and all bars of the others."""
-    late = tickers.where("is_late")
-    bars = _resumable(tails.join(tickers.where(~F.col("is_late")), "ticker", "left_semi"))
-    if late.isEmpty():
-        return bars
-    stored = store.table(LIVE_INDICATORS).read_near(late, ("ticker",))
-    histories = stored.join(late, "ticker", "left_semi").select(*BAR_KEY, *_INPUTS)
-    return bars.unionByName(histories, allowMissingColumns=True)
+def _changed_rows(known: DataFrame, bars: DataFrame, starts: DataFrame) -> DataFrame:
+    """Compute the indicators from each ticker's earliest new bar on. A stored bar wins a tie."""
+    before = _resumable(_last_bars(known.where("date < first_new")))
+    after = known.where("date >= first_new").select(*BAR_KEY, *INDICATOR_INPUTS)
+    arrived = bars.select("id", *BAR_KEY, *(F.col(c).cast("double") for c in INDICATOR_INPUTS))
+    merged = before.unionByName(after, allowMissingColumns=True).unionByName(
+        arrived, allowMissingColumns=True
+    )
+    distinct = first_per_key(merged.repartition("ticker"), BAR_KEY, F.asc_nulls_first("id"))
+    computed = with_indicators(distinct, {span: _observation(span) for span in MACD_SPANS})
+    return computed.join(starts, "ticker").where("date >= first_new")
 
 
 def add_bars(store: Store, bars: DataFrame, label: str) -> None:
     """Write the indicators of new bars, and correct the rows that follow a late one.
 
-    A bar that is already there keeps its first values. Tails are written last, so a batch that
-    was interrupted starts again from the same state.
+    Tails are written last, so a batch that was interrupted starts again from the same state.
     """
-    table, tail_table = store.table(LIVE_INDICATORS), store.table(INDICATOR_TAILS)
-    table.create()
+    table, tail_table = store.live_indicators, store.indicator_tails
     tail_table.create()
     if tail_table.has_label(label):
         return
-
-    arrived = bars.select("id", *BAR_KEY, *(F.col(name).cast("double") for name in _INPUTS))
-    with cached(bars.groupBy("ticker").agg(F.min("date").alias("first_new"))) as starts:
-        tails = tail_table.read_near(starts, ("ticker",))
-        ends = tails.where(F.col("position") == 1).select("ticker", "date")
-        is_late = F.coalesce(F.col("first_new") <= F.col("date"), F.lit(False))
-        tickers = starts.join(ends, "ticker", "left").select("ticker", is_late.alias("is_late"))
-
-        merged = _earlier_bars(store, tails, tickers).unionByName(arrived, allowMissingColumns=True)
-        distinct = first_per_key(merged.repartition("ticker"), BAR_KEY, F.asc_nulls_first("id"))
-        computed = with_indicators(distinct, _observations())
-        with cached(computed.select(*BAR_KEY, *_INPUTS, *INDICATORS, *_CARRIED)) as rows:
-            if not table.has_label(label):
-                table.upsert(rows.join(starts, "ticker").where("date >= first_new"), label)
-            tail_table.upsert(top_per_key(rows, ["ticker"], [F.desc("date")], _TAIL_BARS), label)
+    with (
+        cached(bars.groupBy("ticker").agg(F.min("date").alias("first_new"))) as starts,
+        cached(tail_table.read().join(starts, "ticker")) as tails,
+    ):
+        if not table.has_label(label):
+            table.upsert(_changed_rows(_known_rows(table, tails), bars, starts), label)
+        unchanged = tails.where("date < first_new").select(*_TAIL_COLUMNS)
+        newest = table.read_label(label).select(*_TAIL_COLUMNS).union(unchanged)
+        tail_table.upsert(_last_bars(newest), label)
 
 
 def start_indicators(store: Store, landing: str, every: str | None = None) -> StreamingQuery:
@@ -109,4 +96,4 @@ def start_indicators(store: Store, landing: str, every: str | None = None) -> St
         add_bars(store, bars, label)
 
     stream = runner.landed_files(store.spark, landing, "prices")
-    return runner.start(store, LIVE_INDICATORS.name, stream, extend, every)
+    return runner.start(store, "indicators", stream, extend, every)

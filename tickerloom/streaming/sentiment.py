@@ -6,23 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.keys import first_per_key
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.operators.sentiment import Scorer, add_daily_totals, daily_sentiment
-from tickerloom.schemas import BAR_KEY, DATE, DOUBLE, HEADLINE_KEY, LONG, STRING, TIMESTAMP, schema
+from tickerloom.schemas import HEADLINE_KEY
 from tickerloom.scratch import cached
 from tickerloom.sources.store import Store
-from tickerloom.sources.table import Table, TableSpec
+from tickerloom.sources.table import Table
 from tickerloom.streaming import runner
 
-_DAILY_COLUMNS = schema(
-    ticker=STRING, date=DATE, headlines=LONG, sentiment_sum=DOUBLE, sentiment_score=DOUBLE
-)
-DAILY_SENTIMENT = TableSpec("daily_sentiment", _DAILY_COLUMNS, BAR_KEY, time_column="date")
-WIRE_SENTIMENT = TableSpec("wire_sentiment", _DAILY_COLUMNS, BAR_KEY, time_column="date")
-WIRE_HEADLINES = TableSpec(
-    "wire_headlines",
-    schema(ticker=STRING, title=STRING, article_id=LONG, published=TIMESTAMP),
-    HEADLINE_KEY,
-)
-
 
 def add_headlines(daily: Table, headlines: DataFrame, scorer: Scorer, label: str) -> None:
     """Count headlines into the days they were published on, however long ago. Once per label."""
@@ -41,10 +30,10 @@ def add_wire_articles(
     The new titles are stored under the label before they are counted, so a batch that is
     interrupted in between still finds them when it comes again.
     """
-    seen = store.table(WIRE_HEADLINES)
+    seen = store.wire_headlines
     matches = match_articles(articles.dropna(subset=["title", "published"]), phrases)
     seen.insert_new(first_per_key(matches, HEADLINE_KEY, "article_id"), label)
-    add_headlines(store.table(WIRE_SENTIMENT), seen.read_label(label), scorer, label)
+    add_headlines(store.wire_sentiment, seen.read_label(label), scorer, label)
 
 
 def start_daily_sentiment(
@@ -53,10 +42,10 @@ def start_daily_sentiment(
     """Maintain the ``daily_sentiment`` table from landed rows of news."""
 
     def count(headlines: DataFrame, label: str) -> None:
-        add_headlines(store.table(DAILY_SENTIMENT), headlines, scorer, label)
+        add_headlines(store.daily_sentiment, headlines, scorer, label)
 
     stream = runner.landed_files(store.spark, landing, "news")
-    return runner.start(store, DAILY_SENTIMENT.name, stream, count, every)
+    return runner.start(store, "daily_sentiment", stream, count, every)
 
 
 def start_wire_sentiment(
@@ -69,4 +58,4 @@ def start_wire_sentiment(
         add_wire_articles(store, articles, phrases, scorer, label)
 
     stream = runner.landed_files(store.spark, landing, "wire_articles")
-    return runner.start(store, WIRE_SENTIMENT.name, stream, count, every)
+    return runner.start(store, "wire_sentiment", stream, count, every)

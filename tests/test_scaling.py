@@ -20,13 +20,17 @@ def physical_plan(rows) -> str:
 
 @contextmanager
 def configured(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def test_all_indicators_share_one_shuffle_and_stay_in_the_jvm(spark, small_data):
@@ -66,18 +70,21 @@ def test_no_plan_pairs_all_rows(spark, small_data, plan):
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
     hot = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    facts = spark.range(0, 150_000, numPartitions=8).select(hot.alias("key"), F.xxhash64("id"))
+    rows = spark.range(0, 150_000, numPartitions=8)
+    facts = rows.select(hot.alias("key"), F.xxhash64("id").alias("payload"))
     lookup = spark.range(-1, 5000).groupBy(F.col("id").alias("key")).count()
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     with configured(spark, settings):
         joined = join_lookup(facts, lookup, ["key"], "left")
-        assert joined.toArrow().num_rows == 150_000
-        assert "skew=true" in physical_plan(joined)
+        totals = joined.groupBy("key").agg(F.sum("count").alias("matches"), F.max("payload"))
+        assert dict(row[:2] for row in totals.collect())[-1] == 50_000
+        assert "skew=true" in physical_plan(totals)
 
 
 def test_reading_recent_rows_skips_earlier_years(store, table):

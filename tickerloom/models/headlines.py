@@ -44,7 +44,8 @@ class HeadlineModel:
     def fit(cls, labelled: DataFrame) -> "HeadlineModel":
         """Learn from rows with a ``title`` and a ``label``, ignoring labels of no known class."""
         index = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
-        examples = _with_terms(usable_labels(labelled)).select("_terms", index.alias("_class"))
+        usable = spread_text(usable_labels(labelled))
+        examples = _with_terms(usable).select("_terms", index.alias("_class"))
         counter = CountVectorizer(
             inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True
         )

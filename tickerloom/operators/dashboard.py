@@ -7,16 +7,18 @@ from tickerloom.functions.verdicts import direction_and_confidence, is_probabili
 from tickerloom.operators.features import latest_rows
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.keys import first_per_key, join_lookup
-from tickerloom.operators.loading import latest_dates
 from tickerloom.operators.sentiment import TREND_DAYS, Scorer
+from tickerloom.scratch import materialize
 
 
-def _last_week_of_news(prices: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
+def _last_week_of_news(last_bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
     """Score only the headlines of the week that ends on each ticker's last bar."""
-    dated = join_lookup(news, latest_dates(prices, "date", "last_bar"), ["ticker"], "inner")
-    recent = dated.where(F.datediff("last_bar", F.to_date("published")).between(0, TREND_DAYS - 1))
-    return scorer(recent).groupBy("ticker").agg(
-        F.count("*").alias("headlines_7"), F.avg("sentiment").alias("sentiment_7")
+    dated = join_lookup(news, last_bars.select("ticker", "date"), ["ticker"], "inner")
+    recent = dated.where(F.datediff("date", F.to_date("published")).between(0, TREND_DAYS - 1))
+    return (
+        scorer(recent)
+        .groupBy("ticker")
+        .agg(F.count("*").alias("headlines_7"), F.avg("sentiment").alias("sentiment_7"))
     )
 
 
@@ -32,13 +34,12 @@ def ticker_dashboard(
     assets: DataFrame, prices: DataFrame, news: DataFrame, prediction_log: DataFrame, scorer: Scorer
 ) -> DataFrame:
     """Give each asset's last bar and indicators, that week's sentiment and its last forecast."""
-    last_bars = latest_rows(with_indicators(prices)).select(
-        "ticker", "date", "close", "daily_return", "ma_ratio", "rsi", "macd"
-    )
+    shown = ("ticker", "date", "close", "daily_return", "ma_ratio", "rsi", "macd")
+    last_bars = materialize(latest_rows(with_indicators(prices)).select(*shown))
     return (
         assets.select("ticker", "asset_class")
         .join(last_bars, "ticker", "left")
-        .join(_last_week_of_news(prices, news, scorer), "ticker", "left")
+        .join(_last_week_of_news(last_bars, news, scorer), "ticker", "left")
         .join(_last_verdicts(prediction_log), "ticker", "left")
         .fillna(0, ["headlines_7", "sentiment_7"])
     )

@@ -28,13 +28,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join skewed ``facts`` to a computed ``lookup`` with one row a key, splitting hot keys.
+    """Join skewed ``facts`` to a ``lookup`` with one row a key, so that a hot key is split.
 
-    Adaptive execution splits a hot partition only when both sides come straight from a
-    shuffle, which a lookup that was just grouped by the join key does not. Rebalancing gives
-    it one, and measures it, so it is broadcast only if it proves to be small.
+    Adaptive execution broadcasts a lookup that proves to be small, and otherwise splits hot
+    partitions. But it does not split if the step before or after the join shares its
+    partitioning, as a lookup just grouped by the key does. Joining on the key's hash as well
+    changes no result and gives the join a shuffle of its own.
     """
-    return facts.join(lookup.hint("rebalance"), list(key), how)
+    facts, lookup = (rows.withColumn("_key_hash", F.xxhash64(*key)) for rows in (facts, lookup))
+    return facts.join(lookup, [*key, "_key_hash"], how).drop("_key_hash")
 
 
 def narrow_to_keys(
@@ -58,8 +60,8 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def flag_presence(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add a column ``flag`` that tells whether ``other``, unique on ``key``, has the row's key."""
-    marked = other.select(*key, F.lit(True).alias(flag))
+    """Add a column ``flag`` that tells whether ``other`` has the row's key."""
+    marked = other.select(*key).distinct().withColumn(flag, F.lit(True))
     return rows.join(marked, list(key), "left").withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -92,22 +92,22 @@ def due_bars(landed: DataFrame, assets: DataFrame, prices: DataFrame, today: dat
 def price_load_outcomes(
     landed: DataFrame, assets: DataFrame, prices: DataFrame, today: date
 ) -> DataFrame:
-    """Give each arrival's number of ``deliveries`` and the ``outcome`` that loading it has."""
-    arrivals = landed.groupBy("arrival_id", *BAR_KEY).agg(F.count("*").alias("deliveries"))
-    firsts = keyed_bars(landed).groupBy(*BAR_KEY).agg(F.min("arrival_id").alias("arrival_id"))
+    """Give each arrival's number of ``deliveries`` and the ``outcome`` that loading it has.
+
+    The store is consulted once per bar, however often that bar was sent.
+    """
     starts = price_cursors(assets, prices, today).select("ticker", "price_start")
-    judged = (
-        arrivals.transform(flag_presence, firsts, ["arrival_id"], "is_first")
-        .transform(flag_presence, prices, BAR_KEY, "is_stored")
-        .transform(join_lookup, starts, ["ticker"], "left")
-    )
+    bars = keyed_bars(landed).groupBy(*BAR_KEY).agg(F.min("arrival_id").alias("first_arrival"))
+    looked_up = flag_presence(bars, prices, BAR_KEY, "is_stored").join(starts, "ticker", "left")
+    arrivals = landed.groupBy("arrival_id", *BAR_KEY).agg(F.count("*").alias("deliveries"))
+    judged = join_lookup(arrivals, looked_up, BAR_KEY, "left")
     outcome = (
         F.when(F.col("ticker").isNull() | F.col("date").isNull(), "missing_key")
         .when(F.col("price_start").isNull(), "untracked")
         .when(F.col("date") > today, "future")
         .when(F.col("is_stored"), "already_stored")
         .when(F.col("date") < F.col("price_start"), "before_start")
-        .when(~F.col("is_first"), "repeated")
+        .when(F.col("arrival_id") > F.col("first_arrival"), "repeated")
         .otherwise("inserted")
     )
     return judged.select("arrival_id", *BAR_KEY, "deliveries", outcome.alias("outcome"))
@@ -122,7 +122,7 @@ def with_gap_flag(bars: DataFrame, prices: DataFrame) -> DataFrame:
 
 def first_headlines(articles: DataFrame, assets: DataFrame) -> DataFrame:
     """Keep the first article that brought each title to each tracked ticker."""
-    tracked = articles.join(assets.select("ticker"), "ticker", "left_semi")
+    tracked = join_lookup(articles, assets.select("ticker"), ["ticker"], "inner")
     return first_per_key(tracked, HEADLINE_KEY, "response_id", "position")
 
 

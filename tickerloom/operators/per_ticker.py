@@ -2,38 +2,41 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType, StructType
 
 Rule = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def apply_per_ticker(
-    bars: DataFrame, rule: Rule, inputs: Sequence[str], outputs: str
-) -> DataFrame:
+def apply_per_ticker(bars: DataFrame, rule: Rule, inputs: Sequence[str], outputs: str) -> DataFrame:
     """Give ``ticker``, ``date``, ``bar_no`` and the columns that ``rule`` computes for each bar.
 
-    The rule gets one ticker's bars in date order, with those three columns and ``inputs``,
-    decimals as floats. It returns one row per bar with the columns that ``outputs`` declares,
-    such as ``"signal double"``; NaN becomes null. A ticker has one bar a day at most, so the
-    calendar bounds the frame that a task holds.
+    The rule gets one ticker's bars in date order: ``ticker``, ``date`` and ``inputs``, decimals
+    as floats. It returns one row per bar with the columns that ``outputs`` declares, such as
+    ``"signal double"``; NaN becomes null. A ticker has one bar a day at most, so the calendar
+    bounds the frame that a task holds.
     """
     decimals = {field.name for field in bars.schema if isinstance(field.dataType, DecimalType)}
     values = [F.col(name).cast("double") if name in decimals else F.col(name) for name in inputs]
-
-    def run(history: pd.DataFrame) -> pd.DataFrame:
-        ordered = history.sort_values("date", ignore_index=True)
-        ordered["bar_no"] = ordered.index + 1
-        keys = ordered[["ticker", "date", "bar_no"]]
-        computed = rule(ordered)
-        if len(computed) != len(keys):
-            raise ValueError(f"The rule gave {len(computed)} rows for {len(keys)} bars.")
-        return pd.concat([keys, computed.reset_index(drop=True)], axis="columns")
+    declared = to_arrow_schema(StructType.fromDDL(outputs))
+
+    def run(history: pa.Table) -> pa.Table:
+        ordered = history.sort_by("date")
+        computed = rule(ordered.to_pandas(date_as_object=False, use_threads=False))
+        if len(computed) != len(ordered):
+            raise ValueError(f"The rule gave {len(computed)} rows for {len(ordered)} bars.")
+        keys = {name: ordered[name] for name in ("ticker", "date")}
+        bar_no = np.arange(1, len(ordered) + 1, dtype=np.int32)
+        results = {field.name: pa.array(computed[field.name], field.type) for field in declared}
+        return pa.table({**keys, "bar_no": bar_no, **results})
 
     by_ticker = bars.select("ticker", "date", *values).groupBy("ticker")
-    return by_ticker.applyInPandas(run, f"ticker string, date date, bar_no int, {outputs}")
+    return by_ticker.applyInArrow(run, f"ticker string, date date, bar_no int, {outputs}")
 
 
 def smoothed_rsi_rule(length: int = 14) -> Rule:
@@ -43,14 +46,15 @@ def smoothed_rsi_rule(length: int = 14) -> Rule:
     then replaces ``1 / length`` of them. A move that touches a missing close counts as none.
     """
 
-    def smooth(sizes: pd.Series) -> pd.Series:
-        seeded = sizes.iloc[length:].copy()
-        seeded.iloc[:1] = sizes.iloc[1 : length + 1].mean()
-        return seeded.ewm(alpha=1 / length, adjust=False).mean().reindex(sizes.index)
+    def smooth(sizes: np.ndarray) -> pd.Series:
+        seeded = sizes.copy()
+        seeded[:length] = np.nan
+        seeded[length : length + 1] = sizes[1 : length + 1].sum() / length
+        return pd.Series(seeded).ewm(alpha=1 / length, adjust=False).mean()
 
     def rule(history: pd.DataFrame) -> pd.DataFrame:
-        moves = history["close"].diff().fillna(0.0)
-        upward, overall = smooth(moves.clip(lower=0.0)), smooth(moves.abs())
+        moves = np.nan_to_num(np.diff(history["close"], prepend=np.nan))
+        upward, overall = smooth(np.maximum(moves, 0.0)), smooth(np.abs(moves))
         return (100 * (upward / overall)).to_frame("smoothed_rsi")
 
     return rule

@@ -1,13 +1,14 @@
 """One-pass estimates for monitoring very large tables. Only fixed-size sketches are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import month_start
 from tickerloom.functions.numeric import finite
-from tickerloom.operators.drift import comparable, feature_values
+from tickerloom.operators.drift import comparable
+from tickerloom.schemas import INDICATORS
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -21,18 +22,30 @@ _RANK_POINTS = 500
 _DISTINCT_SKETCH_BITS = 14
 
 
+def _sketch_indicators(rows: DataFrame, by: str, sketch: Callable[[Column], Column]) -> DataFrame:
+    """Give a ``sketch`` and the ``value_count`` of each group's finite values of each indicator.
+
+    All nine are sketched side by side and only then turned into rows. That keeps the groups so
+    few that Spark aggregates them in memory instead of sorting the values.
+    """
+    values = {name: finite(F.col(name)) for name in INDICATORS}
+    summaries = [
+        F.struct(F.count(value).alias("value_count"), sketch(value).alias("sketch")).alias(name)
+        for name, value in values.items()
+    ]
+    sketched = rows.groupBy(by).agg(*summaries).unpivot(by, list(values), "feature", "summary")
+    return sketched.select(by, "feature", "summary.*").where("value_count > 0")
+
+
 def feature_quantiles(samples: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimate percentiles of each indicator's finite values in each period."""
-    values = feature_values(samples, "period").where(finite(F.col("value")).isNotNull())
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = values.groupBy("period", "feature").agg(
-        F.lit(list(percentiles)).alias("percentile"),
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate"),
+    sketched = _sketch_indicators(
+        samples, "period", lambda value: F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
     )
-    return sketched.select(
-        "period", "feature", "value_count", F.inline(F.arrays_zip("percentile", "estimate"))
-    ).select("period", "feature", "percentile", "value_count", "estimate")
+    estimates = F.map_from_arrays(F.lit(list(percentiles)), "sketch")
+    listed = sketched.select("*", F.explode(estimates).alias("percentile", "estimate"))
+    return listed.select("period", "feature", "percentile", "value_count", "estimate")
 
 
 def monthly_drift_distance(features: DataFrame) -> DataFrame:
@@ -41,14 +54,10 @@ def monthly_drift_distance(features: DataFrame) -> DataFrame:
     Each month is sketched once and the baseline is a running merge of those sketches. Both sides
     are then read at the same evenly spaced ranks, and the two short lists are compared.
     """
-    monthly = (
-        feature_values(comparable(features), "date")
-        .groupBy(month_start("date").alias("month_start"), "feature")
-        .agg(
-            F.count("*").alias("current_rows"),
-            F.kll_sketch_agg_double("value", _RANK_SKETCH_SIZE).alias("current"),
-        )
-    )
+    rows = comparable(features).withColumn("month_start", month_start("date"))
+    monthly = _sketch_indicators(
+        rows, "month_start", lambda value: F.kll_sketch_agg_double(value, _RANK_SKETCH_SIZE)
+    ).withColumnsRenamed({"value_count": "current_rows", "sketch": "current"})
     months = Window.partitionBy("feature").orderBy("month_start")
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     paired = monthly.withColumns(

@@ -65,4 +65,5 @@ def fresh_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
 
 def added_since(before: DataFrame) -> Column:
     """Tell whether a stored row is newer than an earlier reading of its table. Ids only rise."""
-    return F.coalesce(F.col("id") > before.agg(F.max("id")).scalar(), F.lit(True))
+    highest = before.agg(F.max("id")).first()[0]
+    return F.lit(True) if highest is None else F.col("id") > highest

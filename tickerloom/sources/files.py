@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 16 << 20
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -35,7 +37,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         raise FileNotFoundError(location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
     finally:
         stream.close()
 

@@ -93,7 +93,9 @@ def start_indicators(store: Store, landing: str, every: str | None = None) -> St
     """Maintain the ``live_indicators`` table from landed rows of prices."""
 
     def extend(bars: DataFrame, label: str) -> None:
-        add_bars(store, bars, label)
+        with cached(bars):
+            add_bars(store, bars, label)
 
-    stream = runner.landed_files(store.spark, landing, "prices")
+    landed = runner.landed_files(store.spark, landing, "prices")
+    stream = landed.select("id", *BAR_KEY, *INDICATOR_INPUTS)
     return runner.start(store, "indicators", stream, extend, every)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs.news import load_replies
 from tickerloom.jobs.prices import merge_bars
+from tickerloom.scratch import cached
 from tickerloom.sources.store import Store
 from tickerloom.streaming import runner
 
@@ -13,7 +14,8 @@ def start_price_load(store: Store, landing: str, every: str | None = None) -> St
     """Store the first delivery of each bar, and quarantine rows without a ticker or date."""
 
     def load(bars: DataFrame, label: str) -> None:
-        merge_bars(store, bars, label)
+        with cached(bars):
+            merge_bars(store, bars, label)
 
     stream = runner.landed_files(store.spark, landing, "vendor_bars")
     return runner.start(store, "price_load", stream, load, every)

@@ -44,7 +44,7 @@ def start_daily_sentiment(
     def count(headlines: DataFrame, label: str) -> None:
         add_headlines(store.daily_sentiment, headlines, scorer, label)
 
-    stream = runner.landed_files(store.spark, landing, "news")
+    stream = runner.landed_files(store.spark, landing, "news").select(*HEADLINE_KEY, "published")
     return runner.start(store, "daily_sentiment", stream, count, every)
 
 
@@ -55,7 +55,8 @@ def start_wire_sentiment(
     phrases = anchored_phrases(assets)
 
     def count(articles: DataFrame, label: str) -> None:
-        add_wire_articles(store, articles, phrases, scorer, label)
+        with cached(articles):
+            add_wire_articles(store, articles, phrases, scorer, label)
 
     stream = runner.landed_files(store.spark, landing, "wire_articles")
     return runner.start(store, "wire_sentiment", stream, count, every)

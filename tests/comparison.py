@@ -36,9 +36,13 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
+    """Require two Spark results to be the same table."""
+    assert_same_table(result.toArrow(), expected.toArrow())
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any row order."""
-    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
 

@@ -5,7 +5,7 @@ import math
 import pyarrow as pa
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_table
 
 
 @pytest.mark.parametrize(
@@ -19,8 +19,8 @@ from tests.comparison import assert_same_rows
         {"key": ["a"], "value": [1.0]},
     ],
 )
-def test_differences_are_reported(spark, other):
-    result = spark.createDataFrame(pa.table({"key": ["b", "a"], "value": [2.0, 1.0]}))
-    assert_same_rows(result, pa.table({"key": ["a", "b"], "value": [1.0, 2.0]}))
+def test_differences_are_reported(other):
+    result = pa.table({"key": ["b", "a"], "value": [2.0, 1.0]})
+    assert_same_table(result, pa.table({"key": ["a", "b"], "value": [1.0, 2.0]}))
     with pytest.raises(AssertionError):
-        assert_same_rows(result, pa.table(other))
+        assert_same_table(result, pa.table(other))

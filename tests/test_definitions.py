@@ -1,12 +1,13 @@
 """Every plan whose result SQL can state agrees with that statement, on usual and on odd data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.builders import data_folder
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_table, run_sql
 from tickerloom.cli import all_plans
 from tickerloom.plans.definitions import definition_sql
 
@@ -37,35 +38,39 @@ MUST_HANDLE_EMPTY_TABLES = (
     "stream_features",
     "stream_prediction_quality",
 )
+CASES = [
+    *((name, "awkward") for name in STATEMENTS),
+    *((name, "usual") for name in STATEMENTS),
+    *((name, "empty") for name in MUST_HANDLE_EMPTY_TABLES),
+]
 
 
 @pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folders(tmp_path_factory, small_data) -> dict[str, str]:
+    return {
+        "awkward": data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "usual": small_data,
+        "empty": data_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_data(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
+def results(request, spark, folders):
+    """Run the selected plans several at a time, as each mostly waits for small Spark jobs."""
 
+    def run(name: str, data: str):
+        return PLANS[name](spark, folders[data]).toArrow()
 
-def check(spark, name: str, data_dir: str) -> None:
-    # Drift statistics round their inputs, and a tie may fall either way in the last bit.
-    tolerance = 1e-6 if "drift" in name else 1e-9
-    expected = run_sql(definition_sql(STATEMENTS[name]), data_dir)
-    assert_same_rows(PLANS[name](spark, data_dir), expected, tolerance)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_agrees_on_awkward_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_agrees_on_supplied_data(spark, small_data, name):
-    check(spark, name, small_data)
-
-
-@pytest.mark.parametrize("name", MUST_HANDLE_EMPTY_TABLES)
-def test_plan_agrees_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_plan_agrees_with_its_statement(results, folders, name, data):
+    # Drift statistics round their inputs, and a tie may fall either way in the last bit.
+    tolerance = 1e-6 if "drift" in name else 1e-9
+    expected = run_sql(definition_sql(STATEMENTS[name]), folders[data])
+    assert_same_table(results[name, data].result(), expected, tolerance)

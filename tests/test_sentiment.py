@@ -53,10 +53,10 @@ def test_weekend_news_is_lost_on_the_same_day_but_kept_for_the_next_session(tabl
 
 
 def test_a_pretrained_model_that_fails_on_one_title_spares_the_others(titled):
-    verdicts = {"good": ("POSITIVE", 0.9), "bad": ("negative", 0.6), "x" * 512: ("neutral", 0.8)}
+    results = {"good": ("POSITIVE", 0.9), "bad": ("negative", 0.6), "x" * 512: ("neutral", 0.8)}
 
     def load():
-        return lambda texts: [verdicts[text] for text in texts]
+        return lambda texts: [results[text] for text in texts]
 
     scored = PretrainedScorer(load)(titled("good", "unreadable", "bad", "x" * 600, "good", None))
     assert tuples(scored, "id", "label", "sentiment") == [

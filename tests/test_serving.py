@@ -106,15 +106,15 @@ def test_each_request_is_answered_once_in_a_stream_or_in_batch(spark, data, week
         start_answering(store, str(tmp_path)).awaitTermination()
     assert store.answers.read().count() == 4
 
-    verdict = (day(150), summary["A"].direction, summary["A"].confidence)
+    outlook = (day(150), summary["A"].direction, summary["A"].confidence)
     unanswered = (None, None, None, None)
     assert tuples(serving.answer_forecast_requests(spark, data, store.location), "*") == [
-        (1, "A", "ok", *verdict, day(171)),
+        (1, "A", "ok", *outlook, day(171)),
         (2, "a", "not_found", *unanswered),
         (3, None, "invalid", *unanswered),
         (4, "", "not_found", *unanswered),
         (5, "NEW", "not_found", *unanswered),
-        (6, "A", "ok", *verdict, day(4)),
+        (6, "A", "ok", *outlook, day(4)),
     ]
 
 

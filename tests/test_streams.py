@@ -110,7 +110,7 @@ def test_streamed_indicators_equal_batch_and_rewrite_only_what_changed(store, ta
 
     columns = [*BAR_KEY, *INDICATORS]
     expected = with_indicators(table("prices", steady + late + silent + short)).select(columns)
-    assert_same_rows(store.live_indicators.read().select(columns), expected.toArrow())
+    assert_same_rows(store.live_indicators.read().select(columns), expected)
     rewritten = store.live_indicators.read_label("1").groupBy("ticker").count()
     assert dict(rewritten.collect()) == {"STEADY": 1, "LATE": 30, "SILENT": 2, "SHORT": 3}
 
@@ -131,4 +131,4 @@ def test_live_quality_equals_batch_after_every_step(store, table):
         add_evidence(store, *batch)
         log, prices = log + logged, prices + arrived
         outcomes = prediction_outcomes(table("prediction_log", log), table("prices", prices))
-        assert_same_rows(store.weekly_quality.read(), quality_over_time(outcomes).toArrow())
+        assert_same_rows(store.weekly_quality.read(), quality_over_time(outcomes))

@@ -70,6 +70,12 @@ def test_new_rows_get_higher_ids_than_adopted_history(prices, unstamped, tmp_pat
     assert all(loaded for _, _, loaded in rows)
 
 
+def test_an_id_is_never_given_out_again(prices, table, unstamped):
+    prices.append(table("prices", bars("A", [1, 2, 3])))
+    prices.replace(table("prices", bars("A", [1])))
+    assert tuples(prices.append(unstamped(bars("B", [1]))), "id") == [(4,)]
+
+
 def test_a_stopped_write_is_never_read(prices, unstamped):
     prices.append(unstamped(bars("A", [1])))
     with stopping_before_commit("prices"):

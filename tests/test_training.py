@@ -198,7 +198,7 @@ def test_walk_forward_learns_only_from_closed_labels(features, frame):
     starts = [day(0), date(2025, 5, 1), date(2030, 1, 1)]
     no_past, usual, no_future = studies.walk_forward(features, starts, SMALL).collect()
     assert (no_past.train_rows, no_past.test_rows, no_past.tp, no_past.f1) == (0, 900, None, None)
-    assert (no_future.test_rows, no_future.tp) == (0, 0)
+    assert (no_future.test_rows, no_future.tp, no_future.f1) == (0, 0, 0)
 
     known = frame[frame.outcome_known]
     learned = known[(known.next_date < starts[1]) & np.isfinite(known.volume_change)]

@@ -28,17 +28,15 @@ def judged_count() -> Column:
 def metrics_from_counts() -> dict[str, Column]:
     """Derive accuracy, and precision, recall and F1 of class 1, from the confusion counts.
 
-    All four are null when nothing was judged; otherwise a zero denominator gives 0.
+    A zero denominator gives 0.
     """
     tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
-    judged = judged_count()
-    fractions = {
-        "accuracy": (tp + tn, judged),
-        "precision": (tp, tp + fp),
-        "recall": (tp, tp + fn),
-        "f1": (2 * tp, 2 * tp + fp + fn),
+    return {
+        "accuracy": ratio_or_zero(tp + tn, judged_count()),
+        "precision": ratio_or_zero(tp, tp + fp),
+        "recall": ratio_or_zero(tp, tp + fn),
+        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
     }
-    return {name: F.when(judged > 0, ratio_or_zero(*parts)) for name, parts in fractions.items()}
 
 
 def log_loss(target: Column, p_up: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.operators.features import feature_rows, latest_rows
-from tickerloom.operators.forecasts import answer_requests, to_forecasts, to_verdicts
+from tickerloom.operators.forecasts import answer_requests, to_forecasts, to_outlooks
 from tickerloom.operators.labels import HORIZONS, with_horizon_targets
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.parallel import run_together
@@ -28,17 +28,17 @@ def forecast_tickers(store: Store, today: date, label: str = "") -> DataFrame:
     return store.forecasts.upsert(forecasts.withColumn("run_id", F.lit(run_id)), label)
 
 
-def current_verdicts(store: Store) -> DataFrame:
-    """Give the published model's verdict on each ticker's newest stored feature row."""
+def current_outlooks(store: Store) -> DataFrame:
+    """Give the published model's outlook from each ticker's newest stored feature row."""
     _, model = registry.published_model(store)
-    return to_verdicts(model.score(latest_rows(store.features.read())))
+    return to_outlooks(model.score(latest_rows(store.features.read())))
 
 
 def store_answers(
-    store: Store, requests: DataFrame, verdicts: DataFrame, label: str = ""
+    store: Store, requests: DataFrame, outlooks: DataFrame, label: str = ""
 ) -> DataFrame:
     """Answer the requests that have no stored answer yet, and return the new answers."""
-    return store.answers.insert_new(answer_requests(requests, verdicts), label)
+    return store.answers.insert_new(answer_requests(requests, outlooks), label)
 
 
 def forecast_horizons(
@@ -56,7 +56,7 @@ def forecast_horizons(
         model = DirectionModel.fit(training, settings)
         model.save(registry.new_model_path(store, f"horizon_{horizon}"))
         described = {"horizon": F.lit(horizon), "train_rows": F.lit(training.row_count)}
-        return to_verdicts(model.score(newest)).withColumns(described)
+        return to_outlooks(model.score(newest)).withColumns(described)
 
     forecasts = run_together(store.spark, *(partial(forecast, horizon) for horizon in horizons))
     return store.horizon_forecasts.replace(reduce(DataFrame.unionByName, forecasts))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.metrics import METRICS, log_loss
-from tickerloom.functions.verdicts import predicted_class
+from tickerloom.functions.scores import predicted_class
 from tickerloom.jobs.training import Holdout, evaluate, hold_out, run_parameters
 from tickerloom.models import registry
 from tickerloom.models.direction import (

@@ -51,8 +51,8 @@ def _summary(store: Store, assets: DataFrame, forecasts: DataFrame, run_id: str)
         F.max("date").alias("feature_date"),
         F.max_by("sentiment_score", "date").alias("sentiment_score"),
     )
-    verdicts = forecasts.select("ticker", "direction", "confidence", "prediction_date")
+    outlooks = forecasts.select("ticker", "direction", "confidence", "prediction_date")
     summary = assets.select("ticker")
-    for part in (bars, news, features, verdicts):
+    for part in (bars, news, features, outlooks):
         summary = summary.join(part, "ticker", "left")
     return summary.fillna(0, ["new_bars", "new_headlines", "feature_rows"])

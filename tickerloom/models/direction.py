@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.verdicts import predicted_class
+from tickerloom.functions.scores import predicted_class
 from tickerloom.operators.splits import class_balance, fittable
 from tickerloom.schemas import BAR_KEY, FEATURES
 from tickerloom.scratch import shared_folder
@@ -83,9 +83,9 @@ class DirectionModel:
     ) -> "DirectionModel":
         """Fit gradient-boosted trees.
 
-        Rows are laid out by their keys first, so the same rows give the same model however they
-        arrive. Boosting checkpoints into the shared folder every few trees, so a lost executor
-        costs only the trees since then.
+        Rows are laid out by their keys first, so the model does not depend on the order they
+        arrive in. Boosting checkpoints into the shared folder every few trees, so a lost
+        executor costs only the trees since then.
         """
         shared_folder(training.rows.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import scored_text, words
-from tickerloom.functions.verdicts import signed_sentiment
+from tickerloom.functions.scores import signed_sentiment
 from tickerloom.parallel import spread_text
 from tickerloom.scratch import cached
 from tickerloom.sources import files

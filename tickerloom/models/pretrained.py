@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import scored_text
-from tickerloom.functions.verdicts import signed_sentiment
+from tickerloom.functions.scores import signed_sentiment
 from tickerloom.operators.keys import join_lookup
 from tickerloom.sources import files
 
@@ -36,7 +36,7 @@ def _classify_or_isolate(classify: Classifier, texts: list[str]) -> list[tuple]:
             return [(None, None)]
     middle = len(texts) // 2
     halves = texts[:middle], texts[middle:]
-    return [verdict for half in halves for verdict in _classify_or_isolate(classify, half)]
+    return [result for half in halves for result in _classify_or_isolate(classify, half)]
 
 
 class PretrainedScorer:
@@ -58,17 +58,17 @@ class PretrainedScorer:
         def predict(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             classify = load()
             for chunk in chunks:
-                texts, verdicts = chunk.tolist(), []
+                texts, results = chunk.tolist(), []
                 for start in range(0, len(texts), size):
-                    verdicts += _classify_or_isolate(classify, texts[start : start + size])
-                yield pd.DataFrame(verdicts, columns=["label", "score"])
+                    results += _classify_or_isolate(classify, texts[start : start + size])
+                yield pd.DataFrame(results, columns=["label", "score"])
 
         rows = headlines.withColumn("_text", scored_text("title"))
         texts = rows.select("_text").dropna().distinct().sortWithinPartitions(F.length("_text"))
-        verdicts = texts.select("_text", predict("_text").alias("verdict")).select(
-            "_text", F.lower("verdict.label").alias("label"), "verdict.score"
+        results = texts.select("_text", predict("_text").alias("result")).select(
+            "_text", F.lower("result.label").alias("label"), "result.score"
         )
-        scored = join_lookup(rows, verdicts, ["_text"], "left").drop("_text")
+        scored = join_lookup(rows, results, ["_text"], "left").drop("_text")
         return scored.withColumn("sentiment", signed_sentiment(F.col("label"), F.col("score")))
 
 

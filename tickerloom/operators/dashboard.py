@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.verdicts import direction_and_confidence, is_probability
+from tickerloom.functions.scores import direction_and_confidence, is_probability
 from tickerloom.operators.features import latest_rows
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.keys import first_per_key, join_lookup
@@ -22,7 +22,7 @@ def _last_week_of_news(last_bars: DataFrame, news: DataFrame, scorer: Scorer) ->
     )
 
 
-def _last_verdicts(prediction_log: DataFrame) -> DataFrame:
+def _last_outlooks(prediction_log: DataFrame) -> DataFrame:
     valid = prediction_log.where(is_probability(F.col("p_up")))
     last = first_per_key(valid, ["ticker"], F.desc("feature_date"), F.desc("log_id"))
     return last.withColumns(direction_and_confidence(F.col("p_up"))).select(
@@ -40,6 +40,6 @@ def ticker_dashboard(
         assets.select("ticker", "asset_class")
         .join(last_bars, "ticker", "left")
         .join(_last_week_of_news(last_bars, news, scorer), "ticker", "left")
-        .join(_last_verdicts(prediction_log), "ticker", "left")
+        .join(_last_outlooks(prediction_log), "ticker", "left")
         .fillna(0, ["headlines_7", "sentiment_7"])
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import day_after
-from tickerloom.functions.verdicts import direction_and_confidence, is_probability
+from tickerloom.functions.scores import direction_and_confidence, is_probability
 from tickerloom.operators.features import is_complete
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.keys import join_lookup
 
 
-def to_verdicts(scored: DataFrame) -> DataFrame:
+def to_outlooks(scored: DataFrame) -> DataFrame:
     """Give scored feature rows as ``feature_date``, ``p_up``, ``direction`` and ``confidence``."""
     rows = scored.select("ticker", F.col("date").alias("feature_date"), "p_up")
     return rows.withColumns(direction_and_confidence(F.col("p_up")))
@@ -20,10 +20,10 @@ def to_verdicts(scored: DataFrame) -> DataFrame:
 
 def to_forecasts(scored: DataFrame, today: date) -> DataFrame:
     """Turn scored feature rows into forecasts for tomorrow, however old the rows are."""
-    return to_verdicts(scored).withColumn("prediction_date", day_after(F.lit(today)))
+    return to_outlooks(scored).withColumn("prediction_date", day_after(F.lit(today)))
 
 
-def logged_verdicts(prediction_log: DataFrame) -> DataFrame:
+def logged_outlooks(prediction_log: DataFrame) -> DataFrame:
     """Give the answer behind each distinct log entry that holds a real probability."""
     entries = prediction_log.where(is_probability(F.col("p_up")))
     return (
@@ -34,16 +34,16 @@ def logged_verdicts(prediction_log: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Answer each distinct request from its ticker's verdict, with a ``status``.
+def answer_requests(requests: DataFrame, outlooks: DataFrame) -> DataFrame:
+    """Answer each distinct request from its ticker's outlook, with a ``status``.
 
-    The status is invalid without a ticker, not_found without a verdict, and ok otherwise.
+    The status is invalid without a ticker, not_found without an outlook, and ok otherwise.
     Tickers match exactly as typed. The model has run once per ticker, not once per request.
     """
     distinct = requests.select("request_id", "ticker", "requested_at").distinct()
     found = F.col("feature_date").isNotNull()
     status = F.when(found, "ok").when(F.col("ticker").isNull(), "invalid").otherwise("not_found")
-    return join_lookup(distinct, verdicts, ["ticker"], "left").select(
+    return join_lookup(distinct, outlooks, ["ticker"], "left").select(
         "request_id",
         "ticker",
         status.alias("status"),

@@ -28,7 +28,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join skewed ``facts`` to a ``lookup`` with one row a key, so that a hot key is split.
+    """Join skewed ``facts`` to a ``lookup`` with few rows a key, so that a hot key is split.
 
     Adaptive execution broadcasts a lookup that proves to be small, and otherwise splits hot
     partitions. But it does not split if the step before or after the join shares its

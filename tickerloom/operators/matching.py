@@ -5,34 +5,41 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import words
 from tickerloom.operators.keys import first_per_key, join_lookup
+from tickerloom.scratch import materialize
 
 
 def anchored_phrases(assets: DataFrame) -> DataFrame:
-    """Give each asset's ``phrase`` as distinct words, and the ``word`` fewest phrases share."""
-    phrases = assets.select("ticker", F.array_distinct(words("search_terms")).alias("phrase"))
-    phrase_words = phrases.withColumn("word", F.explode("phrase"))
+    """Give each asset's ``phrase`` as a set of words, and its anchor: the ``word`` fewest share.
+
+    The result is materialized, so that a join can tell from the start whether it is small enough
+    to broadcast, and a stream can use it for every batch.
+    """
+    phrase = F.sort_array(F.array_distinct(words("search_terms")))
+    phrase_words = assets.select("ticker", phrase.alias("phrase"), F.explode(phrase).alias("word"))
     uses = phrase_words.groupBy("word").agg(F.count("*").alias("uses"))
     counted = join_lookup(phrase_words, uses, ["word"], "inner")
-    return first_per_key(counted, ["ticker"], "uses", "word").drop("uses")
+    return materialize(first_per_key(counted, ["ticker"], "uses", "word").drop("uses"))
 
 
 def match_articles(articles: DataFrame, phrases: DataFrame, language: str = "en") -> DataFrame:
     """Pair each distinct article in ``language`` with the tickers whose whole phrase it contains.
 
     ``phrases`` comes from ``anchored_phrases``. Words may stand in any order, in the title or the
-    description. An article only meets the phrases whose anchor word it has, so a word like
-    "stock", which most phrases and most articles share, pairs nothing with anything.
+    description. An article is checked only against the phrases whose anchor it has, so a word
+    like "stock", which most phrases and articles share, pairs nothing. A phrase that many
+    tickers share is checked once.
     """
+    once = first_per_key(articles.where(F.col("lang") == language), ["article_id"], "article_id")
     text = F.concat_ws(" ", "title", "description")
-    worded = (
-        articles.where(F.col("lang") == language)
-        .dropDuplicates(["article_id"])
-        .withColumn("words", F.array_distinct(words(text)))
-    )
+    worded = once.withColumn("words", F.array_distinct(words(text)))
+
+    # A plain explode would make Spark split each text a second time, to filter out empty ones.
     article_words = worded.select("article_id", F.explode_outer("words").alias("word"))
-    candidates = article_words.join(phrases, "word").drop("word")
+    anchors = phrases.select("word", "phrase").distinct()
+    candidates = join_lookup(article_words, anchors, ["word"], "inner")
     return (
         candidates.join(worded, "article_id")
         .where(F.size(F.array_except("phrase", "words")) == 0)
+        .join(phrases.select("phrase", "ticker"), "phrase")
         .select("article_id", "ticker", "published", "title", "source", "url")
     )

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import week_start
 from tickerloom.functions.metrics import (
     CONFUSION_CELLS,
-    METRICS,
     confusion_counts,
     judged_count,
     metrics_from_counts,
 )
-from tickerloom.functions.verdicts import is_probability, predicted_class
+from tickerloom.functions.scores import is_probability, predicted_class
 from tickerloom.operators.labels import with_next_move
 from tickerloom.operators.runs import run_metric
 
@@ -76,17 +75,18 @@ def confusion_matrix(outcomes: DataFrame) -> DataFrame:
 
 
 def quality_over_time(outcomes: DataFrame) -> DataFrame:
-    """Give each week's judged and pending counts, shares of rises, and metrics."""
+    """Give each week's judged and pending counts and, if any were judged, rates and metrics."""
     weekly = outcomes.groupBy(week_start("feature_date").alias("week_start")).agg(
         *confusion_counts("actual"), F.count_if(F.col("actual").isNull()).alias("pending")
     )
-    return weekly.withColumns({"judged": judged_count(), **metrics_from_counts()}).select(
+    any_judged = F.col("judged") > 0
+    return weekly.withColumn("judged", judged_count()).select(
         "week_start",
         "judged",
         "pending",
         F.try_divide(F.col("tp") + F.col("fn"), "judged").alias("up_rate"),
         F.try_divide(F.col("tp") + F.col("fp"), "judged").alias("predicted_up_rate"),
-        *METRICS,
+        *(F.when(any_judged, metric).alias(name) for name, metric in metrics_from_counts().items()),
     )
 
 

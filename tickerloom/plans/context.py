@@ -14,7 +14,7 @@ from tickerloom.operators.features import feature_rows
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.scratch import scratch_folder
 from tickerloom.sources import files
-from tickerloom.sources.dataset import read_table, read_tables, table_path
+from tickerloom.sources.dataset import find_table, read_table, read_tables, table_path
 from tickerloom.sources.store import Store
 
 # Plans never read the clock, so that a result can be reproduced. These are the day they assume
@@ -23,19 +23,22 @@ AS_OF = date(2025, 6, 27)
 EARLIER_LOAD = datetime(2025, 6, 14)
 
 # Trees in the published model, and in each model of a plan that fits several side by side.
+# Held-out accuracy levels off at about 40 trees; with fewer, comparisons are mostly noise.
 WEEKLY_TREES = BoostingSettings().n_estimators
-STUDY_TREES = 20
+STUDY_TREES = 40
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
-    """Open a store. Where it lacks prices or news, it starts from those of the data folder."""
+    """Open a store. Where it lacks prices or news, it starts from those of the data folder.
+
+    Parquet files are read where they lie, and anything else is copied.
+    """
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     for table in (store.prices, store.news):
-        kept = Store(spark, data_dir).tables[table.spec.name]
-        if kept.exists():
-            table.create(kept.read())
-        elif files.exists(spark, history := table_path(data_dir, table.spec.name)):
-            table.adopt(history)
+        if files.exists(spark, path := table_path(data_dir, table.spec.name)):
+            table.adopt(path)
+        else:
+            table.create(find_table(spark, data_dir, table.spec.name))
     return store
 
 

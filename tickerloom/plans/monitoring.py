@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import quality
-from tickerloom.operators.forecasts import logged_verdicts
+from tickerloom.operators.forecasts import logged_outlooks
 from tickerloom.sources.dataset import read_table, read_tables
 
 
 def direction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged probabilities into the direction, confidence and date that users saw."""
-    return logged_verdicts(read_table(spark, data_dir, "prediction_log"))
+    return logged_outlooks(read_table(spark, data_dir, "prediction_log"))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

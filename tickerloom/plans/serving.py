@@ -44,7 +44,7 @@ def answer_forecast_requests(
     """Answer a whole log of forecast requests at once, and show the stored answers."""
     store = _serving_store(spark, data_dir, store_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
-    forecasting.store_answers(store, requests, forecasting.current_verdicts(store))
+    forecasting.store_answers(store, requests, forecasting.current_outlooks(store))
     return store.answers.read()
 
 

@@ -22,8 +22,7 @@ def unkeyed_bars(landed: DataFrame) -> DataFrame:
     """List each arrival that lacks its ticker or date once, with a ``reason``."""
     no_ticker, no_date = F.col("ticker").isNull(), F.col("date").isNull()
     reason = F.when(no_ticker, "missing_ticker").otherwise("missing_date")
-    rejects = landed.where(no_ticker | no_date).dropDuplicates(["arrival_id"])
-    return rejects.withColumn("reason", reason)
+    return landed.where(no_ticker | no_date).distinct().withColumn("reason", reason)
 
 
 def with_stored_types(landed: DataFrame) -> DataFrame:
@@ -52,7 +51,8 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     header = F.split(F.get("lines", 0), ",")
     places = {name: F.array_position(header, heading) - 1 for name, heading in _HEADINGS.items()}
     files = (
-        downloads.dropDuplicates(["download_id"])
+        downloads.select("download_id", "ticker", "body")
+        .distinct()
         .select("download_id", "ticker", F.split("body", r"\r?\n").alias("lines"))
         .withColumn("width", F.size(header))
         .withColumns({f"{name}_at": place.cast("int") for name, place in places.items()})

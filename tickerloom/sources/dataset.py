@@ -3,16 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import INPUT_SCHEMAS
+from tickerloom.sources import files
 from tickerloom.sources.store import Store
 
+# The formats an input table may have, in order of preference. A text file that does not fit the
+# schema fails the job instead of turning into nulls.
+_READER_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        # An unquoted empty cell is null anyway; this keeps a quoted one as the empty string.
+        "nullValue": r"\N",
+    },
+}
 
-def table_path(folder: str, name: str) -> str:
-    """Give the Parquet file or folder that holds an input table."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
 
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """Give the file or folder that holds an input table in this format."""
+    return f"{folder.rstrip('/')}/{name}.{file_format}"
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table.
+
+def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Read one input table, if the folder has it.
 
     The folder may also be a store. What the store keeps is then read in its current state, and
     its forecasts serve as the prediction log.
@@ -23,7 +40,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name == "prediction_log" and store.forecasts.exists():
         log = store.forecasts.read().withColumnsRenamed({"id": "log_id", "created_at": "logged_at"})
         return log.select(schema.names)
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    for file_format, options in _READER_OPTIONS.items():
+        path = table_path(folder, name, file_format)
+        if files.exists(spark, path):
+            return spark.read.load(path, file_format, schema, **options)
+    return None
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one input table, failing if the folder lacks it."""
+    rows = find_table(spark, folder, name)
+    if rows is None:
+        raise FileNotFoundError(f"There is no {name} table in {folder}.")
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -57,7 +57,8 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         .when(F.size("articles") == 0, EMPTY_REPLY)
     )
     elements = (
-        responses.dropDuplicates(["response_id"])
+        responses.select("response_id", "ticker", "body")
+        .distinct()
         .withColumn("reply", _json_object(F.col("body")))
         .withColumn("articles", articles)
         .select("response_id", "ticker", "articles", reply_status.alias("reply_status"))

@@ -29,7 +29,7 @@ def _doubles(*names: str) -> dict:
 
 
 _BAR = {"ticker": STRING, "date": DATE}
-_VERDICT = {"direction": STRING, "confidence": DOUBLE}
+_OUTLOOK = {"direction": STRING, "confidence": DOUBLE}
 _DAILY_TOTALS = schema(**_BAR, headlines=LONG, sentiment_sum=DOUBLE, sentiment_score=DOUBLE)
 
 # Market data, and what is derived from it in batch.
@@ -85,7 +85,7 @@ FORECASTS = TableSpec(
         ticker=STRING,
         feature_date=DATE,
         p_up=DOUBLE,
-        **_VERDICT,
+        **_OUTLOOK,
         prediction_date=DATE,
         run_id=STRING,
         created_at=TIMESTAMP,
@@ -95,7 +95,7 @@ FORECASTS = TableSpec(
 )
 HORIZON_FORECASTS = TableSpec(
     "horizon_forecasts",
-    schema(ticker=STRING, horizon=INT, feature_date=DATE, train_rows=LONG, p_up=DOUBLE, **_VERDICT),
+    schema(ticker=STRING, horizon=INT, feature_date=DATE, train_rows=LONG, p_up=DOUBLE, **_OUTLOOK),
     ("ticker", "horizon"),
 )
 ANSWERS = TableSpec(
@@ -105,7 +105,7 @@ ANSWERS = TableSpec(
         ticker=STRING,
         status=STRING,
         feature_date=DATE,
-        **_VERDICT,
+        **_OUTLOOK,
         prediction_date=DATE,
     ),
     ("request_id",),

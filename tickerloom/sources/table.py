@@ -108,12 +108,16 @@ class Table:
         return rows.select(self.spec.schema.names)
 
     def read_near(self, wanted: DataFrame, key: tuple[str, ...] | None = None) -> DataFrame:
-        """Return at least the rows that share a key with ``wanted``, which should be cached."""
-        key = key or self.spec.key
-        time_column = self.spec.time_column
+        """Return at least the rows that share a key with ``wanted``, which should be cached.
+
+        Partitions and row groups outside the range of the wanted keys are skipped.
+        """
+        key, time_column = key or self.spec.key, self.spec.time_column
         earliest = F.min(time_column) if time_column in key else F.lit(None)
-        wanted_rows, since = wanted.agg(F.count("*"), earliest).first()
-        return narrow_to_keys(self.read(since), wanted, key, wanted_rows)
+        extent = wanted.agg(F.count("*"), earliest, F.min(key[0]), F.max(key[0]))
+        wanted_rows, since, lowest, highest = extent.first()
+        in_range = self.read(since).where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+        return narrow_to_keys(in_range, wanted, key, wanted_rows)
 
     def has_label(self, label: str) -> bool:
         """Tell whether rows have been committed under this label."""
@@ -172,6 +176,9 @@ class Table:
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/batch={batch.name}"
 
+    def _marker(self, batch: _Batch) -> str:
+        return f"{self._folder(batch)}/{_MARKER}"
+
     def _batches(self) -> list[_Batch]:
         markers = files.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
         return [_Batch.from_marker(marker) for marker in markers]
@@ -215,6 +222,7 @@ class Table:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}.")
         number = max((batch.number for batch in self._batches()), default=0) + 1
         batch = _Batch(number, kind, uuid.uuid4().hex[:8], label)
+        highest_id = self._highest_id()
 
         time_column = self.spec.time_column
         years = {"year": F.year(time_column)} if time_column else {}
@@ -223,7 +231,7 @@ class Table:
             stored.append("_deleted")
         # The batch name is added after the sort, which the writer drops if it involves a constant.
         (
-            self._with_audit_columns(rows)
+            self._with_audit_columns(rows, highest_id)
             .selectExpr(*stored)
             .withColumns(years)
             .sortWithinPartitions(*years, *self.spec.key)
@@ -233,19 +241,26 @@ class Table:
         )
         if kind != _SNAPSHOT and not files.exists(self.spark, self._folder(batch)):
             return self._written([])
-        files.write_new(self.spark, f"{self._folder(batch)}/{_MARKER}", b"")
+        files.write_new(self.spark, self._marker(batch), str(highest_id).encode())
         return self._written([batch])
 
-    def _with_audit_columns(self, rows: DataFrame) -> DataFrame:
-        """Give rows without them a load time, and an id above every id that the table holds."""
+    def _highest_id(self) -> int:
+        """Give the highest id ever stored. Each marker notes it, so only one batch is scanned."""
+        if "id" not in self.spec.schema.names or self._is_blank():
+            return 0
+        if batches := self._batches():
+            noted = int(files.read_text(self.spark, self._marker(batches[-1])))
+            rows = self._scan(batches[-1:])
+        else:
+            noted, rows = 0, self.read()
+        return max(noted, rows.agg(F.max("id")).first()[0] or 0)
+
+    def _with_audit_columns(self, rows: DataFrame, highest_id: int) -> DataFrame:
+        """Give rows without them a load time and an id. Ids rise from load to load, with gaps."""
         names = self.spec.schema.names
         if "created_at" in names and "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", utc_now())
         if "id" not in names:
             return rows
-        fresh = F.monotonically_increasing_id() + 1
-        if self.exists():
-            live = self._live_batches()
-            stored = self._scan(live, history=self._history(live))
-            fresh += stored.agg(F.zeroifnull(F.max("id"))).scalar()
+        fresh = F.monotonically_increasing_id() + (highest_id + 1)
         return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.jobs.forecasting import current_verdicts, store_answers
+from tickerloom.jobs.forecasting import current_outlooks, store_answers
 from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming import runner
@@ -15,10 +15,10 @@ def start_answering(store: Store, landing: str, every: str | None = None) -> Str
     Every ticker is scored once, when the query starts. Restart it to serve a newer model or
     newer features.
     """
-    verdicts = materialize(current_verdicts(store))
+    outlooks = materialize(current_outlooks(store))
 
     def answer(requests: DataFrame, label: str) -> None:
-        store_answers(store, requests, verdicts, label)
+        store_answers(store, requests, outlooks, label)
 
     stream = runner.landed_files(store.spark, landing, "forecast_requests")
     return runner.start(store, "answers", stream, answer, every)

@@ -12,6 +12,7 @@ from tickerloom import scratch
 from tickerloom.operators.keys import join_lookup
 from tickerloom.parallel import spread_text
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
+from tickerloom.plans.context import fresh_features
 
 
 def physical_plan(rows) -> str:
@@ -41,6 +42,12 @@ def test_all_indicators_share_one_shuffle_and_stay_in_the_jvm(spark, small_data)
     assert re.findall(r"(\w+)#", scanned) == ["ticker", "date", "high", "low", "close", "volume"]
 
 
+def test_feature_rows_shuffle_the_bars_once(spark, small_data):
+    plan = physical_plan(fresh_features(spark, small_data))
+    assert plan.count("Exchange") == 2
+    assert plan.index("HashAggregate") < plan.rindex("Exchange")
+
+
 def test_news_is_reduced_before_its_only_shuffle(spark, small_data):
     plan = physical_plan(sentiment.daily_sentiment(spark, small_data))
     _, before_shuffle = plan.split("Exchange")

@@ -11,7 +11,7 @@ from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.operators.features import feature_rows, latest_rows
 from tickerloom.operators.forecasts import answer_requests, to_forecasts, to_outlooks
-from tickerloom.operators.labels import HORIZONS, with_horizon_targets
+from tickerloom.operators.labels import HORIZONS, horizon_target
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.parallel import run_together
 from tickerloom.scratch import materialize
@@ -45,14 +45,13 @@ def forecast_horizons(
     store: Store, scorer: Scorer, settings: BoostingSettings, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Fit and save one model per horizon on all labelled rows; store and return its forecasts."""
-    targets = {horizon: f"target_{horizon}" for horizon in horizons}
-    labelled = with_horizon_targets(store.prices.read(), horizons)
-    features = materialize(feature_rows(labelled, store.news.read(), scorer, *targets.values()))
+    prices, news = store.prices.read(), store.news.read()
+    features = materialize(feature_rows(prices, news, scorer, horizons=horizons))
     newest = latest_rows(features)
 
     def forecast(horizon: int) -> DataFrame:
-        known = features.withColumn("target", F.col(targets[horizon])).dropna(subset="target")
-        training = training_set(known)
+        relabelled = features.withColumn("target", F.col(horizon_target(horizon)))
+        training = training_set(relabelled.dropna(subset="target"))
         model = DirectionModel.fit(training, settings)
         model.save(registry.new_model_path(store, f"horizon_{horizon}"))
         described = {"horizon": F.lit(horizon), "train_rows": F.lit(training.row_count)}

@@ -1,6 +1,7 @@
 """The model's input rows: nine indicators, the day's sentiment and the next-bar label."""
 
 import operator
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import is_infinite
 from tickerloom.operators.indicators import WARM_UP_BARS, with_indicators
 from tickerloom.operators.keys import first_per_key
-from tickerloom.operators.labels import with_next_move
+from tickerloom.operators.labels import horizon_target, with_horizon_targets, with_next_move
 from tickerloom.operators.sentiment import Scorer, attach_sentiment, daily_sentiment
 from tickerloom.schemas import BAR_KEY, FEATURES, INDICATORS
 
@@ -36,13 +37,18 @@ def complete_bars(prices: DataFrame) -> DataFrame:
     return with_indicators(with_next_move(prices)).where(is_complete())
 
 
-def feature_rows(prices: DataFrame, news: DataFrame, scorer: Scorer, *also: str) -> DataFrame:
+def feature_rows(
+    prices: DataFrame, news: DataFrame, scorer: Scorer, *also: str, horizons: Sequence[int] = ()
+) -> DataFrame:
     """Give ticker, date, the ten features and ``target`` of every complete bar.
 
-    ``also`` names columns to keep beside them: those of ``prices`` or of ``with_next_move``.
+    ``also`` names columns of ``prices`` or of ``with_next_move`` to keep beside them. Each of
+    ``horizons`` adds its label, as ``target_<horizon>``.
     """
-    rows = attach_sentiment(complete_bars(prices), daily_sentiment(scorer(news)))
-    return rows.select(*FEATURE_COLUMNS, *also)
+    bars = attach_sentiment(prices, daily_sentiment(scorer(news)))
+    labels = [horizon_target(bars_ahead) for bars_ahead in horizons]
+    rows = complete_bars(with_horizon_targets(bars, horizons))
+    return rows.select(*FEATURE_COLUMNS, *also, *labels)
 
 
 def incomplete_bars(prices: DataFrame) -> DataFrame:

@@ -28,12 +28,17 @@ def with_next_move(bars: DataFrame) -> DataFrame:
     )
 
 
+def horizon_target(bars_ahead: int) -> str:
+    """Name the column that holds a horizon's label."""
+    return f"target_{bars_ahead}"
+
+
 def with_horizon_targets(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``future_date_<h>`` and ``target_<h>`` for each horizon; null where not known yet."""
     columns = {}
     for bars_ahead in horizons:
         columns[f"future_date_{bars_ahead}"] = following("date", bars_ahead)
-        columns[f"target_{bars_ahead}"] = _rose_to(following("close", bars_ahead))
+        columns[horizon_target(bars_ahead)] = _rose_to(following("close", bars_ahead))
     return bars.withColumns(columns)
 
 
@@ -43,7 +48,7 @@ def horizon_labels(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataF
         F.struct(
             F.lit(bars_ahead).alias("horizon"),
             F.col(f"future_date_{bars_ahead}").alias("future_date"),
-            F.col(f"target_{bars_ahead}").alias("target"),
+            F.col(horizon_target(bars_ahead)).alias("target"),
         )
         for bars_ahead in horizons
     ]

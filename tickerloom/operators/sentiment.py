@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import percent, ratio_or_zero
+from tickerloom.functions.series import history
 from tickerloom.schemas import BAR_KEY
 
 # Adds ``label``, ``score`` and the signed ``sentiment`` to rows that have a ``title``.
@@ -49,9 +50,18 @@ def add_daily_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def attach_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the same day's ``headlines`` and ``sentiment_score`` to each bar; 0 without news."""
-    same_day = daily.select(*BAR_KEY, "headlines", "sentiment_score")
-    return bars.join(same_day, list(BAR_KEY), "left").fillna(0, ["headlines", "sentiment_score"])
+    """Add the same day's ``headlines`` and ``sentiment_score`` to each bar; 0 without news.
+
+    News days are merged into each ticker's history rather than joined on ticker and date. The
+    indicators can then follow in the same shuffle, and the bars cross the network only once.
+    """
+    added = ("headlines", "sentiment_score")
+    timeline = bars.withColumn("_is_bar", F.lit(True)).unionByName(
+        daily.select(*BAR_KEY, *added), allowMissingColumns=True
+    )
+    same_day = history().rangeBetween(Window.currentRow, Window.currentRow)
+    values = {name: F.coalesce(F.max(name).over(same_day), F.lit(0)) for name in added}
+    return timeline.withColumns(values).where("_is_bar").drop("_is_bar")
 
 
 def next_session_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:

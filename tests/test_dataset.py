@@ -3,7 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import bar, headline, tuples
+from tests.builders import bar, data_folder, headline, tuples
 from tickerloom.plans.context import open_store
 from tickerloom.sources.dataset import read_table
 
@@ -45,5 +45,12 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "assets")
 
 
+def test_a_store_inside_the_data_folder_takes_over_its_tables(spark, table, tmp_path):
+    data = data_folder(tmp_path, prices=[bar("A", 0, 1)])
+    open_store(spark, data, data).prices.append(table("prices", [bar("B", 0, 1)]).drop("id"))
+    assert read_table(spark, data, "prices").count() == 2
+    assert open_store(spark, data, None).prices.read().count() == 2
+
+
 def test_a_store_without_history_starts_empty(spark, tmp_path):
     assert open_store(spark, str(tmp_path), None).prices.read().isEmpty()

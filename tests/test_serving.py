@@ -20,7 +20,7 @@ from tests.failures import stopping_before_commit
 from tickerloom.models import registry
 from tickerloom.operators.features import latest_rows
 from tickerloom.operators.splits import fittable
-from tickerloom.plans import drift, monitoring, serving, training
+from tickerloom.plans import drift, features, monitoring, serving, training
 from tickerloom.schemas import FEATURES
 from tickerloom.sources.store import Store
 from tickerloom.streaming.requests import start_answering
@@ -126,6 +126,9 @@ def test_reports_can_read_the_store_itself(spark, data, weekly):
     stored = drift.drift_samples(spark, data, store.location, TODAY)
     computed = drift.drift_samples(spark, store.location, today=TODAY)
     assert tuples(stored, "*") == tuples(computed, "*")
+    newest = features.latest_features(spark, data, store.location, TODAY)
+    assert tuples(newest, "ticker", "age_days") == [("A", 1), ("B", 32), ("UNTRACKED", 2)]
+    assert features.stale_features(spark, data, store.location).isEmpty()
 
 
 def test_retraining_and_scoring_agree_and_beat_chance(spark, medium_data, tmp_path):

@@ -36,18 +36,19 @@ def scorer(table):
     return LexiconScorer(table("sentiment_lexicon", LEXICON))
 
 
-def test_replay_delivers_every_row_once_and_in_order(spark, store, table):
+def test_every_replay_delivers_each_row_once_and_in_order(spark, store, table):
     batches = {}
 
+    def note(rows, label: str) -> None:
+        batches[label] = [row_id for (row_id,) in tuples(rows, "id")]
+
     def start(landing: str):
         stream = runner.landed_files(spark, landing, "prices")
-        return runner.start(
-            store, "seen", stream, lambda rows, label: batches.update({label: tuples(rows, "id")})
-        )
+        return runner.start(store, "notes", [landing], stream, note)
 
-    replay([(table("prices", bars("A", range(10))).repartition(4), "id")], start)
-    assert list(batches) == ["seen-0", "seen-1", "seen-2"]
-    assert [row_id for rows in batches.values() for (row_id,) in rows] == list(range(1, 11))
+    for _ in range(2):
+        replay([(table("prices", bars("A", range(7))).repartition(4), "id")], start)
+    assert list(batches.values()) == 2 * [[1, 2], [3, 4], [5, 6, 7]]
 
 
 def test_a_running_price_stream_keeps_the_first_delivery(store, tmp_path):

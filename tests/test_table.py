@@ -88,6 +88,19 @@ def test_a_stopped_write_is_never_read(prices, unstamped):
     assert closes(prices.read_label("second")) == [(day(1), 2)]
 
 
+def test_a_write_that_another_one_overtook_is_refused(spark, prices, unstamped, monkeypatch):
+    write_files = prices._write_files
+
+    def write_slowly(*arguments) -> None:
+        Table(spark, prices.path, PRICES).insert_new(unstamped(bars("A", [2])))
+        write_files(*arguments)
+
+    monkeypatch.setattr(prices, "_write_files", write_slowly)
+    with pytest.raises(RuntimeError, match="Another job"):
+        prices.insert_new(unstamped(bars("A", [1])))
+    assert closes(prices.read()) == [(day(0), 2)]
+
+
 def test_updates_deletions_and_compaction(prices, unstamped):
     first = prices.append(unstamped(bars("A", [1, 2, 3])))
     earlier_reading = prices.read()

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
@@ -108,6 +109,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     plans = all_plans()
     for function in (*plans.values(), follow, compact):
@@ -125,8 +129,11 @@ def _build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A plan's result is written to ``--output``, or its first rows are shown."""
     arguments = vars(_build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     master, function, output = (arguments.pop(name) for name in ("master", "function", "output"))
-    result = function(build_session(master), **arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    result = function(build_session(master, settings), **arguments)
     if output:
         result.write.parquet(output)
     elif result is not None:

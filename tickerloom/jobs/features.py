@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from tickerloom.operators.features import feature_rows
 from tickerloom.operators.keys import classify_changes, new_rows
+from tickerloom.operators.sentiment import Scorer
 from tickerloom.schemas import BAR_KEY, FEATURES
 from tickerloom.sources.store import Store
 
 
+def build_features(store: Store, scorer: Scorer) -> DataFrame:
+    """Compute the feature rows of the stored prices and news."""
+    return feature_rows(store.prices.read(), store.news.read(), scorer)
+
+
 def save_features(store: Store, fresh: DataFrame, label: str = "") -> DataFrame:
     """Add the feature rows whose key is not stored, and return them. Stored rows never change."""
-    if not store.features.exists():
+    if store.features.is_blank():
         return store.features.replace(fresh, label)
     return store.features.append(new_rows(fresh, store.features.read(), BAR_KEY), label)
 
@@ -20,7 +27,7 @@ def refresh_features(store: Store, fresh: DataFrame, label: str = "") -> DataFra
     Late bars and late news change rows that were already stored, and can make some incomplete.
     Only the differences are written, in one step, and updated rows keep their id.
     """
-    if not store.features.exists():
+    if store.features.is_blank():
         return store.features.replace(fresh, label)
     stored = store.features.read().drop("created_at")
     compared = classify_changes(fresh, stored, BAR_KEY, [*FEATURES, "target"], "full")

@@ -1,5 +1,6 @@
 """Fit, evaluate, record and publish the direction classifier."""
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -7,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.metrics import CONFUSION_CELLS, METRICS
-from tickerloom.jobs.features import save_features
+from tickerloom.jobs.features import build_features, save_features
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings, DirectionModel, TrainingSet, training_set
-from tickerloom.operators.features import feature_rows
 from tickerloom.operators.quality import classification_metrics
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.operators.splits import split_cutoff
 from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 WEEKLY_EXPERIMENT = "direction_weekly"
 
 
@@ -71,6 +73,7 @@ def train_and_publish(
     run_id = run_id or registry.new_run_id()
     holdout = hold_out(features)
     model_path = registry.new_model_path(store, run_id)
+    log.info("Run %s fits %s on %d rows", run_id, settings, holdout.training.row_count)
     DirectionModel.fit(holdout.training, settings).save(model_path)
 
     model = DirectionModel.load(store.spark, model_path)
@@ -79,6 +82,7 @@ def train_and_publish(
     run = registry.Run(run_id, experiment, parameters, metrics, model_path)
     registry.record_runs(store, [run])
     registry.publish(store, run)
+    log.info("Published run %s with %s", run_id, metrics)
     return {**parameters, **results}
 
 
@@ -86,6 +90,6 @@ def retrain(
     store: Store, scorer: Scorer, settings: BoostingSettings = BoostingSettings()
 ) -> dict[str, object]:
     """Build features from the stored prices and news, save the unseen ones, train and publish."""
-    features = materialize(feature_rows(store.prices.read(), store.news.read(), scorer))
+    features = materialize(build_features(store, scorer))
     save_features(store, features)
     return train_and_publish(store, features, settings)

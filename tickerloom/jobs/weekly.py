@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.features import refresh_features
+from tickerloom.jobs.features import build_features, refresh_features
 from tickerloom.jobs.forecasting import forecast_tickers
 from tickerloom.jobs.news import load_replies
 from tickerloom.jobs.prices import load_prices
 from tickerloom.jobs.training import train_and_publish
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings
-from tickerloom.operators.features import feature_rows
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.sources.store import Store
 
@@ -34,7 +33,7 @@ def weekly_refresh(
     run_id = f"weekly-{today.isoformat()}"
     load_prices(store, assets, landed_bars, today, run_id)
     load_replies(store, assets, responses, run_id)
-    refresh_features(store, feature_rows(store.prices.read(), store.news.read(), scorer), run_id)
+    refresh_features(store, build_features(store, scorer), run_id)
 
     if recorded := registry.find_run(store, run_id):
         registry.publish(store, recorded)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from tickerloom.models.direction import DirectionModel
+from tickerloom.sources import files
 from tickerloom.sources.literals import literal_table
 from tickerloom.sources.store import Store
 
@@ -29,7 +30,7 @@ def new_run_id() -> str:
 
 def new_model_path(store: Store, name: str) -> str:
     """Give an unused folder for a model, so that a failed save never damages an earlier one."""
-    return f"{store.models_folder}/{name}/{uuid.uuid4().hex[:12]}"
+    return files.qualified(store.spark, f"{store.models_folder}/{name}/{uuid.uuid4().hex[:12]}")
 
 
 def record_runs(store: Store, runs: Sequence[Run]) -> None:

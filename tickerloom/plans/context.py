@@ -35,10 +35,12 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Sto
     """
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
     for table in (store.prices, store.news):
-        if files.exists(spark, path := table_path(data_dir, table.spec.name)):
-            table.adopt(path)
+        name = table.spec.name
+        is_superseded = Store(spark, data_dir).tables[name].exists()
+        if files.exists(spark, table_path(data_dir, name)) and not is_superseded:
+            table.adopt(table_path(data_dir, name))
         else:
-            table.create(find_table(spark, data_dir, table.spec.name))
+            table.create(find_table(spark, data_dir, name))
     return store
 
 

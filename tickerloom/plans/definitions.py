@@ -1,17 +1,21 @@
 """Plain SQL statements of what the plans return, for checking them on another engine.
 
 ``sql/<name>.sql`` is written for DuckDB, with the input tables as views. It states the result
-as directly as it can, with no regard for scale. ``$other`` stands for the result of another file.
+as directly as it can, with no regard for scale. ``$today`` and ``$earlier_load`` stand for the
+plans' default dates, and any other ``$name`` for the result of that file.
 """
 
 from importlib import resources
 from string import Template
 
+from tickerloom.plans.context import AS_OF, EARLIER_LOAD
+
 _FOLDER = resources.files(__package__) / "sql"
+_DATES = {"today": f"DATE '{AS_OF}'", "earlier_load": f"TIMESTAMP '{EARLIER_LOAD}'"}
 
 
 def definition_sql(name: str) -> str:
     """Give the self-contained statement of that name."""
     template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
-    parts = {other: f"(\n{definition_sql(other)})" for other in template.get_identifiers()}
-    return template.substitute(parts)
+    others = set(template.get_identifiers()) - _DATES.keys()
+    return template.substitute(_DATES | {other: f"(\n{definition_sql(other)})" for other in others})

@@ -28,6 +28,7 @@ from tickerloom.plans.context import (
 from tickerloom.schemas import BAR_KEY, FEATURES
 from tickerloom.scratch import materialize, scratch_folder
 from tickerloom.sources.dataset import read_table
+from tickerloom.sources.store import Store
 
 
 def _features_as_of(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
@@ -49,8 +50,7 @@ def feature_table(
 ) -> DataFrame:
     """Build and store the model's input: indicators, sentiment and label per ticker and day."""
     store = open_store(spark, data_dir, store_dir)
-    scorer = store_scorer(store, data_dir, sentiment_model)
-    fresh = feature_rows(store.prices.read(), store.news.read(), scorer)
+    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
     feature_jobs.refresh_features(store, fresh)
     return store.features.read().select(*FEATURE_COLUMNS)
 
@@ -60,10 +60,13 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_bars(read_table(spark, data_dir, "prices"))
 
 
-def latest_features(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Give each ticker's newest feature row, as a forecast uses it, and its age in days."""
-    newest = latest_rows(fresh_features(spark, data_dir))
-    return newest.select(*BAR_KEY, F.datediff(F.lit(today), "date").alias("age_days"), *FEATURES)
+def latest_features(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
+) -> DataFrame:
+    """Give each ticker's newest feature row and its age: a store's, or a freshly computed one."""
+    rows = Store(spark, store_dir).features.read() if store_dir else fresh_features(spark, data_dir)
+    age_days = F.datediff(F.lit(today), "date")
+    return latest_rows(rows).select(*BAR_KEY, age_days.alias("age_days"), *FEATURES)
 
 
 def append_features(
@@ -88,11 +91,23 @@ def refresh_features(
 
 
 def stale_features(
-    spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    earlier_load: datetime = EARLIER_LOAD,
 ) -> DataFrame:
-    """Find the feature rows of an earlier load whose label or sentiment no longer holds."""
-    stored = _features_as_of(spark, data_dir, earlier_load)
-    return stale_rows(stored, fresh_features(spark, data_dir))
+    """Find saved feature rows whose label or sentiment no longer holds.
+
+    A store's rows are checked against its own prices and news. Without a store, the rows that
+    the earlier load would have saved are checked against the data folder.
+    """
+    if store_dir is None:
+        earlier = _features_as_of(spark, data_dir, earlier_load)
+        return stale_rows(earlier, fresh_features(spark, data_dir))
+    store = Store(spark, store_dir)
+    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
+    return stale_rows(store.features.read(), fresh)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT
     ticker, date,
-    CASE WHEN date > DATE '2025-06-27' - 30 THEN 'current' ELSE 'baseline' END AS period,
+    CASE WHEN date > $today - 30 THEN 'current' ELSE 'baseline' END AS period,
     * EXCLUDE (ticker, date)
 FROM $complete_bars

@@ -1,4 +1,4 @@
--- The feature table as the load before 2025-06-14 would have built it.
-WITH prices AS (SELECT * FROM prices WHERE created_at < TIMESTAMP '2025-06-14'),
-news AS (SELECT * FROM news WHERE created_at < TIMESTAMP '2025-06-14')
+-- The feature table as the earlier load would have built it.
+WITH prices AS (SELECT * FROM prices WHERE created_at < $earlier_load),
+news AS (SELECT * FROM news WHERE created_at < $earlier_load)
 SELECT * FROM $feature_table

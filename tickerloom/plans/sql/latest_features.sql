@@ -1,5 +1,5 @@
 SELECT
-    ticker, date, CAST(DATE '2025-06-27' - date AS INT) AS age_days,
+    ticker, date, CAST($today - date AS INT) AS age_days,
     * EXCLUDE (ticker, date, target)
 FROM $feature_table
 QUALIFY date = max(date) OVER (PARTITION BY ticker)

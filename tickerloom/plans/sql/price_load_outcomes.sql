@@ -3,7 +3,7 @@ SELECT
     CASE
         WHEN a.ticker IS NULL OR a.date IS NULL THEN 'missing_key'
         WHEN c.ticker IS NULL THEN 'untracked'
-        WHEN a.date > DATE '2025-06-27' THEN 'future'
+        WHEN a.date > $today THEN 'future'
         WHEN p.id IS NOT NULL THEN 'already_stored'
         WHEN a.date < c.price_start THEN 'before_start'
         WHEN a.arrival_id > min(a.arrival_id) OVER (PARTITION BY a.ticker, a.date) THEN 'repeated'

@@ -1,4 +1,4 @@
 SELECT
-    title, sentiment, min(CASE WHEN created_at < TIMESTAMP '2025-06-14' THEN 1 ELSE 2 END) AS run_no
+    title, sentiment, min(CASE WHEN created_at < $earlier_load THEN 1 ELSE 2 END) AS run_no
 FROM $scored_news
 GROUP BY title, sentiment

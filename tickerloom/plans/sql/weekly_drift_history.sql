@@ -1,6 +1,6 @@
 WITH dated AS $drift_values,
 days AS (
-    SELECT CAST(unnest(generate_series(min(date), DATE '2025-06-27', INTERVAL 1 DAY)) AS DATE)
+    SELECT CAST(unnest(generate_series(min(date), $today, INTERVAL 1 DAY)) AS DATE)
         AS as_of
     FROM dated
 ),

@@ -8,6 +8,7 @@ one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from tickerloom.functions.dates import utc_now
 from tickerloom.operators.keys import first_per_key, narrow_to_keys, new_rows
 from tickerloom.scratch import cached
 from tickerloom.sources import files
+from tickerloom.sources.literals import literal_table
+
+log = logging.getLogger(__name__)
 
 _APPEND, _CHANGE, _SNAPSHOT = "append", "change", "snapshot"
 _MARKER = "_COMMITTED"
@@ -81,6 +85,10 @@ class Table:
         """Tell whether the table has been created."""
         return files.exists(self.spark, self._definition_file)
 
+    def is_blank(self) -> bool:
+        """Tell whether the table is missing or has never been given rows."""
+        return not self._batches() and not (self.exists() and self._history([]))
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, holding a copy of ``rows`` if given. An existing one is left alone."""
         if self.exists():
@@ -133,7 +141,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of ``rows``, distinct on the key, whose key is not stored yet."""
-        if self._is_blank():
+        if self.is_blank():
             return self.append(rows, label)
         with cached(rows):
             return self.append(new_rows(rows, self.read_near(rows), self.spec.key), label)
@@ -142,7 +150,7 @@ class Table:
         """Insert or replace ``rows``. Those that meet the condition ``delete`` remove their key."""
         if delete:
             rows = rows.withColumn("_deleted", F.when(F.expr(delete), True))
-        return self._extend(rows, _APPEND if self._is_blank() and not delete else _CHANGE, label)
+        return self._extend(rows, _APPEND if self.is_blank() and not delete else _CHANGE, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content. They are written as they lie, unshuffled."""
@@ -170,9 +178,6 @@ class Table:
             raise ValueError(f"{self.path} holds other columns: {definition['schema']}.")
         return None if live and live[0].kind == _SNAPSHOT else definition["history"]
 
-    def _is_blank(self) -> bool:
-        return not self._batches() and not (self.exists() and self._history([]))
-
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/batch={batch.name}"
 
@@ -183,6 +188,9 @@ class Table:
         markers = files.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
         return [_Batch.from_marker(marker) for marker in markers]
 
+    def _last_number(self) -> int:
+        return max((batch.number for batch in self._batches()), default=0)
+
     def _live_batches(self) -> list[_Batch]:
         batches = self._batches()
         snapshots = [index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT]
@@ -192,10 +200,12 @@ class Table:
         self, batches: list[_Batch], since: date | None = None, history: str | None = None
     ) -> DataFrame:
         """Read every row of some batches, superseded or not, with the layout columns."""
-        reader = self.spark.read.schema(StructType(self.spec.schema.fields + _LAYOUT.fields))
+        layout = StructType(self.spec.schema.fields + _LAYOUT.fields)
         if batches:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, batches))
+            reader = self.spark.read.schema(layout).option("basePath", self.path)
+            rows = reader.parquet(*map(self._folder, batches))
+        else:
+            rows = literal_table(self.spark, [], layout)
         if since:
             rows = rows.where(F.col("year") >= since.year)
         if history:
@@ -220,10 +230,19 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}.")
-        number = max((batch.number for batch in self._batches()), default=0) + 1
-        batch = _Batch(number, kind, uuid.uuid4().hex[:8], label)
+        batch = _Batch(self._last_number() + 1, kind, uuid.uuid4().hex[:8], label)
         highest_id = self._highest_id()
+        self._write_files(self._with_audit_columns(rows, highest_id), batch)
+
+        if kind != _SNAPSHOT and not files.exists(self.spark, self._folder(batch)):
+            return self._written([])
+        if self._last_number() >= batch.number:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again.")
+        files.write_new(self.spark, self._marker(batch), str(highest_id).encode())
+        log.info("Committed %s", self._folder(batch))
+        return self._written([batch])
 
+    def _write_files(self, rows: DataFrame, batch: _Batch) -> None:
         time_column = self.spec.time_column
         years = {"year": F.year(time_column)} if time_column else {}
         stored = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.spec.schema]
@@ -231,22 +250,17 @@ class Table:
             stored.append("_deleted")
         # The batch name is added after the sort, which the writer drops if it involves a constant.
         (
-            self._with_audit_columns(rows, highest_id)
-            .selectExpr(*stored)
+            rows.selectExpr(*stored)
             .withColumns(years)
             .sortWithinPartitions(*years, *self.spec.key)
             .withColumn("batch", F.lit(batch.name))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(self.path, mode="append", partitionBy=["batch", *years])
         )
-        if kind != _SNAPSHOT and not files.exists(self.spark, self._folder(batch)):
-            return self._written([])
-        files.write_new(self.spark, self._marker(batch), str(highest_id).encode())
-        return self._written([batch])
 
     def _highest_id(self) -> int:
         """Give the highest id ever stored. Each marker notes it, so only one batch is scanned."""
-        if "id" not in self.spec.schema.names or self._is_blank():
+        if "id" not in self.spec.schema.names or self.is_blank():
             return 0
         if batches := self._batches():
             noted = int(files.read_text(self.spark, self._marker(batches[-1])))

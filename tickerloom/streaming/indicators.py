@@ -98,4 +98,4 @@ def start_indicators(store: Store, landing: str, every: str | None = None) -> St
 
     landed = runner.landed_files(store.spark, landing, "prices")
     stream = landed.select("id", *BAR_KEY, *INDICATOR_INPUTS)
-    return runner.start(store, "indicators", stream, extend, every)
+    return runner.start(store, "indicators", [landing], stream, extend, every)

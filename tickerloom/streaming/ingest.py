@@ -18,7 +18,7 @@ def start_price_load(store: Store, landing: str, every: str | None = None) -> St
             merge_bars(store, bars, label)
 
     stream = runner.landed_files(store.spark, landing, "vendor_bars")
-    return runner.start(store, "price_load", stream, load, every)
+    return runner.start(store, "price_load", [landing], stream, load, every)
 
 
 def start_news_load(
@@ -30,4 +30,4 @@ def start_news_load(
         load_replies(store, assets, responses, label)
 
     stream = runner.landed_files(store.spark, landing, "news_responses")
-    return runner.start(store, "news_load", stream, load, every)
+    return runner.start(store, "news_load", [landing], stream, load, every)

@@ -21,4 +21,4 @@ def start_answering(store: Store, landing: str, every: str | None = None) -> Str
         store_answers(store, requests, outlooks, label)
 
     stream = runner.landed_files(store.spark, landing, "forecast_requests")
-    return runner.start(store, "answers", stream, answer, every)
+    return runner.start(store, "answers", [landing], stream, answer, every)

@@ -45,7 +45,7 @@ def start_daily_sentiment(
         add_headlines(store.daily_sentiment, headlines, scorer, label)
 
     stream = runner.landed_files(store.spark, landing, "news").select(*HEADLINE_KEY, "published")
-    return runner.start(store, "daily_sentiment", stream, count, every)
+    return runner.start(store, "daily_sentiment", [landing], stream, count, every)
 
 
 def start_wire_sentiment(
@@ -59,4 +59,4 @@ def start_wire_sentiment(
             add_wire_articles(store, articles, phrases, scorer, label)
 
     stream = runner.landed_files(store.spark, landing, "wire_articles")
-    return runner.start(store, "wire_sentiment", stream, count, every)
+    return runner.start(store, "wire_sentiment", [landing], stream, count, every)

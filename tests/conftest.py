@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import builders
-from tickerloom.session import build_session
-from tickerloom.sources.store import Store
+from tickerloom.runtime.session import build_session
+from tickerloom.storage.store import Store
 
 pytest.register_assert_rewrite("tests.comparison")
 

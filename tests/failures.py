@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tickerloom.sources import files
+from tickerloom.runtime import files
 
 
 class Stopped(Exception):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import LEXICON, asset, data_folder, day, tuples, wire_article, write_rows
 from tickerloom import cli
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def test_help_lists_every_plan(capsys):

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.builders import bar, data_folder, headline, tuples
 from tickerloom.plans.context import open_store
-from tickerloom.sources.dataset import read_table
+from tickerloom.storage.dataset import read_table
 
 WRITER_OPTIONS = {
     "json": {},

@@ -23,7 +23,7 @@ from tickerloom.jobs import features, news, prices, provisioning
 from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.operators.features import FEATURE_COLUMNS, feature_rows
 from tickerloom.sources.database import Database
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def test_creating_a_store_twice_changes_nothing(spark, table, tmp_path):
@@ -58,7 +58,7 @@ def test_database_round_trip(spark, table, tmp_path):
     sent_bars = insert("prices", [*bars("A", [1.000001, None, 3]), bar("é", 0, 1, volume=5e12)])
     sent_news = insert("news", [headline("A", 0, "two\nlines \U0001f4c8"), headline("A", 1, "")])
     store, database = Store(spark, str(tmp_path)), Database(url, connections=3)
-    assert database.read(spark, store.prices.spec).rdd.getNumPartitions() == 3
+    assert database.read(spark, "prices", sent_bars.schema).rdd.getNumPartitions() == 3
 
     provisioning.import_database(store, database)
     assert tuples(store.prices.read(), "*") == tuples(sent_bars, "*")

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bar, day
-from tickerloom import scratch
 from tickerloom.operators.keys import join_lookup
-from tickerloom.parallel import spread_text
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
 from tickerloom.plans.context import fresh_features
+from tickerloom.runtime import scratch
+from tickerloom.runtime.parallel import spread_text
 
 
 def physical_plan(rows) -> str:

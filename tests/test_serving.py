@@ -22,7 +22,7 @@ from tickerloom.operators.features import latest_rows
 from tickerloom.operators.splits import fittable
 from tickerloom.plans import drift, features, monitoring, serving, training
 from tickerloom.schemas import FEATURES
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 from tickerloom.streaming.requests import start_answering
 
 TODAY = day(151)

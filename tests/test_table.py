@@ -9,8 +9,8 @@ import pytest
 from tests.builders import bar, bars, day, tuples, write_rows
 from tests.failures import stopping_before_commit
 from tickerloom.operators import keys
-from tickerloom.sources.store import NEWS, PRICES
-from tickerloom.sources.table import Table
+from tickerloom.storage.store import NEWS, PRICES
+from tickerloom.storage.table import Table
 
 
 @pytest.fixture

@@ -18,8 +18,8 @@ from tickerloom.models.baseline import logistic_coefficients
 from tickerloom.models.direction import BoostingSettings, DirectionModel, SingleClassError
 from tickerloom.operators.runs import experiment_runs
 from tickerloom.operators.splits import split_cutoff
+from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import FEATURES, INDICATORS
-from tickerloom.scratch import materialize
 
 SMALL = BoostingSettings(n_estimators=4, max_depth=3)
 DAYS, TICKERS = 200, 10

@@ -22,9 +22,9 @@ from tickerloom.plans import (
     training,
 )
 from tickerloom.plans.context import headline_scorer
-from tickerloom.session import build_session
-from tickerloom.sources.dataset import read_table
-from tickerloom.sources.store import Store
+from tickerloom.runtime.session import build_session
+from tickerloom.storage.dataset import read_table
+from tickerloom.storage.store import Store
 from tickerloom.streaming.indicators import start_indicators
 from tickerloom.streaming.ingest import start_news_load, start_price_load
 from tickerloom.streaming.quality import start_quality_monitor

@@ -6,7 +6,7 @@ from tickerloom.operators.features import feature_rows
 from tickerloom.operators.keys import classify_changes, new_rows
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def build_features(store: Store, scorer: Scorer) -> DataFrame:

@@ -13,9 +13,9 @@ from tickerloom.operators.features import feature_rows, latest_rows
 from tickerloom.operators.forecasts import answer_requests, to_forecasts, to_outlooks
 from tickerloom.operators.labels import HORIZONS, horizon_target
 from tickerloom.operators.sentiment import Scorer
-from tickerloom.parallel import run_together
-from tickerloom.scratch import materialize
-from tickerloom.sources.store import Store
+from tickerloom.runtime.parallel import run_together
+from tickerloom.runtime.scratch import materialize
+from tickerloom.storage.store import Store
 
 
 def forecast_tickers(store: Store, today: date, label: str = "") -> DataFrame:

@@ -9,11 +9,11 @@ from tickerloom.operators.keys import new_rows
 from tickerloom.operators.loading import due_wire_headlines, first_headlines
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.operators.sentiment import Scorer
-from tickerloom.parallel import run_together
+from tickerloom.runtime.parallel import run_together
+from tickerloom.runtime.scratch import cached, materialize
 from tickerloom.schemas import HEADLINE_KEY
-from tickerloom.scratch import cached, materialize
 from tickerloom.sources.news_replies import accepted_articles, parse_replies, rejected_articles
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def load_replies(

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from tickerloom.operators.keys import classify_changes
 from tickerloom.operators.loading import due_bars, first_deliveries, last_deliveries
-from tickerloom.parallel import run_together
+from tickerloom.runtime.parallel import run_together
+from tickerloom.runtime.scratch import cached
 from tickerloom.schemas import BAR_KEY, BAR_VALUES
-from tickerloom.scratch import cached
 from tickerloom.sources.bar_feeds import parse_downloads, unkeyed_bars
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def _with_quarantine(

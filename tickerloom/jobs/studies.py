@@ -21,10 +21,10 @@ from tickerloom.models.direction import (
     training_set,
 )
 from tickerloom.operators.splits import class_balance, split_cutoff
-from tickerloom.parallel import run_together
+from tickerloom.runtime.literals import literal_table
+from tickerloom.runtime.parallel import run_together
 from tickerloom.schemas import FEATURES, INDICATORS
-from tickerloom.sources.literals import literal_table
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 SETTINGS_EXPERIMENT = "direction_settings"
 

@@ -14,8 +14,8 @@ from tickerloom.models.direction import BoostingSettings, DirectionModel, Traini
 from tickerloom.operators.quality import classification_metrics
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.operators.splits import split_cutoff
-from tickerloom.scratch import materialize
-from tickerloom.sources.store import Store
+from tickerloom.runtime.scratch import materialize
+from tickerloom.storage.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from tickerloom.jobs.training import train_and_publish
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings
 from tickerloom.operators.sentiment import Scorer
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 
 def weekly_refresh(

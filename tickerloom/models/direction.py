@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.scores import predicted_class
 from tickerloom.operators.splits import class_balance, fittable
+from tickerloom.runtime import files
+from tickerloom.runtime.scratch import shared_folder
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.scratch import shared_folder
-from tickerloom.sources import files
 
 # Every level of every tree is a Spark job. Tasks smaller than this mostly wait on scheduling,
 # and larger ones no longer sit comfortably in a core's share of the cache.

@@ -7,11 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import scored_text, words
 from tickerloom.functions.scores import signed_sentiment
-from tickerloom.parallel import spread_text
-from tickerloom.scratch import cached
-from tickerloom.sources import files
+from tickerloom.functions.text import scored_text, words
+from tickerloom.runtime import files
+from tickerloom.runtime.parallel import spread_text
+from tickerloom.runtime.scratch import cached
 
 LABELS = ("negative", "neutral", "positive")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import scored_text, words
 from tickerloom.operators.keys import join_lookup
-from tickerloom.parallel import spread_text
+from tickerloom.runtime.parallel import spread_text
 
 # A headline whose weights add up to this much, either way, has the strongest score.
 FULL_STRENGTH = 8

@@ -10,10 +10,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import scored_text
 from tickerloom.functions.scores import signed_sentiment
+from tickerloom.functions.text import scored_text
 from tickerloom.operators.keys import join_lookup
-from tickerloom.sources import files
+from tickerloom.runtime import files
 
 # Executors receive this module's functions with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

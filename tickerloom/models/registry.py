@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from tickerloom.models.direction import DirectionModel
-from tickerloom.sources import files
-from tickerloom.sources.literals import literal_table
-from tickerloom.sources.store import Store
+from tickerloom.runtime import files
+from tickerloom.runtime.literals import literal_table
+from tickerloom.storage.store import Store
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from tickerloom.operators.features import latest_rows
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.keys import first_per_key, join_lookup
 from tickerloom.operators.sentiment import TREND_DAYS, Scorer
-from tickerloom.scratch import materialize
+from tickerloom.runtime.scratch import materialize
 
 
 def _last_week_of_news(last_bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:

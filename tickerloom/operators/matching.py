@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import words
 from tickerloom.operators.keys import first_per_key, join_lookup
-from tickerloom.scratch import materialize
+from tickerloom.runtime.scratch import materialize
 
 
 def anchored_phrases(assets: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import bar_number
-from tickerloom.scratch import materialize
+from tickerloom.runtime.scratch import materialize
 
 
 def _sum_before(count: str, window: WindowSpec) -> Column:

@@ -12,10 +12,10 @@ from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.operators.features import feature_rows
 from tickerloom.operators.sentiment import Scorer
-from tickerloom.scratch import scratch_folder
-from tickerloom.sources import files
-from tickerloom.sources.dataset import find_table, read_table, read_tables, table_path
-from tickerloom.sources.store import Store
+from tickerloom.runtime import files
+from tickerloom.runtime.scratch import scratch_folder
+from tickerloom.storage.dataset import find_table, read_table, read_tables, table_path
+from tickerloom.storage.store import Store
 
 # Plans never read the clock, so that a result can be reproduced. These are the day they assume
 # and the end of the load they look back to, unless they are given others.

@@ -13,10 +13,10 @@ from tickerloom.operators.distributions import stability_bins
 from tickerloom.operators.drift import CURRENT_DAYS
 from tickerloom.operators.features import complete_bars
 from tickerloom.plans.context import AS_OF, fresh_features
+from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import INDICATORS
-from tickerloom.scratch import materialize
-from tickerloom.sources.dataset import read_table
-from tickerloom.sources.store import Store
+from tickerloom.storage.dataset import read_table
+from tickerloom.storage.store import Store
 
 
 def _indicator_rows(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:

@@ -25,10 +25,10 @@ from tickerloom.plans.context import (
     open_store,
     store_scorer,
 )
+from tickerloom.runtime.scratch import materialize, scratch_folder
 from tickerloom.schemas import BAR_KEY, FEATURES
-from tickerloom.scratch import materialize, scratch_folder
-from tickerloom.sources.dataset import read_table
-from tickerloom.sources.store import Store
+from tickerloom.storage.dataset import read_table
+from tickerloom.storage.store import Store
 
 
 def _features_as_of(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import indicators, labels, per_ticker
 from tickerloom.schemas import BAR_KEY, INDICATORS
-from tickerloom.sources.dataset import read_table
+from tickerloom.storage.dataset import read_table
 
 
 def percent_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import quality
 from tickerloom.operators.forecasts import logged_outlooks
-from tickerloom.sources.dataset import read_table, read_tables
+from tickerloom.storage.dataset import read_table, read_tables
 
 
 def direction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.plans.context import AS_OF, added_since, open_store
 from tickerloom.schemas import HEADLINE_KEY, HEADLINE_VALUES
 from tickerloom.sources import news_replies
-from tickerloom.sources.dataset import read_table, read_tables
+from tickerloom.storage.dataset import read_table, read_tables
 
 PAGE_SIZE = 100
 

@@ -13,9 +13,9 @@ from tickerloom.operators import sentiment
 from tickerloom.operators.features import complete_bars, loaded_before
 from tickerloom.operators.sketches import scoring_load
 from tickerloom.plans.context import EARLIER_LOAD, headline_scorer, open_store
+from tickerloom.runtime.scratch import scratch_folder
 from tickerloom.schemas import BAR_KEY
-from tickerloom.scratch import scratch_folder
-from tickerloom.sources.dataset import read_table
+from tickerloom.storage.dataset import read_table
 
 # Labels given from this day on test the learned model; earlier ones train it.
 LABEL_CUTOFF = date(2025, 1, 1)

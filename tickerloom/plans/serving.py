@@ -15,8 +15,8 @@ from tickerloom.plans.context import (
     open_store,
     store_scorer,
 )
-from tickerloom.sources.dataset import read_table, read_tables
-from tickerloom.sources.store import Store
+from tickerloom.storage.dataset import read_table, read_tables
+from tickerloom.storage.store import Store
 from tickerloom.streaming.replay import replay
 from tickerloom.streaming.requests import start_answering
 

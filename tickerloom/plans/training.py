@@ -16,10 +16,10 @@ from tickerloom.plans.context import (
     open_store,
     store_scorer,
 )
+from tickerloom.runtime.literals import literal_table
+from tickerloom.runtime.scratch import materialize, scratch_folder
 from tickerloom.schemas import BAR_KEY
-from tickerloom.scratch import materialize, scratch_folder
-from tickerloom.sources.dataset import read_table
-from tickerloom.sources.literals import literal_table
+from tickerloom.storage.dataset import read_table
 
 CURVE_STEP = 25
 TREE_COUNTS = (100, 300)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources import files
+from tickerloom.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading landed feeds and databases, and keeping the stored tables."""
+"""Readers and parsers of what comes from outside: price feeds, news replies and databases."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.runtime import files
 from tickerloom.schemas import INPUT_SCHEMAS
-from tickerloom.sources import files
-from tickerloom.sources.store import Store
+from tickerloom.storage.store import Store
 
 # The formats an input table may have, in order of preference. A text file that does not fit the
 # schema fails the job instead of turning into nulls.

@@ -21,7 +21,7 @@ from tickerloom.schemas import (
     TIMESTAMP,
     schema,
 )
-from tickerloom.sources.table import Table, TableSpec
+from tickerloom.storage.table import Table, TableSpec
 
 
 def _doubles(*names: str) -> dict:

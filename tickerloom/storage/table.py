@@ -22,9 +22,9 @@ from pyspark.sql.types import BooleanType, StructType
 from tickerloom import schemas
 from tickerloom.functions.dates import utc_now
 from tickerloom.operators.keys import first_per_key, narrow_to_keys, new_rows
-from tickerloom.scratch import cached
-from tickerloom.sources import files
-from tickerloom.sources.literals import literal_table
+from tickerloom.runtime import files
+from tickerloom.runtime.literals import literal_table
+from tickerloom.runtime.scratch import cached
 
 log = logging.getLogger(__name__)
 

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.indicators import MACD_SPANS, WARM_UP_BARS, with_indicators
 from tickerloom.operators.keys import first_per_key, top_per_key
 from tickerloom.operators.smoothing import Observation
+from tickerloom.runtime.scratch import cached
 from tickerloom.schemas import BAR_KEY, INDICATOR_INPUTS, INDICATOR_STATE
-from tickerloom.scratch import cached
-from tickerloom.sources.store import Store
-from tickerloom.sources.table import Table
+from tickerloom.storage.store import Store
+from tickerloom.storage.table import Table
 from tickerloom.streaming import runner
 
 _TAIL_BARS = WARM_UP_BARS + 1

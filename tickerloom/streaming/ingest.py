@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs.news import load_replies
 from tickerloom.jobs.prices import merge_bars
-from tickerloom.scratch import cached
-from tickerloom.sources.store import Store
+from tickerloom.runtime.scratch import cached
+from tickerloom.storage.store import Store
 from tickerloom.streaming import runner
 
 

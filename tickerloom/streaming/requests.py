@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs.forecasting import current_outlooks, store_answers
-from tickerloom.scratch import materialize
-from tickerloom.sources.store import Store
+from tickerloom.runtime.scratch import materialize
+from tickerloom.storage.store import Store
 from tickerloom.streaming import runner
 
 

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.keys import first_per_key
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.operators.sentiment import Scorer, add_daily_totals, daily_sentiment
+from tickerloom.runtime.scratch import cached
 from tickerloom.schemas import HEADLINE_KEY
-from tickerloom.scratch import cached
-from tickerloom.sources.store import Store
-from tickerloom.sources.table import Table
+from tickerloom.storage.store import Store
+from tickerloom.storage.table import Table
 from tickerloom.streaming import runner
 
 

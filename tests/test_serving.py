@@ -99,6 +99,16 @@ def test_forecasting_fails_without_a_published_model(spark, data, tmp_path):
         serving.forecast_tickers(spark, data, str(tmp_path))
 
 
+def test_another_saved_model_can_take_the_published_ones_place(spark, data, weekly, tmp_path):
+    store, summary = weekly
+    features.feature_table(spark, data, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no direction model"):
+        serving.forecast_tickers(spark, data, str(tmp_path), TODAY, str(tmp_path / "absent"))
+    model_path = registry.find_run(store, f"weekly-{TODAY}").model_path
+    forecasts = serving.forecast_tickers(spark, data, str(tmp_path), TODAY, model_path)
+    assert dict(tuples(forecasts, "ticker", "confidence"))["B"] == summary["B"].confidence
+
+
 def test_each_request_is_answered_once_in_a_stream_or_in_batch(spark, data, weekly, tmp_path):
     store, summary = weekly
     for number, rows in enumerate([REQUESTS[:3], REQUESTS[:1], REQUESTS[1:4]]):

@@ -18,12 +18,18 @@ from tickerloom.runtime.scratch import materialize
 from tickerloom.storage.store import Store
 
 
-def forecast_tickers(store: Store, today: date, label: str = "") -> DataFrame:
+def forecast_tickers(
+    store: Store, today: date, label: str = "", model_path: str | None = None
+) -> DataFrame:
     """Forecast tomorrow for every ticker with features, store the forecasts and return them.
 
-    Forecasts of earlier days are kept; running again on the same day replaces that day's.
+    The published model is used unless ``model_path`` names another, which then stands in for the
+    run id. Forecasts of earlier days are kept; running again on the same day replaces that day's.
     """
-    run_id, model = registry.published_model(store)
+    if model_path:
+        run_id, model = model_path, DirectionModel.load(store.spark, model_path)
+    else:
+        run_id, model = registry.published_model(store)
     forecasts = to_forecasts(model.score(latest_rows(store.features.read())), today)
     return store.forecasts.upsert(forecasts.withColumn("run_id", F.lit(run_id)), label)
 

@@ -67,17 +67,20 @@ def train_and_publish(
 ) -> dict[str, object]:
     """Train on the earlier feature rows, test on the later ones, and put the model into service.
 
-    The model is tested as reloaded from its saved copy. Publishing comes last, so a run that
-    fails anywhere leaves the previous model in service. Returns the run's parameters and results.
+    The saved copy is reloaded and must test the same. Publishing comes last, so a run that fails
+    anywhere leaves the previous model in service. Returns the run's parameters and results.
     """
     run_id = run_id or registry.new_run_id()
     holdout = hold_out(features)
-    model_path = registry.new_model_path(store, run_id)
     log.info("Run %s fits %s on %d rows", run_id, settings, holdout.training.row_count)
-    DirectionModel.fit(holdout.training, settings).save(model_path)
-
-    model = DirectionModel.load(store.spark, model_path)
+    model = DirectionModel.fit(holdout.training, settings)
     parameters, results = run_parameters(model, holdout), evaluate(model, holdout.test)
+
+    model_path = registry.new_model_path(store, run_id)
+    model.save(model_path)
+    if evaluate(DirectionModel.load(store.spark, model_path), holdout.test) != results:
+        raise RuntimeError(f"The model saved at {model_path} does not predict as it did before.")
+
     metrics = {name: results[name] for name in METRICS}
     run = registry.Run(run_id, experiment, parameters, metrics, model_path)
     registry.record_runs(store, [run])

@@ -31,10 +31,20 @@ def _serving_store(spark: SparkSession, data_dir: str, store_dir: str | None) ->
 
 
 def forecast_tickers(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    today: date = AS_OF,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast tomorrow's direction for every ticker, from its newest stored feature row."""
-    stored = forecasting.forecast_tickers(_serving_store(spark, data_dir, store_dir), today)
+    """Forecast tomorrow's direction for every ticker, from its newest stored feature row.
+
+    ``model_dir`` names a saved model to use in place of the store's published one.
+    """
+    if model_dir and not store_dir:
+        raise ValueError("A saved model needs a store to read the features from.")
+    store = _serving_store(spark, data_dir, store_dir)
+    stored = forecasting.forecast_tickers(store, today, model_path=model_dir)
     return stored.drop("id", "run_id", "created_at")
 
 

@@ -3,7 +3,7 @@ WITH paired AS (
         *,
         lag(CASE WHEN close > 0 THEN close END IGNORE NULLS)
             OVER (PARTITION BY ticker ORDER BY date) AS last_close
-    FROM prices
+    FROM (SELECT * REPLACE (CAST(close AS DECIMAL(28, 6)) AS close) FROM prices)
 )
 SELECT
     ticker, date,

@@ -1,7 +1,7 @@
 """The news service's JSON replies.
 
-Members are read as variants and then checked against the declared shape, because a plain
-string schema cannot tell an absent member from a null one, or a number from a string.
+The schema declares an article's members as variants, whose types are checked afterwards. Declared
+as strings, an absent member could not be told from a null one, nor a number from a string.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,32 +9,25 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import parse_clock_time
 
-ARTICLE_LIST = "array<variant>"
-# Where each stored column lies within an article.
-ARTICLE_MEMBERS = {
-    "title": "$.title",
-    "published": "$.publishedAt",
-    "source": "$.source.name",
-    "url": "$.url",
-}
+ARTICLE_SCHEMA = "title: variant, publishedAt: variant, source: struct<name: variant>, url: variant"
 
 ACCEPTED = "ok"
 EMPTY_REPLY = "empty"
 WHOLE_REPLY = -1
 
 
-def _json_object(body: Column) -> Column:
-    """Parse a body that is exactly one JSON object; anything else is null.
+def _with_reply(responses: DataFrame) -> DataFrame:
+    """Add the parsed ``reply`` where the body is exactly one JSON object, and null elsewhere.
 
     The parser ignores whatever follows the first value. So the body is parsed as the head of an
     array that ends in its own checksum, which only comes second if nothing else follows.
     """
-    checksum = F.xxhash64(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.filter(
-        F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum
-    )
-    return F.when(body.rlike(r"\A\s*\{"), F.try_variant_get(F.get(is_whole, 0), "$[0]", "variant"))
+    checksum = F.xxhash64("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
+    is_whole = F.try_variant_get("pair", "$[1]", "bigint") == checksum
+    is_object = F.col("body").rlike(r"\A\s*\{")
+    reply = F.when(is_whole & is_object, F.try_variant_get("pair", "$[0]", "variant"))
+    return responses.withColumn("pair", pair).withColumn("reply", reply)
 
 
 def _text(member: Column) -> Column:
@@ -49,7 +42,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     A reply without elements gives one row at position -1, whose status is no_reply, bad_json,
     no_articles, or empty if the list is there but holds nothing.
     """
-    articles = F.try_variant_get("reply", "$.articles", ARTICLE_LIST)
+    articles = F.try_variant_get("reply", "$.articles", f"array<struct<{ARTICLE_SCHEMA}>>")
     reply_status = (
         F.when(F.col("body").isNull(), "no_reply")
         .when(F.col("reply").isNull(), "bad_json")
@@ -59,23 +52,24 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     elements = (
         responses.select("response_id", "ticker", "body")
         .distinct()
-        .withColumn("reply", _json_object(F.col("body")))
+        .transform(_with_reply)
         .withColumn("articles", articles)
         .select("response_id", "ticker", "articles", reply_status.alias("reply_status"))
         .select("*", F.posexplode_outer("articles").alias("position", "article"))
     )
 
-    members = {
-        name: F.try_variant_get("article", path, "variant")
-        for name, path in ARTICLE_MEMBERS.items()
+    source, url = F.col("article.source.name"), F.col("article.url")
+    values = {
+        "title": _text(F.col("article.title")),
+        "published": parse_clock_time(_text(F.col("article.publishedAt"))),
+        "source": _text(source),
+        "url": _text(url),
     }
-    values = {name: _text(member) for name, member in members.items()}
-    values["published"] = parse_clock_time(values["published"])
     article_status = (
         F.when(F.col("title").isNull(), "bad_title")
         .when(F.col("published").isNull(), "bad_time")
-        .when(F.col("source").isNull() & ~F.is_variant_null(members["source"]), "bad_source")
-        .when(F.col("url").isNull() & ~F.is_variant_null(members["url"]), "bad_url")
+        .when(F.col("source").isNull() & ~F.is_variant_null(source), "bad_source")
+        .when(F.col("url").isNull() & ~F.is_variant_null(url), "bad_url")
         .otherwise(ACCEPTED)
     )
     return elements.withColumns(values).select(

@@ -108,6 +108,8 @@ def onnx_classifier(spark: SparkSession, folder: str) -> Callable[[], Classifier
             top_probability = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
             return [(labels[best], p) for best, p in zip(logits.argmax(axis=1), top_probability)]
 
+        # A network that can classify nothing must fail the job, not score every title 0.
+        classify(["Shares rise"])
         return classify
 
     return load

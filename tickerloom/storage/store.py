@@ -1,5 +1,7 @@
 """The store: every table that the jobs and streams keep, under one location."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from tickerloom import schemas
@@ -112,8 +114,10 @@ ANSWERS = TableSpec(
 )
 
 # What the streams maintain, each followed by the state that it needs for that.
-DAILY_SENTIMENT = TableSpec("daily_sentiment", _DAILY_TOTALS, BAR_KEY, time_column="date")
-WIRE_SENTIMENT = TableSpec("wire_sentiment", _DAILY_TOTALS, BAR_KEY, time_column="date")
+DAILY_SENTIMENT = TableSpec(
+    "daily_sentiment", _DAILY_TOTALS, BAR_KEY, time_column="date", compact_after=256
+)
+WIRE_SENTIMENT = replace(DAILY_SENTIMENT, name="wire_sentiment")
 WIRE_HEADLINES = TableSpec(
     "wire_headlines",
     schema(ticker=STRING, title=STRING, article_id=LONG, published=TIMESTAMP),
@@ -156,6 +160,7 @@ LIVE_OUTCOMES = TableSpec(
     ),
     ("ticker", "feature_date", "run_id"),
     time_column="feature_date",
+    compact_after=256,
 )
 SEEN_CLOSES = TableSpec("seen_closes", schema(**_BAR, close=PRICE), BAR_KEY, time_column="date")
 

@@ -19,6 +19,7 @@ from tests.builders import (
     wire_article,
 )
 from tests.failures import stopping_before_commit
+from tickerloom.cli import all_plans
 from tickerloom.jobs import features, news, prices, provisioning
 from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.operators.features import FEATURE_COLUMNS, feature_rows
@@ -159,3 +160,18 @@ def test_refreshing_features_writes_only_the_differences(store, two_builds):
     assert tuples(store.features.read(), *FEATURE_COLUMNS) == tuples(fresh, *FEATURE_COLUMNS)
     assert ("B", day(23)) not in tuples(store.features.read(), "ticker", "date")
     assert features.refresh_features(store, fresh).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "is_added"),
+    [
+        ("ingest_prices", "is_new"),
+        ("merge_late_bars", "true"),
+        ("append_features", "run_no = 2"),
+        ("score_new_headlines", "run_no = 2"),
+    ],
+)
+def test_a_plan_run_again_on_its_store_adds_nothing(spark, small_data, tmp_path, name, is_added):
+    plan = all_plans()[name]
+    assert not plan(spark, small_data, str(tmp_path)).where(is_added).isEmpty()
+    assert plan(spark, small_data, str(tmp_path)).where(is_added).isEmpty()

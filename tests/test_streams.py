@@ -7,6 +7,7 @@ from tests.builders import (
     asset,
     bar,
     bars,
+    data_folder,
     day,
     headline,
     landed_bar,
@@ -22,13 +23,15 @@ from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.matching import anchored_phrases
 from tickerloom.operators.quality import prediction_outcomes, quality_over_time
+from tickerloom.plans.streams import stream_daily_sentiment
 from tickerloom.schemas import BAR_KEY, INDICATORS
+from tickerloom.storage.store import Store
 from tickerloom.streaming import runner
 from tickerloom.streaming.indicators import add_bars
 from tickerloom.streaming.ingest import start_price_load
 from tickerloom.streaming.quality import add_evidence
 from tickerloom.streaming.replay import replay
-from tickerloom.streaming.sentiment import add_headlines, add_wire_articles
+from tickerloom.streaming.sentiment import add_headlines, add_wire_articles, start_daily_sentiment
 
 
 @pytest.fixture
@@ -133,3 +136,15 @@ def test_live_quality_equals_batch_after_every_step(store, table):
         log, prices = log + logged, prices + arrived
         outcomes = prediction_outcomes(table("prediction_log", log), table("prices", prices))
         assert_same_rows(store.weekly_quality.read(), quality_over_time(outcomes))
+
+
+def test_a_stream_follows_on_from_replayed_history(spark, scorer, tmp_path):
+    data = data_folder(tmp_path, news=[headline("A", 0, "fraud")], sentiment_lexicon=LEXICON)
+    stream_daily_sentiment(spark, data, data)
+    with pytest.raises(ValueError, match="twice"):
+        stream_daily_sentiment(spark, data, data)
+
+    store, landing = Store(spark, data), tmp_path / "landing"
+    write_rows(landing / "late.parquet", "news", [headline("A", 0, "quiet")])
+    start_daily_sentiment(store, scorer, str(landing)).awaitTermination()
+    assert tuples(store.daily_sentiment.read(), "headlines", "sentiment_score") == [(2, -0.25)]

@@ -48,9 +48,15 @@ def load_wire(
     return unseen
 
 
+def stored_scores(store: Store, model: str) -> DataFrame:
+    """Give the titles that this ``model`` has scored so far, with their scores."""
+    store.headline_scores.create()
+    return store.headline_scores.read().where(F.col("model") == model).drop("model")
+
+
 def score_new_titles(store: Store, news: DataFrame, scorer: Scorer, model: str) -> DataFrame:
     """Score the distinct titles that this ``model`` has not scored yet; store and return them."""
-    unscored = new_rows(news.select("title").distinct(), _stored_scores(store, model), ["title"])
+    unscored = new_rows(news.select("title").distinct(), stored_scores(store, model), ["title"])
     return store.headline_scores.append(scorer(unscored).withColumn("model", F.lit(model)))
 
 
@@ -59,11 +65,6 @@ def remembering(store: Store, scorer: Scorer, model: str) -> Scorer:
 
     def score(headlines: DataFrame) -> DataFrame:
         score_new_titles(store, headlines, scorer, model)
-        return headlines.join(_stored_scores(store, model), "title")
+        return headlines.join(stored_scores(store, model), "title")
 
     return score
-
-
-def _stored_scores(store: Store, model: str) -> DataFrame:
-    store.headline_scores.create()
-    return store.headline_scores.read().where(F.col("model") == model).drop("model")

@@ -37,6 +37,16 @@ def _features_as_of(spark: SparkSession, data_dir: str, moment: datetime) -> Dat
     return feature_rows(prices, news, headline_scorer(spark, data_dir))
 
 
+def _store_with_features(
+    spark: SparkSession, data_dir: str, store_dir: str | None, earlier_load: datetime
+) -> Store:
+    store = open_store(spark, data_dir, store_dir)
+    if store_dir is None:
+        feature_jobs.save_features(store, _features_as_of(spark, data_dir, earlier_load))
+    store.features.create()
+    return store
+
+
 def _split_bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     bars = complete_bars(read_table(spark, data_dir, "prices"))
     return splits.with_split(materialize(bars.select(*BAR_KEY, *columns)))
@@ -70,24 +80,39 @@ def latest_features(
 
 
 def append_features(
-    spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    earlier_load: datetime = EARLIER_LOAD,
 ) -> DataFrame:
-    """Save features insert-only through two loads, and show which run wrote each row."""
-    store = open_store(spark, data_dir, None)
-    first = feature_jobs.save_features(store, _features_as_of(spark, data_dir, earlier_load))
-    feature_jobs.save_features(store, fresh_features(spark, data_dir))
-    run_no = F.when(added_since(first), 2).otherwise(1)
+    """Add unseen feature rows to the saved ones, which never change. ``run_no`` is 2 if added now.
+
+    Without a store, the saved rows are those that the earlier load would have saved.
+    """
+    store = _store_with_features(spark, data_dir, store_dir, earlier_load)
+    run_no = F.when(added_since(store.features.read()), 2).otherwise(1)
+    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
+    feature_jobs.save_features(store, fresh)
     return store.features.read().select(*FEATURE_COLUMNS, run_no.alias("run_no"))
 
 
 def refresh_features(
-    spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    earlier_load: datetime = EARLIER_LOAD,
 ) -> DataFrame:
-    """Store the features of an earlier load, bring them up to date, and show the table."""
-    store = open_store(spark, data_dir, None)
-    first = feature_jobs.refresh_features(store, _features_as_of(spark, data_dir, earlier_load))
-    feature_jobs.refresh_features(store, fresh_features(spark, data_dir))
-    return store.features.read().select(*FEATURE_COLUMNS, added_since(first).alias("is_new"))
+    """Bring the saved features up to date with new and late data, and show which keys are new.
+
+    Without a store, the saved rows are those that the earlier load would have saved.
+    """
+    store = _store_with_features(spark, data_dir, store_dir, earlier_load)
+    is_new = added_since(store.features.read())
+    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
+    feature_jobs.refresh_features(store, fresh)
+    return store.features.read().select(*FEATURE_COLUMNS, is_new.alias("is_new"))
 
 
 def stale_features(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import exceeds_scored_text
-from tickerloom.jobs.news import score_new_titles
+from tickerloom.jobs.news import score_new_titles, stored_scores
 from tickerloom.models.headlines import HeadlineModel, usable_labels
 from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.operators import sentiment
@@ -46,15 +46,23 @@ def score_headlines_pretrained(spark: SparkSession, data_dir: str, model_dir: st
 
 
 def score_new_headlines(
-    spark: SparkSession, data_dir: str, earlier_load: datetime = EARLIER_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+    earlier_load: datetime = EARLIER_LOAD,
 ) -> DataFrame:
-    """Keep a table of title scores through two loads, and show which run scored each title."""
-    store, scorer = open_store(spark, data_dir, None), headline_scorer(spark, data_dir)
-    news = store.news.read()
-    first = score_new_titles(store, loaded_before(news, earlier_load), scorer, "word_list")
-    second = score_new_titles(store, news, scorer, "word_list")
-    scores = first.withColumn("run_no", F.lit(1)).union(second.withColumn("run_no", F.lit(2)))
-    return scores.select("title", "sentiment", "run_no")
+    """Score the titles that have no stored score, and show all. ``run_no`` is 2 if scored now.
+
+    Without a store, a first run scores the titles that the earlier load had.
+    """
+    store, model = open_store(spark, data_dir, store_dir), sentiment_model or "word_list"
+    news, scorer = store.news.read(), headline_scorer(spark, data_dir, sentiment_model)
+    if store_dir is None:
+        score_new_titles(store, loaded_before(news, earlier_load), scorer, model)
+    earlier = stored_scores(store, model).select("title", "sentiment", F.lit(1).alias("run_no"))
+    added = score_new_titles(store, news, scorer, model)
+    return earlier.union(added.select("title", "sentiment", F.lit(2)))
 
 
 def approx_scoring_load(spark: SparkSession, data_dir: str) -> DataFrame:

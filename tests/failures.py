@@ -13,7 +13,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit(table_name: str) -> Iterator[None]:
+def stopping_before_commit(table_name: str, raised: type[Exception] = Stopped) -> Iterator[None]:
     """Require the block to stop once it has written, but not committed, rows of that table."""
     write_new = files.write_new
 
@@ -22,6 +22,6 @@ def stopping_before_commit(table_name: str) -> Iterator[None]:
             raise Stopped(location)
         write_new(spark, location, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(raised, match=table_name):
         patch.setattr(files, "write_new", write_or_stop)
         yield

@@ -1,6 +1,7 @@
 """Streams equal their batch twins when rows come late, twice, or in an interrupted batch."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     LEXICON,
@@ -21,7 +22,6 @@ from tests.comparison import assert_same_rows
 from tests.failures import stopping_before_commit
 from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.operators.indicators import with_indicators
-from tickerloom.operators.matching import anchored_phrases
 from tickerloom.operators.quality import prediction_outcomes, quality_over_time
 from tickerloom.plans.streams import stream_daily_sentiment
 from tickerloom.schemas import BAR_KEY, INDICATORS
@@ -31,7 +31,11 @@ from tickerloom.streaming.indicators import add_bars
 from tickerloom.streaming.ingest import start_price_load
 from tickerloom.streaming.quality import add_evidence
 from tickerloom.streaming.replay import replay
-from tickerloom.streaming.sentiment import add_headlines, add_wire_articles, start_daily_sentiment
+from tickerloom.streaming.sentiment import (
+    add_headlines,
+    start_daily_sentiment,
+    start_wire_sentiment,
+)
 
 
 @pytest.fixture
@@ -84,14 +88,19 @@ def test_late_headlines_correct_their_day_and_a_repeated_batch_does_not(store, t
     ]
 
 
-def test_wire_titles_count_once_although_a_batch_stops_half_way(store, table, scorer):
-    phrases = anchored_phrases(table("assets", [asset("A", "acme")]))
-    first = table("wire_articles", [wire_article(1, 0, "Acme fraud")])
+def test_wire_titles_count_once_although_the_stream_dies_half_way(store, table, scorer, tmp_path):
+    assets, landing = table("assets", [asset("A", "acme")]), tmp_path / "landing"
+
+    def run() -> None:
+        start_wire_sentiment(store, assets, scorer, str(landing)).awaitTermination()
+
+    write_rows(landing / "first.parquet", "wire_articles", [wire_article(1, 0, "Acme fraud")])
+    run()
     second = [wire_article(2, 9, "Acme fraud"), wire_article(3, 0, "Acme soars")]
-    add_wire_articles(store, first, phrases, scorer, "0")
-    with stopping_before_commit("wire_sentiment"):
-        add_wire_articles(store, table("wire_articles", second), phrases, scorer, "1")
-    add_wire_articles(store, table("wire_articles", second), phrases, scorer, "1")
+    write_rows(landing / "second.parquet", "wire_articles", second)
+    with stopping_before_commit("wire_sentiment", StreamingQueryException):
+        run()
+    run()
     daily = store.wire_sentiment.read()
     assert tuples(daily, "date", "headlines", "sentiment_score") == [(day(0), 2, 0.0)]
 

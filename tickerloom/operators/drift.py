@@ -11,6 +11,7 @@ from tickerloom.functions.numeric import finite
 from tickerloom.operators.distributions import ks_distances
 from tickerloom.schemas import BAR_KEY, FEATURES, INDICATORS
 
+# How many of the latest days make up the sample that is checked for drift.
 CURRENT_DAYS = 30
 # Values are compared at the precision of the stored prices, so floating-point noise is no drift.
 COMPARED_DECIMALS = 6

@@ -18,6 +18,7 @@ from tickerloom.functions.series import bar_number, last_known, previous, rollin
 from tickerloom.operators.smoothing import Observation, with_exponential_means
 from tickerloom.schemas import INDICATOR_INPUTS
 
+# The window lengths and spans, in bars, of the indicators that the model reads.
 SHORT_MEAN_BARS = 7
 LONG_MEAN_BARS = 21
 VOLATILITY_BARS = 7

@@ -10,6 +10,7 @@ from tickerloom.operators.features import infinite_features
 from tickerloom.operators.keys import top_per_key
 from tickerloom.schemas import BAR_KEY, FEATURES
 
+# The share of all dates that a model learns from.
 TRAIN_SHARE = Fraction(4, 5)
 PREVIEW_ROWS = 5
 

@@ -1,4 +1,4 @@
-"""Data drift and concept drift.
+"""Data drift and concept drift, and the alerts to check after a weekly run.
 
 With ``store_dir`` the indicators are read from that store's features table. Otherwise they are
 computed from the data folder's prices.
@@ -8,14 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import drift, sketches
+from tickerloom.operators import alerts, drift, sketches
 from tickerloom.operators.distributions import stability_bins
 from tickerloom.operators.drift import CURRENT_DAYS
 from tickerloom.operators.features import complete_bars
 from tickerloom.plans.context import AS_OF, fresh_features
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import INDICATORS
-from tickerloom.storage.dataset import read_table
+from tickerloom.storage.dataset import read_table, read_tables
 from tickerloom.storage.store import Store
 
 
@@ -87,3 +87,16 @@ def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow month by month how each feature relates to the next move."""
     features = fresh_features(spark, data_dir, "outcome_known")
     return drift.concept_drift(features.where("outcome_known"))
+
+
+def monitoring_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
+) -> DataFrame:
+    """Flag drifting indicators, models that do worse than chance, and stale asset classes."""
+    assets, log, prices = read_tables(spark, data_dir, "assets", "prediction_log", "prices")
+    samples = materialize(drift.comparable(drift_samples(spark, data_dir, store_dir, today)))
+    return (
+        alerts.drift_alerts(drift.feature_values(samples, "period"))
+        .union(alerts.error_alerts(log, prices, today))
+        .union(alerts.staleness_alerts(assets, samples, today))
+    )

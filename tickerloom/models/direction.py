@@ -84,13 +84,14 @@ class DirectionModel:
         """Fit gradient-boosted trees.
 
         Rows are laid out by their keys first, so the model does not depend on the order they
-        arrive in. Boosting checkpoints into the shared folder every few trees, so a lost
-        executor costs only the trees since then.
+        arrive in. They are checkpointed into the shared folder, as is the progress every few
+        trees. A lost executor then costs little, and each of the many jobs has a short lineage.
         """
         shared_folder(training.rows.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
         dealt = training.rows.repartition(_task_count(training), *BAR_KEY)
-        laid_out = dealt.sortWithinPartitions(*BAR_KEY)
+        laid_out = assembler.transform(dealt.sortWithinPartitions(*BAR_KEY))
+        examples = laid_out.select("_vector", "target", "weight").checkpoint()
         learner = GBTClassifier(
             featuresCol="_vector",
             labelCol="target",
@@ -100,7 +101,7 @@ class DirectionModel:
             stepSize=settings.learning_rate,
             seed=settings.seed,
         )
-        return cls(assembler, learner.fit(assembler.transform(laid_out)))
+        return cls(assembler, learner.fit(examples))
 
     @classmethod
     def load(

@@ -47,7 +47,10 @@ def _histogram(values: DataFrame) -> DataFrame:
 
 
 def _refine(values: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Give the histogram's columns for each distinct value in some of its buckets."""
+    """Give the histogram's columns for each distinct value in some of its buckets.
+
+    The buckets are broadcast: their width bounds their number.
+    """
     carried = [f"{period}_{part}" for period in PERIODS for part in ("below", "total")]
     chosen = F.broadcast(buckets.select("feature", "bucket", *carried))
     counts = (

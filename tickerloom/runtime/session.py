@@ -9,6 +9,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Splitting a hot ticker is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a cached increment shrink to as few partitions as its size calls for.

@@ -2,8 +2,11 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from tests.builders import bar, data_folder, headline, tuples
+from tests.builders import bar, data_folder, day, headline, prediction, tuples
+from tickerloom.models import registry
+from tickerloom.operators.forecasts import to_forecasts
 from tickerloom.plans.context import open_store
 from tickerloom.storage.dataset import read_table
 
@@ -52,5 +55,18 @@ def test_a_store_inside_the_data_folder_takes_over_its_tables(spark, table, tmp_
     assert open_store(spark, data, None).prices.read().count() == 2
 
 
+def test_new_runs_and_forecasts_follow_the_earlier_ones(spark, table, tmp_path):
+    earlier = {"training_runs": [{"run_id": "r1"}], "prediction_log": [prediction(1, "A", 0, 0.1)]}
+    data = data_folder(tmp_path, **earlier)
+    store = open_store(spark, data, data)
+    registry.record_runs(store, [registry.Run("r2", "weekly", {}, {})])
+    scored = table("prices", [bar("A", 1, 1)]).withColumn("p_up", F.lit(0.9))
+    store.forecasts.upsert(to_forecasts(scored, day(1)).withColumn("run_id", F.lit("r2")))
+
+    assert tuples(read_table(spark, data, "training_runs"), "run_id") == [("r1",), ("r2",)]
+    log = tuples(read_table(spark, data, "prediction_log"), "log_id", "run_id", "p_up")
+    assert log == [(1, "r1", 0.1), (2, "r2", 0.9)]
+
+
 def test_a_store_without_history_starts_empty(spark, tmp_path):
     assert open_store(spark, str(tmp_path), None).prices.read().isEmpty()

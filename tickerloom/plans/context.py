@@ -29,12 +29,12 @@ STUDY_TREES = 40
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
-    """Open a store. Where it lacks prices or news, it starts from those of the data folder.
+    """Open a store. Where it lacks prices, news or runs, it starts from those of the data folder.
 
     Parquet files are read where they lie, and anything else is copied.
     """
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
-    for table in (store.prices, store.news):
+    for table in (store.prices, store.news, store.training_runs):
         name = table.spec.name
         is_superseded = Store(spark, data_dir).tables[name].exists()
         if files.exists(spark, table_path(data_dir, name)) and not is_superseded:

@@ -1,9 +1,10 @@
 """A folder of input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.runtime import files
-from tickerloom.schemas import INPUT_SCHEMAS
+from tickerloom.schemas import INPUT_SCHEMAS, PREDICTION_LOG
 from tickerloom.storage.store import Store
 
 # The formats an input table may have, in order of preference. A text file that does not fit the
@@ -28,23 +29,37 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{file_format}"
 
 
+def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    for file_format, options in _READER_OPTIONS.items():
+        path = table_path(folder, name, file_format)
+        if files.exists(spark, path):
+            return spark.read.load(path, file_format, INPUT_SCHEMAS[name], **options)
+    return None
+
+
+def _extend_log(earlier: DataFrame | None, forecasts: DataFrame) -> DataFrame:
+    """Present stored forecasts as log entries that follow those of an earlier log."""
+    renamed = forecasts.withColumnsRenamed({"id": "log_id", "created_at": "logged_at"})
+    entries = renamed.select(PREDICTION_LOG.names)
+    if earlier is None:
+        return entries
+    last_id = earlier.agg(F.max("log_id")).first()[0] or 0
+    return earlier.union(entries.withColumn("log_id", F.col("log_id") + last_id))
+
+
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read one input table, if the folder has it.
 
     The folder may also be a store. What the store keeps is then read in its current state, and
-    its forecasts serve as the prediction log.
+    its forecasts continue the prediction log.
     """
-    schema, store = INPUT_SCHEMAS[name], Store(spark, folder)
+    store = Store(spark, folder)
     if name in store.tables and store.tables[name].exists():
         return store.tables[name].read()
+    rows = _read_files(spark, folder, name)
     if name == "prediction_log" and store.forecasts.exists():
-        log = store.forecasts.read().withColumnsRenamed({"id": "log_id", "created_at": "logged_at"})
-        return log.select(schema.names)
-    for file_format, options in _READER_OPTIONS.items():
-        path = table_path(folder, name, file_format)
-        if files.exists(spark, path):
-            return spark.read.load(path, file_format, schema, **options)
-    return None
+        return _extend_log(rows, store.forecasts.read())
+    return rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -12,10 +12,10 @@ _MISSING_ID = (1 << 63) - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def doc_key() -> Column:
+def doc_key(id_column: str = "doc_id", text: Column | str = "text") -> Column:
     """Identify a document by id and text. Keys sort by id, with a missing id last."""
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_MISSING_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text_hash")).cast(DOC_KEY)
+    doc_id = F.coalesce(F.col(id_column).cast("long"), F.lit(_MISSING_ID))
+    return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text_hash")).cast(DOC_KEY)
 
 
 def id_of(key: Column) -> Column:

@@ -1,29 +1,83 @@
 """Each corpus operator applied to a whole table of a data folder, with its result summarised."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.jaccard import JaccardJoin
+from tickerloom.llm.language import TextModel, page_languages
+from tickerloom.llm.lm_scoring import LanguageModel
+from tickerloom.llm.mixing import Mix, Recipe
+from tickerloom.llm.personal_data import ENTITY_PATTERNS, sanitise
+from tickerloom.llm.secret_scan import SHAPES, scan_secrets
 from tickerloom.llm.substring_dedup import remove_repeated_words
 from tickerloom.llm.suffix_dedup import remove_repeated_bytes
 from tickerloom.storage.dataset import table_path
 
+# As many tokens as the corpus has, with more of the smaller languages and all sources alike.
+TRAINING_RECIPE = Recipe(
+    domains={"snippet": 1, "article": 12, "long_form": 7},
+    languages={"en": 3},
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``pages`` or ``benchmark`` from a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def domain_by_length() -> Column:
+    """Tell snippets, articles and long-form texts apart, for a corpus without a domain column."""
+    size = F.octet_length("text")
+    return F.when(size < 500, "snippet").when(size < 8000, "article").otherwise("long_form")
+
+
 def _removed_length() -> Column:
     zero = F.lit(0).cast("long")
     return F.aggregate("removed", zero, lambda total, span: total + span["end"] - span["start"])
 
 
+def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
+    """Count and digest the spans of the base kinds, and list all spans as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's personal data, and the terms that would give it away."""
+    return _span_report(sanitise(read_corpus_table(spark, data_dir)), ENTITY_PATTERNS)
+
+
+def languages_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every web page's language, with a text model learned from the documents."""
+    model = TextModel.train(read_corpus_table(spark, data_dir))
+    return page_languages(read_corpus_table(spark, data_dir, "pages"), model)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 85% of their four-word shingles."""
     return JaccardJoin(read_corpus_table(spark, data_dir), shingle_words=4, percent=85).components()
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the credentials in each document."""
+    return _span_report(scan_secrets(read_corpus_table(spark, data_dir)), SHAPES)
+
+
 def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document keeps once all repeated runs of 35 words are removed."""
     return remove_repeated_words(read_corpus_table(spark, data_dir), window=35).select(
@@ -34,6 +88,11 @@ def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the documents, some of them for a second epoch, to the training recipe's weights."""
+    return Mix(read_corpus_table(spark, data_dir), domain_by_length(), TRAINING_RECIPE).rows()
+
+
 def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document keeps once all repeated strings of 400 bytes are removed."""
     return remove_repeated_bytes(read_corpus_table(spark, data_dir), window=400).select(
@@ -43,3 +102,17 @@ def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that never saw a seventh of them."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = LanguageModel.train(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair documents with the benchmark items of whose five-word shingles they hold 80%."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus_table(spark, data_dir), benchmark)

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.llm.corpora import DOCUMENTS
-from tickerloom.llm import tables
+from tickerloom.llm import arrays, tables
 from tickerloom.runtime.literals import literal_table
 
 
@@ -24,3 +24,9 @@ def documents(spark):
 def no_broadcasts(monkeypatch):
     """Send every join down the path that tables too large to broadcast take."""
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+
+
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Cut even small batches into several slices, as large ones are."""
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 4096)

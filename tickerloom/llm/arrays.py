@@ -34,12 +34,12 @@ class Words(NamedTuple):
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part has about ``size`` bytes in ``column``."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        firsts = run_starts(offsets_of(lengths)[:-1] // size)
+        firsts = run_starts(offsets_of(lengths)[:-1] // (size or SLICE_BYTES))
         for first, rows in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, rows)
 

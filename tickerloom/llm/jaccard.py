@@ -79,7 +79,7 @@ def _profiles(batch: pa.RecordBatch, holders: Counts, width: int, percent: int)
         "doc_id": batch["doc_id"],
         "size": sizes,
         "digest": digests,
-        "text": pc.if_else(posted > 0, batch["text"], None),
+        "text": batch["text"].take(pa.array(np.arange(len(batch)), mask=posted == 0)),
         "prefix": pa.ListArray.from_arrays(arrays.offsets_of(posted), entries),
     }
 

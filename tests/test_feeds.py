@@ -4,7 +4,16 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.builders import LOADED, article, asset, landed_bar, reply, tuples, wire_article
+from tests.builders import (
+    LOADED,
+    arrow_table,
+    article,
+    asset,
+    landed_bar,
+    reply,
+    tuples,
+    wire_article,
+)
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.sources.bar_feeds import normalize_bars, parse_downloads
 from tickerloom.sources.news_replies import accepted_articles, parse_replies, rejected_articles
@@ -73,6 +82,16 @@ def test_a_reply_must_be_exactly_one_object(table):
     assert tuples(rejects, "response_id", "position", "reason") == expected
 
 
+def test_a_repeated_member_loses_nothing_on_any_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = reply(1, "A", [article("first", author="x"), article("second")])["body"]
+    repeats = [body.replace(f'"{name}"', f'"{name}": 0, "{name}"') for name in ("author", "status")]
+    replies = arrow_table("news_responses", [reply(n, "A", text) for n, text in enumerate(repeats)])
+    parsed = parse_replies(session.createDataFrame(*replies))
+    assert tuples(parsed, "title", "status") == [("first", "ok")] * 2 + [("second", "ok")] * 2
+
+
 def test_an_article_is_rejected_for_its_first_fault(table):
     articles = [
         article(None, "never", source=None),

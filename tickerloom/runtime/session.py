@@ -18,8 +18,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feature plan alone generates more classes than the default of 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A news reply that repeats a JSON member is still a reply.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

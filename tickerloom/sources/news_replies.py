@@ -21,7 +21,11 @@ def _with_reply(responses: DataFrame) -> DataFrame:
 
     The parser ignores whatever follows the first value. So the body is parsed as the head of an
     array that ends in its own checksum, which only comes second if nothing else follows.
+
+    JSON allows a member to repeat, and the last one counts. Spark's parser takes that only as a
+    setting of the session, which it reads when the query runs; so the setting is left switched on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64("body")
     pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
     is_whole = F.try_variant_get("pair", "$[1]", "bigint") == checksum

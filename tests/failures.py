@@ -1,7 +1,9 @@
-"""Stop a job at a chosen point, as a crash would."""
+"""Stop a job at a chosen point, as a crash would, or make files fail it."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -18,10 +20,18 @@ def stopping_before_commit(table_name: str, raised: type[Exception] = Stopped) -
     write_new = files.write_new
 
     def write_or_stop(spark, location: str, content: bytes) -> None:
-        if f"/{table_name}/batch=" in location:
+        if f"/{table_name}/_commits/" in location and json.loads(content)["batches"]:
             raise Stopped(location)
         write_new(spark, location, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raised, match=table_name):
         patch.setattr(files, "write_new", write_or_stop)
         yield
+
+
+def make_unreadable(folder: str, year: int) -> None:
+    """Deliberately corrupt a test table's files of one year, so that reading any of them fails."""
+    paths = list(Path(folder).glob(f"batch=*/year={year}/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"?" * path.stat().st_size)

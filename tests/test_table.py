@@ -1,14 +1,17 @@
 """Stored tables: keys, ids, and writes that stop half way."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import bar, bars, day, tuples, write_rows
+from tests.builders import bar, bars, day, headline, tuples, write_rows
 from tests.failures import stopping_before_commit
 from tickerloom.operators import keys
+from tickerloom.runtime import files
+from tickerloom.storage import table as tables
 from tickerloom.storage.store import NEWS, PRICES
 from tickerloom.storage.table import Table
 
@@ -149,3 +152,76 @@ def test_files_are_partitioned_by_year_and_sorted_by_key(prices, unstamped):
 def test_labels_cannot_escape_the_table(prices, unstamped):
     with pytest.raises(ValueError, match="label"):
         prices.append(unstamped(bars("A", [1])), "../elsewhere")
+
+
+def test_a_write_between_an_inserts_read_and_its_commit_refuses_it(
+    spark, prices, unstamped, monkeypatch
+):
+    prices.append(unstamped(bars("B", [5], start=1)))
+    read_near = prices.read_near
+
+    def read_and_be_overtaken(wanted):
+        rows = read_near(wanted)
+        Table(spark, prices.path, PRICES).insert_new(unstamped(bars("A", [2])))
+        return rows
+
+    monkeypatch.setattr(prices, "read_near", read_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        prices.insert_new(unstamped(bars("A", [1])))
+    assert closes(prices.read()) == [(day(0), 2), (day(1), 5)]
+
+
+def test_labels_outlast_the_removal_of_what_compaction_lists(spark, prices, unstamped):
+    prices.append(unstamped(bars("A", [1])), "weekly-2025-01-03")
+    for number in range(6):
+        prices.append(unstamped(bars("B", [number], start=number)), f"stream-{number}")
+    removable = prices.compact()
+    assert len(removable) == 2
+    for folder in removable:
+        shutil.rmtree(folder)
+
+    reopened = Table(spark, prices.path, PRICES)
+    assert reopened.has_label("stream-5") and reopened.read().count() == 7
+    assert closes(reopened.read_label("weekly-2025-01-03")) == [(day(0), 1)]
+
+
+def test_recent_batches_fold_without_rewriting_the_old_ones(prices, unstamped, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_BATCHES", 2)
+    prices.create(unstamped(bars("A", [1, 2])).coalesce(1))
+    (first_file,) = prices.read().inputFiles()
+    prices.append(unstamped(bars("A", [3], start=2)))
+    prices.append(unstamped(bars("A", [4], start=3)))
+    prices.upsert(unstamped(bars("A", [0, 7], start=1)), delete="close = 0")
+    prices.upsert(unstamped(bars("A", [8], start=2)))
+    assert closes(prices.read()) == [(day(0), 1), (day(2), 8), (day(3), 4)]
+    assert len(prices.read().inputFiles()) == 2 and first_file in prices.read().inputFiles()
+
+
+def test_an_insert_lists_nothing_and_probes_little_after_many_commits(
+    spark, prices, unstamped, monkeypatch
+):
+    prices.append(unstamped(bars("A", [1])))
+    commits = Path(prices.path) / "_commits"
+    first = (commits / "000000001.json").read_text()
+    for version in range(2, 1001):
+        later = first.replace('"version": 1,', f'"version": {version},')
+        (commits / f"{version:09d}.json").write_text(later)
+
+    probes, exists = [], files.exists
+    monkeypatch.delattr(files, "glob")
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    reopened = Table(spark, prices.path, PRICES)
+    assert reopened.version() == 1000 and len(probes) < 40
+    probes.clear()
+    reopened.insert_new(unstamped(bars("A", [1, 2])))
+    assert len(probes) == 2
+
+
+def test_titles_are_read_only_where_their_hash_turns_up(store, table):
+    def news(*rows):
+        return table("news", [headline("A", *row) for row in rows]).drop("id", "created_at")
+
+    store.news.insert_new(news((-400, "oldest"), (-40, "older"), (5, "recent")))
+    plan = store.news.read_near(news((9, "older")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "/2024" in plan and "/2023" not in plan and "/2025" not in plan
+    assert tuples(store.news.insert_new(news((9, "older"), (9, "new"))), "title") == [("new",)]

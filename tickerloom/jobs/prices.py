@@ -28,8 +28,9 @@ def load_prices(
     store: Store, assets: DataFrame, landed: DataFrame, today: date, label: str = ""
 ) -> DataFrame:
     """Append each tracked ticker's bars from its cursor through today, and return those added."""
-    due = due_bars(landed, assets, store.prices.read(), today)
-    return _with_quarantine(store, landed, label, lambda: store.prices.append(due, label))
+    with store.prices.pinned():
+        due = due_bars(landed, assets, store.prices.read(), today)
+        return _with_quarantine(store, landed, label, lambda: store.prices.append(due, label))
 
 
 def merge_bars(store: Store, landed: DataFrame, label: str = "") -> DataFrame:
@@ -49,7 +50,7 @@ def apply_revisions(store: Store, landed: DataFrame, label: str = "") -> DataFra
     """
 
     def revise() -> DataFrame:
-        with cached(last_deliveries(landed)) as newest:
+        with store.prices.pinned(), cached(last_deliveries(landed)) as newest:
             stored = store.prices.read_near(newest).drop("created_at")
             compared = classify_changes(newest, stored, BAR_KEY, list(BAR_VALUES), "left")
             return store.prices.upsert(compared.where("change != 'unchanged'"), label)

@@ -50,16 +50,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 def write_new(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file, which appears whole or not at all."""
     system, path = _locate(spark, location)
-    if system.exists(path):
-        raise FileExistsError(location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, path):
-        raise OSError(f"Could not create {location}.")
+    # A local rename would overwrite, so look as late as possible.
+    if system.exists(path) or not system.rename(draft, path):
+        system.delete(draft, False)
+        failure = FileExistsError if system.exists(path) else OSError
+        raise failure(f"Could not create {location}.")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

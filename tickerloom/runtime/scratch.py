@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tickerloom-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "tickerloom")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -47,13 +47,15 @@ def _extend_log(earlier: DataFrame | None, forecasts: DataFrame) -> DataFrame:
     return earlier.union(entries.withColumn("log_id", F.col("log_id") + last_id))
 
 
-def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+def find_table(
+    spark: SparkSession, folder: str, name: str, store_dir: str | None = None
+) -> DataFrame | None:
     """Read one input table, if the folder has it.
 
-    The folder may also be a store. What the store keeps is then read in its current state, and
-    its forecasts continue the prediction log.
+    What a store keeps, be it ``store_dir`` or the folder itself, is read there instead, in its
+    current state. The store's forecasts continue the prediction log.
     """
-    store = Store(spark, folder)
+    store = Store(spark, store_dir or folder)
     if name in store.tables and store.tables[name].exists():
         return store.tables[name].read()
     rows = _read_files(spark, folder, name)
@@ -62,14 +64,18 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return rows
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, store_dir: str | None = None
+) -> DataFrame:
     """Read one input table, failing if the folder lacks it."""
-    rows = find_table(spark, folder, name)
+    rows = find_table(spark, folder, name, store_dir)
     if rows is None:
         raise FileNotFoundError(f"There is no {name} table in {folder}.")
     return rows
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, *names: str, store_dir: str | None = None
+) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, folder, name, store_dir) for name in names]

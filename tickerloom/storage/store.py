@@ -37,7 +37,12 @@ _DAILY_TOTALS = schema(**_BAR, headlines=LONG, sentiment_sum=DOUBLE, sentiment_s
 # Market data, and what is derived from it in batch.
 PRICES = TableSpec("prices", schemas.PRICES, BAR_KEY, ("id", *BAR_KEY), time_column="date")
 NEWS = TableSpec(
-    "news", schemas.NEWS, HEADLINE_KEY, ("id", "published", *HEADLINE_KEY), time_column="published"
+    "news",
+    schemas.NEWS,
+    HEADLINE_KEY,
+    ("id", "published", *HEADLINE_KEY),
+    time_column="published",
+    long_keys=True,
 )
 FEATURE_ROWS = TableSpec(
     "features",
@@ -46,6 +51,18 @@ FEATURE_ROWS = TableSpec(
     ("id", *BAR_KEY),
     time_column="date",
 )
+RESUME_POINTS = TableSpec(
+    "resume_points",
+    schema(
+        ticker=STRING,
+        first_date=DATE,
+        resume_date=DATE,
+        settled_date=DATE,
+        state=schema(**_doubles(*INDICATOR_STATE)),
+    ),
+    ("ticker",),
+    compact_after=8,
+)
 DOWNLOADED_BARS = TableSpec(
     "downloaded_bars",
     schema(download_id=LONG, line_no=INT, **_BAR, **BAR_VALUES),
@@ -122,6 +139,7 @@ WIRE_HEADLINES = TableSpec(
     "wire_headlines",
     schema(ticker=STRING, title=STRING, article_id=LONG, published=TIMESTAMP),
     HEADLINE_KEY,
+    long_keys=True,
 )
 LIVE_INDICATORS = TableSpec(
     "live_indicators",
@@ -178,6 +196,7 @@ class Store:
         self.prices = self._open(PRICES)
         self.news = self._open(NEWS)
         self.features = self._open(FEATURE_ROWS)
+        self.resume_points = self._open(RESUME_POINTS)
         self.downloaded_bars = self._open(DOWNLOADED_BARS)
         self.headline_scores = self._open(HEADLINE_SCORES)
 

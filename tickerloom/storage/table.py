@@ -1,17 +1,18 @@
 """Keyed Parquet tables that can be written again after a failure.
 
 Plain Parquet has no keys and no transactions, so every write goes to a new ``batch=...``
-partition, which counts only once it holds a ``_COMMITTED`` marker. A write that stops half way is
-never read, a write without rows leaves nothing behind, and no file is rewritten or removed.
-Updates and deletions are batches too: readers let the newest version of a key win. A table takes
-one writer at a time.
+partition, which counts only once the next numbered file in ``_commits`` names it. A write that
+stops half way is never read, a write without rows leaves nothing behind, and no file is rewritten
+or removed. Updates and deletions are batches too: readers let the newest version of a key win.
 """
 
 import json
 import logging
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -28,9 +29,16 @@ from tickerloom.runtime.scratch import cached
 
 log = logging.getLogger(__name__)
 
+# Whenever the newest batches are this many of one size, they are folded into one.
+FOLD_BATCHES = 8
+# Labels that differ only in their closing number or date are one job's; its newest are kept.
+LABELS_PER_JOB = 4
+
 _APPEND, _CHANGE, _SNAPSHOT = "append", "change", "snapshot"
-_MARKER = "_COMMITTED"
-_LAYOUT = schemas.schema(_deleted=BooleanType(), batch=schemas.STRING, year=schemas.INT)
+_LAYOUT = schemas.schema(
+    _deleted=BooleanType(), _hash=schemas.LONG, batch=schemas.STRING, year=schemas.INT
+)
+_PARTITION = "concat_ws('/', batch, year)"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
 
 
@@ -39,7 +47,8 @@ class TableSpec:
     """A table's columns and rules.
 
     Files are partitioned by the year of ``time_column``. A table that is small next to its
-    stream of updates sets ``compact_after``, the number of batches at which it folds them.
+    stream of updates sets ``compact_after``, the number of writes at which it is rewritten whole.
+    One with ``long_keys`` also stores their hashes, which are far cheaper to search.
     """
 
     name: str
@@ -48,23 +57,34 @@ class TableSpec:
     required: tuple[str, ...] = ()
     time_column: str | None = None
     compact_after: int | None = None
+    long_keys: bool = False
 
 
 class _Batch(NamedTuple):
-    number: int
+    name: str
+    version: int
     kind: str
-    attempt: str
-    label: str
+    writes: int
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """All that a reader or a restarted job needs. ``highest_id`` predates the newest batch."""
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Batch":
-        name = marker.split("/")[-2].removeprefix("batch=")
-        number, kind, attempt, label = name.split("_", 3)
-        return cls(int(number), kind, attempt, label)
+    version: int
+    schema: str
+    history: str | None = None
+    batches: Sequence[_Batch] = ()
+    labels: dict[str, list[str]] = field(default_factory=dict)
+    highest_id: int = 0
+    note: dict = field(default_factory=dict)
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}_{self.kind}_{self.attempt}_{self.label}"
+
+def _with_label(labels: dict[str, list[str]], label: str, batch: str) -> dict[str, list[str]]:
+    labels = labels | {label: [*labels.get(label, ()), batch]}
+    job = label.rstrip("-0123456789")
+    expired = [other for other in labels if other.rstrip("-0123456789") == job][:-LABELS_PER_JOB]
+    return {other: batches for other, batches in labels.items() if other not in expired}
 
 
 class Table:
@@ -72,68 +92,100 @@ class Table:
 
     Writers create the table if it is missing, fill in ``id`` and ``created_at`` where the schema
     has them and the rows do not, and return the written rows as read back. A ``label`` names a
-    write, so that a restarted job can find what it already did.
+    write, so that a restarted job can find what it already did. A ``note`` says how the rows were
+    made, and is committed in the same step as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._definition_file = f"{path}/_table.json"
+        self._known = _Commit(0, spec.schema.simpleString())
+        self._is_pinned = False
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Read one version throughout the block. A write fails if another job got in first."""
+        self._current()
+        was_pinned, self._is_pinned = self._is_pinned, True
+        try:
+            yield
+        finally:
+            self._is_pinned = was_pinned
+
+    def version(self) -> int:
+        """Give the number of commits so far."""
+        return self._current().version
+
+    def note(self) -> dict:
+        """Give the last note that was committed."""
+        return self._current().note
 
     def exists(self) -> bool:
         """Tell whether the table has been created."""
-        return files.exists(self.spark, self._definition_file)
+        return self.version() > 0
 
     def is_blank(self) -> bool:
         """Tell whether the table is missing or has never been given rows."""
-        return not self._batches() and not (self.exists() and self._history([]))
+        current = self._current()
+        return not (current.batches or current.history)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, holding a copy of ``rows`` if given. An existing one is left alone."""
-        if self.exists():
-            return
-        if rows is not None:
-            self._commit(rows, _SNAPSHOT, "")
-        self._define(history=None)
+        with self.pinned():
+            if self.exists():
+                return
+            if rows is None:
+                self._commit()
+            else:
+                self.replace(rows)
 
     def adopt(self, history: str) -> None:
         """Create the table on top of existing Parquet files, which are read where they lie."""
         if not self.exists():
-            self._define(history=files.qualified(self.spark, history))
+            self._commit(history=files.qualified(self.spark, history))
 
     def read(self, since: date | None = None) -> DataFrame:
         """Return the current rows, optionally from a day on. Later writes do not show in them."""
-        batches = self._live_batches()
-        kinds = [batch.kind for batch in batches]
-        settled = kinds.index(_CHANGE) if _CHANGE in kinds else len(batches)
-        rows = self._scan(batches[:settled], since, self._history(batches))
-        if settled < len(batches):
-            changes = self._scan(batches[settled:], since)
-            newest = first_per_key(changes, self.spec.key, F.desc("batch"))
-            kept = newest.where(F.col("_deleted").isNull())
-            rows = new_rows(rows, changes, self.spec.key).unionByName(kept)
-        return rows.select(self.spec.schema.names)
+        return self._read(since)
 
-    def read_near(self, wanted: DataFrame, key: tuple[str, ...] | None = None) -> DataFrame:
+    def read_near(
+        self, wanted: DataFrame, key: tuple[str, ...] | None = None, since: date | None = None
+    ) -> DataFrame:
         """Return at least the rows that share a key with ``wanted``, which should be cached.
 
-        Partitions and row groups outside the range of the wanted keys are skipped.
+        Partitions and row groups outside the range of the wanted keys are skipped. Long keys are
+        read only in the partitions where their hashes turn up.
         """
         key, time_column = key or self.spec.key, self.spec.time_column
-        earliest = F.min(time_column) if time_column in key else F.lit(None)
+        earliest = F.min(time_column) if time_column in key else F.lit(since)
         extent = wanted.agg(F.count("*"), earliest, F.min(key[0]), F.max(key[0]))
         wanted_rows, since, lowest, highest = extent.first()
-        in_range = self.read(since).where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-        return narrow_to_keys(in_range, wanted, key, wanted_rows)
+
+        partitions = None
+        if self.spec.long_keys and key == self.spec.key and (batches := self._current().batches):
+            hashes = wanted.select(F.xxhash64(*key).alias("_hash"))
+            stored = narrow_to_keys(self._scan(batches), hashes, ["_hash"], wanted_rows)
+            hits = stored.join(hashes, "_hash", "left_semi").selectExpr(_PARTITION).distinct()
+            partitions = [partition for (partition,) in hits.collect()]
+        in_range = F.col(key[0]).between(F.lit(lowest), F.lit(highest))
+        rows = self._read(since, partitions).where(in_range)
+        return narrow_to_keys(rows, wanted, key, wanted_rows)
+
+    def changed_since(self, version: int | None) -> DataFrame | None:
+        """Return at least the rows written or deleted after a version; None if all may be."""
+        later = [batch for batch in self._current().batches if batch.version > (version or 0)]
+        if not version or any(batch.kind == _SNAPSHOT for batch in later):
+            return None
+        return self._scan(later).select(self.spec.schema.names)
 
     def has_label(self, label: str) -> bool:
-        """Tell whether rows have been committed under this label."""
-        return any(batch.label == label for batch in self._batches())
+        """Tell whether rows have been committed under this label, one of its job's newest."""
+        return label in self._current().labels
 
     def read_label(self, label: str) -> DataFrame:
-        """Return the rows that were committed under this label."""
-        return self._written([batch for batch in self._batches() if batch.label == label])
+        """Return the rows that were committed under this label, one of its job's newest."""
+        return self._written(self._current().labels.get(label, ()))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows whose keys are known to be distinct and new."""
@@ -141,133 +193,196 @@ class Table:
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add those of ``rows``, distinct on the key, whose key is not stored yet."""
-        if self.is_blank():
-            return self.append(rows, label)
-        with cached(rows):
-            return self.append(new_rows(rows, self.read_near(rows), self.spec.key), label)
-
-    def upsert(self, rows: DataFrame, label: str = "", delete: str | None = None) -> DataFrame:
+        with self.pinned():
+            if self.is_blank():
+                return self.append(rows, label)
+            with cached(rows):
+                return self.append(new_rows(rows, self.read_near(rows), self.spec.key), label)
+
+    def upsert(
+        self, rows: DataFrame, label: str = "", delete: str | None = None, note: dict | None = None
+    ) -> DataFrame:
         """Insert or replace ``rows``. Those that meet the condition ``delete`` remove their key."""
         if delete:
             rows = rows.withColumn("_deleted", F.when(F.expr(delete), True))
-        return self._extend(rows, _APPEND if self.is_blank() and not delete else _CHANGE, label)
+        with self.pinned():
+            kind = _APPEND if self.is_blank() and not delete else _CHANGE
+            return self._extend(rows, kind, label, note)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", note: dict | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content. They are written as they lie, unshuffled."""
-        written = self._commit(rows, _SNAPSHOT, label)
-        self.create()
-        return written
+        with self.pinned():
+            return self._write(rows, _SNAPSHOT, label, note)
 
     def compact(self) -> list[str]:
-        """Fold all batches into one, and list the folders that readers no longer need."""
-        if len(self._live_batches()) > 1:
-            self.replace(self._clustered(self.read()))
-        live = self._live_batches()
-        return [self._folder(batch) for batch in self._batches() if batch not in live]
-
-    def _define(self, history: str | None) -> None:
-        definition = {"schema": self.spec.schema.simpleString(), "history": history}
-        files.write_new(self.spark, self._definition_file, json.dumps(definition).encode())
-
-    def _history(self, live: list[_Batch]) -> str | None:
-        """Check the table's definition and give the adopted files, unless they were superseded."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no {self.spec.name} table at {self.path}.")
-        definition = json.loads(files.read_text(self.spark, self._definition_file))
-        if definition["schema"] != self.spec.schema.simpleString():
-            raise ValueError(f"{self.path} holds other columns: {definition['schema']}.")
-        return None if live and live[0].kind == _SNAPSHOT else definition["history"]
-
-    def _folder(self, batch: _Batch) -> str:
-        return f"{self.path}/batch={batch.name}"
-
-    def _marker(self, batch: _Batch) -> str:
-        return f"{self._folder(batch)}/{_MARKER}"
-
-    def _batches(self) -> list[_Batch]:
-        markers = files.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
-        return [_Batch.from_marker(marker) for marker in markers]
-
-    def _last_number(self) -> int:
-        return max((batch.number for batch in self._batches()), default=0)
+        """Fold all batches into one, and list the folders that no reader or restart needs."""
+        with self.pinned():
+            if len(self._known.batches) > 1:
+                self.replace(self._clustered(self.read()))
+        needed = {batch.name for batch in self._known.batches}.union(*self._known.labels.values())
+        folders = files.glob(self.spark, self._folder("*"))
+        names = (folder.rpartition("batch=")[2] for folder in folders)
+        settled = (name for name in names if int(name.partition("_")[0]) <= self._known.version)
+        return [self._folder(name) for name in settled if name not in needed]
+
+    def _folder(self, batch: str) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:09d}.json"
+
+    def _current(self) -> _Commit:
+        """Find the newest commit by probing onward from the last known one; nothing is listed."""
+        version, step = self._known.version, int(not self._is_pinned)
+        while step:
+            if files.exists(self.spark, self._commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._known.version:
+            found = _Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
+            if found.schema != self._known.schema:
+                raise ValueError(f"{self.path} holds other columns: {found.schema}.")
+            self._known = replace(found, batches=[_Batch(*batch) for batch in found.batches])
+        return self._known
+
+    def _commit(self, **changes: object) -> None:
+        """Follow the last known commit with a new one, unless another job has done so first."""
+        commit = replace(self._known, version=self._known.version + 1, **changes)
+        content = json.dumps(asdict(commit)).encode()
+        try:
+            files.write_new(self.spark, self._commit_file(commit.version), content)
+        except FileExistsError as error:
+            message = f"Another job wrote to {self.path} meanwhile; run this one again."
+            raise RuntimeError(message) from error
+        self._known = commit
+        log.info("Committed version %d of %s", commit.version, self.path)
+
+    def _files(self, batches: Sequence[str]) -> DataFrame:
+        """Read every row of some batches, superseded or not, with the layout columns."""
+        layout = StructType(self.spec.schema.fields + _LAYOUT.fields)
+        if not batches:
+            return literal_table(self.spark, [], layout)
+        reader = self.spark.read.schema(layout).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches))
 
-    def _live_batches(self) -> list[_Batch]:
-        batches = self._batches()
-        snapshots = [index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT]
-        return batches[max(snapshots, default=0) :]
+    def _written(self, batches: Sequence[str]) -> DataFrame:
+        return self._files(batches).where("_deleted IS NULL").select(self.spec.schema.names)
 
     def _scan(
-        self, batches: list[_Batch], since: date | None = None, history: str | None = None
+        self,
+        batches: Sequence[_Batch],
+        since: date | None = None,
+        partitions: list[str] | None = None,
+        history: str | None = None,
     ) -> DataFrame:
-        """Read every row of some batches, superseded or not, with the layout columns."""
-        layout = StructType(self.spec.schema.fields + _LAYOUT.fields)
-        if batches:
-            reader = self.spark.read.schema(layout).option("basePath", self.path)
-            rows = reader.parquet(*map(self._folder, batches))
-        else:
-            rows = literal_table(self.spark, [], layout)
+        rows = self._files([batch.name for batch in batches])
         if since:
             rows = rows.where(F.col("year") >= since.year)
+        if partitions is not None:
+            rows = rows.where(F.expr(_PARTITION).isin(partitions))
         if history:
             adopted = self.spark.read.schema(self.spec.schema).parquet(history)
             rows = rows.unionByName(adopted, allowMissingColumns=True)
         return rows.where(F.col(self.spec.time_column) >= since) if since else rows
 
-    def _written(self, batches: list[_Batch]) -> DataFrame:
-        return self._scan(batches).where("_deleted IS NULL").select(self.spec.schema.names)
+    def _read(self, since: date | None, partitions: list[str] | None = None) -> DataFrame:
+        current = self._current()
+        if not current.version:
+            raise FileNotFoundError(f"There is no {self.spec.name} table at {self.path}.")
+        batches, kinds = current.batches, [batch.kind for batch in current.batches]
+        settled = kinds.index(_CHANGE) if _CHANGE in kinds else len(batches)
+        rows = self._scan(batches[:settled], since, partitions, current.history)
+        if settled < len(batches):
+            changes = self._scan(batches[settled:], since, partitions)
+            kept = self._newest(changes).where(F.col("_deleted").isNull())
+            rows = new_rows(rows, changes, self.spec.key).unionByName(kept)
+        return rows.select(self.spec.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.spec.key, F.desc("batch"))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows into files of a useful size; Spark splits a key too large for one."""
         return rows.hint("rebalance", self.spec.key[0])
 
-    def _extend(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        self.create()
-        written = self._commit(self._clustered(rows), kind, label)
-        if self.spec.compact_after and len(self._live_batches()) >= self.spec.compact_after:
-            self.compact()
+    def _extend(
+        self, rows: DataFrame, kind: str, label: str, note: dict | None = None
+    ) -> DataFrame:
+        with self.pinned():
+            written = self._write(self._clustered(rows), kind, label, note)
+            self._fold()
         return written
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _fold(self) -> None:
+        """Keep the batches few. Only like-sized ones merge, so a row is rewritten rarely."""
+        writes = sum(batch.writes for batch in self._known.batches)
+        if self.spec.compact_after and writes >= self.spec.compact_after:
+            self.replace(self._clustered(self.read()))
+        while len(newest := self._known.batches[-FOLD_BATCHES:]) == FOLD_BATCHES:
+            kinds = {batch.kind for batch in newest}
+            if _SNAPSHOT in kinds or newest[0].writes > newest[-1].writes:
+                return
+            rows, kind = self._scan(newest), _CHANGE if _CHANGE in kinds else _APPEND
+            merged = self._newest(rows) if kind == _CHANGE else rows
+            self._write(self._clustered(merged), kind, folds=newest)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str = "",
+        note: dict | None = None,
+        folds: Sequence[_Batch] = (),
+    ) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}.")
-        batch = _Batch(self._last_number() + 1, kind, uuid.uuid4().hex[:8], label)
-        highest_id = self._highest_id()
-        self._write_files(self._with_audit_columns(rows, highest_id), batch)
-
-        if kind != _SNAPSHOT and not files.exists(self.spark, self._folder(batch)):
-            return self._written([])
-        if self._last_number() >= batch.number:
-            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again.")
-        files.write_new(self.spark, self._marker(batch), str(highest_id).encode())
-        log.info("Committed %s", self._folder(batch))
-        return self._written([batch])
-
-    def _write_files(self, rows: DataFrame, batch: _Batch) -> None:
+        base, highest_id = self._known, self._highest_id()
+        name = f"{base.version + 1:09d}_{uuid.uuid4().hex[:8]}"
+        self._write_files(self._with_audit_columns(rows, highest_id), name)
+
+        note = base.note if note is None else note
+        if not files.exists(self.spark, self._folder(name)):
+            if kind != _SNAPSHOT:
+                if note != base.note or not base.version:
+                    self._commit(note=note)
+                return self._written([])
+            files.write_new(self.spark, f"{self._folder(name)}/_EMPTY", b"")
+        batch = _Batch(name, base.version + 1, kind, sum(old.writes for old in folds) or 1)
+        kept = [old for old in base.batches if kind != _SNAPSHOT and old not in folds]
+        self._commit(
+            history=None if kind == _SNAPSHOT else base.history,
+            batches=[*kept, batch],
+            labels=_with_label(base.labels, label, name) if label else base.labels,
+            highest_id=highest_id,
+            note=note,
+        )
+        return self._written([name])
+
+    def _write_files(self, rows: DataFrame, batch: str) -> None:
         time_column = self.spec.time_column
         years = {"year": F.year(time_column)} if time_column else {}
+        hashes = {"_hash": F.xxhash64(*self.spec.key)} if self.spec.long_keys else {}
         stored = [f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self.spec.schema]
         if "_deleted" in rows.columns:
             stored.append("_deleted")
         # The batch name is added after the sort, which the writer drops if it involves a constant.
         (
             rows.selectExpr(*stored)
-            .withColumns(years)
+            .withColumns(years | hashes)
             .sortWithinPartitions(*years, *self.spec.key)
-            .withColumn("batch", F.lit(batch.name))
+            .withColumn("batch", F.lit(batch))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(self.path, mode="append", partitionBy=["batch", *years])
         )
 
     def _highest_id(self) -> int:
-        """Give the highest id ever stored. Each marker notes it, so only one batch is scanned."""
+        """Give the highest id ever stored. Each commit notes it, so only one batch is scanned."""
         if "id" not in self.spec.schema.names or self.is_blank():
             return 0
-        if batches := self._batches():
-            noted = int(files.read_text(self.spark, self._marker(batches[-1])))
-            rows = self._scan(batches[-1:])
-        else:
-            noted, rows = 0, self.read()
-        return max(noted, rows.agg(F.max("id")).first()[0] or 0)
+        batches = self._known.batches
+        rows = self._scan(batches[-1:]) if batches else self.read()
+        return max(self._known.highest_id, rows.agg(F.max("id")).first()[0] or 0)
 
     def _with_audit_columns(self, rows: DataFrame, highest_id: int) -> DataFrame:
         """Give rows without them a load time and an id. Ids rise from load to load, with gaps."""

@@ -18,7 +18,7 @@ def add_headlines(daily: Table, headlines: DataFrame, scorer: Scorer, label: str
     daily.create()
     if daily.has_label(label):
         return
-    with cached(daily_sentiment(scorer(headlines))) as arrived:
+    with daily.pinned(), cached(daily_sentiment(scorer(headlines))) as arrived:
         daily.upsert(add_daily_totals(daily.read_near(arrived), arrived), label)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SENTIMENT_CLASSES = ("negative", "neutral", "positive")
+
 
 def is_probability(p_up: Column) -> Column:
     """Tell whether a value lies in [0, 1]. NaN does not, as Spark sorts it above all numbers."""

@@ -1,6 +1,7 @@
 """The direction classifier: one boosted-tree model for all tickers."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,9 @@ from tickerloom.schemas import BAR_KEY, FEATURES
 # and larger ones no longer sit comfortably in a core's share of the cache.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_USUAL_TASKS = 32
+
+_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
 class SingleClassError(ValueError):
@@ -34,12 +38,16 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size and pace of a boosted model. The defaults are those of the weekly model."""
+    """The size and pace of a boosted model. The defaults are those of the weekly model.
+
+    ``max_bins`` is the most value ranges that the splits can tell apart in one feature.
+    """
 
     n_estimators: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
+    max_bins: int = 256
 
 
 class TrainingSet(NamedTuple):
@@ -62,8 +70,8 @@ def training_set(rows: DataFrame) -> TrainingSet:
 
 
 def _task_count(training: TrainingSet) -> int:
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(training.row_count / _MIN_ROWS_PER_TASK))
+    """Choose by the rows alone, as MLlib samples cut values per task and so shapes the model."""
+    worthwhile = min(_USUAL_TASKS, math.ceil(training.row_count / _MIN_ROWS_PER_TASK))
     return max(worthwhile, math.ceil(training.row_count / _MAX_ROWS_PER_TASK))
 
 
@@ -83,8 +91,8 @@ class DirectionModel:
     ) -> "DirectionModel":
         """Fit gradient-boosted trees.
 
-        Rows are laid out by their keys first, so the model does not depend on the order they
-        arrive in. They are checkpointed into the shared folder, as is the progress every few
+        Rows are laid out by their keys first, so the model depends neither on their order nor on
+        the cluster. They are checkpointed into the shared folder, as is the progress every few
         trees. A lost executor then costs little, and each of the many jobs has a short lineage.
         """
         shared_folder(training.rows.sparkSession)
@@ -100,6 +108,7 @@ class DirectionModel:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             seed=settings.seed,
+            maxBins=settings.max_bins,
         )
         return cls(assembler, learner.fit(examples))
 
@@ -129,13 +138,25 @@ class DirectionModel:
         """The settings that the trees were really grown with."""
         trees = self._trees
         return BoostingSettings(
-            trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()
+            trees.getNumTrees,
+            trees.getMaxDepth(),
+            trees.getStepSize(),
+            trees.getSeed(),
+            trees.getMaxBins(),
         )
 
     def importances(self) -> dict[str, float]:
         """Give each feature's share of the improvement that the splits achieve."""
         return dict(zip(self.features, self._trees.featureImportances.toArray().tolist()))
 
+    def cut_values(self) -> dict[str, list[float]]:
+        """List, for each feature, the value at which each of its splits cuts."""
+        cuts = {name: [] for name in self.features}
+        by_position = list(cuts.values())
+        for position, value in _SPLIT.findall(self._trees.toDebugString):
+            by_position[int(position)].append(float(value))
+        return cuts
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_up`` and the ``predicted`` class. An infinite feature takes the outer branch."""
         p_up = vector_to_array("probability")[1]

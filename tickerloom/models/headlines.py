@@ -2,28 +2,26 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.scores import signed_sentiment
+from tickerloom.functions.scores import SENTIMENT_CLASSES, signed_sentiment
 from tickerloom.functions.text import scored_text, words
 from tickerloom.runtime import files
 from tickerloom.runtime.parallel import spread_text
 from tickerloom.runtime.scratch import cached
 
-LABELS = ("negative", "neutral", "positive")
-
-# The vocabulary is part of the model that every task receives, so its size is fixed.
-MAX_TERMS = 1 << 18
+# Terms are hashed into this many weights per class: every term counts, and the model stays small.
+TERM_BUCKETS = 1 << 18
 _PENALTY = 0.002
 _MAX_ITERATIONS = 40
 
 
 def usable_labels(labelled: DataFrame) -> DataFrame:
     """Keep the rows whose label is one of the three classes."""
-    return labelled.where(F.col("label").isin(*LABELS))
+    return labelled.where(F.col("label").isin(*SENTIMENT_CLASSES))
 
 
 def _with_terms(headlines: DataFrame) -> DataFrame:
@@ -41,13 +39,13 @@ class HeadlineModel:
         self._stages = stages
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "HeadlineModel":
+    def fit(cls, labelled: DataFrame, buckets: int = TERM_BUCKETS) -> "HeadlineModel":
         """Learn from rows with a ``title`` and a ``label``, ignoring labels of no known class."""
-        index = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
+        index = F.array_position(F.lit(list(SENTIMENT_CLASSES)), F.col("label")) - 1
         usable = spread_text(usable_labels(labelled))
         examples = _with_terms(usable).select("_terms", index.alias("_class"))
-        counter = CountVectorizer(
-            inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True
+        counter = HashingTF(
+            inputCol="_terms", outputCol="_counts", numFeatures=buckets, binary=True
         )
         classifier = LogisticRegression(
             featuresCol="_counts",
@@ -79,10 +77,10 @@ class HeadlineModel:
     def __call__(self, headlines: DataFrame) -> DataFrame:
         """Add each title's likeliest ``label``, its probability ``score`` and signed ``sentiment``.
 
-        Unseen words are ignored. A null title cannot be scored: it has no label and counts as 0.
+        A null title cannot be scored: it has no label and counts as 0.
         """
-        titled = F.col("title").isNotNull()
-        label = F.when(titled, F.get(F.lit(list(LABELS)), F.col("_predicted").cast("int")))
+        titled, classes = F.col("title").isNotNull(), F.lit(list(SENTIMENT_CLASSES))
+        label = F.when(titled, F.get(classes, F.col("_predicted").cast("int")))
         score = F.when(titled, F.array_max(vector_to_array("_probabilities")))
         scores = {"label": label, "score": score, "sentiment": signed_sentiment(label, score)}
         return (

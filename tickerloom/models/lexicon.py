@@ -1,5 +1,6 @@
 """A word list as a sentiment model: it needs no training and runs inside the JVM."""
 
+import hashlib
 import json
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,12 @@ class LexiconScorer:
         scores = {"label": label, "score": F.abs(sentiment), "sentiment": sentiment}
         return weighed.withColumns(scores).drop("_net")
 
+    def checksum(self) -> str:
+        """Sum up the words and weights, so that a change to the list can be noticed."""
+        if self._weights is None:
+            return self._lexicon.agg(F.hex(F.bit_xor(F.xxhash64("word", "weight")))).first()[0]
+        return hashlib.sha256(json.dumps(self._weights, sort_keys=True).encode()).hexdigest()[:16]
+
     def _look_up(self, headlines: DataFrame) -> DataFrame:
         """Test words against a hash set first, as looking one up in a map is a linear search."""
         weights = F.from_json(F.lit(json.dumps(self._weights)), "map<string, int>")

@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.scores import signed_sentiment
+from tickerloom.functions.scores import SENTIMENT_CLASSES, signed_sentiment
 from tickerloom.functions.text import scored_text
 from tickerloom.operators.keys import join_lookup
 from tickerloom.runtime import files
@@ -22,7 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Classifier = Callable[[list[str]], Sequence[tuple[str, float]]]
 
 BATCH_TEXTS = 64
-MAX_TOKENS = 512
+# Some networks reserve a few of their positions, but all of the usual ones take this many tokens.
+WINDOW_TOKENS = 512
 
 
 def _classify_or_isolate(classify: Classifier, texts: list[str]) -> list[tuple]:
@@ -72,41 +73,75 @@ class PretrainedScorer:
         return scored.withColumn("sentiment", signed_sentiment(F.col("label"), F.col("score")))
 
 
-def onnx_classifier(spark: SparkSession, folder: str) -> Callable[[], Classifier]:
+def is_onnx_export(spark: SparkSession, location: str) -> bool:
+    """Tell whether a location holds an exported network, as a folder or as a table of files."""
+    return location.endswith(".parquet") or files.exists(spark, f"{location}/model.onnx")
+
+
+def _model_file(spark: SparkSession, location: str, name: str) -> bytes:
+    if not location.endswith(".parquet"):
+        return files.read_bytes(spark, f"{location}/{name}")
+    row = spark.read.parquet(location).where(F.col("file_name") == name).first()
+    if row is None:
+        raise FileNotFoundError(f"{location} holds no {name}.")
+    return bytes(row.content)
+
+
+def _class_names(id2label: Mapping[str, str], renamed: Mapping[str, str]) -> list[str]:
+    given = [id2label[str(index)] for index in range(len(id2label))]
+    classes = [renamed.get(name, name).lower() for name in given]
+    if not set(classes) <= set(SENTIMENT_CLASSES):
+        raise ValueError(f"Map the model's classes {given} to {SENTIMENT_CLASSES}.")
+    return classes
+
+
+def onnx_classifier(
+    spark: SparkSession, location: str, labels: Mapping[str, str] | None = None
+) -> Callable[[], Classifier]:
     """Make a loader for a sequence classifier that was exported to ONNX.
 
-    The folder holds ``model.onnx``, ``tokenizer.json``, and a ``config.json`` whose ``id2label``
-    names the classes. The ONNX format limits a model file to 2 GB, which bounds the broadcast.
+    ``location`` is a folder, or a Parquet table of ``file_name`` and ``content``, that holds
+    ``model.onnx``, ``tokenizer.json`` and ``config.json``. The ONNX format limits a model file to
+    2 GB, which bounds the broadcast. The config's ``id2label`` names the classes; ``labels``
+    translates any other names, such as ``LABEL_0``, to positive, negative or neutral.
+
+    No token is dropped. If the config or the tokenizer limits a text's length, a longer one is
+    read in windows, and their probabilities are averaged by the number of tokens.
     """
-    id2label = json.loads(files.read_text(spark, f"{folder}/config.json"))["id2label"]
-    labels = [id2label[str(index)] for index in range(len(id2label))]
-    vocabulary = spark.sparkContext.broadcast(files.read_text(spark, f"{folder}/tokenizer.json"))
-    weights = spark.sparkContext.broadcast(files.read_bytes(spark, f"{folder}/model.onnx"))
+    config = json.loads(_model_file(spark, location, "config.json"))
+    classes = _class_names(config["id2label"], labels or {})
+    vocabulary = spark.sparkContext.broadcast(_model_file(spark, location, "tokenizer.json"))
+    weights = spark.sparkContext.broadcast(_model_file(spark, location, "model.onnx"))
 
     def load() -> Classifier:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.enable_truncation(MAX_TOKENS)
+        tokenizer = Tokenizer.from_buffer(vocabulary.value)
+        if positions := config.get("max_position_embeddings"):
+            tokenizer.enable_truncation(min(positions, WINDOW_TOKENS))
         if tokenizer.padding is None:
-            tokenizer.enable_padding()
+            tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         network = onnxruntime.InferenceSession(weights.value, options)
         wanted = [entry.name for entry in network.get_inputs()]
 
         def classify(texts: list[str]) -> list[tuple[str, float]]:
-            encoded = tokenizer.encode_batch(texts)
+            by_text = [[text, *text.overflowing] for text in tokenizer.encode_batch(texts)]
+            windows = [window for own in by_text for window in own]
             inputs = {
-                "input_ids": [text.ids for text in encoded],
-                "attention_mask": [text.attention_mask for text in encoded],
-                "token_type_ids": [text.type_ids for text in encoded],
+                "input_ids": [window.ids for window in windows],
+                "attention_mask": [window.attention_mask for window in windows],
+                "token_type_ids": [window.type_ids for window in windows],
             }
             feed = {name: np.array(inputs[name], dtype=np.int64) for name in wanted}
             logits = network.run(None, feed)[0].astype(np.float64)
-            top_probability = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-            return [(labels[best], p) for best, p in zip(logits.argmax(axis=1), top_probability)]
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            tokens = np.sum(inputs["attention_mask"], axis=1, keepdims=True).clip(1)
+            firsts = np.cumsum([0, *map(len, by_text[:-1])])
+            votes = np.add.reduceat(tokens * odds / odds.sum(axis=1, keepdims=True), firsts)
+            return [(classes[own.argmax()], own.max() / own.sum()) for own in votes]
 
         # A network that can classify nothing must fail the job, not score every title 0.
         classify(["Shares rise"])

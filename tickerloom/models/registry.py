@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from tickerloom.models.direction import DirectionModel
@@ -49,14 +50,35 @@ def record_runs(store: Store, runs: Sequence[Run]) -> None:
     store.training_runs.insert_new(records.drop("created_at"))
 
 
-def find_run(store: Store, run_id: str) -> Run | None:
-    """Look up a recorded run. Its parameters come back as text."""
+def _find(store: Store, condition: Column) -> Run | None:
     if not store.training_runs.exists():
         return None
-    row = store.training_runs.read().where(F.col("run_id") == run_id).first()
+    row = store.training_runs.read().where(condition).orderBy(F.desc("created_at")).first()
     if row is None:
         return None
-    return Run(run_id, row.experiment, dict(row.params), dict(row.metrics), row.model_path)
+    return Run(row.run_id, row.experiment, dict(row.params), dict(row.metrics), row.model_path)
+
+
+def find_run(store: Store, run_id: str) -> Run | None:
+    """Look up a recorded run. Its parameters come back as text."""
+    return _find(store, F.col("run_id") == run_id)
+
+
+def run_of_model(store: Store, model_path: str | None = None) -> Run:
+    """Give the run that saved a model, by default the published one; fail if none is recorded."""
+    path = files.qualified(store.spark, model_path) if model_path else _pointer(store).model_path
+    run = _find(store, F.col("model_path") == path)
+    if run is None:
+        raise FileNotFoundError(f"No run in {store.location} saved a model at {path}.")
+    return run
+
+
+def is_superseded(store: Store, run: Run) -> bool:
+    """Tell whether the model in service comes from a run that was recorded after this one."""
+    if not store.published_model.exists():
+        return False
+    newer = _find(store, F.col("run_id").isin(run.run_id, _pointer(store).run_id))
+    return newer.run_id != run.run_id
 
 
 def publish(store: Store, run: Run) -> None:
@@ -66,9 +88,13 @@ def publish(store: Store, run: Run) -> None:
     store.published_model.replace(rows)
 
 
-def published_model(store: Store) -> tuple[str, DirectionModel]:
-    """Load the model in service and give it with its run id; fail if none was published."""
+def _pointer(store: Store) -> Row:
     if not store.published_model.exists():
         raise FileNotFoundError(f"No model has been published in {store.location}.")
-    pointer = store.published_model.read().first()
+    return store.published_model.read().first()
+
+
+def published_model(store: Store) -> tuple[str, DirectionModel]:
+    """Load the model in service and give it with its run id; fail if none was published."""
+    pointer = _pointer(store)
     return pointer.run_id, DirectionModel.load(store.spark, pointer.model_path)

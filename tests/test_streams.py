@@ -19,7 +19,7 @@ from tests.builders import (
     write_rows,
 )
 from tests.comparison import assert_same_rows
-from tests.failures import stopping_before_commit
+from tests.failures import make_unreadable, stopping_before_commit
 from tickerloom.models.lexicon import LexiconScorer
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.quality import prediction_outcomes, quality_over_time
@@ -157,3 +157,27 @@ def test_a_stream_follows_on_from_replayed_history(spark, scorer, tmp_path):
     write_rows(landing / "late.parquet", "news", [headline("A", 0, "quiet")])
     start_daily_sentiment(store, scorer, str(landing)).awaitTermination()
     assert tuples(store.daily_sentiment.read(), "headlines", "sentiment_score") == [(2, -0.25)]
+
+
+def test_a_late_bar_opens_old_years_only_if_its_lead_in_lies_there(store, table):
+    daily = bars("DAILY", random_walk(150, 1), start=-40)
+    sparse = [bar("SPARSE", 30 * n - 800, close) for n, close in enumerate(random_walk(30, 2))]
+    add_bars(store, table("prices", daily[:140] + daily[141:] + sparse[:28] + sparse[29:]), "0")
+    add_bars(store, table("prices", sparse[28:29]), "1")
+    make_unreadable(store.live_indicators.path, 2024)
+    add_bars(store, table("prices", daily[140:141]), "2")
+
+    columns = [*BAR_KEY, *INDICATORS]
+    expected = with_indicators(table("prices", daily + sparse)).where(f"date >= '{day(0)}'")
+    assert_same_rows(store.live_indicators.read(day(0)).select(columns), expected.select(columns))
+
+
+def test_recent_evidence_opens_no_old_year(store, table):
+    log = [prediction(1, "A", -9, 0.9), prediction(2, "A", 90, 0.9), prediction(3, "A", 92, 0.2)]
+    prices = [bar("A", -9, 5), bar("A", 90, 10), bar("A", 95, 12), bar("A", 92, 8)]
+    add_evidence(store, table("prediction_log", log[:2]), table("prices", prices[:3]), "0")
+    for stored in (store.live_outcomes, store.seen_closes):
+        make_unreadable(stored.path, 2024)
+    add_evidence(store, table("prediction_log", log[2:]), table("prices", prices[3:]), "1")
+    outcomes = prediction_outcomes(table("prediction_log", log), table("prices", prices))
+    assert_same_rows(store.weekly_quality.read(), quality_over_time(outcomes))

@@ -1,59 +1,47 @@
 """Keep the nine indicators current as bars arrive, without recomputing whole histories.
 
-The rolling indicators look back 20 bars at most. The exponential means look back forever, but a
-mean and its weight sum up all that came before. So the 21 stored rows before a ticker's earliest
-new bar are all that is needed: the oldest stands in for the history, and the batch definitions do
-the rest. Each ticker's last 21 rows, its tail, are kept in a small table of their own. The large
-table is therefore read only for tickers that receive a late bar.
+The 21 stored rows before a ticker's earliest new bar are all that is needed to resume. Each
+ticker's last 21 rows, its tail, are kept in a small table of their own. The large table is read
+only for tickers that receive a late bar, and only from shortly before that bar.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.indicators import MACD_SPANS, WARM_UP_BARS, with_indicators
 from tickerloom.operators.keys import first_per_key, top_per_key
-from tickerloom.operators.smoothing import Observation
+from tickerloom.operators.resuming import LEAD_IN_BARS, with_resumed_indicators
 from tickerloom.runtime.scratch import cached
 from tickerloom.schemas import BAR_KEY, INDICATOR_INPUTS, INDICATOR_STATE
 from tickerloom.storage.store import Store
 from tickerloom.storage.table import Table
 from tickerloom.streaming import runner
+from tickerloom.streaming.lookback import read_with_lead_in
 
-_TAIL_BARS = WARM_UP_BARS + 1
 _TAIL_COLUMNS = (*BAR_KEY, *INDICATOR_INPUTS, *INDICATOR_STATE)
-# Keeps a mean alive whose weight has decayed to nothing over thousands of bars without a close.
-_LEAST_WEIGHT = 1e-200
 
 
 def _last_bars(rows: DataFrame) -> DataFrame:
-    return top_per_key(rows, ["ticker"], [F.desc("date")], _TAIL_BARS)
+    return top_per_key(rows, ["ticker"], [F.desc("date")], LEAD_IN_BARS)
 
 
 def _resumable(tails: DataFrame) -> DataFrame:
     """Turn tails into bars, the oldest of which carries the state of all history up to it."""
-    is_oldest = F.col("position") == _TAIL_BARS
-    filled = {
-        name: F.when(is_oldest, F.col(f"known_{name}")).otherwise(F.col(name))
-        for name in ("close", "volume")
-    }
-    state = F.when(is_oldest, F.struct(*INDICATOR_STATE))
-    return tails.withColumns(filled).select(*BAR_KEY, *INDICATOR_INPUTS, state.alias("state"))
-
-
-def _observation(span: int) -> Observation:
-    weight = F.greatest(F.coalesce(f"state.ema_{span}_weight", F.lit(1.0)), F.lit(_LEAST_WEIGHT))
-    return Observation(F.coalesce(f"state.ema_{span}", "close"), weight)
+    state = F.when(F.col("position") == LEAD_IN_BARS, F.struct(*INDICATOR_STATE))
+    return tails.select(*BAR_KEY, *INDICATOR_INPUTS, state.alias("state"))
 
 
 def _known_rows(table: Table, tails: DataFrame) -> DataFrame:
-    """Give the tail of each ticker whose new bars are in order, and all rows of the others."""
-    overtaken = tails.where("position = 1 AND date >= first_new").select("ticker", "first_new")
+    """Give each ticker's tail, or its stored rows if a late bar needs more than the tail holds."""
+    spans = tails.groupBy("ticker", "first_new").agg(
+        F.max("date").alias("last"), F.count("*").alias("bars")
+    )
+    overtaken = spans.where((F.col("last") >= F.col("first_new")) & (F.col("bars") == LEAD_IN_BARS))
     if overtaken.isEmpty():
         return tails.drop("position")
-    stored = table.read_near(overtaken, ("ticker",)).select(*_TAIL_COLUMNS)
-    histories = stored.join(overtaken, "ticker")
-    return histories.unionByName(tails.drop("position").join(overtaken, "ticker", "left_anti"))
+    stored = read_with_lead_in(table, overtaken.select("ticker", "first_new"), LEAD_IN_BARS)
+    in_order = tails.drop("position").join(overtaken, "ticker", "left_anti")
+    return in_order.unionByName(stored.select(*_TAIL_COLUMNS, "first_new"))
 
 
 def _changed_rows(known: DataFrame, bars: DataFrame, starts: DataFrame) -> DataFrame:
@@ -65,8 +53,7 @@ def _changed_rows(known: DataFrame, bars: DataFrame, starts: DataFrame) -> DataF
         arrived, allowMissingColumns=True
     )
     distinct = first_per_key(merged.repartition("ticker"), BAR_KEY, F.asc_nulls_first("id"))
-    computed = with_indicators(distinct, {span: _observation(span) for span in MACD_SPANS})
-    return computed.join(starts, "ticker").where("date >= first_new")
+    return with_resumed_indicators(distinct).join(starts, "ticker").where("date >= first_new")
 
 
 def add_bars(store: Store, bars: DataFrame, label: str) -> None:
@@ -79,6 +66,8 @@ def add_bars(store: Store, bars: DataFrame, label: str) -> None:
     if tail_table.has_label(label):
         return
     with (
+        table.pinned(),
+        tail_table.pinned(),
         cached(bars.groupBy("ticker").agg(F.min("date").alias("first_new"))) as starts,
         cached(tail_table.read().join(starts, "ticker")) as tails,
     ):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import bar, day
 from tickerloom.operators.keys import join_lookup
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
-from tickerloom.plans.context import fresh_features
+from tickerloom.plans.context import Inputs
 from tickerloom.runtime import scratch
 from tickerloom.runtime.parallel import spread_text
 
@@ -43,7 +43,7 @@ def test_all_indicators_share_one_shuffle_and_stay_in_the_jvm(spark, small_data)
 
 
 def test_feature_rows_shuffle_the_bars_once(spark, small_data):
-    plan = physical_plan(fresh_features(spark, small_data))
+    plan = physical_plan(Inputs(spark, small_data).features())
     assert plan.count("Exchange") == 2
     assert plan.index("HashAggregate") < plan.rindex("Exchange")
 

@@ -129,3 +129,12 @@ def test_a_learned_model_holds_up_on_later_labels_and_on_the_news(spark, medium_
     assert both.sentiment_score.corr(both.listed) >= 0.6
     lowest, highest = -both.negatives / both.headlines, both.positives / both.headlines
     assert both.sentiment_score.between(lowest, highest).all()
+
+
+def test_a_title_that_failed_is_scored_by_a_later_run(store, titled):
+    def run(results):
+        scorer = PretrainedScorer(lambda: lambda texts: [results[text] for text in texts])
+        return tuples(remembering(store, scorer, "model")(titled("a", "b")), "title", "sentiment")
+
+    assert run({"a": ("positive", 0.9)}) == [("a", 0.9), ("b", 0.0)]
+    assert run({"b": ("negative", 0.7)}) == [("a", 0.9), ("b", -0.7)]

@@ -1,5 +1,7 @@
 """The weekly run, and the forecasts and answers that are served from its store."""
 
+import shutil
+
 import pytest
 
 from tests.builders import (
@@ -18,6 +20,7 @@ from tests.builders import (
 )
 from tests.failures import stopping_before_commit
 from tickerloom.models import registry
+from tickerloom.models.direction import DirectionModel
 from tickerloom.operators.features import latest_rows
 from tickerloom.operators.splits import fittable
 from tickerloom.plans import drift, features, monitoring, serving, training
@@ -165,3 +168,75 @@ def test_each_horizon_learns_from_the_rows_it_can_label(spark, data, tmp_path):
     assert set(tuples(forecasts, "horizon", "train_rows")) == {(h, 360 - 3 * h) for h in (1, 7, 21)}
     assert forecasts.where("p_up BETWEEN 0 AND 1").count() == 9
     assert len(list(tmp_path.glob("models/horizon_*/*/metadata"))) == 3
+
+
+def test_named_tickers_are_forecast_from_their_own_files_alone(spark, data, weekly):
+    store, summary = weekly
+    named = serving.forecast_tickers(spark, data, store.location, TODAY, tickers=["B", "ABSENT"])
+    assert tuples(named, "ticker", "confidence") == [("B", summary["B"].confidence)]
+    assert store.forecasts.read().count() == 3
+    newest = features.latest_features(spark, data, store.location, TODAY, ["B"])
+    assert "EqualTo(ticker,B)" in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_importances_and_audit_read_the_published_model(spark, data, weekly, monkeypatch):
+    store, _ = weekly
+    monkeypatch.delattr(DirectionModel, "fit")
+    expected = registry.published_model(store)[1].importances()
+    ranked = training.feature_importance(spark, data, store_dir=store.location)
+    audit = serving.audit_published_model(spark, data, store.location)
+    assert dict(tuples(ranked, "feature", "importance")) == expected
+    assert dict(tuples(audit, "feature", "importance")) == expected
+    assert audit.first().accuracy == registry.run_of_model(store).metrics["accuracy"]
+    with pytest.raises(FileNotFoundError, match="No model"):
+        serving.audit_published_model(spark, data, data)
+
+
+def test_replayed_requests_are_answered_by_the_published_model(spark, data, weekly, tmp_path):
+    store, summary = weekly
+    for name in ("features", "published_model"):
+        shutil.copytree(store.tables[name].path, tmp_path / name)
+    answers = serving.stream_forecast_requests(spark, data, str(tmp_path))
+    known, unknown = ("ok", summary["A"].confidence), ("not_found", None)
+    expected = [known, unknown, ("invalid", None), unknown, unknown, known]
+    assert [row[1:] for row in tuples(answers, "request_id", "status", "confidence")] == expected
+
+
+def test_rerunning_an_earlier_week_leaves_the_newer_model_in_service(spark, data, weekly, tmp_path):
+    location = str(shutil.copytree(weekly[0].location, tmp_path / "store"))
+    serving.weekly_refresh(spark, data, location, day(158), trees=1)
+    again = serving.weekly_refresh(spark, data, location, TODAY, trees=TREES)
+    assert registry.published_model(Store(spark, location))[0] == f"weekly-{day(158)}"
+    assert {row.ticker: row for row in again.collect()} == weekly[1]
+
+
+def test_a_restarted_onboarding_adds_only_the_new_tickers(spark, weekly, tmp_path):
+    store = Store(spark, str(shutil.copytree(weekly[0].location, tmp_path / "store")))
+    lengths = {"LONG": 23, "SHORT": 3, "A": 1}
+    feed = [
+        landed_bar(100 * number + back, ticker, 151 - back, close)
+        for number, (ticker, length) in enumerate(lengths.items())
+        for back, close in enumerate(random_walk(length, number))
+    ]
+    soaring = [article("soars", f"{day(151)}T09:00:00Z")]
+    data = data_folder(
+        tmp_path / "data",
+        assets=[asset(ticker) for ticker in (*lengths, "UNQUOTED")],
+        vendor_bars=feed,
+        news_responses=[reply(n, t, soaring) for n, t in enumerate(("LONG", "A", "UNQUOTED"))],
+        sentiment_lexicon=LEXICON,
+    )
+    for stage in ("features", "forecasts"):
+        with stopping_before_commit(stage):
+            serving.onboard_tickers(spark, data, store.location, TODAY)
+    report = serving.onboard_tickers(spark, data, store.location, TODAY)
+
+    assert tuples(report, *report.columns[:6], "prediction_date") == [
+        ("LONG", "ok", 23, 1, 3, day(151), day(152)),
+        ("SHORT", "incomplete_history", 3, 0, 0, None, None),
+        ("UNQUOTED", "no_bars", 0, 1, 0, None, None),
+    ]
+    stored = (store.prices, store.news, store.features, store.forecasts, store.training_runs)
+    assert [table.read().count() for table in stored] == [422 + 26, 1 + 2, 361 + 3, 3 + 1, 1]
+    newest = features.latest_features(spark, data, store.location, TODAY, ["LONG"])
+    assert newest.first().sentiment_score == 0.5

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.builders import day, tuples
@@ -15,7 +16,12 @@ from tickerloom.jobs import studies
 from tickerloom.jobs.training import evaluate, hold_out, train_and_publish
 from tickerloom.models import registry
 from tickerloom.models.baseline import logistic_coefficients
-from tickerloom.models.direction import BoostingSettings, DirectionModel, SingleClassError
+from tickerloom.models.direction import (
+    BoostingSettings,
+    DirectionModel,
+    SingleClassError,
+    training_set,
+)
 from tickerloom.operators.runs import experiment_runs
 from tickerloom.operators.splits import split_cutoff
 from tickerloom.runtime.scratch import materialize
@@ -213,3 +219,34 @@ def test_ablation_shows_what_sentiment_adds(features):
     assert with_news.train_rows == without.train_rows
     assert with_news.tp + with_news.fn == without.tp + without.fn
     assert with_news.accuracy > without.accuracy + 0.1
+
+
+def test_the_model_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    noise = (F.randn(seed).alias(name) for seed, name in enumerate(FEATURES, start=1))
+    keys = F.col("id").cast("string").alias("ticker"), F.lit(day(0)).alias("date")
+    rows = spark.range(0, 110_000, 1, 1).select(*keys, *noise)
+    rows = materialize(rows.withColumn("target", (F.col("rsi") + F.randn(0) > 0).cast("int")))
+
+    def predictions(cores: int) -> pa.ChunkedArray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = DirectionModel.fit(training_set(rows.repartition(cores)), SMALL)
+        return fitted.score(rows).select("ticker", "p_up").toArrow().sort_by("ticker")["p_up"]
+
+    np.testing.assert_allclose(predictions(2), predictions(64), rtol=0, atol=1e-12)
+
+
+def test_an_audit_shows_what_the_model_uses_and_loses(model, features, fitted_rows):
+    audit = {row.feature: row for row in studies.audit_model(model, features, day(160)).collect()}
+    test = features.where(F.col("date") > day(160))
+    accuracy = evaluate(model, test)["accuracy"]
+    assert list(audit) == list(FEATURES)
+    assert {row[1:5] for row in audit.values()} == {(4, 256, 390, accuracy)}
+    assert sum(row.splits for row in audit.values()) == 4 * 7
+    assert audit["rsi"][5:] == (0, 0, 0.0, 50.0, 0.0)
+
+    used = audit["sentiment_score"]
+    without = evaluate(model, test.withColumn("sentiment_score", F.lit(used.fill_value)))
+    assert 0 < used.thresholds <= used.splits
+    assert used.fill_value == pytest.approx(fitted_rows.sentiment_score.mean())
+    assert used.accuracy_drop == pytest.approx(accuracy - without["accuracy"])
+    assert used.accuracy_drop > 0.1

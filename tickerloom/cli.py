@@ -21,7 +21,7 @@ from tickerloom.plans import (
     streams,
     training,
 )
-from tickerloom.plans.context import headline_scorer
+from tickerloom.plans.context import Inputs
 from tickerloom.runtime.session import build_session
 from tickerloom.storage.dataset import read_table
 from tickerloom.storage.store import Store
@@ -80,7 +80,7 @@ def follow(
     if "assets" in wanted:
         inputs.append(read_table(spark, data_dir, "assets"))
     if "scorer" in wanted:
-        inputs.append(headline_scorer(spark, data_dir, sentiment_model))
+        inputs.append(Inputs(spark, data_dir, store_dir, sentiment_model).scorer())
     start(Store(spark, store_dir), *inputs, *landing, every=every).awaitTermination()
 
 

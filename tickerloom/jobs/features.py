@@ -1,35 +1,140 @@
-"""Keep the stored features table."""
+"""Keep the stored features table, and the record of which scorer its sentiment comes from."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickerloom.operators.features import feature_rows
-from tickerloom.operators.keys import classify_changes, new_rows
-from tickerloom.operators.sentiment import Scorer
-from tickerloom.schemas import BAR_KEY, FEATURES
+from tickerloom.operators.features import feature_rows, is_complete
+from tickerloom.operators.indicators import with_indicators
+from tickerloom.operators.keys import classify_changes, join_lookup, new_rows
+from tickerloom.operators.labels import with_next_move
+from tickerloom.operators.resuming import restarts, resume_points, with_resumed_indicators
+from tickerloom.operators.sentiment import NamedScorer, Scorer, attach_sentiment, daily_sentiment
+from tickerloom.runtime.scratch import materialize
+from tickerloom.schemas import BAR_KEY, FEATURES, INDICATOR_STATE, INDICATORS
 from tickerloom.storage.store import Store
 
+_FROM_PRICES = (*BAR_KEY, *INDICATORS, "target")
+
+
+def _note(scorer_name: str | None) -> dict:
+    return {"scorer": scorer_name}
+
+
+def scorer_in_use(store: Store) -> str | None:
+    """Name the scorer that the stored features were made with."""
+    return store.features.note().get("scorer")
+
 
 def build_features(store: Store, scorer: Scorer) -> DataFrame:
     """Compute the feature rows of the stored prices and news."""
     return feature_rows(store.prices.read(), store.news.read(), scorer)
 
 
-def save_features(store: Store, fresh: DataFrame, label: str = "") -> DataFrame:
+def save_features(
+    store: Store, fresh: DataFrame, label: str = "", scorer_name: str | None = None
+) -> DataFrame:
     """Add the feature rows whose key is not stored, and return them. Stored rows never change."""
-    if store.features.is_blank():
-        return store.features.replace(fresh, label)
-    return store.features.append(new_rows(fresh, store.features.read(), BAR_KEY), label)
+    with store.features.pinned():
+        if store.features.is_blank():
+            return store.features.replace(fresh, label, _note(scorer_name))
+        return store.features.append(new_rows(fresh, store.features.read(), BAR_KEY), label)
 
 
-def refresh_features(store: Store, fresh: DataFrame, label: str = "") -> DataFrame:
+def refresh_features(
+    store: Store, fresh: DataFrame, label: str = "", scorer_name: str | None = None
+) -> DataFrame:
     """Make the stored features equal ``fresh``, and return the rows inserted or updated.
 
     Late bars and late news change rows that were already stored, and can make some incomplete.
     Only the differences are written, in one step, and updated rows keep their id.
     """
-    if store.features.is_blank():
-        return store.features.replace(fresh, label)
-    stored = store.features.read().drop("created_at")
-    compared = classify_changes(fresh, stored, BAR_KEY, [*FEATURES, "target"], "full")
+    with store.features.pinned():
+        if store.features.is_blank():
+            return store.features.replace(fresh, label, _note(scorer_name))
+        return _write_differences(store, fresh, store.features.read(), label, scorer_name)
+
+
+def update_features(store: Store, scorer: NamedScorer, label: str = "") -> DataFrame:
+    """Catch up with the bars and news stored since the last update; return the rows written.
+
+    Indicators are computed from shortly before each ticker's earliest changed bar, and only the
+    affected days' headlines are scored. All is rebuilt the first time, for another scorer, and
+    after prices or news were rewritten whole. The resume points are committed last, so an
+    interrupted update starts again from the same ones.
+    """
+    points = store.resume_points
+    with store.prices.pinned(), store.news.pinned(), store.features.pinned(), points.pinned():
+        versions = {"prices": store.prices.version(), "news": store.news.version()}
+        bars = store.prices.changed_since(points.note().get("prices"))
+        news = store.news.changed_since(points.note().get("news"))
+        if bars is None or news is None or scorer_in_use(store) != scorer.name:
+            written = refresh_features(store, build_features(store, scorer), label, scorer.name)
+            points.replace(resume_points(with_indicators(store.prices.read())), note=versions)
+            return written
+
+        starts = materialize(restarts(bars, points.read()))
+        computed = materialize(_recompute(store, starts))
+        written = _write_affected_days(store, scorer, computed, bars, news, label)
+        moved = resume_points(computed).drop("first_date")
+        moved = starts.select("ticker", "first_date").join(moved, "ticker", "left")
+        points.upsert(moved, note=versions)
+        return written
+
+
+def replace_sentiment(store: Store, daily: DataFrame, scorer_name: str) -> DataFrame:
+    """Give all stored rows another scorer's daily sentiment, in one step; return those changed."""
+    with store.features.pinned():
+        stored = store.features.read()
+        rows = stored.drop("created_at").withColumnRenamed("sentiment_score", "previous")
+        changed = attach_sentiment(rows, daily).where("abs(sentiment_score - previous) > 1e-12")
+        return store.features.upsert(changed, note=_note(scorer_name))
+
+
+def _recompute(store: Store, starts: DataFrame) -> DataFrame:
+    """Compute bars from each ticker's restart on. Those that resume never open the older years."""
+
+    def read(group: DataFrame) -> DataFrame:
+        since = group.agg(F.min("read_from")).first()[0]
+        return store.prices.read_near(group, ("ticker",), since).join(group, "ticker")
+
+    groups = starts.where("state IS NOT NULL"), starts.where("state IS NULL")
+    bars = reduce(DataFrame.union, map(read, groups)).where("date >= read_from")
+    bars = bars.withColumn("state", F.when(F.col("date") == F.col("read_from"), F.col("state")))
+    # The bar before the first new one is affected too: its label looks ahead.
+    affected = F.coalesce(F.col("next_date") >= F.col("first_new"), F.lit(True)).alias("affected")
+    computed = with_resumed_indicators(with_next_move(bars))
+    return computed.select(*_FROM_PRICES, *INDICATOR_STATE, affected)
+
+
+def _write_affected_days(
+    store: Store,
+    scorer: NamedScorer,
+    computed: DataFrame,
+    changed_bars: DataFrame,
+    changed_news: DataFrame,
+    label: str,
+) -> DataFrame:
+    recomputed = computed.where("affected")
+    bar_days = recomputed.select(*BAR_KEY).union(changed_bars.select(*BAR_KEY))
+    day = F.to_date("published").alias("date")
+    days = materialize(bar_days.union(changed_news.select("ticker", day)).distinct())
+    stored = materialize(store.features.read_near(days).join(days, list(BAR_KEY), "left_semi"))
+
+    since = days.agg(F.min("date")).first()[0]
+    recent = store.news.read_near(days, ("ticker",), since).select("*", day)
+    headlines = join_lookup(recent, days, BAR_KEY, "left_semi").drop("date")
+    rows = recomputed.where(is_complete()).select(*_FROM_PRICES)
+    rows = rows.union(new_rows(stored, bar_days, BAR_KEY).select(*_FROM_PRICES))
+    fresh = attach_sentiment(rows, daily_sentiment(scorer(headlines)))
+    return _write_differences(store, fresh, stored, label, scorer.name)
+
+
+def _write_differences(
+    store: Store, fresh: DataFrame, stored: DataFrame, label: str, scorer_name: str | None
+) -> DataFrame:
+    values = [*FEATURES, "target"]
+    compared = classify_changes(fresh, stored.drop("created_at"), BAR_KEY, values, "full")
     changes = compared.where("change != 'unchanged'")
-    return store.features.upsert(changes, label, delete="change = 'deleted'")
+    return store.features.upsert(changes, label, "change = 'deleted'", _note(scorer_name))

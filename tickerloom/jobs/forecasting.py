@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
-from tickerloom.operators.features import feature_rows, latest_rows
+from tickerloom.operators.features import feature_rows, latest_rows, of_tickers
 from tickerloom.operators.forecasts import answer_requests, to_forecasts, to_outlooks
 from tickerloom.operators.labels import HORIZONS, horizon_target
 from tickerloom.operators.sentiment import Scorer
@@ -18,10 +18,22 @@ from tickerloom.runtime.scratch import materialize
 from tickerloom.storage.store import Store
 
 
+def store_forecasts(
+    store: Store, features: DataFrame, run_id: str, model: DirectionModel, today: date, label: str
+) -> DataFrame:
+    """Forecast tomorrow from each ticker's newest row. Other tickers' and days' forecasts stay."""
+    forecasts = to_forecasts(model.score(latest_rows(features)), today)
+    return store.forecasts.upsert(forecasts.withColumn("run_id", F.lit(run_id)), label)
+
+
 def forecast_tickers(
-    store: Store, today: date, label: str = "", model_path: str | None = None
+    store: Store,
+    today: date,
+    label: str = "",
+    model_path: str | None = None,
+    tickers: Sequence[str] = (),
 ) -> DataFrame:
-    """Forecast tomorrow for every ticker with features, store the forecasts and return them.
+    """Forecast tomorrow for ``tickers``, or all with features; store the forecasts and return them.
 
     The published model is used unless ``model_path`` names another, which then stands in for the
     run id. Forecasts of earlier days are kept; running again on the same day replaces that day's.
@@ -30,8 +42,8 @@ def forecast_tickers(
         run_id, model = model_path, DirectionModel.load(store.spark, model_path)
     else:
         run_id, model = registry.published_model(store)
-    forecasts = to_forecasts(model.score(latest_rows(store.features.read())), today)
-    return store.forecasts.upsert(forecasts.withColumn("run_id", F.lit(run_id)), label)
+    features = of_tickers(store.features.read(), tickers)
+    return store_forecasts(store, features, run_id, model, today, label)
 
 
 def current_outlooks(store: Store) -> DataFrame:

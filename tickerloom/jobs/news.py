@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keys import new_rows
+from tickerloom.operators.keys import join_lookup, new_rows
 from tickerloom.operators.loading import due_wire_headlines, first_headlines
 from tickerloom.operators.matching import anchored_phrases, match_articles
 from tickerloom.operators.sentiment import Scorer
@@ -42,9 +42,10 @@ def load_wire(
     Unseen titles are stored, and returned with the ``article_id`` that brought them.
     """
     matches = match_articles(articles, anchored_phrases(assets))
-    with cached(due_wire_headlines(matches, assets, store.news.read(), today)) as due:
-        unseen = materialize(new_rows(due, store.news.read_near(due), HEADLINE_KEY))
-    store.news.append(unseen, label)
+    with store.news.pinned():
+        with cached(due_wire_headlines(matches, assets, store.news.read(), today)) as due:
+            unseen = materialize(new_rows(due, store.news.read_near(due), HEADLINE_KEY))
+        store.news.append(unseen, label)
     return unseen
 
 
@@ -54,10 +55,23 @@ def stored_scores(store: Store, model: str) -> DataFrame:
     return store.headline_scores.read().where(F.col("model") == model).drop("model")
 
 
+def _score_unseen(news: DataFrame, scores: DataFrame, scorer: Scorer) -> DataFrame:
+    scored = scorer(new_rows(news.select("title").distinct(), scores, ["title"]))
+    return scored.where(F.col("label").isNotNull())
+
+
+def _with_scores(headlines: DataFrame, scores: DataFrame) -> DataFrame:
+    return join_lookup(headlines, scores, ["title"], "left").fillna({"sentiment": 0.0})
+
+
 def score_new_titles(store: Store, news: DataFrame, scorer: Scorer, model: str) -> DataFrame:
-    """Score the distinct titles that this ``model`` has not scored yet; store and return them."""
-    unscored = new_rows(news.select("title").distinct(), stored_scores(store, model), ["title"])
-    return store.headline_scores.append(scorer(unscored).withColumn("model", F.lit(model)))
+    """Score the distinct titles that this ``model`` has not scored yet; store and return them.
+
+    A title on which the model fails is not stored, so the next run tries it again.
+    """
+    with store.headline_scores.pinned():
+        scored = _score_unseen(news, stored_scores(store, model), scorer)
+        return store.headline_scores.append(scored.withColumn("model", F.lit(model)))
 
 
 def remembering(store: Store, scorer: Scorer, model: str) -> Scorer:
@@ -65,6 +79,16 @@ def remembering(store: Store, scorer: Scorer, model: str) -> Scorer:
 
     def score(headlines: DataFrame) -> DataFrame:
         score_new_titles(store, headlines, scorer, model)
-        return headlines.join(stored_scores(store, model), "title")
+        return _with_scores(headlines, stored_scores(store, model))
 
     return score
+
+
+def recalling(store: Store, scorer: Scorer, model: str) -> Scorer:
+    """Wrap a costly scorer for a report, which uses the stored scores but writes nothing."""
+
+    def score(headlines: DataFrame) -> DataFrame:
+        stored = stored_scores(store, model)
+        return _with_scores(headlines, stored.unionByName(_score_unseen(headlines, stored, scorer)))
+
+    return scorer if store.headline_scores.is_blank() else score

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -20,7 +21,7 @@ from tickerloom.models.direction import (
     SingleClassError,
     training_set,
 )
-from tickerloom.operators.splits import class_balance, split_cutoff
+from tickerloom.operators.splits import class_balance, fittable, split_cutoff
 from tickerloom.runtime.literals import literal_table
 from tickerloom.runtime.parallel import run_together
 from tickerloom.schemas import FEATURES, INDICATORS
@@ -145,3 +146,45 @@ def sentiment_ablation(features: DataFrame, settings: BoostingSettings) -> DataF
         "variant string, feature_count int, n_estimators int, train_rows bigint, "
         f"test_rows bigint, {_RESULT_COLUMNS}",
     )
+
+
+def audit_model(model: DirectionModel, features: DataFrame, cutoff_date: date) -> DataFrame:
+    """Show how a fitted model uses each feature, and the test accuracy that it loses without it.
+
+    A feature is taken away by giving every test row its mean over the rows up to ``cutoff_date``.
+    """
+    names, is_test = model.features, F.col("date") > cutoff_date
+    means = fittable(features.where(~is_test)).agg(*(F.avg(name).alias(name) for name in names))
+    fill_values = means.first().asDict()
+
+    variants = features.where(is_test).withColumn("without", F.explode(F.lit(["", *names])))
+    filled = {
+        name: F.when(F.col("without") == name, fill_values[name]).otherwise(F.col(name))
+        for name in names
+    }
+    scored = model.score(variants.withColumns(filled)).groupBy("without")
+    right = F.count_if(F.col("predicted") == F.col("target"))
+    tested = scored.agg(F.count("*").alias("test_rows"), (right / F.count("*")).alias("accuracy"))
+    results = {row.without: row.asDict() for row in tested.collect()}
+    if not results:
+        raise ValueError(f"No feature rows are left for testing after {cutoff_date}.")
+
+    common, importances = asdict(model.settings) | results[""], model.importances()
+    rows = [
+        {
+            **common,
+            "feature": name,
+            "splits": len(cuts),
+            "thresholds": len(set(cuts)),
+            "importance": importances[name],
+            "fill_value": fill_values[name],
+            "accuracy_drop": common["accuracy"] - results[name]["accuracy"],
+        }
+        for name, cuts in model.cut_values().items()
+    ]
+    return literal_table(
+        features.sparkSession,
+        rows,
+        "feature string, n_estimators int, max_bins int, test_rows bigint, accuracy double, "
+        "splits bigint, thresholds int, importance double, fill_value double, accuracy_drop double",
+    )

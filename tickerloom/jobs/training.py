@@ -12,7 +12,7 @@ from tickerloom.jobs.features import build_features, save_features
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings, DirectionModel, TrainingSet, training_set
 from tickerloom.operators.quality import classification_metrics
-from tickerloom.operators.sentiment import Scorer
+from tickerloom.operators.sentiment import NamedScorer
 from tickerloom.operators.splits import split_cutoff
 from tickerloom.runtime.scratch import materialize
 from tickerloom.storage.store import Store
@@ -90,9 +90,9 @@ def train_and_publish(
 
 
 def retrain(
-    store: Store, scorer: Scorer, settings: BoostingSettings = BoostingSettings()
+    store: Store, scorer: NamedScorer, settings: BoostingSettings = BoostingSettings()
 ) -> dict[str, object]:
     """Build features from the stored prices and news, save the unseen ones, train and publish."""
     features = materialize(build_features(store, scorer))
-    save_features(store, features)
+    save_features(store, features, scorer_name=scorer.name)
     return train_and_publish(store, features, settings)

@@ -1,18 +1,18 @@
 """The weekly run, from landed feeds to forecasts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.features import build_features, refresh_features
+from tickerloom.jobs.features import update_features
 from tickerloom.jobs.forecasting import forecast_tickers
 from tickerloom.jobs.news import load_replies
 from tickerloom.jobs.prices import load_prices
 from tickerloom.jobs.training import train_and_publish
 from tickerloom.models import registry
 from tickerloom.models.direction import BoostingSettings
-from tickerloom.operators.sentiment import Scorer
+from tickerloom.operators.sentiment import NamedScorer
 from tickerloom.storage.store import Store
 
 
@@ -21,24 +21,30 @@ def weekly_refresh(
     assets: DataFrame,
     landed_bars: DataFrame,
     responses: DataFrame,
-    scorer: Scorer,
+    scorer: NamedScorer,
     today: date,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Load prices and news, refresh the features, retrain, forecast, and report on each asset.
 
     The run is named after its day and labels its writes with that name. Started again after a
-    stop, it adds only what is missing, does not train twice, and reports the same counts.
+    stop, it adds only what is missing, does not train twice, and reports the same counts. Once a
+    later model is in service, it leaves that model and its own forecasts as they are.
     """
-    run_id = f"weekly-{today.isoformat()}"
+    run_id, tomorrow = f"weekly-{today.isoformat()}", today + timedelta(days=1)
     load_prices(store, assets, landed_bars, today, run_id)
     load_replies(store, assets, responses, run_id)
-    refresh_features(store, build_features(store, scorer), run_id)
+    update_features(store, scorer, run_id)
 
-    if recorded := registry.find_run(store, run_id):
-        registry.publish(store, recorded)
-    else:
+    recorded = registry.find_run(store, run_id)
+    if recorded is None:
         train_and_publish(store, store.features.read(), settings, run_id)
+    elif registry.is_superseded(store, recorded):
+        store.forecasts.create()
+        own = store.forecasts.read(today).where(F.col("run_id") == run_id)
+        return _summary(store, assets, own.where(F.col("prediction_date") == tomorrow), run_id)
+    else:
+        registry.publish(store, recorded)
     return _summary(store, assets, forecast_tickers(store, today, run_id), run_id)
 
 

@@ -71,9 +71,23 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["ticker"], F.desc("date"))
 
 
+def of_tickers(rows: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """Keep the named tickers, or all if none is named. The filter reaches the scan."""
+    return rows.where(F.col("ticker").isin(*tickers)) if tickers else rows
+
+
+def _was_loaded(moment: datetime) -> Column:
+    return (F.col("created_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")).eqNullSafe(True)
+
+
 def loaded_before(rows: DataFrame, moment: datetime) -> DataFrame:
     """Show a stored table as it stood at ``moment``, in UTC. Rows without a load time are later."""
-    return rows.where(F.col("created_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    return rows.where(_was_loaded(moment))
+
+
+def loaded_since(rows: DataFrame, moment: datetime) -> DataFrame:
+    """Give the rows that ``loaded_before`` leaves out."""
+    return rows.where(~_was_loaded(moment))
 
 
 def stale_rows(stored: DataFrame, fresh: DataFrame, tolerance: float = 1e-12) -> DataFrame:

@@ -37,9 +37,8 @@ def match_articles(articles: DataFrame, phrases: DataFrame, language: str = "en"
     article_words = worded.select("article_id", F.explode_outer("words").alias("word"))
     anchors = phrases.select("word", "phrase").distinct()
     candidates = join_lookup(article_words, anchors, ["word"], "inner")
-    return (
-        candidates.join(worded, "article_id")
-        .where(F.size(F.array_except("phrase", "words")) == 0)
-        .join(phrases.select("phrase", "ticker"), "phrase")
-        .select("article_id", "ticker", "published", "title", "source", "url")
+    complete = candidates.join(worded, "article_id").where(
+        F.size(F.array_except("phrase", "words")) == 0
     )
+    tagged = join_lookup(complete, phrases.select("phrase", "ticker"), ["phrase"], "inner")
+    return tagged.select("article_id", "ticker", "published", "title", "source", "url")

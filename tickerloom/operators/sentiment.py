@@ -4,12 +4,15 @@ News is heavily skewed towards a few tickers. It is reduced to daily totals firs
 does on the map side, so every later window or join sees one row per ticker and day at most.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import percent, ratio_or_zero
+from tickerloom.functions.scores import SENTIMENT_CLASSES
 from tickerloom.functions.series import history
 from tickerloom.schemas import BAR_KEY
 
@@ -19,6 +22,16 @@ Scorer = Callable[[DataFrame], DataFrame]
 TREND_DAYS = 7
 
 
+class NamedScorer(NamedTuple):
+    """A scorer, and the name under which a store records what it made."""
+
+    name: str
+    score: Scorer
+
+    def __call__(self, headlines: DataFrame) -> DataFrame:
+        return self.score(headlines)
+
+
 def mean_sentiment() -> Column:
     """Give the mean of a ``sentiment_sum`` over its ``headlines``; 0 without any."""
     return ratio_or_zero(F.col("sentiment_sum"), F.col("headlines"))
@@ -131,3 +144,38 @@ def sentiment_coverage(feature_keys: DataFrame, daily: DataFrame) -> DataFrame:
         "no_news_rows",
         "unused_headlines",
     )
+
+
+def compare_scorers(labelled: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+    """Hold each scorer's classes against the hand-given ``label``, with a row for every class.
+
+    A title that a scorer cannot read counts as classed neutral.
+    """
+    given, classed = F.col("given"), F.coalesce("label", F.lit("neutral"))
+    by_class = [
+        F.struct(
+            F.lit(name).alias("label"),
+            F.count_if(given == name).alias("labeled_rows"),
+            F.count_if(classed == name).alias("predicted_rows"),
+            F.count_if((given == name) & (classed == name)).alias("correct_rows"),
+        )
+        for name in SENTIMENT_CLASSES
+    ]
+    titles = labelled.select("title", F.col("label").alias("given"))
+    counts = (
+        scorer(titles).agg(
+            F.lit(name).alias("scorer"),
+            F.array(*by_class).alias("classes"),
+            ratio_or_zero(F.count_if(given == classed), F.count("*")).alias("accuracy"),
+        )
+        for name, scorer in scorers.items()
+    )
+    rows = reduce(DataFrame.union, counts).select("scorer", F.inline("classes"), "accuracy")
+    labeled, predicted, correct = (F.col(f"{n}_rows") for n in ("labeled", "predicted", "correct"))
+    return rows.select(
+        *rows.columns[:-1],
+        ratio_or_zero(correct, predicted).alias("precision"),
+        ratio_or_zero(correct, labeled).alias("recall"),
+        ratio_or_zero(2 * correct, labeled + predicted).alias("f1"),
+        "accuracy",
+    )

@@ -1,20 +1,22 @@
 """What the plans share: their default dates, their store and their feature rows."""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.news import remembering
+from tickerloom.jobs.features import scorer_in_use
+from tickerloom.jobs.news import recalling, remembering
 from tickerloom.models.direction import BoostingSettings
 from tickerloom.models.headlines import HeadlineModel
 from tickerloom.models.lexicon import LexiconScorer
-from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
+from tickerloom.models.pretrained import PretrainedScorer, is_onnx_export, onnx_classifier
 from tickerloom.operators.features import feature_rows
-from tickerloom.operators.sentiment import Scorer
+from tickerloom.operators.sentiment import NamedScorer, Scorer, daily_sentiment
 from tickerloom.runtime import files
 from tickerloom.runtime.scratch import scratch_folder
-from tickerloom.storage.dataset import find_table, read_table, read_tables, table_path
+from tickerloom.storage.dataset import find_table, read_table, table_path
 from tickerloom.storage.store import Store
 
 # Plans never read the clock, so that a result can be reproduced. These are the day they assume
@@ -27,6 +29,8 @@ EARLIER_LOAD = datetime(2025, 6, 14)
 WEEKLY_TREES = BoostingSettings().n_estimators
 STUDY_TREES = 40
 
+WORD_LIST = "word_list"
+
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
     """Open a store. Where it lacks prices, news or runs, it starts from those of the data folder.
@@ -44,28 +48,61 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Sto
     return store
 
 
-def headline_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Scorer:
-    """Score with the ONNX export or learned model in ``model_dir``, or else with the word list."""
-    if model_dir is None:
-        return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
-    if files.exists(spark, f"{model_dir}/model.onnx"):
-        return PretrainedScorer(onnx_classifier(spark, model_dir))
-    return HeadlineModel.load(spark, model_dir)
+def supplied_model(data_dir: str) -> str:
+    """Give the place of a data folder's own pretrained sentiment model."""
+    return table_path(data_dir, "sentiment_model")
+
+
+def named_scorer(store: Store, data_dir: str, sentiment_model: str | None = None) -> NamedScorer:
+    """Load the ONNX export or learned model at ``sentiment_model``, or take the ``word_list``.
+
+    The default is whichever the store's features were made with, and otherwise the word list.
+    """
+    spark, chosen = store.spark, sentiment_model or scorer_in_use(store) or WORD_LIST
+    if chosen.partition("@")[0] == WORD_LIST:
+        scorer = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+        return NamedScorer(f"{WORD_LIST}@{scorer.checksum()}", scorer)
+    location = files.qualified(spark, chosen)
+    if is_onnx_export(spark, location):
+        return NamedScorer(location, PretrainedScorer(onnx_classifier(spark, location)))
+    return NamedScorer(location, HeadlineModel.load(spark, location))
 
 
-def store_scorer(store: Store, data_dir: str, model_dir: str | None = None) -> Scorer:
-    """Choose a scorer like ``headline_scorer``, keeping a model's scores in the store.
+def store_scorer(store: Store, data_dir: str, sentiment_model: str | None = None) -> NamedScorer:
+    """Choose a job's scorer, which keeps a model's scores in the store.
 
     The word list is cheaper to apply again than its scores are to look up.
     """
-    scorer = headline_scorer(store.spark, data_dir, model_dir)
-    return remembering(store, scorer, model_dir) if model_dir else scorer
+    name, scorer = named_scorer(store, data_dir, sentiment_model)
+    is_cheap = isinstance(scorer, LexiconScorer)
+    return NamedScorer(name, scorer if is_cheap else remembering(store, scorer, name))
+
+
+class Inputs(NamedTuple):
+    """What a report reads: a data folder, a store that overrides it, and a sentiment model."""
+
+    spark: SparkSession
+    data_dir: str
+    store_dir: str | None = None
+    sentiment_model: str | None = None
+
+    def table(self, name: str) -> DataFrame:
+        """Read a table from the store, or else from the data folder."""
+        return read_table(self.spark, self.data_dir, name, self.store_dir)
+
+    def scorer(self) -> Scorer:
+        """Choose the scorer as a job would. It uses the store's scores but adds none."""
+        store = Store(self.spark, self.store_dir or self.data_dir)
+        name, scorer = named_scorer(store, self.data_dir, self.sentiment_model)
+        return scorer if isinstance(scorer, LexiconScorer) else recalling(store, scorer, name)
 
+    def daily_sentiment(self) -> DataFrame:
+        """Score the news and total it per ticker and day."""
+        return daily_sentiment(self.scorer()(self.table("news")))
 
-def fresh_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """Compute the feature rows of the data folder's prices and news."""
-    prices, news = read_tables(spark, data_dir, "prices", "news")
-    return feature_rows(prices, news, headline_scorer(spark, data_dir), *also)
+    def features(self, *also: str) -> DataFrame:
+        """Compute the feature rows of the prices and news."""
+        return feature_rows(self.table("prices"), self.table("news"), self.scorer(), *also)
 
 
 def added_since(before: DataFrame) -> Column:

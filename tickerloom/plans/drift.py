@@ -1,7 +1,7 @@
 """Data drift and concept drift, and the alerts to check after a weekly run.
 
-With ``store_dir`` the indicators are read from that store's features table. Otherwise they are
-computed from the data folder's prices.
+With ``store_dir`` the indicators, prices, news and forecasts are that store's. Otherwise they are
+read or computed from the data folder.
 """
 
 from datetime import date
@@ -12,10 +12,10 @@ from tickerloom.operators import alerts, drift, sketches
 from tickerloom.operators.distributions import stability_bins
 from tickerloom.operators.drift import CURRENT_DAYS
 from tickerloom.operators.features import complete_bars
-from tickerloom.plans.context import AS_OF, fresh_features
+from tickerloom.plans.context import AS_OF, Inputs
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import INDICATORS
-from tickerloom.storage.dataset import read_table, read_tables
+from tickerloom.storage.dataset import read_table
 from tickerloom.storage.store import Store
 
 
@@ -83,9 +83,14 @@ def approx_drift_distance(
     return sketches.monthly_drift_distance(_indicator_rows(spark, data_dir, store_dir))
 
 
-def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_drift(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Follow month by month how each feature relates to the next move."""
-    features = fresh_features(spark, data_dir, "outcome_known")
+    features = Inputs(spark, data_dir, store_dir, sentiment_model).features("outcome_known")
     return drift.concept_drift(features.where("outcome_known"))
 
 
@@ -93,7 +98,8 @@ def monitoring_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
 ) -> DataFrame:
     """Flag drifting indicators, models that do worse than chance, and stale asset classes."""
-    assets, log, prices = read_tables(spark, data_dir, "assets", "prediction_log", "prices")
+    inputs = Inputs(spark, data_dir, store_dir)
+    assets, log, prices = map(inputs.table, ("assets", "prediction_log", "prices"))
     samples = materialize(drift.comparable(drift_samples(spark, data_dir, store_dir, today)))
     return (
         alerts.drift_alerts(drift.feature_values(samples, "period"))

@@ -1,5 +1,6 @@
 """The feature table, and the training and test sets cut from it."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,20 @@ from tickerloom.operators.features import (
     incomplete_bars,
     latest_rows,
     loaded_before,
+    loaded_since,
+    of_tickers,
     stale_rows,
 )
+from tickerloom.operators.sentiment import NamedScorer, daily_sentiment
 from tickerloom.plans.context import (
     AS_OF,
     EARLIER_LOAD,
+    WORD_LIST,
+    Inputs,
     added_since,
-    fresh_features,
-    headline_scorer,
     open_store,
     store_scorer,
+    supplied_model,
 )
 from tickerloom.runtime.scratch import materialize, scratch_folder
 from tickerloom.schemas import BAR_KEY, FEATURES
@@ -31,22 +36,29 @@ from tickerloom.storage.dataset import read_table
 from tickerloom.storage.store import Store
 
 
-def _features_as_of(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
-    prices = loaded_before(read_table(spark, data_dir, "prices"), moment)
-    news = loaded_before(read_table(spark, data_dir, "news"), moment)
-    return feature_rows(prices, news, headline_scorer(spark, data_dir))
+def _features_as_of(inputs: Inputs, moment: datetime) -> DataFrame:
+    prices, news = (loaded_before(inputs.table(name), moment) for name in ("prices", "news"))
+    return feature_rows(prices, news, inputs.scorer())
 
 
-def _store_with_features(
-    spark: SparkSession, data_dir: str, store_dir: str | None, earlier_load: datetime
-) -> Store:
-    store = open_store(spark, data_dir, store_dir)
-    if store_dir is None:
-        feature_jobs.save_features(store, _features_as_of(spark, data_dir, earlier_load))
-    store.features.create()
+def _store_one_load_behind(inputs: Inputs, moment: datetime) -> Store:
+    """Make a scratch store with all prices and news, whose features date from ``moment``."""
+    store = Store(inputs.spark, scratch_folder(inputs.spark, "store"))
+    histories = {store.tables[name]: inputs.table(name) for name in ("prices", "news")}
+    for table, rows in histories.items():
+        table.create(loaded_before(rows, moment))
+    scorer = store_scorer(store, inputs.data_dir, inputs.sentiment_model)
+    feature_jobs.update_features(store, scorer)
+    for table, rows in histories.items():
+        table.append(loaded_since(rows, moment))
     return store
 
 
+def _rebuild(store: Store, scorer: NamedScorer) -> None:
+    fresh = feature_jobs.build_features(store, scorer)
+    feature_jobs.refresh_features(store, fresh, scorer_name=scorer.name)
+
+
 def _split_bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     bars = complete_bars(read_table(spark, data_dir, "prices"))
     return splits.with_split(materialize(bars.select(*BAR_KEY, *columns)))
@@ -60,23 +72,59 @@ def feature_table(
 ) -> DataFrame:
     """Build and store the model's input: indicators, sentiment and label per ticker and day."""
     store = open_store(spark, data_dir, store_dir)
-    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
-    feature_jobs.refresh_features(store, fresh)
+    _rebuild(store, store_scorer(store, data_dir, sentiment_model))
     return store.features.read().select(*FEATURE_COLUMNS)
 
 
+def switch_sentiment_model(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
+    """Rescore all headlines with another model, and put its sentiment into the stored features.
+
+    The model is the data folder's own unless one is named. Jobs and reports on this store use it
+    from then on. A store without features first gets them from the word list.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    scorer = store_scorer(store, data_dir, sentiment_model or supplied_model(data_dir))
+    if store.features.is_blank():
+        _rebuild(store, store_scorer(store, data_dir, WORD_LIST))
+    before = store.features.read().select(*BAR_KEY, "sentiment_score")
+    failed = F.count_if(F.col("label").isNull()).alias("failed_headlines")
+    daily = materialize(daily_sentiment(scorer(store.news.read()), failed))
+    feature_jobs.replace_sentiment(store, daily, scorer.name)
+
+    counts = ["headlines", "failed_headlines"]
+    return (
+        store.features.read()
+        .join(before.toDF(*BAR_KEY, "previous_score"), list(BAR_KEY))
+        .join(daily.select(*BAR_KEY, *counts), list(BAR_KEY), "left")
+        .fillna(0, counts)
+        .select(*BAR_KEY, *counts, "previous_score", "sentiment_score", "target")
+    )
+
+
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars that give no feature row, with the indicators they lack."""
     return incomplete_bars(read_table(spark, data_dir, "prices"))
 
 
 def latest_features(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    today: date = AS_OF,
+    tickers: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each ticker's newest feature row and its age: a store's, or a freshly computed one."""
-    rows = Store(spark, store_dir).features.read() if store_dir else fresh_features(spark, data_dir)
-    age_days = F.datediff(F.lit(today), "date")
-    return latest_rows(rows).select(*BAR_KEY, age_days.alias("age_days"), *FEATURES)
+    """Give the newest feature row of some or all tickers, and its age: stored, or else computed."""
+    if store_dir:
+        rows = Store(spark, store_dir).features.read()
+    else:
+        rows = Inputs(spark, data_dir).features()
+    newest, age_days = latest_rows(of_tickers(rows, tickers)), F.datediff(F.lit(today), "date")
+    return newest.select(*BAR_KEY, age_days.alias("age_days"), *FEATURES)
 
 
 def append_features(
@@ -90,10 +138,15 @@ def append_features(
 
     Without a store, the saved rows are those that the earlier load would have saved.
     """
-    store = _store_with_features(spark, data_dir, store_dir, earlier_load)
+    store = open_store(spark, data_dir, store_dir)
+    if store_dir is None:
+        inputs = Inputs(spark, data_dir, sentiment_model=sentiment_model)
+        feature_jobs.save_features(store, _features_as_of(inputs, earlier_load))
+    store.features.create()
     run_no = F.when(added_since(store.features.read()), 2).otherwise(1)
-    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
-    feature_jobs.save_features(store, fresh)
+    scorer = store_scorer(store, data_dir, sentiment_model)
+    fresh = feature_jobs.build_features(store, scorer)
+    feature_jobs.save_features(store, fresh, scorer_name=scorer.name)
     return store.features.read().select(*FEATURE_COLUMNS, run_no.alias("run_no"))
 
 
@@ -106,12 +159,16 @@ def refresh_features(
 ) -> DataFrame:
     """Bring the saved features up to date with new and late data, and show which keys are new.
 
-    Without a store, the saved rows are those that the earlier load would have saved.
+    Only what the new rows affect is computed. Without a store, the data folder's history is
+    loaded into a scratch store in two parts, with features saved after the earlier one.
     """
-    store = _store_with_features(spark, data_dir, store_dir, earlier_load)
+    if store_dir:
+        store = open_store(spark, data_dir, store_dir)
+    else:
+        store = _store_one_load_behind(Inputs(spark, data_dir, None, sentiment_model), earlier_load)
+    store.features.create()
     is_new = added_since(store.features.read())
-    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
-    feature_jobs.refresh_features(store, fresh)
+    feature_jobs.update_features(store, store_scorer(store, data_dir, sentiment_model))
     return store.features.read().select(*FEATURE_COLUMNS, is_new.alias("is_new"))
 
 
@@ -127,12 +184,10 @@ def stale_features(
     A store's rows are checked against its own prices and news. Without a store, the rows that
     the earlier load would have saved are checked against the data folder.
     """
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
     if store_dir is None:
-        earlier = _features_as_of(spark, data_dir, earlier_load)
-        return stale_rows(earlier, fresh_features(spark, data_dir))
-    store = Store(spark, store_dir)
-    fresh = feature_jobs.build_features(store, store_scorer(store, data_dir, sentiment_model))
-    return stale_rows(store.features.read(), fresh)
+        return stale_rows(_features_as_of(inputs, earlier_load), inputs.features())
+    return stale_rows(Store(spark, store_dir).features.read(), inputs.features())
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,15 +206,27 @@ def split_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.select("split", "position", *BAR_KEY, "close", "target")
 
 
-def training_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set_audit(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Check the size, dates, class balance, infinities and sentiment of both sets."""
-    daily_counts = splits.daily_audit_counts(fresh_features(spark, data_dir))
-    return splits.training_set_audit(materialize(daily_counts))
+    features = Inputs(spark, data_dir, store_dir, sentiment_model).features()
+    return splits.training_set_audit(materialize(splits.daily_audit_counts(features)))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Export model-ready vectors, labels and weights, with a folder each for train and test."""
     export_dir = export_dir or f"{scratch_folder(spark, 'export')}/matrix"
-    matrix = splits.feature_matrix(splits.with_split(materialize(fresh_features(spark, data_dir))))
+    features = materialize(Inputs(spark, data_dir, store_dir, sentiment_model).features())
+    matrix = splits.feature_matrix(splits.with_split(features))
     matrix.write.partitionBy("split").parquet(export_dir)
     return spark.read.schema(matrix.schema).parquet(export_dir).select(matrix.columns)

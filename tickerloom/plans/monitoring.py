@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import quality
+from tickerloom.operators.backtest import backtest
 from tickerloom.operators.forecasts import logged_outlooks
 from tickerloom.storage.dataset import read_table, read_tables
 
@@ -47,3 +48,10 @@ def model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each recorded model's hold-out accuracy with its live accuracy as it ages."""
     runs = read_table(spark, data_dir, "training_runs")
     return quality.model_decay(prediction_outcomes(spark, data_dir), runs)
+
+
+def backtest_forecasts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show per ticker what following the logged forecasts would have earned, and its worst fall."""
+    return backtest(*read_tables(spark, data_dir, "prediction_log", "prices", store_dir=store_dir))

@@ -12,7 +12,14 @@ from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.operators import sentiment
 from tickerloom.operators.features import complete_bars, loaded_before
 from tickerloom.operators.sketches import scoring_load
-from tickerloom.plans.context import EARLIER_LOAD, headline_scorer, open_store
+from tickerloom.plans.context import (
+    EARLIER_LOAD,
+    WORD_LIST,
+    Inputs,
+    named_scorer,
+    open_store,
+    supplied_model,
+)
 from tickerloom.runtime.scratch import scratch_folder
 from tickerloom.schemas import BAR_KEY
 from tickerloom.storage.dataset import read_table
@@ -21,14 +28,6 @@ from tickerloom.storage.dataset import read_table
 LABEL_CUTOFF = date(2025, 1, 1)
 
 
-def _scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headline_scorer(spark, data_dir)(read_table(spark, data_dir, "news"))
-
-
-def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.daily_sentiment(_scored_news(spark, data_dir))
-
-
 def _headline_report(scored: DataFrame) -> DataFrame:
     truncated = exceeds_scored_text("title").alias("truncated")
     return scored.select("id", "ticker", truncated, "label", "score", "sentiment")
@@ -36,15 +35,34 @@ def _headline_report(scored: DataFrame) -> DataFrame:
 
 def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every headline a class and a signed score from the word list."""
-    return _headline_report(_scored_news(spark, data_dir))
+    inputs = Inputs(spark, data_dir, sentiment_model=WORD_LIST)
+    return _headline_report(inputs.scorer()(inputs.table("news")))
 
 
-def score_headlines_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Give every headline a class and a signed score from a language model exported to ONNX."""
-    scorer = PretrainedScorer(onnx_classifier(spark, model_dir))
+def score_headlines_pretrained(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Give every headline a class and a signed score from a language model exported to ONNX.
+
+    Without ``model_dir``, the model is the data folder's own.
+    """
+    scorer = PretrainedScorer(onnx_classifier(spark, model_dir or supplied_model(data_dir)))
     return _headline_report(scorer(read_table(spark, data_dir, "news")))
 
 
+def compare_sentiment_scorers(
+    spark: SparkSession, data_dir: str, sentiment_model: str | None = None
+) -> DataFrame:
+    """Check the word list and a pretrained model against the hand labels, class by class."""
+    models = {WORD_LIST: WORD_LIST, "pretrained": sentiment_model or supplied_model(data_dir)}
+    scorers = {
+        name: Inputs(spark, data_dir, sentiment_model=model).scorer()
+        for name, model in models.items()
+    }
+    labelled = usable_labels(read_table(spark, data_dir, "headline_labels"))
+    return sentiment.compare_scorers(labelled, scorers)
+
+
 def score_new_headlines(
     spark: SparkSession,
     data_dir: str,
@@ -56,8 +74,8 @@ def score_new_headlines(
 
     Without a store, a first run scores the titles that the earlier load had.
     """
-    store, model = open_store(spark, data_dir, store_dir), sentiment_model or "word_list"
-    news, scorer = store.news.read(), headline_scorer(spark, data_dir, sentiment_model)
+    store = open_store(spark, data_dir, store_dir)
+    news, (model, scorer) = store.news.read(), named_scorer(store, data_dir, sentiment_model)
     if store_dir is None:
         score_new_titles(store, loaded_before(news, earlier_load), scorer, model)
     earlier = stored_scores(store, model).select("title", "sentiment", F.lit(1).alias("run_no"))
@@ -70,32 +88,61 @@ def approx_scoring_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_load(read_table(spark, data_dir, "news"))
 
 
-def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Average the headline scores per ticker and calendar day."""
-    return _daily_totals(spark, data_dir).drop("sentiment_sum")
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    return inputs.daily_sentiment().drop("sentiment_sum")
 
 
-def attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Put the same day's sentiment on every bar, with 0 for days without news."""
-    bars = read_table(spark, data_dir, "prices").select(*BAR_KEY, "close")
-    return sentiment.attach_sentiment(bars, _daily_totals(spark, data_dir))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    bars = inputs.table("prices").select(*BAR_KEY, "close")
+    return sentiment.attach_sentiment(bars, inputs.daily_sentiment())
 
 
-def next_session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_session_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Count each headline for its ticker's next bar, so that no weekend news is lost."""
-    prices = read_table(spark, data_dir, "prices")
-    return sentiment.next_session_sentiment(prices, _daily_totals(spark, data_dir))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    return sentiment.next_session_sentiment(inputs.table("prices"), inputs.daily_sentiment())
 
 
-def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_trend(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Give each ticker's mean sentiment of the last seven days beside that of the week before."""
-    return sentiment.sentiment_trend(_daily_totals(spark, data_dir))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    return sentiment.sentiment_trend(inputs.daily_sentiment())
 
 
-def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Show per ticker how often the sentiment feature is 0, and how much news goes unused."""
-    feature_keys = complete_bars(read_table(spark, data_dir, "prices"))
-    return sentiment.sentiment_coverage(feature_keys, _daily_totals(spark, data_dir))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    feature_keys = complete_bars(inputs.table("prices"))
+    return sentiment.sentiment_coverage(feature_keys, inputs.daily_sentiment())
 
 
 def _train_headline_model(

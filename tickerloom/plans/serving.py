@@ -1,17 +1,19 @@
 """Forecasts, answers to requests, and the weekly run that produces them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import forecasting, training, weekly
-from tickerloom.models.direction import BoostingSettings
+from tickerloom.jobs import forecasting, onboarding, studies, training, weekly
+from tickerloom.models import registry
+from tickerloom.models.direction import BoostingSettings, DirectionModel
 from tickerloom.operators import dashboard, forecasts
 from tickerloom.plans.context import (
     AS_OF,
     STUDY_TREES,
     WEEKLY_TREES,
-    headline_scorer,
+    Inputs,
     open_store,
     store_scorer,
 )
@@ -36,15 +38,16 @@ def forecast_tickers(
     store_dir: str | None = None,
     today: date = AS_OF,
     model_dir: str | None = None,
+    tickers: Sequence[str] = (),
 ) -> DataFrame:
-    """Forecast tomorrow's direction for every ticker, from its newest stored feature row.
+    """Forecast tomorrow's direction for some or all tickers, from the newest stored feature rows.
 
     ``model_dir`` names a saved model to use in place of the store's published one.
     """
     if model_dir and not store_dir:
         raise ValueError("A saved model needs a store to read the features from.")
     store = _serving_store(spark, data_dir, store_dir)
-    stored = forecasting.forecast_tickers(store, today, model_path=model_dir)
+    stored = forecasting.forecast_tickers(store, today, model_path=model_dir, tickers=tickers)
     return stored.drop("id", "run_id", "created_at")
 
 
@@ -100,12 +103,43 @@ def weekly_refresh(
     )
 
 
+def onboard_tickers(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = AS_OF
+) -> DataFrame:
+    """Backfill the assets that have no stored bar, and forecast them with the published model."""
+    store = _serving_store(spark, data_dir, store_dir)
+    feeds = read_tables(spark, data_dir, "assets", "vendor_bars", "news_responses")
+    return onboarding.onboard_tickers(store, *feeds, store_scorer(store, data_dir), today)
+
+
+def audit_published_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Show the settings of the model in service, and how finely and how much it uses each feature.
+
+    ``model_dir`` names another model that one of the store's runs saved.
+    """
+    if model_dir and not store_dir:
+        raise ValueError("A saved model needs a store to read the features from.")
+    store = _serving_store(spark, data_dir, store_dir)
+    run = registry.run_of_model(store, model_dir)
+    cutoff_date = date.fromisoformat(run.params["cutoff_date"])
+    model = DirectionModel.load(spark, run.model_path)
+    return studies.audit_model(model, store.features.read(), cutoff_date)
+
+
 def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the requested tickers that cannot be forecast, with the demand and the reason."""
     return forecasts.unknown_tickers(*read_tables(spark, data_dir, "forecast_requests", "prices"))
 
 
-def ticker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Give each tracked asset's latest price, indicators, recent sentiment and last forecast."""
-    tables = read_tables(spark, data_dir, "assets", "prices", "news", "prediction_log")
-    return dashboard.ticker_dashboard(*tables, headline_scorer(spark, data_dir))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    tables = map(inputs.table, ("assets", "prices", "news", "prediction_log"))
+    return dashboard.ticker_dashboard(*tables, inputs.scorer())

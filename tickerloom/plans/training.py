@@ -6,20 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import studies, training
+from tickerloom.models import registry
 from tickerloom.models.baseline import logistic_coefficients
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.operators import runs, splits
-from tickerloom.plans.context import (
-    STUDY_TREES,
-    WEEKLY_TREES,
-    fresh_features,
-    open_store,
-    store_scorer,
-)
+from tickerloom.plans.context import STUDY_TREES, WEEKLY_TREES, Inputs, open_store, store_scorer
 from tickerloom.runtime.literals import literal_table
 from tickerloom.runtime.scratch import materialize, scratch_folder
 from tickerloom.schemas import BAR_KEY
 from tickerloom.storage.dataset import read_table
+from tickerloom.storage.store import Store
 
 CURVE_STEP = 25
 TREE_COUNTS = (100, 300)
@@ -27,8 +23,8 @@ DEPTHS = (3, 6)
 FOLD_STARTS = (date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1))
 
 
-def _fit(spark: SparkSession, data_dir: str, trees: int) -> tuple[DirectionModel, training.Holdout]:
-    holdout = training.hold_out(materialize(fresh_features(spark, data_dir)))
+def _fit(inputs: Inputs, trees: int) -> tuple[DirectionModel, training.Holdout]:
+    holdout = training.hold_out(materialize(inputs.features()))
     return DirectionModel.fit(holdout.training, BoostingSettings(trees)), holdout
 
 
@@ -54,19 +50,33 @@ def retrain_model(
 
 
 def score_test_rows(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = WEEKLY_TREES
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    trees: int = WEEKLY_TREES,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
 ) -> DataFrame:
     """Fit and save the classifier, and score every held-out row with the saved copy."""
     model_dir = model_dir or f"{scratch_folder(spark, 'model')}/direction"
-    model, holdout = _fit(spark, data_dir, trees)
+    model, holdout = _fit(Inputs(spark, data_dir, store_dir, sentiment_model), trees)
     model.save(model_dir)
     scored = DirectionModel.load(spark, model_dir).score(holdout.test)
     return scored.select(*BAR_KEY, "target", "p_up", "predicted")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = WEEKLY_TREES) -> DataFrame:
-    """Rank the ten features by how much the fitted classifier relies on them."""
-    model, _ = _fit(spark, data_dir, trees)
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = WEEKLY_TREES,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
+    """Rank the ten features by how much a store's published model, or a new one, relies on them."""
+    if store_dir:
+        _, model = registry.published_model(Store(spark, store_dir))
+    else:
+        model, _ = _fit(Inputs(spark, data_dir, sentiment_model=sentiment_model), trees)
     shares = model.importances()
     ranking = sorted(shares, key=lambda feature: -shares[feature])
     rows = [
@@ -77,15 +87,27 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: int = WEEKLY_T
 
 
 def boosting_curve(
-    spark: SparkSession, data_dir: str, trees: int = WEEKLY_TREES, step: int = CURVE_STEP
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = WEEKLY_TREES,
+    step: int = CURVE_STEP,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
 ) -> DataFrame:
     """Trace training and test quality as trees are added, to see whether there are too many."""
-    return studies.boosting_curve(*_fit(spark, data_dir, trees), step)
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    return studies.boosting_curve(*_fit(inputs, trees), step)
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Fit a linear model on the same training rows, and give its standardised coefficients."""
-    split_rows = splits.with_split(materialize(fresh_features(spark, data_dir)))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    split_rows = splits.with_split(materialize(inputs.features()))
     coefficients = logistic_coefficients(training_set(splits.side(split_rows, "train")))
     rows = [{"term": term, "coefficient": value} for term, value in coefficients.items()]
     return literal_table(spark, rows, "term string, coefficient double")
@@ -97,10 +119,11 @@ def compare_model_settings(
     store_dir: str | None = None,
     tree_counts: Sequence[int] = TREE_COUNTS,
     depths: Sequence[int] = DEPTHS,
+    sentiment_model: str | None = None,
 ) -> DataFrame:
     """Compare tree counts and depths on a validation period, and save the best model."""
     store = open_store(spark, data_dir, store_dir)
-    features = materialize(fresh_features(spark, data_dir))
+    features = materialize(Inputs(spark, data_dir, store_dir, sentiment_model).features())
     return studies.compare_settings(store, features, tree_counts, depths)
 
 
@@ -109,15 +132,24 @@ def walk_forward_evaluation(
     data_dir: str,
     fold_starts: Sequence[date] = FOLD_STARTS,
     trees: int = STUDY_TREES,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
 ) -> DataFrame:
     """Replay quarterly retraining: fit on the past only and test on the next quarter."""
-    features = materialize(fresh_features(spark, data_dir, "next_date", "outcome_known"))
+    inputs = Inputs(spark, data_dir, store_dir, sentiment_model)
+    features = materialize(inputs.features("next_date", "outcome_known"))
     return studies.walk_forward(features, fold_starts, BoostingSettings(trees))
 
 
-def sentiment_ablation(spark: SparkSession, data_dir: str, trees: int = STUDY_TREES) -> DataFrame:
+def sentiment_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = STUDY_TREES,
+    store_dir: str | None = None,
+    sentiment_model: str | None = None,
+) -> DataFrame:
     """Measure what the news is worth, by fitting with and without the sentiment feature."""
-    features = materialize(fresh_features(spark, data_dir))
+    features = materialize(Inputs(spark, data_dir, store_dir, sentiment_model).features())
     return studies.sentiment_ablation(features, BoostingSettings(trees))
 
 

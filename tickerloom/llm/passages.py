@@ -13,7 +13,6 @@ dealt over all shards by their own hash. Hashes only ever decide where text is c
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
 from tickerloom.llm.blocks import Blocks, Counts
-from tickerloom.llm.tables import DOC_KEY, attach, lookup, settle
+from tickerloom.llm.tables import DOC_KEY, lookup, settle
 
 CROWDED_ANCHOR = 1024
 SHARD_BYTES = 4 << 20
@@ -183,7 +182,7 @@ def with_repeated_spans(
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("end")).alias("end"),
     )
-    marked = attach(texts, settle(_merge_spans(spans)))
+    marked = texts.join(settle(_merge_spans(spans)), "doc", "left")
     return marked.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
 
 

@@ -21,9 +21,14 @@ def documents(spark):
 
 
 @pytest.fixture
-def no_broadcasts(monkeypatch):
-    """Send every join down the path that tables too large to broadcast take."""
+def no_broadcasts(spark, monkeypatch):
+    """Send every join down the path of large tables, with keys of a few rows counting as hot."""
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(tables, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(autouse=True)

@@ -45,6 +45,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(908, 60)),
         (None, None),
         (-5, "Ünï cödé 🙂 \x00 é́ " * 12),
+        (-6, "a\x1cb\x85c\xa0d\u2003e f"),
         (909, prose(909, 40_000, vocabulary=10**6)),
     ]
 

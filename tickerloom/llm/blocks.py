@@ -2,13 +2,15 @@
 
 There are too many n-grams to shuffle a row for each. A block instead adds up its own, and posts
 them as packed arrays to the buckets that own them. A bucket totals its keys and answers only for
-those seen more than once. However common a key is, it reaches its bucket once per block.
+those seen more than once. With more than ``FAN_IN`` blocks, teams of them pool their counts on the
+way. So no task hears from more senders than that, however large the corpus or common the key.
 """
 
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,11 @@ from pyspark.sql.types import StructType
 from tickerloom.llm.arrays import LOW_HALF, offsets_of, packed, run_starts, slices, unpacked
 
 BLOCK_BYTES = 4 << 20
+FAN_IN = 1 << 14
 
 _BLOCKS_PER_BUCKET = 3
 _ROW_OVERHEAD_BYTES = 32
-_POSTED = "bucket long, block long, tags binary, counts binary"
-_ANSWERED = "block long, slots binary, totals binary"
+_MAIL = "sender long, team long, address long, slots binary, counts binary"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -33,67 +35,106 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Shorten hashes to their bucket, in the high half, and a tag within it."""
-    return ((keys >> 32) * np.uint64(buckets)) & ~LOW_HALF | keys & LOW_HALF
+class _Hop(NamedTuple):
+    """One leg of the way to the buckets, on which an address stands for ``span`` of them.
+
+    A key travels as its slot: its bucket in the high half, and 32 bits of its hash in the low.
+    """
+
+    buckets: int
+    span: int
+
+    def slots_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(self.buckets)) & ~LOW_HALF | keys & LOW_HALF
+
+    def post(self, slots: np.ndarray, counts: np.ndarray, sender: int, team: int) -> pa.Table:
+        """Pack sorted, distinct slots into a row for each address."""
+        addresses = (slots >> 32).astype(np.int64) // self.span
+        firsts = run_starts(addresses)
+        origin = {"sender": np.full(len(firsts), sender), "team": np.full(len(firsts), team)}
+        envelopes = pa.table(origin | {"address": addresses[firsts]})
+        return self._fill(envelopes, slots, counts, np.append(firsts, len(slots)))
+
+    def open(self, mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the slots and counts of all rows, and the rows' offsets."""
+        slots, offsets = unpacked(mail["slots"], self._slot_type)
+        return self._bases(mail, offsets) + slots, unpacked(mail["counts"], np.uint32)[0], offsets
+
+    def answer(self, mail: pa.Table, totals_of: Callable[..., np.ndarray]) -> pa.Table:
+        """Return each row to its sender, with just the slots whose total is more than one."""
+        slots, counts, offsets = self.open(mail)
+        totals = totals_of(slots, counts)
+        repeated, envelopes = totals > 1, mail.select(["sender", "team", "address"])
+        offsets = offsets_of(repeated)[offsets]
+        return self._fill(envelopes, slots[repeated], totals[repeated], offsets)
+
+    @property
+    def _slot_type(self) -> type:
+        return np.uint32 if self.span == 1 else np.uint64
+
+    def _bases(self, mail: pa.Table, offsets: np.ndarray) -> np.ndarray:
+        first_buckets = mail["address"].to_numpy().astype(np.uint64) * np.uint64(self.span)
+        return np.repeat(first_buckets << 32, np.diff(offsets))
+
+    def _fill(
+        self, envelopes: pa.Table, slots: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+    ) -> pa.Table:
+        relative = (slots - self._bases(envelopes, offsets)).astype(self._slot_type)
+        counts = np.minimum(counts, int(LOW_HALF)).astype(np.uint32)
+        mail = envelopes.append_column("slots", packed(relative, offsets))
+        return mail.append_column("counts", packed(counts, offsets)).filter(np.diff(offsets) > 0)
 
 
 class Counts:
-    """How often the corpus holds each key of one block.
+    """How often the corpus holds each key of one block, up to 2^32 - 1.
 
     About one key in 2,000 shares its slot, and both then get the sum. So a count is never too
     low, and a key has the same count in every block.
     """
 
-    def __init__(self, answers: pa.Table, buckets: int):
-        self._buckets = buckets
-        self._slots = pa.array(unpacked(answers["slots"], np.uint64)[0])
-        self._totals = np.append(unpacked(answers["totals"], np.int64)[0], 1)
+    def __init__(self, answers: pa.Table, hop: _Hop):
+        slots, totals, _ = hop.open(answers)
+        self._hop, self._slots, self._totals = hop, pa.array(slots), np.append(totals, 1)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Look up keys that this block posted."""
-        places = pc.index_in(_slots(keys, self._buckets), self._slots)
-        return self._totals[places.fill_null(-1).to_numpy()]
-
-
-def _post(keys: np.ndarray, block: int, buckets: int) -> pa.Table:
-    slots = np.sort(_slots(keys, buckets))
-    firsts = run_starts(slots)
-    counts = np.diff(firsts, append=len(slots)).astype(np.uint32)
-    slots = slots[firsts]
-    bucket = (slots >> 32).astype(np.int64)
-    offsets = np.append(run_starts(bucket), len(slots))
-    return pa.table(
-        {
-            "bucket": bucket[offsets[:-1]],
-            "block": np.full(len(offsets) - 1, block),
-            "tags": packed(slots.astype(np.uint32), offsets),
-            "counts": packed(counts, offsets),
-        }
-    )
-
-
-def _answer(posted: pa.Table) -> pa.Table:
-    tags, offsets = unpacked(posted["tags"], np.uint32)
-    counts, _ = unpacked(posted["counts"], np.uint32)
-    # Sorting tag and position as one number is several times faster than an argsort.
-    order = (tags.astype(np.uint64) << 32) | np.arange(len(tags), dtype=np.uint64)
-    order.sort()
-    order = order.astype(np.uint32)
-    firsts = run_starts(tags[order])
+        return self.of_slots(self._hop.slots_of(keys))
+
+    def of_slots(self, slots: np.ndarray) -> np.ndarray:
+        """Look up keys that are slots already."""
+        return self._totals[pc.index_in(slots, self._slots).fill_null(-1).to_numpy()]
+
+
+def _bucket_totals(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    # Sorting hash and position as one number is several times faster than an argsort.
+    order = np.sort(slots << 32 | np.arange(len(slots), dtype=np.uint64)).astype(np.uint32)
+    firsts = run_starts(slots[order])
     sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    totals = np.empty(len(tags), np.int64)
-    totals[order] = np.repeat(sums, np.diff(firsts, append=len(tags)))
+    totals = np.empty(len(slots), np.int64)
+    totals[order] = np.repeat(sums, np.diff(firsts, append=len(slots)))
+    return totals
+
+
+def _answers(mail: DataFrame, hop: _Hop) -> DataFrame:
+    """Answer posted rows: at their buckets, or through relays that post a team's sums onward."""
+    if hop.span == 1:
+        buckets = mail.groupBy("address")
+        return buckets.applyInArrow(lambda rows: hop.answer(rows, _bucket_totals), _MAIL)
+    onward = _Hop(hop.buckets, math.ceil(hop.span / FAN_IN))
+
+    def pool(rows: pa.Table) -> pa.Table:
+        slots, counts, _ = hop.open(rows)
+        distinct, places = np.unique(slots, return_inverse=True)
+        relay, team = rows["relay"][0].as_py(), rows["team"][0].as_py()
+        return onward.post(distinct, np.bincount(places, counts), relay, team // FAN_IN)
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return hop.answer(rows, lambda slots, _: Counts(answers, onward).of_slots(slots))
 
-    repeated = totals > 1
-    offsets = offsets_of(repeated)[offsets]
-    slots = np.uint64(posted["bucket"][0].as_py() << 32) | tags[repeated]
-    answers = {
-        "block": posted["block"],
-        "slots": packed(slots, offsets),
-        "totals": packed(totals[repeated], offsets),
-    }
-    return pa.table(answers).filter(np.diff(offsets) > 0)
+    relay = F.col("team") * hop.buckets + F.col("address")
+    relays = mail.withColumn("relay", relay).groupBy("relay")
+    answers = _answers(relays.applyInArrow(pool, _MAIL), onward)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _MAIL)
 
 
 @dataclass(frozen=True)
@@ -120,21 +161,23 @@ class Blocks:
         return cls(texts.withColumn("block", block), count)
 
     @property
-    def _buckets(self) -> int:
-        return math.ceil(self.count / _BLOCKS_PER_BUCKET)
+    def _hop(self) -> _Hop:
+        return _Hop(math.ceil(self.count / _BLOCKS_PER_BUCKET), math.ceil(self.count / FAN_IN))
 
     def count_keys(self, keys_of: Callable[..., np.ndarray], *known: DataFrame) -> DataFrame:
         """Count the 64-bit hashes that ``keys_of(batch, *counts)`` gives, over the whole corpus.
 
         ``known`` are earlier results of this method; each reaches the function as ``Counts``.
         """
-        buckets = self._buckets
+        hop = self._hop
 
         def post(block: int, keys: Iterable[np.ndarray]) -> pa.Table:
-            return _post(np.concatenate(list(keys)), block, buckets)
+            slots = np.sort(hop.slots_of(np.concatenate(list(keys))))
+            firsts = run_starts(slots)
+            counts = np.diff(firsts, append=len(slots))
+            return hop.post(slots[firsts], counts, block, block // FAN_IN)
 
-        posted = self._apply(keys_of, post, _POSTED, known)
-        return posted.groupBy("bucket").applyInArrow(_answer, _ANSWERED)
+        return _answers(self._apply(keys_of, post, _MAIL, known), hop)
 
     def map(self, columns_of: Callable[..., dict], schema: str, *known: DataFrame) -> DataFrame:
         """Make rows from the columns that ``columns_of(batch, *counts)`` gives for each batch."""
@@ -148,10 +191,10 @@ class Blocks:
     def _apply(
         self, per_batch: Callable, per_block: Callable, schema: str, known: tuple[DataFrame, ...]
     ) -> DataFrame:
-        buckets, tallies = self._buckets, range(len(known))
+        hop, tallies = self._hop, range(len(known))
 
         def run(texts: pa.Table, answers: pa.Table | None) -> pa.Table:
-            counts = [Counts(answers.filter(pc.equal(answers["tally"], n)), buckets) for n in tallies]
+            counts = [Counts(answers.filter(pc.equal(answers["tally"], n)), hop) for n in tallies]
             parts = (per_batch(batch, *counts) for batch in slices(texts.to_batches()))
             return per_block(texts["block"][0].as_py(), parts)
 
@@ -159,4 +202,4 @@ class Blocks:
         if not known:
             return grouped.applyInArrow(lambda texts: run(texts, None), schema)
         answers = reduce(DataFrame.union, (known[n].withColumn("tally", F.lit(n)) for n in tallies))
-        return grouped.cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        return grouped.cogroup(answers.groupBy("sender")).applyInArrow(run, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import let, terms
-from tickerloom.llm.tables import lookup, settle
+from tickerloom.llm.tables import fits_broadcast, lookup, settle
 from tickerloom.runtime.parallel import spread_text
 
 # The subsets, as (bits, number): so many of them, each with one in 2^bits of the lexicon.
@@ -70,9 +70,12 @@ class Lexicon:
         coded = coded.withColumn("all_terms", F.xxhash64("codes"))
         held = coded.select(*slots, "all_terms", F.posexplode_outer("codes").alias("place", "code"))
         opens_row = F.coalesce("place", F.lit(0)) == 0
+        if fits_broadcast(self.terms):
+            marked = held.join(F.broadcast(self.terms), "code", "left")
+        else:
+            marked = lookup(held, self.terms, "code", slots, "left")
         kept = (
-            lookup(held, self.terms, "code", slots, "left")
-            .where(F.col("listed") | opens_row)
+            marked.where(F.col("listed") | opens_row)
             .groupBy(*slots, "all_terms")
             .agg(
                 F.collect_list(F.when(F.col("listed"), F.col("code"))).alias("codes"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm import arrays
 from tickerloom.llm.blocks import Blocks, Counts
 from tickerloom.llm.components import connected_components
-from tickerloom.llm.tables import DOC_KEY, attach, boxed, id_of, keyed_texts, lookup, settle
+from tickerloom.llm.tables import DOC_KEY, boxed, id_of, keyed_texts, lookup, settle
 
 # The holders of one prefix shingle are joined in tiles of about this many.
 TILE_POSTINGS = 1024
@@ -164,7 +164,7 @@ class JaccardJoin:
         """Keep one row of each component, with all its columns: the one with the least id."""
         firsts = self._with_components().where(F.col("doc") == F.col("label"))
         kept = settle(firsts.groupBy("doc").agg((F.count("*") > 1).alias("repeated")))
-        rows = attach(boxed(self._docs), kept, "inner")
+        rows = boxed(self._docs).join(kept, "doc")
         once = rows.where("repeated").dropDuplicates(["doc"])
         return rows.where("NOT repeated").unionByName(once).select("row.*")
 
@@ -200,7 +200,7 @@ class JaccardJoin:
             bridges = self._links(unchecked).select("left", "right")
             groups = connected_components(bridges.union(groups))
 
-        labels = attach(self._classes.select("digest", "doc"), groups.toDF("doc", "group"))
+        labels = self._classes.join(groups.toDF("doc", "group"), "doc", "left")
         labels = labels.select("digest", F.coalesce("group", "doc").alias("label"))
         return self._label(settle(labels))
 

@@ -7,6 +7,8 @@ from tickerloom.runtime.scratch import materialize
 
 DOC_KEY = "struct<id: bigint, text_hash: bigint>"
 BROADCAST_BYTES = 16 << 20
+SAMPLED_SHARE = 0.01
+ROWS_PER_SALT = 1000
 
 _MISSING_ID = (1 << 63) - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,9 +55,13 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def _planned_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a settled table, uncompressed, is at most ``BROADCAST_BYTES`` large."""
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > BROADCAST_BYTES:
+    if _planned_bytes(table) > BROADCAST_BYTES:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
@@ -71,11 +77,22 @@ def lookup(
 ) -> DataFrame:
     """Join a settled table with one row per key, however many of ``rows`` share a key.
 
-    A small table is broadcast. Otherwise each key's rows are salted by the ``spread_by`` columns,
-    and the table's row is copied to just the salts that ask for it. That reads ``rows`` twice.
+    Spark broadcasts a table within the session's threshold. For a larger one, a sample of ``rows``
+    shows the hot keys. Their rows are salted by the ``spread_by`` columns, and their row of the
+    table is copied to each salt. The sample shapes the shuffle only, never the result.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if _planned_bytes(table) <= settings.autoBroadcastJoinThreshold():
+        return rows.join(table, key, how)
+    partitions, code = shuffle_partitions(rows), F.xxhash64(key)
+    sampled = rows.sample(SAMPLED_SHARE, seed=0).groupBy(code.alias("hot")).count()
+    salts = F.least(F.ceil(F.col("count") / (SAMPLED_SHARE * ROWS_PER_SALT)), F.lit(partitions))
+    # A key that is not among this many of the commonest fills half a partition at most.
+    commonest = sampled.orderBy(F.desc("count")).limit(2 * partitions)
+    hot = F.broadcast(settle(commonest.select("hot", salts.alias("salts")).where("salts > 1")))
+
+    salts = F.coalesce("salts", F.lit(1))
+    rows, table = (side.join(hot, code == F.col("hot"), "left") for side in (rows, table))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [key, "salt"], how).drop("hot", "salts", "salt")

@@ -42,7 +42,8 @@ def test_every_planted_item_is_found_and_no_other(spark, documents, monkeypatch,
     for n, (_, item) in enumerate(items):
         half = len(item) // 2
         texts += [f"{prose(n, 30 * n)} ({item.upper()}) {prose(-n, 500)}", item]
-        texts += [f"{item[half:]} {prose(n, 900)} {item[:half]}", edited(f"{item} x y", n, 1 + n // 9)]
+        texts += [f"{item[half:]} {prose(n, 900)} {item[:half]}"]
+        texts += [edited(f"{item} x y", n, 1 + n // 9)]
     rows = list(enumerate(texts)) + odd_rows()
     items += [items[9], (None, prose(908, 30)), ("null", None), ("blank", " ? ")]
 

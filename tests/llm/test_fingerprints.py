@@ -44,8 +44,8 @@ def test_likeness_falls_as_edits_grow(spark, documents, no_broadcasts):
     rows = list(enumerate([text, text, edited(text, 1, 8), edited(text, 2, 150), prose(1, 400)]))
     docs = documents(rows)
     prints = dict(Lexicon(docs, min_idf=0).fingerprints(docs).collect())
-    scores = spark.range(1).select(*(likeness(F.lit(prints[0]), F.lit(prints[n])) for n in range(1, 5)))
-    same, light, heavy, unrelated = scores.first()
+    scores = (likeness(F.lit(prints[0]), F.lit(prints[n])) for n in range(1, 5))
+    same, light, heavy, unrelated = spark.range(1).select(*scores).first()
     assert 1 == same > light > heavy > unrelated
     assert unrelated < 0.05
 

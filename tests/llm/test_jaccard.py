@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -104,5 +104,5 @@ def test_an_empty_table_has_no_components(documents):
 
 def test_a_shuffled_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(40), 40)
-    links = spark.createDataFrame([*zip(nodes, nodes[1:]), (50, 51), (60, 60)], "left int, right int")
+    links = spark.createDataFrame([*pairwise(nodes), (50, 51), (60, 60)], "left int, right int")
     assert dict(connected_components(links).collect()) == dict.fromkeys(range(1, 40), 0) | {51: 50}

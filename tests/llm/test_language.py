@@ -56,7 +56,7 @@ def test_origin_decides_where_the_text_cannot(spark, model, no_broadcasts):
     }
     german, french = f"<html lang=de>{GERMAN}", f"<html lang=fr>{FRENCH}"
     sites = {"a.one": german, "b.one": french, "www.two": french, "www.three": german}
-    crawl = [(f"https://{host}.example/{n}", html) for host, html in sites.items() for n in range(30)]
+    crawl = [(f"https://{host}.example/{n}", sites[host]) for host in sites for n in range(30)]
     found = identify(spark, model, [*cases, *crawl])
     assert dict(zip(cases, (row.language for row in found))) == cases
     assert all(0 <= row.confidence <= 1 for row in found)

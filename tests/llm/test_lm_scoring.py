@@ -28,8 +28,8 @@ def unigram_scores(training, rows):
         yield doc_id, len(seen), sum(map(bool, seen)), counts.total(), round(score, 5)
 
 
-def reported(result):
-    return [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in result]
+def reported(rows):
+    return [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in rows]
 
 
 def test_recursions_equal_the_sum_over_all_state_paths():

@@ -37,7 +37,7 @@ def mix_of(docs, **settings):
 )
 def test_shortages_go_to_siblings_before_ancestors(corpus, settings, expected):
     budgets = mix_of(corpus, domains={"w": 3}, **settings).budgets().collect()
-    assert {(row.language, row.source): row.budget for row in budgets} == dict(zip(SUPPLY, expected))
+    assert {(r.language, r.source): r.budget for r in budgets} == dict(zip(SUPPLY, expected))
 
 
 def test_a_larger_budget_extends_the_same_seeded_order(corpus, no_broadcasts):
@@ -54,8 +54,8 @@ def test_every_leaf_overshoots_by_less_than_a_document(spark, medium_data):
     budgets = Mix(docs, queries.domain_by_length(), queries.TRAINING_RECIPE).budgets().collect()
     assert sum(leaf.budget for leaf in budgets) == sum(leaf.available for leaf in budgets)
 
-    drawn = queries.training_mix(spark, medium_data).withColumn("domain", queries.domain_by_length())
-    rows = drawn.collect()
+    drawn = queries.training_mix(spark, medium_data)
+    rows = drawn.withColumn("domain", queries.domain_by_length()).collect()
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
     for leaf in budgets:
         own = [row for row in rows if (row.domain, row.lang, row.source) == leaf[:3]]

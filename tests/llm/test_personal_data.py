@@ -40,8 +40,9 @@ def plain_spans(text):
 
 def test_entities_are_those_of_the_plain_patterns(documents):
     draw = random.Random(0)
-    parts = ["1", "25", "007", "256", ".", ".", "1.2.", " ", "-", "+", "(", "@", "a", "b.c", "_", "🙂"]
-    texts = ["".join(draw.choices([*parts, "4111 1111", "11111111"], k=60)) for _ in range(400)]
+    parts = ["1", "25", "007", "256", ".", ".", "1.2.", " ", "-", "+", "(", "@", "a", "b.c", "_"]
+    parts += ["🙂", "4111 1111", "11111111"]
+    texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "+4111111111119 1.2.3.4@5.6.7.8", "0000255.1.1.1.2.2.2.2"]
     rows = list(enumerate(texts)) + odd_rows()
     result = sanitise(with_clashing_columns(documents(rows))).collect()

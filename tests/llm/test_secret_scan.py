@@ -59,7 +59,8 @@ def test_a_long_chain_of_names_is_followed():
 
 def test_shapes_are_those_of_the_plain_patterns(documents):
     draw = random.Random(0)
-    parts = ["Token", "api_KEY", "ſecret", "=", ":", " ", '"', "ab12", "0" * 11, "AKIA", "X" * 9, "🙂"]
+    parts = ["Token", "api_KEY", "ſecret", "=", ":", " ", '"', "ab12"]
+    parts += ["0" * 11, "AKIA", "X" * 9, "🙂"]
     rows = [(n, "".join(draw.choices(parts, k=50))) for n in range(400)] + odd_rows()
     result = scan_secrets(with_clashing_columns(documents(rows))).collect()
     got = [

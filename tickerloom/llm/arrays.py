@@ -107,7 +107,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """Hash the ``width`` symbols from each position on, in a time that ``width`` does not change."""
+    """Hash the ``width`` symbols from each position on, equally fast for any width."""
     count = len(symbols) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)

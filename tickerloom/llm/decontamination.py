@@ -55,7 +55,9 @@ def _hash_functions(percent: int, miss_rate: float) -> np.ndarray:
 class _Partition:
     """The MinHash values of the items with one shingle width and at least ``window`` shingles."""
 
-    def __init__(self, texts: pa.Array, items: np.ndarray, width: int, window: int, functions):
+    def __init__(
+        self, texts: pa.Array, items: np.ndarray, width: int, window: int, functions: np.ndarray
+    ):
         self.width, self._window, self._functions = width, window, functions
         words = arrays.split_words(texts.take(items).view(pa.string()))
         shingles, offsets = _shingle_hashes(words.hashes(), words.offsets, width)
@@ -72,7 +74,8 @@ class _Partition:
         windows = -(-np.diff(offsets) // self._window)
         rows = np.repeat(np.arange(len(windows)), windows)
         starts = offsets[rows] + self._window * arrays.ranges(np.zeros_like(windows), windows)
-        table = shingles[np.minimum(starts + np.arange(self._window)[:, None], offsets[rows + 1] - 1)]
+        members = starts + np.arange(self._window)[:, None]
+        table = shingles[np.minimum(members, offsets[rows + 1] - 1)]
 
         collisions = []
         for number, odd in enumerate(self._functions):

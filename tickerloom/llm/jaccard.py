@@ -60,7 +60,7 @@ def _postings(ordered: np.ndarray, first: int, end: int) -> np.ndarray:
 
 
 def _profiles(batch: pa.RecordBatch, holders: Counts, width: int, percent: int) -> dict:
-    """Size up every set. Only one whose prefix holds a shared shingle gets a digest and postings."""
+    """Size up every set. Only one whose prefix has a shared shingle gets digest and postings."""
     shingles, offsets = _shingle_sets(batch, width)
     frequency, sizes = holders.of(shingles), np.diff(offsets)
     unshared = arrays.row_sums(frequency == 1, offsets, np.int64)
@@ -137,7 +137,7 @@ class JaccardJoin:
         self._postings = self._shared_postings()
 
     def classes(self) -> DataFrame:
-        """Give each row's ``doc_id``, ``n_shingles`` and ``class_id``, the least id with its set."""
+        """Give each row's ``doc_id``, ``n_shingles`` and ``class_id``, its class's least id."""
         members = self._label(self._classes.select("digest", F.col("doc").alias("label")))
         return members.select("doc_id", "n_shingles", id_of(F.col("label")).alias("class_id"))
 
@@ -156,7 +156,7 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id in reach."""
+        """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id in it."""
         component = id_of(F.col("label")).alias("component_id")
         return self._with_components().select("doc_id", "n_shingles", component)
 

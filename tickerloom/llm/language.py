@@ -263,4 +263,5 @@ def keep_languages(
     surest = F.max(F.struct("confidence", "language"))["language"].alias("language")
     legible = boxed(docs.where(F.col("text").rlike(r"\p{L}")))
     kept = legible.join(settle(accepted.agg(surest)), "doc")
-    return kept.select(F.col("row").withField("lang", F.col("language")).alias("row")).select("row.*")
+    relabelled = F.col("row").withField("lang", F.col("language"))
+    return kept.select(relabelled.alias("row")).select("row.*")

@@ -8,7 +8,7 @@ every training token and stays a distributed table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +29,7 @@ END = ""
 _SHAPE_BITS = 13
 _BATCH_BYTES = 6 << 20
 _SYMBOL = np.uint16
-_SCORED = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, log_probability double"
-)
+_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_probability double"
 
 
 def _tokens(texts: pa.Array) -> arrays.Words:
@@ -66,7 +64,7 @@ def _symbols(tokens: pa.Array, common: pa.Table) -> np.ndarray:
     return np.where(places >= 0, places, shared).astype(_SYMBOL)
 
 
-def _summed(rows: DataFrame, matrix_of, shape: tuple[int, int]) -> np.ndarray:
+def _summed(rows: DataFrame, matrix_of: Callable, shape: tuple[int, int]) -> np.ndarray:
     """Add up the matrices that ``matrix_of(batches)`` yields: in each task, then by a shuffle."""
     names = [f"value{column}" for column in range(shape[1])]
 
@@ -161,7 +159,7 @@ class LanguageModel:
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             vocabulary, codes, offsets = _tokens(block["text"].combine_chunks())
-            known = pa.concat_tables([common, answers.select(common.column_names).cast(common.schema)])
+            known = pa.concat_tables([common, answers.drop_columns("block").cast(common.schema)])
             counts = np.append(known["count"].to_numpy(), 0)[_places(vocabulary, known)]
             symbols = _symbols(vocabulary, common)[codes]
             log_counts = arrays.row_sums(np.log10(counts + 1)[codes], offsets)
@@ -182,8 +180,9 @@ class LanguageModel:
             )
 
         blocks = Blocks.deal(keyed_texts(docs), _BATCH_BYTES).rows.drop("doc").groupBy("block")
-        answers = blocks.applyInArrow(ask, "block long, token string").join(self.vocabulary, "token")
-        scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORED)
+        questions = blocks.applyInArrow(ask, "block long, token string")
+        answers = questions.join(self.vocabulary, "token").groupBy("block")
+        scored = blocks.cogroup(answers).applyInArrow(score_block, _SCORED)
 
         total, distinct = self.vocabulary.agg(F.sum("count"), F.count("*")).first()
         log_denominator = math.log10((total or 0) + distinct + 1)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -31,7 +32,7 @@ class HiddenMarkov:
     emissions: np.ndarray
 
     @classmethod
-    def guess(cls, unigram: np.ndarray, states: int, stickiness: float, seed: int) -> "HiddenMarkov":
+    def guess(cls, unigram: np.ndarray, states: int, stickiness: float, seed: int) -> Self:
         """Start from states that each have their own random distortion of the unigram."""
         distortion = np.random.default_rng(seed).exponential(size=(len(unigram), states))
         emissions = unigram[:, None] * distortion
@@ -39,7 +40,7 @@ class HiddenMarkov:
         return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> "HiddenMarkov":
+    def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> Self:
         """Re-estimate from summed ``expected_counts``, smoothed so that nothing is impossible.
 
         A state falls back on the unigram once for each different symbol it saw (Witten-Bell).
@@ -56,7 +57,7 @@ class HiddenMarkov:
         return arrays.row_sums(np.log10(scales[layout.places, 0]), offsets)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Give the Baum-Welch counts by state: a row per symbol, per earlier state, and of starts."""
+        """Give Baum-Welch counts by state: a row per symbol, per earlier state, and of starts."""
         layout = _Lockstep(symbols, offsets)
         evidence = self.emissions.astype(np.float32).take(layout.symbols, axis=0)
         belief = evidence.copy()

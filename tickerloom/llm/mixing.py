@@ -9,7 +9,7 @@ in its own seeded order, and stops when its budget is spent.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import WORD
@@ -49,7 +49,7 @@ class Recipe:
         return F.coalesce(own, F.lit(float(self.other_weight)))
 
 
-def _sum_before(value: str, window: Window) -> Column:
+def _sum_before(value: str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
 
 
@@ -76,7 +76,9 @@ class Mix:
     counts them otherwise. A document without tokens, such as a null text, is never drawn.
     """
 
-    def __init__(self, docs: DataFrame, domain: Column, recipe: Recipe, tokens: Column | None = None):
+    def __init__(
+        self, docs: DataFrame, domain: Column, recipe: Recipe, tokens: Column | None = None
+    ):
         if tokens is None:
             tokens = F.regexp_count("text", F.lit(WORD))
         path = F.array(domain.cast("string"), "lang", "source")

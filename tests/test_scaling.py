@@ -11,7 +11,7 @@ from tests.builders import bar, day
 from tickerloom.operators.keys import join_lookup
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
 from tickerloom.plans.context import Inputs
-from tickerloom.runtime import scratch
+from tickerloom.runtime import files, scratch
 from tickerloom.runtime.parallel import spread_text
 
 
@@ -110,6 +110,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inner = scratch.scratch_folder(spark, "step")
+        assert files.exists(spark, inner)
+    assert not files.exists(spark, inner)
+    assert kept.count() == scratch.materialize(kept).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

@@ -11,7 +11,7 @@ from tickerloom.operators.keys import classify_changes, join_lookup, new_rows
 from tickerloom.operators.labels import with_next_move
 from tickerloom.operators.resuming import restarts, resume_points, with_resumed_indicators
 from tickerloom.operators.sentiment import NamedScorer, Scorer, attach_sentiment, daily_sentiment
-from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.scratch import materialize, scratch_scope
 from tickerloom.schemas import BAR_KEY, FEATURES, INDICATOR_STATE, INDICATORS
 from tickerloom.storage.store import Store
 
@@ -74,12 +74,13 @@ def update_features(store: Store, scorer: NamedScorer, label: str = "") -> DataF
             points.replace(resume_points(with_indicators(store.prices.read())), note=versions)
             return written
 
-        starts = materialize(restarts(bars, points.read()))
-        computed = materialize(_recompute(store, starts))
-        written = _write_affected_days(store, scorer, computed, bars, news, label)
-        moved = resume_points(computed).drop("first_date")
-        moved = starts.select("ticker", "first_date").join(moved, "ticker", "left")
-        points.upsert(moved, note=versions)
+        with scratch_scope(store.spark):
+            starts = materialize(restarts(bars, points.read()))
+            computed = materialize(_recompute(store, starts))
+            written = _write_affected_days(store, scorer, computed, bars, news, label)
+            moved = resume_points(computed).drop("first_date")
+            moved = starts.select("ticker", "first_date").join(moved, "ticker", "left")
+            points.upsert(moved, note=versions)
         return written
 
 

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent``; only that new folder goes when the block ends."""
+    location = make_temporary_folder(spark, parent, prefix)
+    system, path = _locate(spark, location)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tickerloom.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and let Spark checkpoint into it.
@@ -29,8 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared one. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """Make a new, empty folder in the shared one. It lasts as long as its scope or application."""
+    return files.make_temporary_folder(spark, _scope.get() or shared_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block, once the block is left."""
+    with files.temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -49,22 +49,30 @@ def _histogram(values: DataFrame) -> DataFrame:
 def _refine(values: DataFrame, buckets: DataFrame) -> DataFrame:
     """Give the histogram's columns for each distinct value in some of its buckets.
 
-    The buckets are broadcast: their width bounds their number.
+    The buckets are broadcast: their width bounds their number. A bucket that could hold n values
+    is ranked in about sqrt(n) parts, so that large, tightly clustered values do not fill one task.
     """
     carried = [f"{period}_{part}" for period in PERIODS for part in ("below", "total")]
     chosen = F.broadcast(buckets.select("feature", "bucket", *carried))
+    part_values = F.exp(F.abs("bucket") / (2 * _BUCKETS_PER_E_FOLD)) / _BUCKETS_PER_E_FOLD**0.5
     counts = (
         values.withColumn("bucket", _bucket(F.col("value")))
         .join(chosen, ["feature", "bucket"])
         .groupBy("feature", "bucket", "value", *carried)
         .agg(*_period_counts())
+        .withColumn("part", F.rint(F.col("value") / (part_values * _RESOLUTION)))
     )
-    ascending = Window.partitionBy("feature", "bucket").orderBy("value")
-    below = {}
+    part = ["feature", "bucket", "part"]
+    in_part = Window.partitionBy(*part).orderBy("value")
+    in_bucket = Window.partitionBy("feature", "bucket").orderBy("part")
+    sizes, starts, below = [], [], {}
     for period in PERIODS:
-        here, name = F.col(f"{period}_here"), f"{period}_below"
-        below[name] = F.col(name) + F.sum(here).over(ascending) - here
-    return counts.withColumns(below)
+        here, start, name = F.col(f"{period}_here"), f"{period}_start", f"{period}_below"
+        sizes.append(F.sum(here).alias(f"{period}_here"))
+        starts.append((F.sum(here).over(in_bucket) - here).alias(start))
+        below[name] = F.col(name) + F.col(start) + F.sum(here).over(in_part) - here
+    parts = counts.groupBy(*part).agg(*sizes).select(*part, *starts)
+    return counts.join(parts, part).withColumns(below)
 
 
 def _count_through(period: str) -> Column:

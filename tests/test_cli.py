@@ -1,5 +1,6 @@
 """The command line."""
 
+import shutil
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -27,7 +28,8 @@ def test_a_plan_runs_as_of_today_unless_told_otherwise(spark, tmp_path):
     assert price_start("current") >= datetime.now(UTC).date() - timedelta(days=731)
 
 
-def test_following_a_stream_and_compacting_its_table(spark, tmp_path, capsys):
+def test_following_a_stream_and_compacting_its_table(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("tickerloom.storage.table.LABELS_PER_JOB", 1)
     data = data_folder(tmp_path / "data", assets=[asset("A", "acme")], sentiment_lexicon=LEXICON)
     store, landing = Store(spark, str(tmp_path / "store")), tmp_path / "landing"
     for number, title in enumerate(["Acme soars", "Acme meets"]):
@@ -35,5 +37,6 @@ def test_following_a_stream_and_compacting_its_table(spark, tmp_path, capsys):
         cli.main(["follow", "wire_sentiment", store.location, str(landing), "--data-dir", data])
 
     cli.main(["compact", store.location, "--tables", "wire_sentiment"])
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    (older_batch,) = capsys.readouterr().out.splitlines()
+    shutil.rmtree(older_batch)
     assert tuples(store.wire_sentiment.read(), "date", "sentiment_score") == [(day(0), 0.25)]

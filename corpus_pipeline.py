@@ -4,6 +4,8 @@ Every stage takes nulls in any column, repeated rows, further columns and an emp
 the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,17 @@ from tickerloom.llm.language import TextModel, keep_languages
 from tickerloom.llm.mixing import Mix
 from tickerloom.llm.queries import TRAINING_RECIPE, domain_by_length, read_corpus_table
 from tickerloom.llm.secret_scan import mask_secrets
-from tickerloom.llm.tables import settle
+from tickerloom.runtime.scratch import scratch_folder, scratch_scope
+from tickerloom.runtime.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is in a language that the labels teach, and fill in or correct its ``lang``.
 
-    Null, empty and letterless texts go, as does everything if no row has a label.
+    Null, empty and letterless texts go. If no row has a label, nothing can be judged and all stay.
     """
-    return keep_languages(docs, TextModel.train(docs))
+    model = TextModel.train(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +63,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write the mix as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

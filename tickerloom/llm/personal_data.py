@@ -6,15 +6,24 @@ anywhere else. A term's disclosure is its pointwise mutual information with the
 of the entity's information content, both estimated from document counts over the whole corpus.
 """
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import TERM, let, redact, terms
-from tickerloom.llm.tables import attach, fits_broadcast, keyed_texts, lookup, settle
+from tickerloom.llm.tables import (
+    attach,
+    fits_broadcast,
+    keyed_texts,
+    lookup,
+    settle,
+    shuffle_partitions,
+)
 from tickerloom.runtime.parallel import spread_text
 
 # What each kind of entity looks like. The look-behinds and possessive repeats change no match;
@@ -58,8 +67,44 @@ class Policy:
         return F.concat(F.substring(term, 1, self.stem_length), F.lit("*"))
 
 
-def _locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Give each pattern's leftmost, non-overlapping matches, placed by summing the lengths."""
+def _passes_luhn(digits: Column) -> Column:
+    def worth(digit: Column, place: Column) -> Column:
+        scaled = digit.cast("int") * (1 + place % 2)
+        return F.when(scaled > 9, scaled - 9).otherwise(scaled)
+
+    backwards = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0)
+    return F.aggregate(F.transform(backwards, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _is_valid(kind: Column, value: Column) -> Column:
+    octet, digits = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$", _digits(value)
+    return (
+        F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.rlike(octet)))
+        .when(kind == "card", F.length(digits).between(12, 19) & _passes_luhn(digits))
+        .when(kind == "phone", F.length(digits).between(9, 15))
+        .otherwise(True)
+    )
+
+
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Keep the distinct documents with an entity, and their ``copies``. Only these are shuffled."""
+
+    def holds(kind: str, pattern: str) -> Column:
+        matches = F.regexp_extract_all("text", F.lit(pattern), 0)
+        return F.exists(matches, lambda value: _is_valid(F.lit(kind), value))
+
+    any_entity = reduce(operator.or_, (holds(*entry) for entry in policy.patterns().items()))
+    possible = F.lit(bool(policy.names)) | F.col("text").rlike("[0-9@]")
+    found = texts.where(possible & any_entity).repartition(shuffle_partitions(texts), "doc")
+    return found.groupBy("doc", "text").agg(F.count("*").alias("copies"))
+
+
+def _locate(holders: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Give each pattern's valid leftmost, non-overlapping matches, placed by summing lengths."""
 
     def pieces(rank: int, kind: str, pattern: str) -> Column:
         gaps = F.transform(F.split("text", pattern), lambda gap: F.length(gap)).alias("gap")
@@ -68,57 +113,42 @@ def _locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
         return F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), found.alias("found"))
 
     kinds = F.inline(F.array(*(pieces(n, *entry) for n, entry in enumerate(patterns.items()))))
-    found = texts.repartition("doc").select("doc", "copies", kinds)
+    found = holders.select("doc", "copies", kinds)
     found = found.select("doc", "copies", "rank", "kind", F.posexplode("found"))
     value = F.col("col.value")
     so_far = Window.partitionBy("doc", "rank").orderBy("pos")
     end = F.sum(F.col("col.gap") + F.length(value)).over(so_far)
     placed = found.where(value.isNotNull()).withColumns({"value": value, "end": end})
-    return placed.withColumn("start", F.col("end") - F.length("value")).drop("pos", "col")
+    valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).drop("pos", "col")
+    return valid.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _passes_luhn(digits: Column) -> Column:
-    def worth(digit: Column, place: Column) -> Column:
-        scaled = digit.cast("int") * (1 + place % 2)
-        return F.when(scaled > 9, scaled - 9).otherwise(scaled)
-
-    backwards = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0)
-    return F.aggregate(F.transform(backwards, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
+def _neighbourhoods(holders: DataFrame, policy: Policy) -> DataFrame:
+    """Give a row for each entity, and one for each pair of an entity and a term around it.
 
-
-def _entities(holders: DataFrame, policy: Policy) -> DataFrame:
-    """Keep the matches that are valid, each with a hash of the entity however it is written."""
-    kind, value = F.col("kind"), F.col("value")
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    octet = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
-    valid = (
-        F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.rlike(octet)))
-        .when(kind == "card", F.length(digits).between(12, 19) & _passes_luhn(digits))
-        .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise(True)
-    )
-    plain = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value))
-    matches = _locate(holders, policy.patterns()).where(valid)
-    return matches.select("doc", "copies", "rank", "kind", "start", "end", F.xxhash64(kind, plain).alias("entity"))
-
-
-def _contexts(holders: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """Pair entities with the terms around them, by zones, so that a long text is never squared."""
-    reach = policy.context
-    zones = F.sequence(F.floor(F.col("start") / reach) - 1, F.floor(F.col("end") / reach) + 1)
-    around = entities.select(
-        "doc",
-        "entity",
-        F.col("start").alias("entity_start"),
-        F.col("end").alias("entity_end"),
-        F.explode(zones).alias("zone"),
-    )
-    ends = F.array_distinct(F.array(*(F.floor(F.col(end) / reach) for end in ("start", "end"))))
-    words = _locate(holders.join(entities, "doc", "left_semi"), {"term": TERM})
-    gap = F.greatest(F.col("entity_start") - F.col("end"), F.col("start") - F.col("entity_end"))
-    paired = words.withColumn("zone", F.explode(ends)).join(around, ["doc", "zone"])
-    return paired.where(gap <= reach).select(
-        "doc", "copies", "start", "end", "entity", (gap < 0).alias("masked"), F.lower("value").alias("term")
+    ``entity`` is a hash of the value however it is written. Texts are divided into zones, and an
+    entity is announced in those that it reaches, so the work on a long text stays linear.
+    """
+    kind, value, reach = F.col("kind"), F.col("value"), policy.context
+    is_term = kind == "term"
+    plain = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
+    entity = F.when(~is_term, F.struct(F.xxhash64(kind, plain).alias("id"), "start", "end"))
+
+    home, margin = F.floor(F.col("start") / reach), (~is_term).cast("int")
+    zones = F.sequence(home - margin, F.floor(F.col("end") / reach) + margin)
+    in_zone = F.collect_list(entity).over(Window.partitionBy("doc", "zone"))
+    partners = F.when(is_term, in_zone).when(F.col("zone") == home, F.array(entity))
+    gap = F.greatest(F.col("near.start") - F.col("end"), F.col("start") - F.col("near.end"))
+    return (
+        _locate(holders, policy.patterns() | {"term": TERM})
+        .withColumn("zone", F.explode(zones))
+        .withColumn("partners", partners)
+        .withColumn("near", F.explode("partners"))
+        .where(gap <= reach)
+        .withColumns(
+            {"entity": F.col("near.id"), "masked": gap < 0, "term": F.when(is_term, F.lower(value))}
+        )
+        .drop("value", "zone", "partners", "near")
     )
 
 
@@ -152,9 +182,10 @@ def _revealing(docs: DataFrame, entities: DataFrame, forms: DataFrame, policy: P
     )
 
 
-def _term_spans(docs: DataFrame, holders: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    both = F.explode(F.array("term", policy.stem(F.col("term"))))
-    forms = settle(_contexts(holders, entities, policy)).withColumn("form", both)
+def _term_spans(
+    docs: DataFrame, entities: DataFrame, contexts: DataFrame, policy: Policy
+) -> DataFrame:
+    forms = contexts.withColumn("form", F.explode(F.array("term", policy.stem(F.col("term")))))
     revealing = settle(_revealing(docs, entities, forms, policy))
     paired = forms.withColumn("pair", F.struct("entity", "form"))
     reveals, is_stem = F.col("disclosure").isNotNull(), F.col("form") != F.col("term")
@@ -185,14 +216,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     stays as it is, and a repeated row counts as a further document. Other columns are ignored.
     """
     texts = keyed_texts(docs)
-    suspect = "|".join(["[0-9@]", *list(policy.patterns().values())[len(ENTITY_PATTERNS) :]])
-    holders = texts.where(F.col("text").rlike(suspect)).groupBy("doc", "text")
-    holders = settle(holders.agg(F.count("*").alias("copies")))
-    entities = settle(_entities(holders, policy))
+    around = settle(_neighbourhoods(_holders(texts, policy), policy))
+    entities, contexts = around.where("term IS NULL"), around.where("term IS NOT NULL")
 
     masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
-    risky = _term_spans(docs, holders, entities, policy)
+    risky = _term_spans(docs, entities, contexts, policy)
     spans = masks.select("doc", span).union(risky.select("doc", span))
     found = settle(spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans")))
     listed = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")

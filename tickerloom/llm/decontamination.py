@@ -160,8 +160,9 @@ def find_contamination(
 
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``.
     No pair is false, and each true one is missed with probability ``miss_rate`` at most. An item
-    with fewer words than a shingle must occur whole. Null and blank texts match nothing. Repeated
-    document rows are reported each, repeated items once. Other columns are ignored.
+    with fewer words than a shingle must occur whole. Null and blank texts match nothing, nor does
+    an empty table, and long texts are searched whole. Repeated document rows are reported each,
+    repeated items once. Other columns are ignored.
     """
     found = _contained(docs, benchmark, shingle_words, percent, miss_rate).drop("doc")
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

@@ -63,7 +63,9 @@ class Lexicon:
 
         A fingerprint is the signatures joined by colons, the whole lexicon's first, with a dash
         for a subset of which the text has no term. Where the text has under ``MIN_TERMS`` lexicon
-        terms, the first signature covers all its terms. A null text counts as empty.
+        terms, the first signature covers all its terms. A null text counts as empty, a long one is
+        read whole, and equal texts get equal fingerprints. Repeated rows and null keys come back
+        as given, and an empty table gives no rows.
         """
         slots = [f"key{place}" for place in range(len(keys))]
         coded = texts.select(*keys, F.sort_array(_term_codes(self._seed))).toDF(*slots, "codes")

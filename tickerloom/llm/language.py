@@ -180,7 +180,8 @@ def identify_languages(texts: DataFrame, model: TextModel, strength: float = 10.
     ``texts`` comes from ``page_texts`` or ``document_texts``, and each of its rows gets one row
     and one vote. ``strength`` is the number of texts that a parent level is worth. How far to
     trust declarations is learned from how often texts bear them out. A text that fits no language
-    is ``und``, as is a null or letterless one that declares none. Ties go to the first code.
+    is ``und``, as is a null or letterless one that declares none. Texts are read whole, however
+    long. Rows without a host share one, ties go to the first code, and no rows give no rows.
     """
     classes = F.lit(model.classes)
     schema = f"doc {DOC_KEY}, declared string, host string, scores array<double>, legible boolean"

@@ -108,7 +108,7 @@ class LanguageModel:
         """
         if common_tokens + (1 << _SHAPE_BITS) > np.iinfo(_SYMBOL).max:
             raise ValueError("There are too many common tokens for 16-bit symbols.")
-        texts = spread_text(docs).select("text")
+        texts = spread_text(docs).select(F.col("text").cast("string"))
         counts = texts.mapInArrow(_count_tokens, "token string, count long").groupBy("token")
         vocabulary = settle(counts.agg(F.sum("count").alias("count")))
         common = vocabulary.orderBy(F.desc("count"), "token").limit(common_tokens).toArrow()
@@ -146,6 +146,7 @@ class LanguageModel:
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and two
         log10 probabilities: ``base_score`` of the add-one unigram and ``score`` of this model.
+        A long text is scored whole, a repeated row again, and an empty table gives no rows.
 
         Each block of texts asks the vocabulary once for each of its tokens. The common tokens,
         which every block would ask for, travel with the task instead.

@@ -102,8 +102,9 @@ class Mix:
     def rows(self) -> DataFrame:
         """Give the drawn rows with all their columns, once per ``epoch`` (from 0) that has them.
 
-        Texts stay whole: the document in which a budget ends is the leaf's last. Repeated rows
-        are drawn together. An ``epoch`` column of the input is replaced.
+        Texts stay whole, however long: the document in which a budget ends is the leaf's last.
+        Tied draws go by id, and repeated rows are drawn together. An ``epoch`` column of the input
+        is replaced. An empty table gives no rows, whatever the budget.
         """
         drawn = self._rows.join(settle(self._epochs().where("epochs > 0")), "doc")
         epoch = F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)).alias("epoch")

@@ -102,7 +102,8 @@ def secret_spans(text: Column, min_score: float = 0.5) -> Column:
 def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Give ``doc_id``, ``spans`` and the masked ``text`` of every row, each judged on its own.
 
-    A null or empty text has no spans and stays as it is. Other columns are ignored.
+    A null or empty text has no spans and stays as it is, and a long one is scanned whole. Repeated
+    rows and null ids come back as given. An empty table gives no rows. Other columns are ignored.
     """
     spans = secret_spans(F.col("text"), min_score).alias("spans")
     found = spread_text(docs).select("doc_id", spans, "text")

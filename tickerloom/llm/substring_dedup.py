@@ -71,7 +71,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Words are split at ASCII white space and compared exactly. All copies go, also those within
     one document and those that overlap, and a repeated row is a copy like any other. A null text
-    has no words, and one shorter than the window loses none.
+    has no words, one shorter than the window loses none, and a long one is searched whole. An empty
+    table gives no rows.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``removed`` (word offsets, end
     exclusive) and ``text``, the kept words joined by single spaces. Other columns are ignored.

@@ -109,8 +109,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     """Remove every UTF-8 byte in a string of ``window`` bytes that also starts anywhere else.
 
     Matches never cross documents. All copies go, also those within one document and those that
-    overlap, and a repeated row is a copy like any other. A null text is empty, and one shorter
-    than the window loses nothing.
+    overlap, and a repeated row is a copy like any other. A null text is empty, one shorter than the
+    window loses nothing, and a long one is searched whole. An empty table gives no rows.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (maximal runs, end
     exclusive) and ``kept``, which is binary because a cut may fall inside a character. Other

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import odd_rows, prose, stored_rows, with_clashing_columns
-from tickerloom.llm import queries
+from tickerloom.llm import markov, queries
 from tickerloom.llm.arrays import offsets_of
 from tickerloom.llm.lm_scoring import LanguageModel
 from tickerloom.llm.markov import HiddenMarkov
@@ -32,7 +32,9 @@ def reported(rows):
     return [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in rows]
 
 
-def test_recursions_equal_the_sum_over_all_state_paths():
+@pytest.mark.parametrize("piece", [1, 2, 4, 100])
+def test_recursions_equal_the_sum_over_all_state_paths(monkeypatch, piece):
+    monkeypatch.setattr(markov, "PIECE_SYMBOLS", piece)
     draw = np.random.default_rng(0).dirichlet
     chain = HiddenMarkov(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3).T)
     sequences = [[0, 1, 2], [3], [1, 1, 0, 3, 2, 2], [2, 0, 1]]

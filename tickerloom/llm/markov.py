@@ -1,4 +1,9 @@
-"""A discrete hidden Markov model, with scaled recursions (Rabiner, 1989) over a batch of texts."""
+"""A discrete hidden Markov model, with scaled recursions (Rabiner, 1989) over a batch of texts.
+
+All texts of a batch advance together, one position per step. A long text is cut into pieces that
+advance together too. Each piece's transfer matrix tells its neighbours exactly what it would have
+passed on, so the results are those of the uncut text.
+"""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -8,21 +13,36 @@ import numpy as np
 
 from tickerloom.llm import arrays
 
+PIECE_SYMBOLS = 4096
+
 
 class _Lockstep:
     """Non-empty sequences laid out by position, longest first, to advance them all in one step."""
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
-        lengths = np.diff(offsets)
-        lanes = np.argsort(np.argsort(-lengths))
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         bounds = arrays.offsets_of(running)
+        positions = arrays.ranges(np.zeros_like(lengths), lengths)
         self.steps = list(pairwise(bounds.tolist()))
-        self.places = bounds[arrays.ranges(np.zeros_like(lengths), lengths)] + lanes.repeat(lengths)
+        self.order = np.argsort(-lengths)
+        self.lanes = np.argsort(self.order)
+        self.places = bounds[positions] + self.lanes.repeat(lengths)
         self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
 
 
+class _Pieces:
+    """The pieces of some texts, and whether each ``follows`` and ``precedes`` one of its text."""
+
+    def __init__(self, offsets: np.ndarray):
+        counts = -(-np.diff(offsets) // PIECE_SYMBOLS)
+        numbers = arrays.ranges(np.zeros_like(counts), counts)
+        self.starts = offsets[:-1].repeat(counts) + PIECE_SYMBOLS * numbers
+        self.lengths = np.diff(self.starts, append=offsets[-1])
+        self.follows = numbers > 0
+        self.precedes = np.append(self.follows[1:], False)
+
+
 @dataclass(frozen=True)
 class HiddenMarkov:
     """``initial[state]``, ``transitions[state, next state]`` and ``emissions[symbol, state]``."""
@@ -52,40 +72,71 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Give each sequence's probability, summed over all state paths."""
-        layout = _Lockstep(symbols, offsets)
-        scales = self._forward(self.emissions.take(layout.symbols, axis=0), layout)
+        pieces = _Pieces(offsets)
+        layout = _Lockstep(symbols, pieces.lengths)
+        priors, _ = self._bridge(symbols, pieces)
+        scales = self._forward(self.emissions.take(layout.symbols, axis=0), priors, layout)
         return arrays.row_sums(np.log10(scales[layout.places, 0]), offsets)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Give Baum-Welch counts by state: a row per symbol, per earlier state, and of starts."""
-        layout = _Lockstep(symbols, offsets)
+        pieces = _Pieces(offsets)
+        layout = _Lockstep(symbols, pieces.lengths)
+        priors, sequels = self._bridge(symbols, pieces)
         evidence = self.emissions.astype(np.float32).take(layout.symbols, axis=0)
         belief = evidence.copy()
-        evidence /= self._forward(belief, layout)
+        evidence /= self._forward(belief, priors, layout)
 
         backwards = self.transitions.T.astype(np.float32)
         moves = np.zeros_like(self.transitions)
-        for (start, end), (earlier, _) in pairwise(reversed(layout.steps)):
-            ahead, behind = evidence[start:end], slice(earlier, earlier + end - start)
-            moves += belief[behind].T @ ahead
+
+        def step_back(behind: slice | np.ndarray, ahead: np.ndarray) -> None:
+            moves[:] += belief[behind].T @ ahead
             future = ahead @ backwards
             belief[behind] *= future
             evidence[behind] *= future
 
+        cuts, sequels = layout.places[pieces.starts[pieces.follows] - 1], sequels[pieces.precedes]
+        step_back(cuts, sequels / np.sum(belief[cuts] * (sequels @ backwards), 1, keepdims=True))
+        for (start, end), (earlier, _) in pairwise(reversed(layout.steps)):
+            step_back(slice(earlier, earlier + end - start), evidence[start:end])
+
         size = len(self.emissions)
         emitted = np.column_stack([np.bincount(layout.symbols, state, size) for state in belief.T])
-        starts = belief[: len(offsets) - 1].sum(axis=0, dtype=np.float64)
+        starts = belief[layout.lanes[~pieces.follows]].sum(axis=0, dtype=np.float64)
         return np.vstack((emitted, moves * self.transitions, starts))
 
-    def _forward(self, belief: np.ndarray, layout: _Lockstep) -> np.ndarray:
+    def _forward(self, belief: np.ndarray, priors: np.ndarray, layout: _Lockstep) -> np.ndarray:
         """Turn emission rows into state beliefs, in place; give each symbol's chance so far."""
         transitions = self.transitions.astype(belief.dtype)
         ones = np.ones((len(transitions), 1), belief.dtype)
         scales = np.empty((len(belief), 1), belief.dtype)
-        previous = None
+        expected = priors[layout.order]
         for start, end in layout.steps:
             current = belief[start:end]
-            current *= self.initial if previous is None else previous[: end - start] @ transitions
+            current *= expected[: end - start]
             current /= np.dot(current, ones, out=scales[start:end])
-            previous = current
+            expected = current @ transitions
         return scales
+
+    def _bridge(self, symbols: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """Give each piece its first state's prior, and the rest's likelihood by next state."""
+        linked, states = np.flatnonzero(pieces.follows | pieces.precedes), len(self.initial)
+        lengths = pieces.lengths[linked]
+        layout = _Lockstep(symbols[arrays.ranges(pieces.starts[linked], lengths)], lengths)
+        emitted = self.emissions[layout.symbols, None]
+        products = np.tile(np.eye(states), (len(linked), 1, 1))
+        for start, end in layout.steps:
+            current = products[: end - start]
+            current *= emitted[start:end] / current.sum(axis=(1, 2), keepdims=True)
+            current[:] = (current.reshape(-1, states) @ self.transitions).reshape(current.shape)
+        transfers = dict(zip(linked, products[layout.lanes]))
+
+        priors = np.tile(self.initial, (len(pieces.starts), 1))
+        sequels = np.ones_like(priors)
+        followers = np.flatnonzero(pieces.follows)
+        for early, late in zip(followers, followers[::-1]):
+            prior = priors[early - 1] @ transfers[early - 1]
+            sequel = transfers[late] @ sequels[late]
+            priors[early], sequels[late - 1] = prior / prior.sum(), sequel / sequel.sum()
+        return priors, sequels

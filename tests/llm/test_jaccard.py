@@ -76,7 +76,7 @@ def test_pairs_and_classes_hold_every_link(documents, no_broadcasts, width, perc
     }
 
 
-def test_a_family_of_near_copies_costs_one_check_per_member(documents, monkeypatch):
+def test_a_family_of_near_copies_costs_two_checks_per_member_at_most(documents, monkeypatch):
     checked, links = [], JaccardJoin._links
 
     def counting_links(join, pairs):
@@ -85,8 +85,11 @@ def test_a_family_of_near_copies_costs_one_check_per_member(documents, monkeypat
 
     monkeypatch.setattr(JaccardJoin, "_links", counting_links)
     rows = [(n, f"{prose(1, 100)} tail{n}") for n in range(400)]
-    assert {row.component_id for row in JaccardJoin(documents(rows)).components().collect()} == {0}
-    assert sum(checked) == 399
+    words = prose(1, 100).split()
+    rows += [(400 + n, " ".join(words[:n] + words[n + 25 :])) for n in range(0, 100, 25)]
+    components = JaccardJoin(documents(rows)).components().collect()
+    assert {row.component_id for row in components} == {0, 400, 425, 450, 475}
+    assert sum(checked) <= 2 * len(rows)
 
 
 def test_survivors_keep_their_columns_and_one_of_a_repeated_row(documents):

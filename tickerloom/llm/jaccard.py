@@ -6,7 +6,9 @@ suffix filters thin out the joined pairs, and each remaining pair is checked onc
 
 Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
 has its whole sequence as one shingle. A null or blank text has none and links with nothing.
-Documents with equal sets, repeated rows among them, form a class that is joined once.
+Documents with equal sets, repeated rows among them, form a class that is joined once. Long texts
+are read whole, equally common shingles go by their hash, and an empty table gives no rows. A
+missing id counts as the greatest. Other columns play no part.
 """
 
 import hashlib
@@ -27,6 +29,8 @@ from tickerloom.llm.tables import DOC_KEY, boxed, id_of, keyed_texts, lookup, se
 # The holders of one prefix shingle are joined in tiles of about this many.
 TILE_POSTINGS = 1024
 
+_SHORT_LIST = 16
+
 # A suffix is summarised by whether it has an odd number of shingles in each of 256 hash ranges.
 _PARITIES = ("parity0", "parity1", "parity2", "parity3")
 _POSTING = ("shingle", "position", *_PARITIES)
@@ -146,7 +150,7 @@ class JaccardJoin:
 
         A family of near copies has quadratically many. ``components`` does without most of them.
         """
-        apart = self._postings.withColumns({"group": F.col("doc"), "hub_group": F.col("hub")})
+        apart = self._postings.withColumn("group", F.col("doc"))
         return self._links(settle(self._candidates(apart))).select(
             id_of(F.col("left")).alias("left_id"),
             id_of(F.col("right")).alias("right_id"),
@@ -169,32 +173,34 @@ class JaccardJoin:
         return rows.where("NOT repeated").unionByName(once).select("row.*")
 
     def _shared_postings(self) -> DataFrame:
-        """Keep the shingles in several classes' prefixes. The hub has the shingle earliest."""
+        """Keep the shingles in several classes' prefixes, each posting with its promising ``hubs``.
+
+        One hub is the holder that has the shingle earliest, and so has least of its own. That
+        could be a mere excerpt of a large family, so a long list also gets a hub drawn by lot.
+        """
         entries = self._classes.select("doc", "size", F.inline("prefix"))
         entry = F.struct("position", "doc", "size", *_PARITIES)
         entries = entries.select("shingle", "doc", entry.alias("entry"))
+        drawn = F.when(F.count("*") > _SHORT_LIST, F.min_by("entry", F.xxhash64("doc")))
         lists = entries.groupBy("shingle").agg(
-            F.count("*").alias("holders"), F.min("entry").alias("hub_entry")
+            F.count("*").alias("holders"), F.array(F.min("entry"), drawn).alias("hubs")
         )
         shared = lookup(entries, settle(lists.where("holders > 1")), "shingle", ["doc"])
-        near_hub = _may_link(F.col("entry"), F.col("hub_entry"), self._percent)
-        hubs = {"hub": F.col("hub_entry.doc"), "near_hub": near_hub}
-        return settle(shared.withColumns(hubs).drop("hub_entry"))
+        promising = F.filter("hubs", lambda hub: _may_link(F.col("entry"), hub, self._percent))
+        return settle(shared.withColumn("hubs", promising["doc"]))
 
     def _with_components(self) -> DataFrame:
         """Link every class to its hubs first, then join only what that left unconnected.
 
-        A family of near copies is thus tied together by about one check per member. A pair that
+        A family of near copies is thus tied together by a check or two per member. A pair that
         is skipped is connected already, so the components are those of the full join.
         """
-        spokes = settle(_distinct_pairs(self._postings.where("near_hub"), "doc", "hub"))
+        spokes = self._postings.select("doc", F.explode("hubs").alias("hub"))
+        spokes = settle(_distinct_pairs(spokes, "doc", "hub"))
         groups = connected_components(self._links(spokes))
 
-        postings = lookup(self._postings, groups.toDF("doc", "group"), "doc", ["shingle"], "left")
-        postings = lookup(postings, groups.toDF("hub", "hub_group"), "hub", ["doc"], "left")
-        postings = postings.withColumns(
-            {"group": F.coalesce("group", "doc"), "hub_group": F.coalesce("hub_group", "hub")}
-        )
+        postings = self._postings.join(groups.toDF("doc", "group"), "doc", "left")
+        postings = postings.withColumn("group", F.coalesce("group", "doc"))
         unchecked = settle(self._candidates(postings).join(spokes, ["left", "right"], "left_anti"))
         if not unchecked.isEmpty():
             bridges = self._links(unchecked).select("left", "right")
@@ -207,9 +213,14 @@ class JaccardJoin:
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """Join postings of different groups on their shingle, and keep what the filters pass.
 
-        One of the two lies outside the hub's group, so that group is never joined to itself. One
-        must also be early: the smaller set of a linked pair matches within a shorter prefix.
+        One of the two lies outside the shingle's largest group, which is never joined to itself.
+        One must also be early: the smaller set of a linked pair matches within a shorter prefix.
         """
+        sizes = postings.groupBy("shingle", "group").count().groupBy("shingle")
+        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+        divided = sizes.agg(largest, F.count("*").alias("groups")).where("groups > 1")
+        postings = settle(lookup(postings.drop("hubs"), settle(divided), "shingle", ["doc"]))
+
         entry, percent = F.col("entry"), self._percent
         early = entry["position"] * (100 + percent) <= entry["size"] * (100 - percent)
         tiles = F.ceil(F.col("holders") / TILE_POSTINGS)
@@ -219,7 +230,7 @@ class JaccardJoin:
         )
         partners = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
         outsiders = (
-            postings.where(F.col("group") != F.col("hub_group"))
+            postings.where(F.col("group") != F.col("largest"))
             .withColumn("early", F.explode(partners))
             .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
             .select("shingle", "early", "tile", entry.alias("probe"), F.col("group").alias("own"))

@@ -225,3 +225,10 @@ def test_titles_are_read_only_where_their_hash_turns_up(store, table):
     plan = store.news.read_near(news((9, "older")))._jdf.queryExecution().optimizedPlan().toString()
     assert "/2024" in plan and "/2023" not in plan and "/2025" not in plan
     assert tuples(store.news.insert_new(news((9, "older"), (9, "new"))), "title") == [("new",)]
+
+
+def test_a_table_without_a_commit_log_is_not_written_over(prices):
+    Path(prices.path).mkdir()
+    (Path(prices.path) / "_table.json").write_text("{}")
+    with pytest.raises(ValueError, match="predates"):
+        prices.create()

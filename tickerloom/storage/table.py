@@ -248,6 +248,8 @@ class Table:
 
     def _commit(self, **changes: object) -> None:
         """Follow the last known commit with a new one, unless another job has done so first."""
+        if not self._known.version and files.exists(self.spark, f"{self.path}/_table.json"):
+            raise ValueError(f"{self.path} predates the commit log; load it into a new store.")
         commit = replace(self._known, version=self._known.version + 1, **changes)
         content = json.dumps(asdict(commit)).encode()
         try:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import odd_rows, prose, stored_rows, with_clashing_columns
-from tickerloom.llm import markov, queries
+from tickerloom.llm import lm_scoring, markov, queries
 from tickerloom.llm.arrays import offsets_of
 from tickerloom.llm.lm_scoring import LanguageModel
 from tickerloom.llm.markov import HiddenMarkov
@@ -77,7 +77,8 @@ def test_word_order_is_learned(documents):
     assert usual.score > sorted_up.score + 5
 
 
-def test_odd_rows_and_rare_tokens_are_scored(documents):
+def test_odd_rows_and_rare_tokens_are_scored(documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CARRIED_TOKENS", 50)
     rows = [(n, prose(n, 50, 400)) for n in range(40)] + odd_rows()
     model = LanguageModel.train(with_clashing_columns(documents(rows[10:])), 3, 1, common_tokens=20)
     result = model.score(with_clashing_columns(documents(rows))).collect()

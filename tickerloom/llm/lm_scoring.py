@@ -25,7 +25,9 @@ from tickerloom.runtime.parallel import spread_text
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
+CARRIED_TOKENS = 1 << 19
 
+_CARRIED_SHARE = 2.0**-22
 _SHAPE_BITS = 13
 _BATCH_BYTES = 6 << 20
 _SYMBOL = np.uint16
@@ -148,19 +150,22 @@ class LanguageModel:
         log10 probabilities: ``base_score`` of the add-one unigram and ``score`` of this model.
         A long text is scored whole, a repeated row again, and an empty table gives no rows.
 
-        Each block of texts asks the vocabulary once for each of its tokens. The common tokens,
-        which every block would ask for, travel with the task instead.
+        Each block of texts asks the vocabulary once for each of its tokens. The counts that most
+        blocks would ask for travel with the task instead, up to ``CARRIED_TOKENS`` of them.
         """
+        total, distinct = self.vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        frequent = self.vocabulary.where(F.col("count") >= total * _CARRIED_SHARE)
+        carried = frequent.limit(CARRIED_TOKENS).toArrow()
         common, log_totals, chain = self.common, np.log10(self.symbol_totals), self.chain
 
         def ask(block: pa.Table) -> pa.Table:
             tokens = _tokens(block["text"].combine_chunks()).vocabulary
-            rare = tokens.filter(_places(tokens, common) < 0)
+            rare = tokens.filter(_places(tokens, carried) < 0)
             return pa.table({"block": pa.repeat(block["block"][0], len(rare)), "token": rare})
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             vocabulary, codes, offsets = _tokens(block["text"].combine_chunks())
-            known = pa.concat_tables([common, answers.drop_columns("block").cast(common.schema)])
+            known = pa.concat_tables([carried, answers.drop_columns("block").cast(carried.schema)])
             counts = np.append(known["count"].to_numpy(), 0)[_places(vocabulary, known)]
             symbols = _symbols(vocabulary, common)[codes]
             log_counts = arrays.row_sums(np.log10(counts + 1)[codes], offsets)
@@ -185,13 +190,12 @@ class LanguageModel:
         answers = questions.join(self.vocabulary, "token").groupBy("block")
         scored = blocks.cogroup(answers).applyInArrow(score_block, _SCORED)
 
-        total, distinct = self.vocabulary.agg(F.sum("count"), F.count("*")).first()
-        log_denominator = math.log10((total or 0) + distinct + 1)
+        log_denominator = math.log10(total + distinct + 1)
         return scored.select(
             "doc_id",
             "n_tokens",
             "n_known",
-            F.lit(total or 0).cast("long").alias("train_tokens"),
+            F.lit(total).cast("long").alias("train_tokens"),
             (F.col("log_counts") - F.col("n_tokens") * log_denominator).alias("base_score"),
             F.col("log_probability").alias("score"),
         )

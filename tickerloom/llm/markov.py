@@ -13,7 +13,10 @@ import numpy as np
 
 from tickerloom.llm import arrays
 
-PIECE_SYMBOLS = 4096
+PIECE_SYMBOLS = 8192
+
+# Doubles hold a product of this many smoothed probabilities without underflow.
+_STEPS_UNSCALED = 8
 
 
 class _Lockstep:
@@ -29,6 +32,11 @@ class _Lockstep:
         self.places = bounds[positions] + self.lanes.repeat(lengths)
         self.symbols = np.empty(len(symbols), np.intp)
         self.symbols[self.places] = symbols
+        self._bounds = bounds
+
+    def predecessors(self) -> np.ndarray:
+        """Give, for each place after the first step, the place of the symbol before it."""
+        return arrays.ranges(self._bounds[:-2], np.diff(self._bounds)[1:])
 
 
 class _Pieces:
@@ -87,24 +95,27 @@ class HiddenMarkov:
         belief = evidence.copy()
         evidence /= self._forward(belief, priors, layout)
 
-        backwards = self.transitions.T.astype(np.float32)
-        moves = np.zeros_like(self.transitions)
-
-        def step_back(behind: slice | np.ndarray, ahead: np.ndarray) -> None:
-            moves[:] += belief[behind].T @ ahead
-            future = ahead @ backwards
-            belief[behind] *= future
-            evidence[behind] *= future
-
+        # Going backwards, each row of evidence takes in that of all the symbols after it.
+        transitions = self.transitions.astype(np.float32)
+        backwards = transitions.T.copy()
         cuts, sequels = layout.places[pieces.starts[pieces.follows] - 1], sequels[pieces.precedes]
-        step_back(cuts, sequels / np.sum(belief[cuts] * (sequels @ backwards), 1, keepdims=True))
+        sequels /= np.sum(belief[cuts] @ transitions * sequels, axis=1, keepdims=True)
+        evidence[cuts] *= sequels @ backwards
         for (start, end), (earlier, _) in pairwise(reversed(layout.steps)):
-            step_back(slice(earlier, earlier + end - start), evidence[start:end])
+            behind = evidence[earlier : earlier + end - start]
+            behind *= evidence[start:end].dot(backwards)
+
+        firsts, others = np.split(evidence, [len(priors)])
+        moves = belief[cuts].T @ sequels
+        belief = belief.take(layout.predecessors(), axis=0)
+        moves += belief.T @ others
+        firsts *= priors[layout.order]
+        others *= belief @ transitions
 
         size = len(self.emissions)
-        emitted = np.column_stack([np.bincount(layout.symbols, state, size) for state in belief.T])
-        starts = belief[layout.lanes[~pieces.follows]].sum(axis=0, dtype=np.float64)
-        return np.vstack((emitted, moves * self.transitions, starts))
+        emitted = [np.bincount(layout.symbols, state, size) for state in evidence.T]
+        starts = firsts[layout.lanes[~pieces.follows]].sum(axis=0, dtype=np.float64)
+        return np.vstack((np.column_stack(emitted), moves * self.transitions, starts))
 
     def _forward(self, belief: np.ndarray, priors: np.ndarray, layout: _Lockstep) -> np.ndarray:
         """Turn emission rows into state beliefs, in place; give each symbol's chance so far."""
@@ -115,8 +126,8 @@ class HiddenMarkov:
         for start, end in layout.steps:
             current = belief[start:end]
             current *= expected[: end - start]
-            current /= np.dot(current, ones, out=scales[start:end])
-            expected = current @ transitions
+            current /= current.dot(ones, scales[start:end])
+            expected = current.dot(transitions)
         return scales
 
     def _bridge(self, symbols: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -126,10 +137,12 @@ class HiddenMarkov:
         layout = _Lockstep(symbols[arrays.ranges(pieces.starts[linked], lengths)], lengths)
         emitted = self.emissions[layout.symbols, None]
         products = np.tile(np.eye(states), (len(linked), 1, 1))
-        for start, end in layout.steps:
+        for step, (start, end) in enumerate(layout.steps):
             current = products[: end - start]
-            current *= emitted[start:end] / current.sum(axis=(1, 2), keepdims=True)
-            current[:] = (current.reshape(-1, states) @ self.transitions).reshape(current.shape)
+            if step % _STEPS_UNSCALED == 0:
+                current /= current.sum(axis=(1, 2), keepdims=True)
+            weighted = (current * emitted[start:end]).reshape(-1, states)
+            weighted.dot(self.transitions, current.reshape(-1, states))
         transfers = dict(zip(linked, products[layout.lanes]))
 
         priors = np.tile(self.initial, (len(pieces.starts), 1))

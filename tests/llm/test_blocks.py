@@ -34,8 +34,8 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, no_broadcasts):
     table = settle(spark.range(2500).selectExpr("id AS key", "-id AS value"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup(rows, table, "key", ["id"], "left").withColumn("task", F.spark_partition_id())
-        result = joined.collect()
+        joined = lookup(rows, table, "key", ["id"], "left")
+        result = joined.withColumn("task", F.spark_partition_id()).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sorted(row.id for row in result) == list(range(3000))

@@ -16,7 +16,7 @@ LOW_HALF = np.uint64((1 << 32) - 1)
 
 # Odd multipliers: 2^64 over the golden ratio, and one of the SplitMix64 finaliser's.
 _BASE = 0x9E3779B97F4A7C15
-_SCRAMBLER = 0xBF58476D1CE4E5B9
+SCRAMBLER = 0xBF58476D1CE4E5B9
 
 
 class Words(NamedTuple):
@@ -119,7 +119,7 @@ def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     hashes *= powers[count - 1 :: -1]
     hashes *= np.uint64(pow(_BASE, -count, 1 << 64))
     hashes ^= hashes >> 32
-    hashes *= np.uint64(_SCRAMBLER)
+    hashes *= np.uint64(SCRAMBLER)
     return hashes
 
 

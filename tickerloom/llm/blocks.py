@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.llm.arrays import LOW_HALF, offsets_of, packed, run_starts, slices, unpacked
+from tickerloom.llm.arrays import (
+    LOW_HALF,
+    SCRAMBLER,
+    offsets_of,
+    packed,
+    run_starts,
+    slices,
+    unpacked,
+)
 
 BLOCK_BYTES = 4 << 20
 FAN_IN = 1 << 14
@@ -45,7 +53,9 @@ class _Hop(NamedTuple):
     span: int
 
     def slots_of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(self.buckets)) & ~LOW_HALF | keys & LOW_HALF
+        """Scramble keys first, as those chosen for being small would share the first buckets."""
+        share = keys * np.uint64(SCRAMBLER) >> 32
+        return (share * np.uint64(self.buckets)) & ~LOW_HALF | keys & LOW_HALF
 
     def post(self, slots: np.ndarray, counts: np.ndarray, sender: int, team: int) -> pa.Table:
         """Pack sorted, distinct slots into a row for each address."""

@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import TERM, let, redact, terms
-from tickerloom.llm.tables import (
-    attach,
-    fits_broadcast,
-    keyed_texts,
-    lookup,
-    settle,
-    shuffle_partitions,
-)
+from tickerloom.llm.tables import keyed_texts, lookup, settle, shuffle_partitions
 from tickerloom.runtime.parallel import spread_text
 
 # What each kind of entity looks like. The look-behinds and possessive repeats change no match;
@@ -158,18 +151,17 @@ def _documents_with(rows: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def _revealing(docs: DataFrame, entities: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
-    """Give the pairs of an entity and a term or stem whose disclosure is too high."""
+    """Give the pairs of an entity and a hashed term or stem whose disclosure is too high."""
     pairs = _documents_with(forms.where("NOT masked"), "together", "entity", "form")
     pairs = settle(pairs.where(F.col("together") >= policy.min_documents))
 
     def with_stems(own: Column) -> Column:
-        return F.array_union(own, F.transform(own, lambda term: policy.stem(term)))
+        stems = F.transform(own, lambda term: F.xxhash64(policy.stem(term)))
+        return F.array_union(F.transform(own, lambda term: F.xxhash64(term)), stems)
 
-    own_forms = let(F.array_distinct(terms(F.col("text"))), with_stems)
-    held = spread_text(docs).select(F.explode(own_forms).alias("form"))
-    if fits_broadcast(pairs):
-        held = held.join(F.broadcast(pairs), "form", "left_semi")
-    with_form = settle(held.groupBy("form").agg(F.count("*").alias("with_form")))
+    held = spread_text(docs).select(F.explode(let(terms(F.col("text")), with_stems)).alias("form"))
+    with_form = held.groupBy("form").agg(F.count("*").alias("with_form"))
+    with_form = settle(with_form.join(pairs.select("form").distinct(), "form"))
     with_entity = settle(_documents_with(entities, "with_entity", "entity"))
     counts = lookup(lookup(pairs, with_form, "form", ["entity"]), with_entity, "entity", ["form"])
 
@@ -185,10 +177,11 @@ def _revealing(docs: DataFrame, entities: DataFrame, forms: DataFrame, policy: P
 def _term_spans(
     docs: DataFrame, entities: DataFrame, contexts: DataFrame, policy: Policy
 ) -> DataFrame:
-    forms = contexts.withColumn("form", F.explode(F.array("term", policy.stem(F.col("term")))))
+    own, stem = F.xxhash64("term"), F.xxhash64(policy.stem(F.col("term")))
+    forms = contexts.withColumn("form", F.explode(F.array(own, stem)))
     revealing = settle(_revealing(docs, entities, forms, policy))
     paired = forms.withColumn("pair", F.struct("entity", "form"))
-    reveals, is_stem = F.col("disclosure").isNotNull(), F.col("form") != F.col("term")
+    reveals, is_stem = F.col("disclosure").isNotNull(), F.col("form") == stem
     verdicts = (
         lookup(paired, revealing, "pair", ["doc"], "left")
         .where(reveals | F.col("masked"))
@@ -213,7 +206,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``spans`` (sorted by start and then by the order of
     the kinds) and the sanitised ``text``. A null text counts as empty, a text without an entity
-    stays as it is, and a repeated row counts as a further document. Other columns are ignored.
+    stays as it is, and a long one is searched whole. A repeated row counts as a further document.
+    An empty table gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs)
     around = settle(_neighbourhoods(_holders(texts, policy), policy))
@@ -226,4 +220,4 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     found = settle(spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans")))
     listed = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     clean = redact(F.col("text"), F.col("spans")).alias("text")
-    return attach(texts, found).select("doc_id", listed, clean)
+    return texts.join(found, "doc", "left").select("doc_id", listed, clean)

@@ -15,6 +15,7 @@ from tests.builders import (
     wire_article,
 )
 from tickerloom.operators.matching import anchored_phrases, match_articles
+from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.bar_feeds import normalize_bars, parse_downloads
 from tickerloom.sources.news_replies import accepted_articles, parse_replies, rejected_articles
 
@@ -115,3 +116,16 @@ def test_a_phrase_of_common_words_still_matches(table):
     phrases = anchored_phrases(table("assets", assets))
     matches = match_articles(table("wire_articles", articles), phrases)
     assert tuples(matches, "article_id", "ticker") == [(1, "A"), (1, "B")]
+
+
+def test_matching_reads_each_article_once_and_keeps_its_columns(table):
+    assets = [asset("A", "Acme stock"), asset("B", "stock acme"), asset("C", "acme group")]
+    titles = ["Why stock of Acme fell", "Acme group stock, Acme!", "", None, "No group here"]
+    articles = [wire_article(number, 0, title) for number, title in enumerate(titles)]
+    stored = materialize(table("wire_articles", [*articles, articles[0]]))
+    matches = match_articles(stored, anchored_phrases(table("assets", assets)))
+    assert matches._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert tuples(matches, "article_id", "ticker", "title") == [
+        *((0, ticker, titles[0]) for ticker in "AB"),
+        *((1, ticker, titles[1]) for ticker in "ABC"),
+    ]

@@ -21,24 +21,42 @@ def anchored_phrases(assets: DataFrame) -> DataFrame:
     return materialize(first_per_key(counted, ["ticker"], "uses", "word").drop("uses"))
 
 
+def _search_words(phrases: DataFrame) -> DataFrame:
+    """List the words of all phrases. An anchor has a row for each ``phrase`` that it leads to."""
+    members = phrases.select("phrase", F.col("word").alias("anchor"), F.explode("phrase"))
+    led_to = F.when(F.col("col") == F.col("anchor"), F.col("phrase")).alias("phrase")
+    listed = members.select(F.col("col").alias("word"), led_to).distinct()
+    return listed.withColumn("searched", F.lit(True))
+
+
 def match_articles(articles: DataFrame, phrases: DataFrame, language: str = "en") -> DataFrame:
     """Pair each distinct article in ``language`` with the tickers whose whole phrase it contains.
 
     ``phrases`` comes from ``anchored_phrases``. Words may stand in any order, in the title or the
     description. An article is checked only against the phrases whose anchor it has, so a word
     like "stock", which most phrases and articles share, pairs nothing. A phrase that many
-    tickers share is checked once.
+    tickers share is checked once. Each text is read and split once: the article's own columns
+    travel with its first word.
     """
     once = first_per_key(articles.where(F.col("lang") == language), ["article_id"], "article_id")
     text = F.concat_ws(" ", "title", "description")
     worded = once.withColumn("words", F.array_distinct(words(text)))
 
     # A plain explode would make Spark split each text a second time, to filter out empty ones.
-    article_words = worded.select("article_id", F.explode_outer("words").alias("word"))
-    anchors = phrases.select("word", "phrase").distinct()
-    candidates = join_lookup(article_words, anchors, ["word"], "inner")
-    complete = candidates.join(worded, "article_id").where(
-        F.size(F.array_except("phrase", "words")) == 0
+    article = F.struct("published", "title", "source", "url").alias("article")
+    held = worded.select("article_id", article, F.posexplode_outer("words").alias("place", "word"))
+    held = held.withColumn("article", F.when(F.col("place") == 0, F.col("article")))
+    found = (
+        join_lookup(held, _search_words(phrases), ["word"], "left")
+        .where("searched OR place = 0")
+        .groupBy("article_id")
+        .agg(
+            F.first("article", ignorenulls=True).alias("article"),
+            F.collect_set("word").alias("words"),
+            F.collect_list("phrase").alias("candidates"),
+        )
     )
+    whole = F.filter("candidates", lambda phrase: F.size(F.array_except(phrase, "words")) == 0)
+    complete = found.select("article_id", "article.*", F.explode(whole).alias("phrase"))
     tagged = join_lookup(complete, phrases.select("phrase", "ticker"), ["phrase"], "inner")
     return tagged.select("article_id", "ticker", "published", "title", "source", "url")

@@ -250,3 +250,10 @@ def test_an_audit_shows_what_the_model_uses_and_loses(model, features, fitted_ro
     assert used.fill_value == pytest.approx(fitted_rows.sentiment_score.mean())
     assert used.accuracy_drop == pytest.approx(accuracy - without["accuracy"])
     assert used.accuracy_drop > 0.1
+
+
+def test_models_that_share_a_layout_equal_those_fitted_alone(holdout):
+    variants = [(SMALL, FEATURES), (SMALL, INDICATORS), (BoostingSettings(2, 2), FEATURES)]
+    for shared, variant in zip(DirectionModel.fit_each(holdout.training, variants), variants):
+        alone = DirectionModel.fit(holdout.training, *variant)
+        assert (shared.settings, shared.cut_values()) == (alone.settings, alone.cut_values())

@@ -66,8 +66,7 @@ def compare_settings(
     test_cutoff = split_cutoff(features).first().cutoff_date
     validation = hold_out(features.where(F.col("date") <= F.lit(test_cutoff)))
 
-    def try_depth(depth: int) -> list[tuple[DirectionModel, dict]]:
-        largest = DirectionModel.fit(validation.training, BoostingSettings(max(tree_counts), depth))
+    def try_counts(largest: DirectionModel) -> list[tuple[DirectionModel, dict]]:
         models = [largest.first_trees(count) for count in tree_counts]
         return [(model, evaluate(model, validation.test)) for model in models]
 
@@ -75,7 +74,9 @@ def compare_settings(
         model, results = trial
         return -results["f1"], model.settings.n_estimators, model.settings.max_depth
 
-    by_depth = run_together(store.spark, *(partial(try_depth, depth) for depth in depths))
+    variants = [(BoostingSettings(max(tree_counts), depth), FEATURES) for depth in depths]
+    fitted = DirectionModel.fit_each(validation.training, variants)
+    by_depth = run_together(store.spark, *(partial(try_counts, largest) for largest in fitted))
     trials = [trial for group in by_depth for trial in group]
     best, _ = min(trials, key=rank)
     best_path = registry.new_model_path(store, SETTINGS_EXPERIMENT)
@@ -133,9 +134,11 @@ def sentiment_ablation(features: DataFrame, settings: BoostingSettings) -> DataF
     """Fit and test the same model with and without the sentiment feature, on the same rows."""
     holdout = hold_out(features)
     variants = {"with_sentiment": FEATURES, "without_sentiment": INDICATORS}
+    fits = [(settings, names) for names in variants.values()]
+    models = dict(zip(variants, DirectionModel.fit_each(holdout.training, fits)))
 
     def run_variant(variant: str) -> dict[str, object]:
-        model = DirectionModel.fit(holdout.training, settings, variants[variant])
+        model = models[variant]
         described = {"variant": variant, "feature_count": len(model.features)}
         return {**described, **run_parameters(model, holdout), **evaluate(model, holdout.test)}
 

@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.scores import predicted_class
 from tickerloom.operators.splits import class_balance, fittable
 from tickerloom.runtime import files
+from tickerloom.runtime.parallel import run_together
 from tickerloom.runtime.scratch import shared_folder
 from tickerloom.schemas import BAR_KEY, FEATURES
 
@@ -75,6 +77,24 @@ def _task_count(training: TrainingSet) -> int:
     return max(worthwhile, math.ceil(training.row_count / _MAX_ROWS_PER_TASK))
 
 
+def _assembler(features: Sequence[str], column: str = "_vector") -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=column)
+
+
+def _examples(training: TrainingSet, feature_lists: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Lay the rows out and checkpoint them once, and give each feature list its view of them."""
+    shared_folder(training.rows.sparkSession)
+    vectors = {tuple(features): f"_vector{n}" for n, features in enumerate(feature_lists)}
+    rows = training.rows.repartition(_task_count(training), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    for features, column in vectors.items():
+        rows = _assembler(features, column).transform(rows)
+    rows = rows.select(*vectors.values(), "target", "weight").checkpoint()
+    return [
+        rows.select(F.col(vectors[tuple(features)]).alias("_vector"), "target", "weight")
+        for features in feature_lists
+    ]
+
+
 class DirectionModel:
     """Gives the probability that a ticker's next bar closes higher."""
 
@@ -95,11 +115,21 @@ class DirectionModel:
         the cluster. They are checkpointed into the shared folder, as is the progress every few
         trees. A lost executor then costs little, and each of the many jobs has a short lineage.
         """
-        shared_folder(training.rows.sparkSession)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
-        dealt = training.rows.repartition(_task_count(training), *BAR_KEY)
-        laid_out = assembler.transform(dealt.sortWithinPartitions(*BAR_KEY))
-        examples = laid_out.select("_vector", "target", "weight").checkpoint()
+        return cls._boost(*_examples(training, [features]), settings, features)
+
+    @classmethod
+    def fit_each(
+        cls, training: TrainingSet, variants: Sequence[tuple[BoostingSettings, Sequence[str]]]
+    ) -> list["DirectionModel"]:
+        """Do ``fit`` for each pair of settings and features, side by side on one layout."""
+        examples = _examples(training, [features for _, features in variants])
+        fits = (partial(cls._boost, rows, *variant) for rows, variant in zip(examples, variants))
+        return run_together(training.rows.sparkSession, *fits)
+
+    @classmethod
+    def _boost(
+        cls, examples: DataFrame, settings: BoostingSettings, features: Sequence[str]
+    ) -> "DirectionModel":
         learner = GBTClassifier(
             featuresCol="_vector",
             labelCol="target",
@@ -110,7 +140,7 @@ class DirectionModel:
             seed=settings.seed,
             maxBins=settings.max_bins,
         )
-        return cls(assembler, learner.fit(examples))
+        return cls(_assembler(features), learner.fit(examples))
 
     @classmethod
     def load(

@@ -50,6 +50,12 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def flooded_rows() -> list[tuple]:
+    """One row repeated to several blocks' worth of bytes, a near copy of it, and other texts."""
+    text = prose(0, 60).replace(" ", " " * 200)
+    return [(4, text)] * 600 + [(3, f"{text} more"), (5, prose(5, 60)), (6, None)]
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns whose names the operators also use."""
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})

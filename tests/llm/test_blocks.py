@@ -29,6 +29,15 @@ def test_every_block_learns_the_corpus_counts_of_its_keys(documents, monkeypatch
     assert set(map(tuple, found.collect())) == set(expected.items())
 
 
+def test_a_much_repeated_row_floods_no_block_and_loses_no_copy(documents):
+    rows = [(n, prose(n, 40)) for n in range(300)] + [(5, prose(5, 40))]
+    rows += [(7, prose(7, 40))] * 150 + [(None, None)] * 301
+    dealt = blocks.Blocks.deal(keyed_texts(documents(rows)), block_bytes=3000).rows.collect()
+    assert Counter((row.doc_id, row.text or None) for row in dealt) == Counter(rows)
+    for doc_id, most in ((7, 10), (None, 100)):
+        assert max(Counter(row.block for row in dealt if row.doc_id == doc_id).values()) <= most
+
+
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, no_broadcasts):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")))
     table = settle(spark.range(2500).selectExpr("id AS key", "-id AS value"))

@@ -29,6 +29,7 @@ from tickerloom.llm.arrays import (
     slices,
     unpacked,
 )
+from tickerloom.llm.tables import attach, settle, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 FAN_IN = 1 << 14
@@ -147,6 +148,23 @@ def _answers(mail: DataFrame, hop: _Hop) -> DataFrame:
     return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _MAIL)
 
 
+def _numbered_copies(texts: DataFrame, floods: DataFrame) -> DataFrame:
+    """Replace the rows of each ``doc`` in ``floods`` by its ``copies``, told apart by ``copy``.
+
+    Equal rows have no order that a retried task would find again. So one of them is kept and
+    multiplied anew, in about sqrt(n) lots that different tasks unfold.
+    """
+    copies, lot = F.col("copies"), F.col("lot")
+    lots = F.ceil(F.sqrt(copies))
+    numbered = (
+        settle(attach(texts, floods, "inner").dropDuplicates(["doc"]))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .repartition(shuffle_partitions(texts), "doc", "lot")
+        .select(*texts.columns, F.explode(F.sequence(lot, copies - 1, lots)).alias("copy"))
+    )
+    return attach(texts, floods, "left_anti").withColumn("copy", F.lit(0)).unionByName(numbered)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Texts with a ``block`` number. All passes of one query share a single shuffle of them."""
@@ -155,20 +173,36 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal keyed texts by hash into blocks of about equal size and of like-sized texts."""
+    def deal(
+        cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, twice_is_enough: bool = False
+    ) -> "Blocks":
+        """Deal keyed texts by hash into blocks of about equal size and of like-sized texts.
+
+        A row that is repeated so often that it would flood its block is spread over all of them,
+        or dealt just twice where the only question is whether text repeats.
+        """
         size = F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES
-        magnitude = F.floor(F.log(4.0, size))
-        totals = dict(sorted(texts.groupBy(magnitude).agg(F.sum(size)).collect())) or {0: 1}
+        groups = texts.groupBy("doc", size.alias("size")).agg(F.count("*").alias("copies"))
+        floods = (F.col("copies") - 1) * F.col("size") > block_bytes
+        census = groups.groupBy(F.floor(F.log(4.0, "size")).alias("magnitude")).agg(
+            F.sum(F.col("copies") * F.col("size")).alias("bytes"), F.bool_or(floods).alias("floods")
+        )
+        magnitudes = sorted(census.collect())
+        totals = {row.magnitude: row.bytes for row in magnitudes} or {0: 1}
         cores = texts.sparkSession.sparkContext.defaultParallelism
         target = min(block_bytes, sum(totals.values()) / cores)
 
-        block, count = F.lit(0), 0
+        numbered = texts.withColumn("copy", F.lit(0))
+        if any(row.floods for row in magnitudes):
+            copies = F.lit(2).alias("copies") if twice_is_enough else "copies"
+            numbered = _numbered_copies(texts, settle(groups.where(floods).select("doc", copies)))
+
+        block, count, magnitude = F.lit(0), 0, F.floor(F.log(4.0, size))
         for value, total in totals.items():
             share = math.ceil(total / target)
-            place = count + F.pmod(F.xxhash64("doc"), share)
+            place = count + (F.pmod(F.xxhash64("doc"), share) + F.col("copy")) % share
             block, count = F.when(magnitude == value, place).otherwise(block), count + share
-        return cls(texts.withColumn("block", block), count)
+        return cls(numbered.withColumn("block", block).drop("copy"), count)
 
     @property
     def _hop(self) -> _Hop:

@@ -164,7 +164,8 @@ def with_repeated_spans(
     """
     if window < 1:
         raise ValueError("A window must be at least one unit long.")
-    blocks, cutter = Blocks.deal(texts), _Cutter(units_of, window, CROWDED_ANCHOR)
+    blocks = Blocks.deal(texts, twice_is_enough=True)
+    cutter = _Cutter(units_of, window, CROWDED_ANCHOR)
     anchors = blocks.count_keys(cutter.anchors)
     windows = blocks.count_keys(cutter.crowded_windows, anchors)
     occurrences = settle(blocks.map(cutter.occurrences, _OCCURRENCES, anchors, windows))

@@ -66,13 +66,35 @@ def test_revealing_terms_are_generalised_or_removed(documents, no_broadcasts):
     result = sanitise(documents(rows), Policy(names=["bo example"]))
     texts = {row.doc_id: row.text for row in result.collect()}
     assert texts == dict(rows) | {
-        0: f"🙂 The  harp* is [EMAIL] today. {far} zither",
-        1: f"Write to the  harp* at [EMAIL] once. {far} zither",
+        0: f"🙂 The  harp* is [EMAIL] today. {far} ",
+        1: f"Write to the  harp* at [EMAIL] once. {far} ",
         2: "Ask the lonely [NAME] about [IP]",
         3: "",
     }
 
 
+def test_a_revealing_term_goes_wherever_it_stands_in_a_holder(documents):
+    far = prose(1, 2000, vocabulary=5)
+    rows = [
+        (0, f"Quixotic {far} quixotic ann@example.org {far} QUIXOTIC quixotic@example.com"),
+        (1, f"quixotic ann@example.org {far} Ann"),
+        *[(2, f"harpist {far} oboe+1 555 010 0199 {far} harpist")] * 2,
+        *((n, f"harp {prose(1, 60, vocabulary=5)}") for n in range(3, 60)),
+    ]
+    texts = {row.doc_id: row.text for row in sanitise(documents(rows)).collect()}
+    assert texts == dict(rows) | {
+        0: f" {far}  [EMAIL] {far}  [EMAIL]",
+        1: f" [EMAIL] {far} Ann",
+        2: f"harp* {far} [PHONE] {far} harp*",
+    }
+
+
+def test_every_name_of_a_copied_address_book_goes(documents):
+    book = ",".join(f"name{n} u{n}@example.org" for n in range(5000))
+    texts = [row.text for row in sanitise(documents([(0, book), (1, book), (2, "x")])).collect()]
+    assert Counter(texts) == {",".join([" [EMAIL]"] * 5000): 2, "x": 1}
+
+
 def test_very_long_runs_and_lists_are_handled(documents):
     many = " ".join(f"u{n}@example.org" for n in range(5000))
     rows = [(0, "7" * 200_000), (1, "a" * 200_000 + " @"), (2, "a@b" + ".c" * 50_000), (3, many)]

@@ -1,7 +1,7 @@
 """Find personal data, and the terms that would give it away (Sanchez and Batet, 2016).
 
 Addresses, card and phone numbers, and any names that the caller lists are the protected entities.
-Masking one is no use if a word beside it stands beside the same entity elsewhere and hardly
+Masking one is no use if a word of its text stands with the same entity elsewhere and hardly
 anywhere else. A term's disclosure is its pointwise mutual information with the entity, as a share
 of the entity's information content, both estimated from document counts over the whole corpus.
 """
@@ -31,13 +31,15 @@ ENTITY_PATTERNS = {
 }
 
 _SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, replacement: string>>"
+# Keeps rounding from ruling out a term that lies right at the threshold.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect beyond the patterns, and when a term reveals too much.
 
-    A term and an entity co-occur if at most ``context`` code points lie between them. They must
+    A term and an entity co-occur if one text holds both, however far apart they are. They must
     do so in ``min_documents`` documents, since a link takes a second document to follow. A term
     whose disclosure exceeds ``max_disclosure`` is generalised to its first ``stem_length``
     characters, or removed if that stem exceeds it too.
@@ -45,7 +47,6 @@ class Policy:
 
     names: Sequence[str] = ()
     max_disclosure: float = 0.9
-    context: int = 100
     min_documents: int = 2
     stem_length: int = 4
 
@@ -116,83 +117,118 @@ def _locate(holders: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     return valid.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _neighbourhoods(holders: DataFrame, policy: Policy) -> DataFrame:
-    """Give a row for each entity, and one for each pair of an entity and a term around it.
-
-    ``entity`` is a hash of the value however it is written. Texts are divided into zones, and an
-    entity is announced in those that it reaches, so the work on a long text stays linear.
-    """
-    kind, value, reach = F.col("kind"), F.col("value"), policy.context
-    is_term = kind == "term"
+def _entities(holders: DataFrame, policy: Policy) -> DataFrame:
+    """Give a row for each match. ``entity`` is a hash of the value however it is written."""
+    kind, value = F.col("kind"), F.col("value")
     plain = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-    entity = F.when(~is_term, F.struct(F.xxhash64(kind, plain).alias("id"), "start", "end"))
+    found = _locate(holders, policy.patterns())
+    return found.withColumn("entity", F.xxhash64(kind, plain)).drop("value")
+
+
+def _words(holders: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
+    """Give every term of the ``wanted`` documents, with its ``own`` hash and its ``stem``'s."""
+    texts = holders.join(wanted.select("doc").distinct(), "doc", "left_semi").repartition("doc")
+    found = _locate(texts, {"term": TERM}).withColumn("term", F.lower("value"))
+    own, stem = F.xxhash64("term"), F.xxhash64(policy.stem(F.col("term")))
+    return found.withColumns({"own": own, "stem": stem}).drop("rank", "kind", "value")
+
 
-    home, margin = F.floor(F.col("start") / reach), (~is_term).cast("int")
-    zones = F.sequence(home - margin, F.floor(F.col("end") / reach) + margin)
-    in_zone = F.collect_list(entity).over(Window.partitionBy("doc", "zone"))
-    partners = F.when(is_term, in_zone).when(F.col("zone") == home, F.array(entity))
-    gap = F.greatest(F.col("near.start") - F.col("end"), F.col("start") - F.col("near.end"))
+def _recurring(entities: DataFrame, policy: Policy) -> DataFrame:
+    """Give a row per document and entity, for the entities that stand in enough documents.
+
+    Entities of exactly the same documents go as one, as the same terms reveal them. So a copied
+    address book does not pair each of its addresses with each of its words.
+    """
+    held = entities.select("entity", "doc", "copies").distinct()
+    counted = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("doc")).alias("held_by")
+    )
+    counted = settle(counted.where(F.col("with_entity") >= policy.min_documents))
     return (
-        _locate(holders, policy.patterns() | {"term": TERM})
-        .withColumn("zone", F.explode(zones))
-        .withColumn("partners", partners)
-        .withColumn("near", F.explode("partners"))
-        .where(gap <= reach)
-        .withColumns(
-            {"entity": F.col("near.id"), "masked": gap < 0, "term": F.when(is_term, F.lower(value))}
-        )
-        .drop("value", "zone", "partners", "near")
+        lookup(entities, counted, "entity", ["doc"])
+        .groupBy("doc", F.col("held_by").alias("entity"), "with_entity")
+        .agg(F.min("end").alias("entity_first_end"), F.max("start").alias("entity_last_start"))
     )
 
 
-def _documents_with(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-    held = rows.select(*keys, "doc", "copies").distinct()
-    return held.groupBy(*keys).agg(F.sum("copies").alias(name))
+def _candidates(
+    docs: DataFrame, holders: DataFrame, recurring: DataFrame, total: int, policy: Policy
+) -> DataFrame:
+    """Give a row per document and ``pair`` of an entity and a hashed term or stem in its text.
 
+    A form that shares n documents with an entity discloses ln(total / with_form) / ln(total / n)
+    at most. Only the pairs that this bound or ``min_documents`` rules out are left out.
+    """
 
-def _revealing(docs: DataFrame, entities: DataFrame, forms: DataFrame, policy: Policy) -> DataFrame:
-    """Give the pairs of an entity and a hashed term or stem whose disclosure is too high."""
-    pairs = _documents_with(forms.where("NOT masked"), "together", "entity", "form")
-    pairs = settle(pairs.where(F.col("together") >= policy.min_documents))
+    def may_reveal(most_shared: Column) -> Column:
+        needed = policy.max_disclosure * F.log(total / most_shared) - _SLACK
+        return F.log(total / F.col("with_form")) >= needed
 
     def with_stems(own: Column) -> Column:
         stems = F.transform(own, lambda term: F.xxhash64(policy.stem(term)))
         return F.array_union(F.transform(own, lambda term: F.xxhash64(term)), stems)
 
+    forms = settle(
+        _words(holders, recurring, policy)
+        .withColumn("form", F.explode(F.array("own", "stem")))
+        .groupBy("doc", "copies", "form")
+        .agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    )
+    shared = forms.groupBy("form").agg(F.sum("copies").alias("in_holders"))
+    shared = shared.where(F.col("in_holders") >= policy.min_documents)
     held = spread_text(docs).select(F.explode(let(terms(F.col("text")), with_stems)).alias("form"))
     with_form = held.groupBy("form").agg(F.count("*").alias("with_form"))
-    with_form = settle(with_form.join(pairs.select("form").distinct(), "form"))
-    with_entity = settle(_documents_with(entities, "with_entity", "entity"))
-    counts = lookup(lookup(pairs, with_form, "form", ["entity"]), with_entity, "entity", ["form"])
+    with_form = settle(with_form.join(shared, "form").where(may_reveal(F.col("in_holders"))))
 
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_form"))
-    disclosure = F.try_divide(mutual_information, information)
+    # A term that is only a part of the entity's own match does not stand with it.
+    apart = F.expr("first_end <= entity_last_start OR entity_first_end <= last_start")
     pair = F.struct("entity", "form").alias("pair")
-    return counts.select(pair, disclosure.alias("disclosure")).where(
-        F.col("disclosure") > policy.max_disclosure
+    return (
+        lookup(forms, with_form, "form", ["doc"])
+        .join(recurring, "doc")
+        .where(may_reveal(F.least("in_holders", "with_entity")))
+        .select("doc", "copies", pair, "with_entity", "with_form", apart.alias("apart"))
     )
 
 
+def _revealing(candidates: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Give each document's hashed terms and stems that disclose too much of an entity in it."""
+    pairs = candidates.where("apart").groupBy("pair", "with_entity", "with_form")
+    counts = pairs.agg(F.sum("copies").alias("together"))
+    counts = counts.where(F.col("together") >= policy.min_documents)
+
+    information = F.log(total / F.col("with_entity"))
+    mutual_information = information + F.log(F.col("together") / F.col("with_form"))
+    disclosure = F.try_divide(mutual_information, information)
+    too_high = settle(counts.where(disclosure > policy.max_disclosure).select("pair"))
+    return lookup(candidates, too_high, "pair", ["doc"]).select("doc", "pair.form").distinct()
+
+
+def _unmasked(words: DataFrame, entities: DataFrame) -> DataFrame:
+    """Keep the words that overlap no entity: all that start before a word ends lie before it."""
+    both = words.unionByName(entities.select("doc", "start", "end"), allowMissingColumns=True)
+    is_entity = F.col("term").isNull()
+    place = F.when(is_entity, F.col("start")).otherwise(F.col("end"))
+    so_far = Window.partitionBy("doc").orderBy(place, is_entity)
+    masked_to = F.max(F.when(is_entity, F.col("end")).otherwise(0)).over(so_far)
+    both = both.withColumn("masked_to", masked_to)
+    return both.where(~is_entity & (F.col("masked_to") <= F.col("start"))).drop("masked_to")
+
+
 def _term_spans(
-    docs: DataFrame, entities: DataFrame, contexts: DataFrame, policy: Policy
+    docs: DataFrame, holders: DataFrame, entities: DataFrame, policy: Policy
 ) -> DataFrame:
-    own, stem = F.xxhash64("term"), F.xxhash64(policy.stem(F.col("term")))
-    forms = contexts.withColumn("form", F.explode(F.array(own, stem)))
-    revealing = settle(_revealing(docs, entities, forms, policy))
-    paired = forms.withColumn("pair", F.struct("entity", "form"))
-    reveals, is_stem = F.col("disclosure").isNotNull(), F.col("form") == stem
-    verdicts = (
-        lookup(paired, revealing, "pair", ["doc"], "left")
-        .where(reveals | F.col("masked"))
-        .groupBy("doc", "start", "end", "term")
-        .agg(
-            (F.bool_or(reveals & ~is_stem) & ~F.bool_or("masked")).alias("risky"),
-            F.bool_or(reveals & is_stem).alias("stem_risky"),
-        )
+    total, recurring = docs.count(), settle(_recurring(entities, policy))
+    candidates = settle(_candidates(docs, holders, recurring, total, policy))
+    revealing = settle(_revealing(candidates, total, policy))
+    stems = revealing.select("doc", F.col("form").alias("stem"), F.lit(True).alias("stem_risky"))
+    risky = (
+        _words(holders, revealing, policy)
+        .join(revealing.withColumnRenamed("form", "own"), ["doc", "own"])
+        .join(stems, ["doc", "stem"], "left")
     )
-    general = ~F.col("stem_risky") & (F.length("term") > policy.stem_length)
-    return verdicts.where("risky").withColumns(
+    general = F.col("stem_risky").isNull() & (F.length("term") > policy.stem_length)
+    return _unmasked(risky, entities).withColumns(
         {
             "rank": F.lit(len(policy.patterns())),
             "kind": F.when(general, "generalised").otherwise("removed"),
@@ -202,7 +238,7 @@ def _term_spans(
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Mask the protected entities, and generalise or remove the nearby terms that reveal them.
+    """Mask the protected entities, and generalise or remove the terms that reveal them.
 
     Returns one row per input row: ``doc_id``, ``spans`` (sorted by start and then by the order of
     the kinds) and the sanitised ``text``. A null text counts as empty, a text without an entity
@@ -210,12 +246,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     An empty table gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs)
-    around = settle(_neighbourhoods(_holders(texts, policy), policy))
-    entities, contexts = around.where("term IS NULL"), around.where("term IS NOT NULL")
+    holders = settle(_holders(texts, policy))
+    entities = settle(_entities(holders, policy))
 
     masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
-    risky = _term_spans(docs, entities, contexts, policy)
+    risky = _term_spans(docs, holders, entities, policy)
     spans = masks.select("doc", span).union(risky.select("doc", span))
     found = settle(spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans")))
     listed = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")

@@ -84,6 +84,12 @@ def test_masking_spares_prose_and_placeholders(documents):
     assert [row.text for row in sorted(result.collect())] == list(masked.values())
 
 
+def test_an_arrow_assignment_is_masked_without_other_syntax(documents):
+    # The password is made up for the test.
+    (row,) = mask_secrets(documents([(0, 'db_password <- "fake-pw-1"')])).collect()
+    assert row.text == 'db_password <- "[SECRET]"'
+
+
 def test_report_of_the_supplied_documents(spark, medium_data):
     texts = dict(stored_rows(medium_data))
     report = queries.secret_spans(spark, medium_data).collect()

@@ -47,7 +47,7 @@ def _read(text: str) -> dict:
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= shortest
     ]
-    has_syntax = assigns or "</" in text or "#define" in text
+    has_syntax = assigns or "<-" in text or "</" in text or "#define" in text
     return {"shaped": shaped, "literals": list(sensitive_literals(text)) if has_syntax else []}
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.scores import predicted_class
+from tickerloom.models import binned_boosting, mllib_trees
 from tickerloom.operators.splits import class_balance, fittable
 from tickerloom.runtime import files
 from tickerloom.runtime.parallel import run_together
@@ -26,6 +27,8 @@ from tickerloom.schemas import BAR_KEY, FEATURES
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 _USUAL_TASKS = 32
+# On fewer rows, starting a Python task costs more than packing the rows saves.
+_MIN_PACKED_ROWS = 400_000
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -77,18 +80,27 @@ def _task_count(training: TrainingSet) -> int:
     return max(worthwhile, math.ceil(training.row_count / _MAX_ROWS_PER_TASK))
 
 
+def _is_packed(training: TrainingSet) -> bool:
+    return training.row_count >= _MIN_PACKED_ROWS
+
+
 def _assembler(features: Sequence[str], column: str = "_vector") -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=column)
 
 
 def _examples(training: TrainingSet, feature_lists: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """Lay the rows out and checkpoint them once, and give each feature list its view of them."""
+    """Lay the rows out, and give each feature list its view of them.
+
+    The layout is checkpointed, unless it serves only to choose the cut values for packed rows.
+    """
     shared_folder(training.rows.sparkSession)
     vectors = {tuple(features): f"_vector{n}" for n, features in enumerate(feature_lists)}
     rows = training.rows.repartition(_task_count(training), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     for features, column in vectors.items():
         rows = _assembler(features, column).transform(rows)
-    rows = rows.select(*vectors.values(), "target", "weight").checkpoint()
+    rows = rows.select(*vectors.values(), "target", "weight")
+    if not _is_packed(training):
+        rows = rows.checkpoint()
     return [
         rows.select(F.col(vectors[tuple(features)]).alias("_vector"), "target", "weight")
         for features in feature_lists
@@ -114,8 +126,11 @@ class DirectionModel:
         Rows are laid out by their keys first, so the model depends neither on their order nor on
         the cluster. They are checkpointed into the shared folder, as is the progress every few
         trees. A lost executor then costs little, and each of the many jobs has a short lineage.
+
+        A large set is boosted as packed bins. That gives the same trees sooner, except where two
+        splits are equally good and rounding decides between them.
         """
-        return cls._boost(*_examples(training, [features]), settings, features)
+        return cls._boost(training, *_examples(training, [features]), settings, features)
 
     @classmethod
     def fit_each(
@@ -123,12 +138,17 @@ class DirectionModel:
     ) -> list["DirectionModel"]:
         """Do ``fit`` for each pair of settings and features, side by side on one layout."""
         examples = _examples(training, [features for _, features in variants])
-        fits = (partial(cls._boost, rows, *variant) for rows, variant in zip(examples, variants))
+        boost = partial(cls._boost, training)
+        fits = (partial(boost, rows, *variant) for rows, variant in zip(examples, variants))
         return run_together(training.rows.sparkSession, *fits)
 
     @classmethod
     def _boost(
-        cls, examples: DataFrame, settings: BoostingSettings, features: Sequence[str]
+        cls,
+        training: TrainingSet,
+        examples: DataFrame,
+        settings: BoostingSettings,
+        features: Sequence[str],
     ) -> "DirectionModel":
         learner = GBTClassifier(
             featuresCol="_vector",
@@ -140,7 +160,20 @@ class DirectionModel:
             seed=settings.seed,
             maxBins=settings.max_bins,
         )
-        return cls(_assembler(features), learner.fit(examples))
+        if not (_is_packed(training) and settings.max_depth):
+            return cls(_assembler(features), learner.fit(examples))
+
+        cuts = mllib_trees.candidate_cuts(learner, examples)
+        trees = binned_boosting.boost(
+            training.rows.select(*(F.col(name).cast("double") for name in features), "target"),
+            training.row_count,
+            training.positive_weight,
+            cuts,
+            mllib_trees.tree_weights(learner),
+            settings.max_depth,
+        )
+        model = mllib_trees.as_model(examples.sparkSession, learner, trees, cuts)
+        return cls(_assembler(features), model)
 
     @classmethod
     def load(

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bar, day
+from tests.builders import bar, day, tuples
 from tickerloom.operators.keys import join_lookup
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
 from tickerloom.plans.context import Inputs
-from tickerloom.runtime import files, scratch
+from tickerloom.runtime import files, parallel, scratch
 from tickerloom.runtime.parallel import spread_text
 
 
@@ -123,3 +123,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_feature_windows_get_more_tasks_as_the_input_outgrows_them(spark, small_data, monkeypatch):
+    inputs, cores = Inputs(spark, small_data), spark.sparkContext.defaultParallelism
+    expected = tuples(inputs.features(), "*")
+    stored = sum(parallel._source_bytes(inputs.table(name)) for name in ("prices", "news"))
+    for tasks in (2 * cores, 4 * cores):
+        monkeypatch.setattr(parallel, "_STORED_BYTES_PER_TASK", stored // tasks + 1)
+        plan = physical_plan(inputs.features())
+        assert re.search(rf"hashpartitioning\(ticker#\d+, {tasks}\)", plan)
+        assert plan.count("Exchange") == 2
+    assert tuples(inputs.features(), "*") == expected

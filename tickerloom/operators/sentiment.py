@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import percent, ratio_or_zero
 from tickerloom.functions.scores import SENTIMENT_CLASSES
 from tickerloom.functions.series import history
+from tickerloom.runtime.parallel import spread_by_key
 from tickerloom.schemas import BAR_KEY
 
 # Adds ``label``, ``score`` and the signed ``sentiment`` to rows that have a ``title``.
@@ -74,7 +75,7 @@ def attach_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
     )
     same_day = history().rangeBetween(Window.currentRow, Window.currentRow)
     values = {name: F.coalesce(F.max(name).over(same_day), F.lit(0)) for name in added}
-    return timeline.withColumns(values).where("_is_bar").drop("_is_bar")
+    return spread_by_key(timeline, "ticker").withColumns(values).where("_is_bar").drop("_is_bar")
 
 
 def next_session_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The supplied three-input network: its scores, and moving a store over to it."""
 
 import json
+import os
 from pathlib import Path
 
 import numpy as np
@@ -141,3 +142,13 @@ def test_a_switched_store_keeps_using_the_model(spark, model_dir, signed_score,
     assert tuples(refreshed, "sentiment_score")[-1] == (score,)
     boards = (serving.ticker_dashboard(spark, data, *source) for source in ((), (store.location,)))
     assert len({board.first() for board in boards}) == 2
+
+
+def test_a_task_tokenizes_on_its_own_core_unless_told_otherwise(spark, model_dir, monkeypatch):
+    load = onnx_classifier(spark, str(model_dir))
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    threaded = load()(["profit soars", "fraud"])
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "true"
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    assert load()(["profit soars", "fraud"]) == threaded
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"

@@ -15,7 +15,8 @@ from tests.awkward_data import awkward_tables
 from tests.builders import LEXICON, asset, bars, data_folder, day, headline, random_walk, tuples
 from tests.failures import stopping_before_commit
 from tickerloom.jobs.features import scorer_in_use
-from tickerloom.models.pretrained import onnx_classifier
+from tickerloom.jobs.news import score_new_titles
+from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.plans import features, sentiment, serving
 from tickerloom.storage.store import Store
 
@@ -152,3 +153,15 @@ def test_a_task_tokenizes_on_its_own_core_unless_told_otherwise(spark, model_dir
     monkeypatch.delenv("TOKENIZERS_PARALLELISM")
     assert load()(["profit soars", "fraud"]) == threaded
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
+def test_storing_scores_runs_the_model_once_per_title(spark, store, table):
+    classified = spark.sparkContext.accumulator(0)
+
+    def classify(texts: list[str]) -> list[tuple[str, float]]:
+        classified.add(len(texts))
+        return [("positive", 0.5)] * len(texts)
+
+    news = table("news", [headline("A", n, f"title {n % 5}") for n in range(10)])
+    stored = score_new_titles(store, news, PretrainedScorer(lambda: classify), "model")
+    assert (stored.count(), classified.value) == (5, 5)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bar, day, tuples
-from tickerloom.operators.keys import join_lookup
+from tickerloom.operators import keys
+from tickerloom.operators.keys import join_lookup, narrow_to_keys
+from tickerloom.operators.sentiment import add_daily_totals
 from tickerloom.plans import drift, features, indicators, news, prices, sentiment, serving
 from tickerloom.plans.context import Inputs
 from tickerloom.runtime import files, parallel, scratch
@@ -128,10 +130,30 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_feature_windows_get_more_tasks_as_the_input_outgrows_them(spark, small_data, monkeypatch):
     inputs, cores = Inputs(spark, small_data), spark.sparkContext.defaultParallelism
     expected = tuples(inputs.features(), "*")
-    stored = sum(parallel._source_bytes(inputs.table(name)) for name in ("prices", "news"))
+    stored = sum(parallel.source_bytes(inputs.table(name)) for name in ("prices", "news"))
     for tasks in (2 * cores, 4 * cores):
         monkeypatch.setattr(parallel, "_STORED_BYTES_PER_TASK", stored // tasks + 1)
         plan = physical_plan(inputs.features())
         assert re.search(rf"hashpartitioning\(ticker#\d+, {tasks}\)", plan)
         assert plan.count("Exchange") == 2
     assert tuples(inputs.features(), "*") == expected
+
+
+def test_a_million_keys_are_not_held_by_every_task(spark):
+    stored, wanted = spark.range(10**8), spark.range(10**6)
+    assert "Broadcast" in physical_plan(narrow_to_keys(stored, wanted.limit(1000), ["id"], 1000))
+    assert "Broadcast" not in physical_plan(narrow_to_keys(stored, wanted, ["id"], 10**6))
+
+
+def test_many_stored_totals_are_not_broadcast_however_small_their_files(spark, store, monkeypatch):
+    daily = store.daily_sentiment
+    for count in (1, 2):
+        totals = dict.fromkeys(("headlines", "sentiment_sum", "sentiment_score"), F.lit(count))
+        rows = spark.range(100).select(F.col("id").cast("string").alias("ticker"))
+        arrived = daily.upsert(rows.withColumns({"date": F.lit(day(0)), **totals}))
+    assert "Broadcast" in physical_plan(daily.read())
+
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 99)
+    added = add_daily_totals(daily.read(), arrived)
+    assert "Broadcast" not in physical_plan(added)
+    assert tuples(added, "headlines") == [(4,)] * 100

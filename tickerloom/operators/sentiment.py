@@ -55,7 +55,8 @@ def add_daily_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
     counted = earlier.select(
         *BAR_KEY, F.col("headlines").alias("_headlines"), F.col("sentiment_sum").alias("_sum")
     )
-    totals = later.join(counted, list(BAR_KEY), "left").select(
+    # Stored totals compress so well that Spark would broadcast millions of them.
+    totals = later.join(counted.hint("merge"), list(BAR_KEY), "left").select(
         *BAR_KEY,
         (F.col("headlines") + F.zeroifnull("_headlines")).alias("headlines"),
         (F.col("sentiment_sum") + F.zeroifnull("_sum")).alias("sentiment_sum"),

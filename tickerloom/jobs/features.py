@@ -11,6 +11,7 @@ from tickerloom.operators.keys import classify_changes, join_lookup, new_rows
 from tickerloom.operators.labels import with_next_move
 from tickerloom.operators.resuming import restarts, resume_points, with_resumed_indicators
 from tickerloom.operators.sentiment import NamedScorer, Scorer, attach_sentiment, daily_sentiment
+from tickerloom.runtime.parallel import spread_by_key
 from tickerloom.runtime.scratch import materialize, scratch_scope
 from tickerloom.schemas import BAR_KEY, FEATURES, INDICATOR_STATE, INDICATORS
 from tickerloom.storage.store import Store
@@ -71,7 +72,8 @@ def update_features(store: Store, scorer: NamedScorer, label: str = "") -> DataF
         news = store.news.changed_since(points.note().get("news"))
         if bars is None or news is None or scorer_in_use(store) != scorer.name:
             written = refresh_features(store, build_features(store, scorer), label, scorer.name)
-            points.replace(resume_points(with_indicators(store.prices.read())), note=versions)
+            histories = spread_by_key(store.prices.read(), "ticker")
+            points.replace(resume_points(with_indicators(histories)), note=versions)
             return written
 
         with scratch_scope(store.spark):
@@ -105,7 +107,7 @@ def _recompute(store: Store, starts: DataFrame) -> DataFrame:
     bars = bars.withColumn("state", F.when(F.col("date") == F.col("read_from"), F.col("state")))
     # The bar before the first new one is affected too: its label looks ahead.
     affected = F.coalesce(F.col("next_date") >= F.col("first_new"), F.lit(True)).alias("affected")
-    computed = with_resumed_indicators(with_next_move(bars))
+    computed = with_resumed_indicators(with_next_move(spread_by_key(bars, "ticker")))
     return computed.select(*_FROM_PRICES, *INDICATOR_STATE, affected)
 
 

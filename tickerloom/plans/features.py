@@ -30,6 +30,7 @@ from tickerloom.plans.context import (
     store_scorer,
     supplied_model,
 )
+from tickerloom.runtime.parallel import spread_by_key
 from tickerloom.runtime.scratch import materialize, scratch_folder
 from tickerloom.schemas import BAR_KEY, FEATURES
 from tickerloom.storage.dataset import read_table
@@ -46,7 +47,7 @@ def _store_one_load_behind(inputs: Inputs, moment: datetime) -> Store:
     store = Store(inputs.spark, scratch_folder(inputs.spark, "store"))
     histories = {store.tables[name]: inputs.table(name) for name in ("prices", "news")}
     for table, rows in histories.items():
-        table.create(loaded_before(rows, moment))
+        table.create(spread_by_key(loaded_before(rows, moment), *table.spec.key))
     scorer = store_scorer(store, inputs.data_dir, inputs.sentiment_model)
     feature_jobs.update_features(store, scorer)
     for table, rows in histories.items():

@@ -83,3 +83,38 @@ def test_a_node_of_one_class_is_not_split(rows, start_packing):
     separable = rows.withColumn("target", (F.col("sentiment_score") > 0).cast("int"))
     cuts = DirectionModel.fit(training_set(separable), BoostingSettings(2, 3)).cut_values()
     assert {name: used for name, used in cuts.items() if used} == {"sentiment_score": [0.5, 0.5]}
+
+
+def test_the_rows_of_the_root_are_counted_once_for_all_trees(
+    spark, rows, start_packing, monkeypatch
+):
+    start_packing()
+    counted, count_root = spark.sparkContext.accumulator(0), binned_boosting._count_root
+
+    def counting(shape, blocks):
+        for counts in count_root(shape, blocks):
+            counted.add(int(counts[:, 0].sum()))
+            yield counts
+
+    monkeypatch.setattr(binned_boosting, "_count_root", counting)
+    training = training_set(rows)
+    assert DirectionModel.fit(training, SMALL).settings == SMALL
+    assert counted.value == training.row_count
+
+
+def test_a_tasks_totals_stay_exact_beyond_what_a_double_holds():
+    size, repeats, residual = 50_001, 21, 2**35 - 1
+    blocks = [(1, np.zeros((1, size), np.uint8), np.full(size, float(residual)))] * repeats
+    splits, nodes = {0: (0, 0, 1)}, [2, 1]
+    [totals] = binned_boosting._count((1, 2), lambda _, given: given, splits, nodes, blocks)
+    assert totals[:, 0, 1, 0].tolist() == [0, size * repeats, size * repeats * residual]
+    assert np.count_nonzero(totals) == 2
+
+
+def test_rows_find_their_leaves_in_a_tree_of_more_than_255():
+    numbers = np.arange(512)
+    bins = np.array([numbers >> bit & 1 for bit in reversed(range(9))], np.uint8)
+    splits = {node: ((node + 1).bit_length() - 1, 0, 2 * node + 1) for node in range(511)}
+    leaves = {511 + number: float(number) for number in range(512)}
+    [(_, _, margins)] = binned_boosting._add_tree(splits, leaves, [(0, bins, np.ones(512))])
+    assert np.array_equal(margins, numbers + 1)

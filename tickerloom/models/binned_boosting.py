@@ -6,9 +6,10 @@ aggregation over cached columnar blocks, and counts only the smaller child of ea
 reaches the driver depends on the depth and the number of bins, not on the number of rows.
 """
 
+import gc
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,15 +24,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A block stays in a core's cache while it is counted.
 _BLOCK_ROWS = 60_000
+# A double holds the sum of this many scaled residuals exactly. No block is as long.
+_EXACT_ROWS = 1 << 18
 _MIN_ROWS_PER_TASK = 250_000
 _MAX_ROWS_PER_TASK = 8_000_000
 _RESULTS_PER_REDUCER = 64
 _CHECKPOINT_TREES = 25
+# Imported libraries leave more objects than this in a worker; a task of ours makes far fewer.
+_MANY_OBJECTS = 10_000
 
-# Each feature's bins and then the targets, one line each; and the rows' margins so far.
-Block = tuple[np.ndarray, np.ndarray]
-# A node's number, its feature, the last bin that goes left, and the left child's number.
-Split = tuple[int, int, int, int]
+# For each node that is split: its feature, the last bin that goes left, and its left child.
+Splits = dict[int, tuple[int, int, int]]
+# Some rows of one class: the class, a line of bins for each feature, and their margins so far.
+Block = tuple[int, np.ndarray, np.ndarray]
+# The number of features, and the most bins that one of them has.
+Shape = tuple[int, int]
 
 
 def _blocks(rows: DataFrame, row_count: int, cuts: Sequence[np.ndarray]) -> RDD:
@@ -45,86 +52,154 @@ def _blocks(rows: DataFrame, row_count: int, cuts: Sequence[np.ndarray]) -> RDD:
                 piece = np.array([*map(np.searchsorted, cuts, values), target]).astype(kind)
                 yield pa.record_batch({"piece": [piece.tobytes()]})
 
-    def gather(pieces: Iterable[tuple[bytes]]) -> Iterator[np.ndarray]:
-        held = []
+    def gather(pieces: Iterable[tuple[bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+        by_class = [], []
         for (piece,) in pieces:
-            held.append(np.frombuffer(piece, kind).reshape(lines, -1))
-            if sum(bins.shape[1] for bins in held) >= _BLOCK_ROWS:
-                yield np.hstack(held)
-                held = []
-        if held:
-            yield np.hstack(held)
+            piece = np.frombuffer(piece, kind).reshape(lines, -1)
+            for target, held in enumerate(by_class):
+                held.append(piece[:-1].compress(piece[-1] == target, axis=1))
+                if sum(bins.shape[1] for bins in held) >= _BLOCK_ROWS:
+                    yield target, np.hstack(held)
+                    held.clear()
+        for target, held in enumerate(by_class):
+            if any(bins.size for bins in held):
+                yield target, np.hstack(held)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_TASK))
     tasks = min(cores * waves, math.ceil(row_count / _MIN_ROWS_PER_TASK))
     pieces = rows.mapInArrow(to_bins, "piece binary").repartition(tasks).rdd
-    return pieces.mapPartitions(gather).map(lambda bins: (bins, np.zeros(bins.shape[1])))
+    return pieces.mapPartitions(gather).map(lambda block: (*block, np.zeros(block[1].shape[1])))
+
+
+def _places(
+    bins: np.ndarray, splits: Splits, wanted: dict[int, np.integer], node: int = 0
+) -> np.ndarray | np.integer:
+    """Give each row the place that ``wanted`` has for its node, or 0. Equal places come as one."""
+    if node not in splits:
+        return wanted.get(node, np.uint8(0))
+    feature, last_bin, child = splits[node]
+    left, right = _places(bins, splits, wanted, child), _places(bins, splits, wanted, child + 1)
+    difference = left ^ right
+    if not (difference.ndim or difference):
+        return left
+    # Arithmetic picks between the two sides many times faster than ``np.where`` does.
+    places = (bins[feature] <= last_bin).view(np.uint8) * difference
+    places ^= right
+    return places
 
 
-def _members(bins: np.ndarray, splits: Sequence[Split]) -> dict[int, np.ndarray]:
-    """Mark the rows of each node that is not split."""
-    members = {0: np.ones(bins.shape[1], bool)}
-    for node, feature, last_bin, left in splits:
-        inside = members.pop(node)
-        members[left] = inside & (bins[feature] <= last_bin)
-        members[left + 1] = np.logical_xor(inside, members[left], out=inside)
-    return members
+def _numbered(nodes: Sequence[int]) -> dict[int, np.integer]:
+    """Give each node its place, from 1, in the narrowest type that holds them all."""
+    return dict(zip(nodes, np.arange(1, len(nodes) + 1).astype(np.min_scalar_type(len(nodes)))))
 
 
-def _places(bins: np.ndarray, splits: Sequence[Split], nodes: Sequence[int]) -> np.ndarray:
-    """Give the place of each row's node among ``nodes``, from 1; 0 if it is not among them."""
-    members, kind = _members(bins, splits), np.min_scalar_type(len(nodes))
-    places = np.zeros(bins.shape[1], kind)
-    for place, node in enumerate(nodes, start=1):
-        places += members[node].view(np.uint8) * kind.type(place)
-    return places
+def leaf_values(bins: np.ndarray, splits: Splits, leaves: dict[int, float]) -> np.ndarray:
+    """Give the value of the leaf that each row reaches."""
+    places = _places(bins, splits, _numbered(list(leaves)))
+    return np.take([0.0, *leaves.values()], places, mode="wrap")
+
+
+def _add_tree(splits: Splits, leaves: dict[int, float], blocks: Iterable[Block]) -> Iterator[Block]:
+    for target, bins, margins in blocks:
+        yield target, bins, margins + leaf_values(bins, splits, leaves)
+
 
+def _residuals(
+    target: int, margins: np.ndarray, *, units: np.ndarray, is_first_tree: bool
+) -> np.ndarray:
+    """Give what the next tree is fitted to. ``units`` is what 1 counts for in each class.
 
-def _add_tree(splits: Sequence[Split], leaves: dict[int, float], block: Block) -> Block:
-    bins, margins = block
-    return bins, margins + np.take([0.0, *leaves.values()], _places(bins, splits, list(leaves)))
+    These are whole numbers, so their totals are the same however the rows are shared out.
+    """
+    sign = 2 * target - 1
+    if is_first_tree:
+        return np.full(len(margins), np.rint(sign * units[target]))
+    residuals = margins * (2 * sign)
+    np.exp(residuals, out=residuals)
+    residuals += 1
+    np.divide(4, residuals, out=residuals)
+    residuals *= sign * units[target]
+    return np.rint(residuals, out=residuals)
+
+
+def _count_root(shape: Shape, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+    """Count all rows by class, feature and bin."""
+    counts = np.zeros((2, *shape), np.int64)
+    for target, bins, _ in blocks:
+        counts[target] += [np.bincount(line, minlength=shape[1]) for line in bins]
+    yield counts
+
+
+def _sum_root(
+    shape: Shape, residuals_of: Callable, blocks: Iterable[Block]
+) -> Iterator[np.ndarray]:
+    """Total the residuals of all rows by feature and bin."""
+    sums = np.zeros(shape, np.int64)
+    for target, bins, margins in blocks:
+        residuals = residuals_of(target, margins)
+        sums += np.array([np.bincount(line, residuals, shape[1]) for line in bins], np.int64)
+    yield sums
 
 
 def _count(
-    splits: Sequence[Split],
+    shape: Shape,
+    residuals_of: Callable,
+    splits: Splits,
     nodes: Sequence[int],
     blocks: Iterable[Block],
-    *,
-    shape: tuple[int, int],
-    units: np.ndarray,
-    is_first_tree: bool,
 ) -> Iterator[np.ndarray]:
     """Total the other rows, the rises and the residuals of each node, by feature and bin.
 
-    ``units`` is what a residual of 1 counts for in each class. The totals are whole numbers, so
-    they are the same however the rows are ordered or shared out.
+    A row's count rides in the imaginary part of its residual, so that one pass adds up both.
     """
     features, width = shape
-    cells = len(nodes) * 2 * width
-    counts, sums = np.zeros((2, features, cells), np.int64)
-    for bins, margins in blocks:
-        groups = 0
-        if splits:
-            places = _places(bins, splits, nodes)
-            rows = np.flatnonzero(places > 0)
-            bins, margins = bins.take(rows, axis=1), margins.take(rows)
-            groups = 2 * places.take(rows).astype(np.intp) - 2
-        target = bins[-1].astype(np.intp)
-        residuals = (units * [-1, 1]).take(target)
-        if not is_first_tree:
-            residuals *= 4 / (1 + np.exp((4 * target - 2) * margins))
-        residuals, starts = np.rint(residuals), (groups + target) * width
-        for feature in range(features):
-            cell = starts + bins[feature]
-            counts[feature] += np.bincount(cell, minlength=cells)
-            sums[feature] += np.bincount(cell, residuals, cells).astype(np.int64)
-    counts, sums = (totals.reshape(features, len(nodes), 2, width) for totals in (counts, sums))
-    yield np.concatenate([counts, sums.sum(axis=2, keepdims=True)], axis=2).transpose(1, 2, 0, 3)
-
-
-def _splits(tree: Sequence[Node]) -> list[Split]:
-    return [(n, node.feature, node.last_bin, node.left) for n, node in enumerate(tree) if node.left]
+    cells, wanted = len(nodes) * width, _numbered(nodes)
+    totals = np.zeros((3, features, cells), np.int64)
+    running, running_rows = np.zeros((2, features, cells), complex), [0, 0]
+
+    def settle(target: int) -> None:
+        totals[target] += running[target].imag.astype(np.int64)
+        totals[2] += running[target].real.astype(np.int64)
+        running[target], running_rows[target] = 0, 0
+
+    for target, bins, margins in blocks:
+        places = _places(bins, splits, wanted)
+        rows = np.flatnonzero(places > 0)
+        if running_rows[target] + len(rows) > _EXACT_ROWS:
+            settle(target)
+        running_rows[target] += len(rows)
+        entries = np.empty(len(rows), complex)
+        entries.real, entries.imag = residuals_of(target, margins.take(rows, mode="wrap")), 1
+        starts = (places.take(rows, mode="wrap") - 1) * np.min_scalar_type(cells).type(width)
+        for of_feature, line in zip(running[target], bins):
+            np.add.at(of_feature, (starts + line.take(rows, mode="wrap")).astype(np.intp), entries)
+    settle(0)
+    settle(1)
+    yield totals.reshape(3, features, len(nodes), width)
+
+
+def _in_task(step: Callable, blocks: Iterable[Block]) -> Iterator:
+    # A worker collects garbage after every task. Going through the imported libraries each time
+    # would hold up the next level, so their objects are set aside once.
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return step(blocks)
+
+
+def _over(blocks: RDD, step: Callable, *arguments: object) -> RDD:
+    return blocks.mapPartitions(partial(_in_task, partial(step, *arguments)))
+
+
+def _add_up(blocks: RDD, total: Callable, *arguments: object) -> np.ndarray:
+    by_task = _over(blocks, total, *arguments)
+    is_wide = blocks.getNumPartitions() > _RESULTS_PER_REDUCER
+    return by_task.treeReduce(np.add) if is_wide else by_task.reduce(np.add)
+
+
+def _splits(tree: Sequence[Node]) -> Splits:
+    return {n: (node.feature, node.last_bin, node.left) for n, node in enumerate(tree) if node.left}
 
 
 def _split(tree: list[Node], number: int, totals: np.ndarray, units: np.ndarray) -> list[int]:
@@ -148,18 +223,20 @@ def _split(tree: list[Node], number: int, totals: np.ndarray, units: np.ndarray)
 
 
 def _grow(
-    blocks: RDD, depth: int, shape: tuple[int, int], units: np.ndarray, is_first_tree: bool
+    blocks: RDD, depth: int, class_counts: np.ndarray, units: np.ndarray, is_first_tree: bool
 ) -> list[Node]:
-    """Grow one tree, with a job a level. A larger child's totals are what its sibling leaves."""
-    count = partial(_count, shape=shape, units=units, is_first_tree=is_first_tree)
+    """Grow one tree, with a job a level. A larger child's totals are what its sibling leaves.
+
+    ``class_counts`` are the root's rows by class, feature and bin, which no tree changes.
+    """
+    shape = class_counts.shape[1:]
+    residuals_of = partial(_residuals, units=units, is_first_tree=is_first_tree)
 
     def totals_of(nodes: Sequence[int]) -> np.ndarray:
-        by_task = blocks.mapPartitions(partial(count, _splits(tree), nodes))
-        is_wide = blocks.getNumPartitions() > _RESULTS_PER_REDUCER
-        return by_task.treeReduce(np.add) if is_wide else by_task.reduce(np.add)
+        return np.moveaxis(_add_up(blocks, _count, shape, residuals_of, _splits(tree), nodes), 2, 0)
 
     tree = [Node()]
-    level = {0: totals_of([0])[0]}
+    level = {0: np.stack([*class_counts, _add_up(blocks, _sum_root, shape, residuals_of)])}
     for levels_left in reversed(range(depth)):
         children = {node: _split(tree, node, totals, units) for node, totals in level.items()}
         families = [(level[node], *pair) for node, pair in children.items() if pair]
@@ -195,12 +272,14 @@ def boost(
             held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number and number % _CHECKPOINT_TREES == 0:
                 blocks.checkpoint()
-            tree = _grow(blocks, depth, shape, units, is_first_tree=not trees)
+            if not trees:
+                class_counts = _add_up(blocks, _count_root, shape)
+            tree = _grow(blocks, depth, class_counts, units, is_first_tree=not trees)
             trees.append(tree)
             if len(held) > 1:
                 held.pop(0).unpersist()
             leaves = {n: float(tree_weight * x.value) for n, x in enumerate(tree) if not x.left}
-            blocks = blocks.map(partial(_add_tree, _splits(tree), leaves))
+            blocks = _over(blocks, _add_tree, _splits(tree), leaves)
     finally:
         for cached in held:
             cached.unpersist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.scores import predicted_class
-from tickerloom.models import binned_boosting, mllib_trees
+from tickerloom.models import binned_boosting, mllib_trees, tree_scoring
 from tickerloom.operators.splits import class_balance, fittable
 from tickerloom.runtime import files
 from tickerloom.runtime.parallel import run_together
@@ -222,11 +222,9 @@ class DirectionModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_up`` and the ``predicted`` class. An infinite feature takes the outer branch."""
-        p_up = vector_to_array("probability")[1]
-        scored = self._trees.transform(self._assembler.transform(rows))
-        return scored.select(*rows.columns, p_up.alias("p_up")).withColumn(
-            "predicted", predicted_class(F.col("p_up"))
-        )
+        margins = tree_scoring.margins(self._trees, self.features, [self._trees.getNumTrees])
+        scored = rows.select("*", tree_scoring.probability(margins[0]).alias("p_up"))
+        return scored.withColumn("predicted", predicted_class(F.col("p_up")))
 
     def first_trees(self, count: int) -> "DirectionModel":
         """Give the model that boosting had after ``count`` trees, without fitting again."""

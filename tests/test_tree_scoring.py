@@ -56,3 +56,14 @@ def test_a_missing_feature_fails_the_job(rows):
         damaged = rows.withColumn("rsi", F.when(F.col("id") == 5, missing).otherwise(F.col("rsi")))
         with pytest.raises(PythonException, match="null or NaN"):
             model.score(damaged).collect()
+
+
+def test_all_stages_come_from_one_pass_over_the_trees(rows, monkeypatch):
+    model = DirectionModel.fit(training_set(rows), BoostingSettings(5, 2))
+    forbid_row_by_row(monkeypatch)
+    staged = model.score_by_stage(rows, 2)
+    assert staged._jdf.queryExecution().executedPlan().toString().count("tree_margins(") == 1
+    assert staged.count() == 3 * rows.count()
+    for trees in (2, 4, 5):
+        expected = probabilities(model.first_trees(trees).score(rows))
+        assert np.array_equal(probabilities(staged.where(F.col("trees") == trees)), expected)

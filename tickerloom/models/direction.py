@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,21 +232,16 @@ class DirectionModel:
     def score_by_stage(self, rows: DataFrame, step: int) -> DataFrame:
         """Repeat each row with the ``p_up`` of the first ``trees`` trees, for every ``step`` more.
 
-        Each tree is evaluated once: the margins of consecutive groups of trees are added up.
+        Each tree is evaluated once: a stage adds its trees to the margin of the one before.
         """
         total = self._trees.getNumTrees
-        scored = self._assembler.transform(rows)
-        margin, stages = F.lit(0.0), []
-        for start in range(0, total, step):
-            stop = min(start + step, total)
-            group = self._tree_range(start, stop).setProbabilityCol("").setPredictionCol("")
-            scored = group.setRawPredictionCol(f"_raw_{stop}").transform(scored)
-            margin += vector_to_array(f"_raw_{stop}")[1]
-            scored = scored.withColumn(f"_margin_{stop}", margin)
-            margin = F.col(f"_margin_{stop}")
-            p_up = 1 / (1 + F.exp(-2 * margin))
-            stages.append(F.struct(F.lit(stop).alias("trees"), p_up.alias("p_up")))
-        return scored.select(*rows.columns, F.inline(F.array(*stages)))
+        stops = [*range(step, total, step), total]
+        margins = tree_scoring.margins(self._trees, self.features, stops)
+        return rows.select("*", F.posexplode(margins).alias("_stage", "_margin")).select(
+            *rows.columns,
+            F.lit(stops)[F.col("_stage")].alias("trees"),
+            tree_scoring.probability(F.col("_margin")).alias("p_up"),
+        )
 
     def _tree_range(self, start: int, stop: int) -> GBTClassificationModel:
         """Assemble some of the trees into a model. MLlib has this constructor in the JVM only."""

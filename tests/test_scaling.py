@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bar, day, tuples
+from tickerloom.jobs.features import save_features
 from tickerloom.operators import keys
 from tickerloom.operators.keys import join_lookup, narrow_to_keys
 from tickerloom.operators.sentiment import add_daily_totals
@@ -157,3 +158,20 @@ def test_many_stored_totals_are_not_broadcast_however_small_their_files(spark, s
     added = add_daily_totals(daily.read(), arrived)
     assert "Broadcast" not in physical_plan(added)
     assert tuples(added, "headlines") == [(4,)] * 100
+
+
+def test_the_search_for_unseen_features_gets_more_tasks_as_the_table_grows(
+    spark, store, small_data, monkeypatch
+):
+    fresh = scratch.materialize(Inputs(spark, small_data).features())
+    save_features(store, fresh.where("target = 0"))
+    monkeypatch.setattr(store.features, "append", lambda rows, label: rows)
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for tasks in (9 * cores, 12 * cores):
+            share = parallel.source_bytes(store.features.read()) / (tasks - 0.5)
+            monkeypatch.setattr(parallel, "_STORED_BYTES_PER_TASK", share)
+            unseen = save_features(store, fresh)
+            shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", physical_plan(unseen))
+            assert shuffles == [str(tasks)] * 2
+        assert tuples(unseen, "*") == tuples(fresh.where("target = 1"), "*")

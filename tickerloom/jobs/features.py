@@ -40,7 +40,8 @@ def save_features(
     with store.features.pinned():
         if store.features.is_blank():
             return store.features.replace(fresh, label, _note(scorer_name))
-        return store.features.append(new_rows(fresh, store.features.read(), BAR_KEY), label)
+        stored = spread_by_key(store.features.read(), *BAR_KEY)
+        return store.features.append(new_rows(fresh, stored, BAR_KEY), label)
 
 
 def refresh_features(

@@ -118,3 +118,21 @@ def test_rows_find_their_leaves_in_a_tree_of_more_than_255():
     leaves = {511 + number: float(number) for number in range(512)}
     [(_, _, margins)] = binned_boosting._add_tree(splits, leaves, [(0, bins, np.ones(512))])
     assert np.array_equal(margins, numbers + 1)
+
+
+def test_cut_values_are_found_in_one_pass_over_the_rows(spark, rows, start_packing, monkeypatch):
+    start_packing()
+    read, lay_out = spark.sparkContext.accumulator(0), direction._examples
+
+    @F.udf("boolean")
+    def is_read():
+        read.add(1)
+        return True
+
+    def counting(*arguments):
+        return [view.where(is_read.asNondeterministic()()) for view in lay_out(*arguments)]
+
+    monkeypatch.setattr(direction, "_examples", counting)
+    training = training_set(rows)
+    DirectionModel.fit(training, BoostingSettings(1, 1))
+    assert read.value == training.row_count

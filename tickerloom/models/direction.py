@@ -61,6 +61,11 @@ class TrainingSet(NamedTuple):
     row_count: int
     positive_weight: float
 
+    @property
+    def total_weight(self) -> float:
+        """The sum of all weights, of which each class has half."""
+        return 2 * self.row_count * self.positive_weight / (1 + self.positive_weight)
+
 
 def training_set(rows: DataFrame) -> TrainingSet:
     """Leave out rows with an infinite feature and weigh the rest. Both classes must remain."""
@@ -162,7 +167,8 @@ class DirectionModel:
         if not (_is_packed(training) and settings.max_depth):
             return cls(_assembler(features), learner.fit(examples))
 
-        cuts = mllib_trees.candidate_cuts(learner, examples)
+        sizes = training.row_count, training.total_weight, len(features)
+        cuts = mllib_trees.candidate_cuts(learner, examples, *sizes)
         trees = binned_boosting.boost(
             training.rows.select(*(F.col(name).cast("double") for name in features), "target"),
             training.row_count,

@@ -35,8 +35,13 @@ class Node:
     gain: float = -1.0
 
 
-def candidate_cuts(learner: GBTClassifier, examples: DataFrame) -> list[np.ndarray]:
-    """Give the values at which ``learner`` may cut each feature. MLlib has them in the JVM only."""
+def candidate_cuts(
+    learner: GBTClassifier, examples: DataFrame, row_count: int, total_weight: float, features: int
+) -> list[np.ndarray]:
+    """Give the values at which ``learner`` may cut each feature. MLlib has them in the JVM only.
+
+    It is told the size of ``examples``, which it would otherwise measure in a pass of its own.
+    """
     jvm, estimator = examples.sparkSession._jvm, learner._to_java()
 
     def scala(name: str):
@@ -46,7 +51,27 @@ def candidate_cuts(learner: GBTClassifier, examples: DataFrame) -> list[np.ndarr
     instances = scala("ml.util.DatasetUtils").extractInstances(estimator, examples._jdf, classes)
     regression = scala("mllib.tree.configuration.Algo").Regression()
     strategy = estimator.getOldBoostingStrategy(no_categories, regression).treeStrategy()
-    metadata = scala("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy)
+    bins = min(learner.getMaxBins(), row_count)
+    bins_by_feature = examples.sparkSession.sparkContext._gateway.new_array(jvm.int, features)
+    bins_by_feature[:] = [bins] * features
+    metadata = jvm.org.apache.spark.ml.tree.impl.DecisionTreeMetadata(
+        features,
+        row_count,
+        total_weight,
+        0,
+        bins,
+        no_categories,
+        no_categories.keySet(),
+        bins_by_feature,
+        strategy.impurity(),
+        strategy.quantileCalculationStrategy(),
+        strategy.maxDepth(),
+        strategy.minInstancesPerNode(),
+        strategy.minWeightFractionPerNode(),
+        strategy.minInfoGain(),
+        1,
+        features,
+    )
     splits = scala("ml.tree.impl.RandomForest").findSplits(instances, metadata, learner.getSeed())
     return [np.array([split.threshold() for split in of_feature]) for of_feature in splits]
 

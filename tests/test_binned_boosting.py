@@ -1,5 +1,7 @@
 """Boosting on packed rows gives the model that MLlib's own learner gives."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -7,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.builders import day
-from tickerloom.models import binned_boosting, direction
+from tickerloom.models import binned_boosting, direction, mllib_trees
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import FEATURES, INDICATORS
@@ -136,3 +138,14 @@ def test_cut_values_are_found_in_one_pass_over_the_rows(spark, rows, start_packi
     training = training_set(rows)
     DirectionModel.fit(training, BoostingSettings(1, 1))
     assert read.value == training.row_count
+
+
+def test_depths_share_their_cut_values_and_other_bins_do_not(rows, start_packing, monkeypatch):
+    start_packing()
+    training, search = training_set(rows), Mock(wraps=mllib_trees.candidate_cuts)
+    monkeypatch.setattr(mllib_trees, "candidate_cuts", search)
+    variants = BoostingSettings(2, 1), BoostingSettings(2, 2), BoostingSettings(1, 1, max_bins=8)
+    together = DirectionModel.fit_each(training, [(settings, FEATURES) for settings in variants])
+    assert search.call_count == 2
+    for settings, model in zip(variants, together):
+        assert model.cut_values() == DirectionModel.fit(training, settings).cut_values()

@@ -11,6 +11,7 @@ import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,20 @@ Block = tuple[int, np.ndarray, np.ndarray]
 Shape = tuple[int, int]
 
 
-def _blocks(rows: DataFrame, row_count: int, cuts: Sequence[np.ndarray]) -> RDD:
-    """Replace values by their bins, and deal the rows evenly over whole waves of tasks."""
+class PackedRows(NamedTuple):
+    """Training rows as blocks that have no margins yet, and the cut values between their bins."""
+
+    blocks: RDD
+    row_count: int
+    cuts: Sequence[np.ndarray]
+
+
+def pack(rows: DataFrame, row_count: int, cuts: Sequence[np.ndarray]) -> PackedRows:
+    """Replace values by their bins, and deal the rows evenly over whole waves of tasks.
+
+    ``rows`` holds the features and then a 0 or 1 target, ``cuts`` each feature's ascending cut
+    values. However many fits read the result, the rows are binned once.
+    """
     kind, lines = np.min_scalar_type(max(map(len, cuts))), len(cuts) + 1
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +82,7 @@ def _blocks(rows: DataFrame, row_count: int, cuts: Sequence[np.ndarray]) -> RDD:
     waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_TASK))
     tasks = min(cores * waves, math.ceil(row_count / _MIN_ROWS_PER_TASK))
     pieces = rows.mapInArrow(to_bins, "piece binary").repartition(tasks).rdd
-    return pieces.mapPartitions(gather).map(lambda block: (*block, np.zeros(block[1].shape[1])))
+    return PackedRows(pieces.mapPartitions(gather), row_count, cuts)
 
 
 def _places(
@@ -94,7 +107,7 @@ def _numbered(nodes: Sequence[int]) -> dict[int, np.integer]:
     return dict(zip(nodes, np.arange(1, len(nodes) + 1).astype(np.min_scalar_type(len(nodes)))))
 
 
-def leaf_values(bins: np.ndarray, splits: Splits, leaves: dict[int, float]) -> np.ndarray:
+def _leaf_values(bins: np.ndarray, splits: Splits, leaves: dict[int, float]) -> np.ndarray:
     """Give the value of the leaf that each row reaches."""
     places = _places(bins, splits, _numbered(list(leaves)))
     return np.take([0.0, *leaves.values()], places, mode="wrap")
@@ -102,7 +115,7 @@ def leaf_values(bins: np.ndarray, splits: Splits, leaves: dict[int, float]) -> n
 
 def _add_tree(splits: Splits, leaves: dict[int, float], blocks: Iterable[Block]) -> Iterator[Block]:
     for target, bins, margins in blocks:
-        yield target, bins, margins + leaf_values(bins, splits, leaves)
+        yield target, bins, margins + _leaf_values(bins, splits, leaves)
 
 
 def _residuals(
@@ -249,24 +262,19 @@ def _grow(
 
 
 def boost(
-    rows: DataFrame,
-    row_count: int,
-    positive_weight: float,
-    cuts: Sequence[np.ndarray],
-    tree_weights: Sequence[float],
-    depth: int,
+    rows: PackedRows, positive_weight: float, tree_weights: Sequence[float], depth: int
 ) -> list[list[Node]]:
-    """Fit a tree for each of ``tree_weights`` on all ``rows``: the features, then a 0 or 1 target.
+    """Fit a tree for each of ``tree_weights`` on all ``rows``.
 
-    ``cuts`` holds each feature's ascending cut values. The margins are checkpointed every few
-    trees, so the session needs a checkpoint folder.
+    The margins are checkpointed every few trees, so the session needs a checkpoint folder.
     """
     # A residual is at most 4. At this scale a block's sum is exact, and the whole sum fits a long.
-    scale = 2.0 ** min(33, 60 - row_count.bit_length())
+    scale = 2.0 ** min(33, 60 - rows.row_count.bit_length())
     units = np.array([1.0, positive_weight]) * scale / max(1.0, positive_weight)
-    shape = len(cuts), max(map(len, cuts)) + 1
+    shape = len(rows.cuts), max(map(len, rows.cuts)) + 1
 
-    trees, held, blocks = [], [], _blocks(rows, row_count, cuts)
+    trees, held = [], []
+    blocks = rows.blocks.map(lambda block: (*block, np.zeros(block[1].shape[1])))
     try:
         for number, tree_weight in enumerate(tree_weights):
             held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))

@@ -111,6 +111,28 @@ def _examples(training: TrainingSet, feature_lists: Sequence[Sequence[str]]) ->
     ]
 
 
+def _learner(settings: BoostingSettings) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="_vector",
+        labelCol="target",
+        weightCol="weight",
+        maxIter=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        seed=settings.seed,
+        maxBins=settings.max_bins,
+    )
+
+
+def _pack(
+    training: TrainingSet, examples: DataFrame, settings: BoostingSettings, features: Sequence[str]
+) -> binned_boosting.PackedRows:
+    sizes = training.row_count, training.total_weight, len(features)
+    cuts = mllib_trees.candidate_cuts(_learner(settings), examples, *sizes)
+    rows = training.rows.select(*(F.col(name).cast("double") for name in features), "target")
+    return binned_boosting.pack(rows, training.row_count, cuts)
+
+
 class DirectionModel:
     """Gives the probability that a ticker's next bar closes higher."""
 
@@ -134,51 +156,40 @@ class DirectionModel:
         A large set is boosted as packed bins. That gives the same trees sooner, except where two
         splits are equally good and rounding decides between them.
         """
-        return cls._boost(training, *_examples(training, [features]), settings, features)
+        return cls.fit_each(training, [(settings, features)])[0]
 
     @classmethod
     def fit_each(
         cls, training: TrainingSet, variants: Sequence[tuple[BoostingSettings, Sequence[str]]]
     ) -> list["DirectionModel"]:
-        """Do ``fit`` for each pair of settings and features, side by side on one layout."""
-        examples = _examples(training, [features for _, features in variants])
-        boost = partial(cls._boost, training)
-        fits = (partial(boost, rows, *variant) for rows, variant in zip(examples, variants))
-        return run_together(training.rows.sparkSession, *fits)
+        """Do ``fit`` for each pair of settings and features, side by side on one layout.
 
-    @classmethod
-    def _boost(
-        cls,
-        training: TrainingSet,
-        examples: DataFrame,
-        settings: BoostingSettings,
-        features: Sequence[str],
-    ) -> "DirectionModel":
-        learner = GBTClassifier(
-            featuresCol="_vector",
-            labelCol="target",
-            weightCol="weight",
-            maxIter=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            seed=settings.seed,
-            maxBins=settings.max_bins,
-        )
-        if not (_is_packed(training) and settings.max_depth):
-            return cls(_assembler(features), learner.fit(examples))
-
-        sizes = training.row_count, training.total_weight, len(features)
-        cuts = mllib_trees.candidate_cuts(learner, examples, *sizes)
-        trees = binned_boosting.boost(
-            training.rows.select(*(F.col(name).cast("double") for name in features), "target"),
-            training.row_count,
-            training.positive_weight,
-            cuts,
-            mllib_trees.tree_weights(learner),
-            settings.max_depth,
-        )
-        model = mllib_trees.as_model(examples.sparkSession, learner, trees, cuts)
-        return cls(_assembler(features), model)
+        Variants with the same features, bins and seed also share their cut values and packed rows.
+        """
+        spark = training.rows.sparkSession
+        examples = _examples(training, [features for _, features in variants])
+        fits = [(rows, *variant) for rows, variant in zip(examples, variants)]
+
+        def binning(settings: BoostingSettings, features: Sequence[str]) -> tuple:
+            return settings.max_bins, settings.seed, *features
+
+        packings = {
+            binning(settings, features): partial(_pack, training, rows, settings, features)
+            for rows, settings, features in fits
+            if _is_packed(training) and settings.max_depth
+        }
+        packed = dict(zip(packings, run_together(spark, *packings.values())))
+
+        def boost(rows: DataFrame, settings: BoostingSettings, features: Sequence[str]):
+            learner = _learner(settings)
+            if not (packed and settings.max_depth):
+                return cls(_assembler(features), learner.fit(rows))
+            own, weights = packed[binning(settings, features)], mllib_trees.tree_weights(learner)
+            depth = settings.max_depth
+            trees = binned_boosting.boost(own, training.positive_weight, weights, depth)
+            return cls(_assembler(features), mllib_trees.as_model(spark, learner, trees, own.cuts))
+
+        return run_together(spark, *(partial(boost, *fit) for fit in fits))
 
     @classmethod
     def load(

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import day
+from tickerloom.models import tree_scoring
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import FEATURES
@@ -67,3 +68,20 @@ def test_all_stages_come_from_one_pass_over_the_trees(rows, monkeypatch):
     for trees in (2, 4, 5):
         expected = probabilities(model.first_trees(trees).score(rows))
         assert np.array_equal(probabilities(staged.where(F.col("trees") == trees)), expected)
+
+
+def test_a_cut_is_compared_once_however_many_splits_use_it(monkeypatch):
+    compared, rows_above = [], tree_scoring._rows_above
+
+    def counting(bins, last_bin):
+        compared.append(last_bin)
+        return rows_above(bins, last_bin)
+
+    monkeypatch.setattr(tree_scoring, "_rows_above", counting)
+    numbers = np.arange(3, 512)
+    bins = np.array([numbers >> bit & 1 for bit in reversed(range(9))], np.uint8)
+    splits = {node: ((node + 1).bit_length() - 1, 0, 2 * node + 1) for node in range(511)}
+    leaves = {511 + number: float(number) for number in range(512)}
+    stages = list(tree_scoring._stages(bins, [(splits, leaves)] * 3, [1, 3]))
+    assert np.array_equal(stages, [numbers, 3 * numbers])
+    assert len(compared) == len(bins)

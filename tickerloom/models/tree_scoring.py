@@ -1,12 +1,12 @@
 """Apply boosted trees to whole batches of rows.
 
 MLlib walks every tree once for each row. Here a batch is binned by the values at which the trees
-cut, and each split is one comparison over a column of bytes.
+cut. Each cut is compared once, however many splits use it, and rows pass down the trees as bits.
 """
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.models.binned_boosting import Splits, leaf_values
+from tickerloom.models.binned_boosting import Splits
 
 # Executors receive this module's functions with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +26,8 @@ _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 _BLOCK_ROWS = 60_000
 
 Tree = tuple[Splits, dict[int, float]]
+# A feature, and the last of its bins that goes left.
+Cut = tuple[int, int]
 
 
 def _read_tree(nodes: Iterator[tuple[str, ...]], cuts: Sequence[np.ndarray], weight: float) -> Tree:
@@ -63,6 +65,46 @@ def _gathered(batches: Iterator[pa.StructArray]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def _rows_above(bins: np.ndarray, last_bin: int) -> np.ndarray:
+    return np.packbits(bins > last_bin, bitorder="little")
+
+
+def _leaf_members(tree: Tree, above: Mapping[Cut, np.ndarray], row_count: int) -> np.ndarray:
+    """Mark the rows that reach each leaf, given those that each cut sends right."""
+    splits, leaves = tree
+    members = {0: np.full((row_count + 7) // 8, 255, np.uint8)}
+    for node, (feature, last_bin, left) in splits.items():
+        rows = members.pop(node)
+        members[left + 1] = rows & above[feature, last_bin]
+        members[left] = np.bitwise_xor(rows, members[left + 1], out=rows)
+    return np.array([members[leaf] for leaf in leaves])
+
+
+def _leaf_numbers(members: np.ndarray, row_count: int) -> np.ndarray:
+    """Give each row the number of the line that marks it, one binary digit at a time."""
+    numbers, digits = np.zeros(row_count, np.min_scalar_type(len(members) - 1)), []
+    while len(members) > 1:
+        members, odd = members[::2], members[1::2]
+        digits.append(np.bitwise_or.reduce(odd))
+        members[: len(odd)] |= odd
+    for digit in reversed(digits):
+        numbers += numbers
+        numbers |= np.unpackbits(digit, count=row_count, bitorder="little")
+    return numbers
+
+
+def _stages(bins: np.ndarray, trees: Sequence[Tree], stops: Sequence[int]) -> Iterator[np.ndarray]:
+    """Give the margins of a block after each of ``stops`` trees."""
+    used = {split[:2] for splits, _ in trees for split in splits.values()}
+    above = {cut: _rows_above(bins[cut[0]], cut[1]) for cut in sorted(used)}
+    margin = np.zeros(bins.shape[1])
+    for count, tree in enumerate(trees, start=1):
+        numbers = _leaf_numbers(_leaf_members(tree, above, len(margin)), len(margin))
+        margin += np.take(list(tree[1].values()), numbers, mode="wrap")
+        if count in stops:
+            yield margin.copy()
+
+
 def margins(model: GBTClassificationModel, features: Sequence[str], stops: Sequence[int]) -> Column:
     """List a row's margins after the ascending numbers of trees in ``stops``.
 
@@ -77,13 +119,9 @@ def margins(model: GBTClassificationModel, features: Sequence[str], stops: Seque
             if np.isnan(values).any():
                 raise ValueError("Cannot score a row with a null or NaN feature.")
             bins = np.array([*map(np.searchsorted, cuts, values)]).astype(kind)
-            margin, stages = np.zeros(bins.shape[1]), []
-            for count, (splits, leaves) in enumerate(trees, start=1):
-                margin += leaf_values(bins, splits, leaves)
-                if count in stops:
-                    stages.append(margin.copy())
-            offsets = np.arange(len(margin) + 1) * len(stages)
-            yield pa.ListArray.from_arrays(offsets, np.column_stack(stages).ravel())
+            stages = np.column_stack(list(_stages(bins, trees, stops)))
+            offsets = np.arange(len(stages) + 1) * stages.shape[1]
+            yield pa.ListArray.from_arrays(offsets, stages.ravel())
 
     return tree_margins(F.struct(*(F.col(name).cast("double") for name in features)))
 

@@ -1,5 +1,7 @@
 """Boosting on packed rows gives the model that MLlib's own learner gives."""
 
+import multiprocessing
+import resource
 from unittest.mock import Mock
 
 import numpy as np
@@ -149,3 +151,18 @@ def test_depths_share_their_cut_values_and_other_bins_do_not(rows, start_packing
     assert search.call_count == 2
     for settings, model in zip(variants, together):
         assert model.cut_values() == DirectionModel.fit(training, settings).cut_values()
+
+
+def page_faults_by_block(sizes: list[int]) -> list[int]:
+    so_far = [resource.getrusage(resource.RUSAGE_SELF).ru_minflt]
+    for size in sizes:
+        working = [np.ones(size) for _ in range(40)]
+        working.clear()
+        so_far.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
+    return np.diff(so_far).tolist()
+
+
+def test_a_worker_reuses_its_memory_from_block_to_block():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        first, *later = worker.apply(binned_boosting._in_task, (page_faults_by_block, [60_000] * 9))
+    assert sum(later) <= first

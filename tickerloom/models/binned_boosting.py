@@ -33,6 +33,8 @@ _RESULTS_PER_REDUCER = 64
 _CHECKPOINT_TREES = 25
 # Imported libraries leave more objects than this in a worker; a task of ours makes far fewer.
 _MANY_OBJECTS = 10_000
+# Once the C allocator has freed this much in one piece, it keeps as much for later arrays.
+_KEPT_HEAP_BYTES = 30 << 20
 
 # For each node that is split: its feature, the last bin that goes left, and its left child.
 Splits = dict[int, tuple[int, int, int]]
@@ -198,6 +200,8 @@ def _in_task(step: Callable, blocks: Iterable[Block]) -> Iterator:
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.collect()
         gc.freeze()
+    # Otherwise the working arrays of every block go back to the system, and are paged in afresh.
+    np.empty(_KEPT_HEAP_BYTES, np.uint8)
     return step(blocks)
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import onnxruntime
@@ -16,6 +17,7 @@ from tests.builders import LEXICON, asset, bars, data_folder, day, headline, ran
 from tests.failures import stopping_before_commit
 from tickerloom.jobs.features import scorer_in_use
 from tickerloom.jobs.news import score_new_titles
+from tickerloom.models import pretrained
 from tickerloom.models.pretrained import PretrainedScorer, onnx_classifier
 from tickerloom.plans import features, sentiment, serving
 from tickerloom.storage.store import Store
@@ -165,3 +167,50 @@ def test_storing_scores_runs_the_model_once_per_title(spark, store, table):
     news = table("news", [headline("A", n, f"title {n % 5}") for n in range(10)])
     stored = score_new_titles(store, news, PretrainedScorer(lambda: classify), "model")
     assert (stored.count(), classified.value) == (5, 5)
+
+
+@pytest.fixture
+def tokenizer(model_dir) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(str(model_dir / "tokenizer.json"))
+    tokenizer.enable_padding()
+    return tokenizer
+
+
+def test_a_word_is_tokenized_once_however_many_titles_hold_it(tokenizer):
+    watched = Mock(wraps=tokenizer, padding=tokenizer.padding, truncation=None)
+    encode = pretrained._encoder(watched)
+    watched.reset_mock()
+    encode(["profit soars", "soars"])
+    encode(["fraud soars profit"])
+    assert [call.args for call in watched.method_calls] == [("profit",), ("soars",), ("fraud",)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.enable_truncation(6),
+        lambda tokenizer: tokenizer.enable_padding(direction="left"),
+        lambda tokenizer: tokenizer.enable_padding(pad_id=7),
+        lambda tokenizer: tokenizer.add_tokens(["profit soars"]),
+    ],
+)
+def test_reused_words_give_the_tokens_of_the_whole_title(tokenizer, change):
+    # These garbled titles are made up for the test.
+    titles = ["", "  ", "Profit soars", " ÉLAN,\tfraud\u00a0x ", "a \u0301b so\x00ars", "股 票涨"]
+    titles += ["x[SEP]y [withdrawn]", "ΟΔΟΣ İ", "z" * 101 + " loss", "!" * 9]
+    change(tokenizer)
+    encode = pretrained._encoder(tokenizer)
+    for batch in (titles, *([title] for title in titles)):
+        np.testing.assert_equal(encode(batch), pretrained._encode(tokenizer, batch))
+
+
+def test_distinct_titles_are_scored_without_a_join(spark, store, model_dir, monkeypatch):
+    titles = ["profit soars", "fraud [withdrawn]", None, "", "loss " * 103, "loss " * 104]
+    news = spark.createDataFrame([(title,) for title in titles], "title string")
+    scorer = PretrainedScorer(onnx_classifier(spark, str(model_dir)), batch_texts=1)
+    expected = set(scorer(news).collect())
+    monkeypatch.setattr(pretrained, "join_lookup", lambda *_: pytest.fail("Titles were joined."))
+    assert set(scorer.score_distinct(news).collect()) == expected
+    stored = score_new_titles(store, news.union(news), scorer, "model").drop("model")
+    assert sorted(stored.collect()) == sorted(row for row in expected if row.label)

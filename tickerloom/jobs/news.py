@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.models.pretrained import PretrainedScorer
 from tickerloom.operators.keys import join_lookup, new_rows
 from tickerloom.operators.loading import due_wire_headlines, first_headlines
 from tickerloom.operators.matching import anchored_phrases, match_articles
@@ -56,7 +57,8 @@ def stored_scores(store: Store, model: str) -> DataFrame:
 
 
 def _score_unseen(news: DataFrame, scores: DataFrame, scorer: Scorer) -> DataFrame:
-    scored = scorer(new_rows(news.select("title").distinct(), scores, ["title"]))
+    score = scorer.score_distinct if isinstance(scorer, PretrainedScorer) else scorer
+    scored = score(new_rows(news.select("title").distinct(), scores, ["title"]))
     return scored.where(F.col("label").isNotNull())
 
 

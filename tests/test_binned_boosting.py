@@ -106,6 +106,26 @@ def test_the_rows_of_the_root_are_counted_once_for_all_trees(
     assert counted.value == training.row_count
 
 
+def test_a_foreseen_root_saves_a_job_and_a_wrong_guess_changes_nothing(rows, monkeypatch):
+    cuts = [np.linspace(-2, 2, 9)] * 2
+    packed = binned_boosting.pack(
+        rows.select("daily_return", "sentiment_score", "target"), rows.count(), cuts
+    )
+    jobs = Mock(wraps=binned_boosting._add_up)
+    monkeypatch.setattr(binned_boosting, "_add_up", jobs)
+
+    def fit() -> tuple[list, int]:
+        jobs.reset_mock()
+        return binned_boosting.boost(packed, 1.5, [1.0] + [0.05] * 5, 3), jobs.call_count
+
+    trees, job_count = fit()
+    one_job_a_level = 1 + 6 * 3
+    assert job_count <= one_job_a_level - 3
+    for guess in ({}, {0: (1, 0, 1)}):
+        monkeypatch.setattr(binned_boosting, "_likely_root", Mock(return_value=guess))
+        assert fit() == (trees, one_job_a_level)
+
+
 def test_a_tasks_totals_stay_exact_beyond_what_a_double_holds():
     size, repeats, residual = 50_001, 21, 2**35 - 1
     blocks = [(1, np.zeros((1, size), np.uint8), np.full(size, float(residual)))] * repeats

@@ -4,6 +4,9 @@ The trees are those of MLlib's ``GBTClassifier``: least squares on the labels fi
 gradient of the log loss. MLlib visits every row as an object at every level. Here a level is one
 aggregation over cached columnar blocks, and counts only the smaller child of each split. What
 reaches the driver depends on the depth and the number of bins, not on the number of rows.
+
+One tree moves the residuals so little that the next root split can mostly be foreseen. Its two
+sides are counted along with the root, which saves a job whenever the exact totals confirm it.
 """
 
 import gc
@@ -31,6 +34,8 @@ _MIN_ROWS_PER_TASK = 250_000
 _MAX_ROWS_PER_TASK = 8_000_000
 _RESULTS_PER_REDUCER = 64
 _CHECKPOINT_TREES = 25
+# How fast a residual falls as its margin rises, at even odds.
+_RESIDUAL_SLOPE = 2
 # Imported libraries leave more objects than this in a worker; a task of ours makes far fewer.
 _MANY_OBJECTS = 10_000
 # Once the C allocator has freed this much in one piece, it keeps as much for later arrays.
@@ -184,11 +189,13 @@ def _count(
         if running_rows[target] + len(rows) > _EXACT_ROWS:
             settle(target)
         running_rows[target] += len(rows)
+        if len(rows) < len(places):
+            bins, margins, places = (x.take(rows, -1, mode="wrap") for x in (bins, margins, places))
         entries = np.empty(len(rows), complex)
-        entries.real, entries.imag = residuals_of(target, margins.take(rows, mode="wrap")), 1
-        starts = (places.take(rows, mode="wrap") - 1) * np.min_scalar_type(cells).type(width)
+        entries.real, entries.imag = residuals_of(target, margins), 1
+        starts = (places - 1) * np.min_scalar_type(cells).type(width)
         for of_feature, line in zip(running[target], bins):
-            np.add.at(of_feature, (starts + line.take(rows, mode="wrap")).astype(np.intp), entries)
+            np.add.at(of_feature, (starts + line).astype(np.intp), entries)
     settle(0)
     settle(1)
     yield totals.reshape(3, features, len(nodes), width)
@@ -240,29 +247,63 @@ def _split(tree: list[Node], number: int, totals: np.ndarray, units: np.ndarray)
 
 
 def _grow(
-    blocks: RDD, depth: int, class_counts: np.ndarray, units: np.ndarray, is_first_tree: bool
-) -> list[Node]:
-    """Grow one tree, with a job a level. A larger child's totals are what its sibling leaves.
-
-    ``class_counts`` are the root's rows by class, feature and bin, which no tree changes.
+    blocks: RDD,
+    depth: int,
+    class_counts: np.ndarray,
+    units: np.ndarray,
+    likely_root: Splits,
+    is_first_tree: bool,
+) -> tuple[list[Node], dict[int, np.ndarray]]:
+    """Grow one tree, with a job a level at most, and give it with the totals of its nodes.
+
+    A larger child's totals are what its sibling leaves. ``class_counts`` are the root's rows by
+    class, feature and bin, which no tree changes. ``likely_root`` never changes the tree.
     """
     shape = class_counts.shape[1:]
     residuals_of = partial(_residuals, units=units, is_first_tree=is_first_tree)
 
-    def totals_of(nodes: Sequence[int]) -> np.ndarray:
-        return np.moveaxis(_add_up(blocks, _count, shape, residuals_of, _splits(tree), nodes), 2, 0)
+    def totals_of(splits: Splits, nodes: Sequence[int]) -> dict[int, np.ndarray]:
+        counted = _add_up(blocks, _count, shape, residuals_of, splits, nodes)
+        return dict(zip(nodes, np.moveaxis(counted, 2, 0)))
+
+    if likely_root:
+        totals = totals_of(likely_root, [1, 2])
+        totals[0] = totals[1] + totals[2]
+    else:
+        totals = {0: np.stack([*class_counts, _add_up(blocks, _sum_root, shape, residuals_of)])}
 
-    tree = [Node()]
-    level = {0: np.stack([*class_counts, _add_up(blocks, _sum_root, shape, residuals_of)])}
+    tree, level, known = [Node()], [0], {0: totals[0]}
     for levels_left in reversed(range(depth)):
-        children = {node: _split(tree, node, totals, units) for node, totals in level.items()}
-        families = [(level[node], *pair) for node, pair in children.items() if pair]
+        children = {node: _split(tree, node, known[node], units) for node in level}
+        families = [(node, *pair) for node, pair in children.items() if pair]
         if not (families and levels_left):
             break
-        level, counted = {}, totals_of([smaller for _, smaller, _ in families])
-        for (of_parent, smaller, larger), totals in zip(families, counted):
-            level |= {smaller: totals, larger: of_parent - totals}
-    return tree
+        if _splits(tree) != likely_root:
+            totals = totals_of(_splits(tree), [smaller for _, smaller, _ in families])
+        for parent, smaller, larger in families:
+            known |= {smaller: totals[smaller], larger: known[parent] - totals[smaller]}
+        level = [child for _, *pair in families for child in pair]
+    return tree, known
+
+
+def _likely_root(
+    tree: Sequence[Node], totals: dict[int, np.ndarray], tree_weight: float, units: np.ndarray
+) -> Splits:
+    """Foresee the next root split, from about what this tree leaves of the residuals."""
+    expected = totals[0].astype(float)
+    for number, (others, rises, _) in totals.items():
+        node = tree[number]
+        if node.left and node.left in totals:
+            continue
+        values = np.full(others.shape, node.value)
+        if node.left:
+            values[node.feature, : node.last_bin + 1] = tree[node.left].value
+            values[node.feature, node.last_bin + 1 :] = tree[node.left + 1].value
+        weights = others * units[0] + rises * units[1]
+        expected[2] -= _RESIDUAL_SLOPE * tree_weight * values * weights
+    stump = [Node()]
+    _split(stump, 0, expected, units)
+    return _splits(stump)
 
 
 def boost(
@@ -277,7 +318,7 @@ def boost(
     units = np.array([1.0, positive_weight]) * scale / max(1.0, positive_weight)
     shape = len(rows.cuts), max(map(len, rows.cuts)) + 1
 
-    trees, held = [], []
+    trees, held, likely_root = [], [], {}
     blocks = rows.blocks.map(lambda block: (*block, np.zeros(block[1].shape[1])))
     try:
         for number, tree_weight in enumerate(tree_weights):
@@ -286,8 +327,9 @@ def boost(
                 blocks.checkpoint()
             if not trees:
                 class_counts = _add_up(blocks, _count_root, shape)
-            tree = _grow(blocks, depth, class_counts, units, is_first_tree=not trees)
+            tree, totals = _grow(blocks, depth, class_counts, units, likely_root, not trees)
             trees.append(tree)
+            likely_root = _likely_root(tree, totals, tree_weight, units)
             if len(held) > 1:
                 held.pop(0).unpersist()
             leaves = {n: float(tree_weight * x.value) for n, x in enumerate(tree) if not x.left}

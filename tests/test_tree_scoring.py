@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import day
+from tickerloom.jobs.studies import audit_model
 from tickerloom.models import tree_scoring
 from tickerloom.models.direction import BoostingSettings, DirectionModel, training_set
 from tickerloom.runtime.scratch import materialize
@@ -85,3 +86,28 @@ def test_a_cut_is_compared_once_however_many_splits_use_it(monkeypatch):
     stages = list(tree_scoring._stages(bins, [(splits, leaves)] * 3, [1, 3]))
     assert np.array_equal(stages, [numbers, 3 * numbers])
     assert len(compared) == len(bins)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6])
+def test_scoring_without_a_feature_equals_scoring_with_its_fill_value(rows, depth):
+    model = DirectionModel.fit(training_set(rows), BoostingSettings(2, depth))
+    fill_values = {name: cuts[0] if cuts else 0.0 for name, cuts in model.cut_values().items()}
+    scored = materialize(model.score_without_each(rows, fill_values))
+    filled = {name: rows.withColumn(name, F.lit(value)) for name, value in fill_values.items()}
+    for name, variant in {"": rows, **filled}.items():
+        own = scored.where(F.col("without") == name)
+        assert np.array_equal(probabilities(own), probabilities(model.score(variant)))
+
+
+def test_an_audit_hands_each_test_row_to_the_trees_once(spark, rows, monkeypatch):
+    model = DirectionModel.fit(training_set(rows), BoostingSettings(1, 2))
+    handed, gather = spark.sparkContext.accumulator(0), tree_scoring._gathered
+
+    def counting(batches):
+        for values in gather(batches):
+            handed.add(values.shape[1])
+            yield values
+
+    monkeypatch.setattr(tree_scoring, "_gathered", counting)
+    dated = rows.withColumn("date", F.when(F.col("id") < 500, day(1)).otherwise(day(0)))
+    assert audit_model(model, dated, day(0)).first().test_rows == handed.value == 500

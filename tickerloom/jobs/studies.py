@@ -23,7 +23,7 @@ from tickerloom.models.direction import (
 )
 from tickerloom.operators.splits import class_balance, fittable, split_cutoff
 from tickerloom.runtime.literals import literal_table
-from tickerloom.runtime.parallel import run_together
+from tickerloom.runtime.parallel import run_together, spread_evenly
 from tickerloom.schemas import FEATURES, INDICATORS
 from tickerloom.storage.store import Store
 
@@ -160,12 +160,8 @@ def audit_model(model: DirectionModel, features: DataFrame, cutoff_date: date) -
     means = fittable(features.where(~is_test)).agg(*(F.avg(name).alias(name) for name in names))
     fill_values = means.first().asDict()
 
-    variants = features.where(is_test).withColumn("without", F.explode(F.lit(["", *names])))
-    filled = {
-        name: F.when(F.col("without") == name, fill_values[name]).otherwise(F.col(name))
-        for name in names
-    }
-    scored = model.score(variants.withColumns(filled)).groupBy("without")
+    test = spread_evenly(features.where(is_test))
+    scored = model.score_without_each(test, fill_values).groupBy("without")
     right = F.count_if(F.col("predicted") == F.col("target"))
     tested = scored.agg(F.count("*").alias("test_rows"), (right / F.count("*")).alias("accuracy"))
     results = {row.without: row.asDict() for row in tested.collect()}

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -242,6 +242,20 @@ class DirectionModel:
         scored = rows.select("*", tree_scoring.probability(margins[0]).alias("p_up"))
         return scored.withColumn("predicted", predicted_class(F.col("p_up")))
 
+    def score_without_each(self, rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
+        """Do ``score`` for each row as it is, and with each feature in turn at its fill value.
+
+        ``without`` names that feature, or is empty. A row is read and binned once for them all.
+        """
+        names, fills = self.features, [fill_values[name] for name in self.features]
+        margins = tree_scoring.margins_without_each(self._trees, names, fills)
+        scored = rows.select("*", F.posexplode(margins).alias("_variant", "_margin")).select(
+            *rows.columns,
+            F.lit(["", *names])[F.col("_variant")].alias("without"),
+            tree_scoring.probability(F.col("_margin")).alias("p_up"),
+        )
+        return scored.withColumn("predicted", predicted_class(F.col("p_up")))
+
     def first_trees(self, count: int) -> "DirectionModel":
         """Give the model that boosting had after ``count`` trees, without fitting again."""
         return DirectionModel(self._assembler, self._tree_range(0, count))

@@ -6,7 +6,7 @@ cut. Each cut is compared once, however many splits use it, and rows pass down t
 
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -93,39 +93,94 @@ def _leaf_numbers(members: np.ndarray, row_count: int) -> np.ndarray:
     return numbers
 
 
+def _compared(bins: np.ndarray, trees: Sequence[Tree]) -> dict[Cut, np.ndarray]:
+    """Mark the rows that each cut of the trees sends right."""
+    used = {split[:2] for splits, _ in trees for split in splits.values()}
+    return {cut: _rows_above(bins[cut[0]], cut[1]) for cut in sorted(used)}
+
+
+def _leaf_values(tree: Tree, above: Mapping[Cut, np.ndarray], row_count: int) -> np.ndarray:
+    numbers = _leaf_numbers(_leaf_members(tree, above, row_count), row_count)
+    return np.take(list(tree[1].values()), numbers, mode="wrap")
+
+
 def _stages(bins: np.ndarray, trees: Sequence[Tree], stops: Sequence[int]) -> Iterator[np.ndarray]:
     """Give the margins of a block after each of ``stops`` trees."""
-    used = {split[:2] for splits, _ in trees for split in splits.values()}
-    above = {cut: _rows_above(bins[cut[0]], cut[1]) for cut in sorted(used)}
-    margin = np.zeros(bins.shape[1])
+    above, margin = _compared(bins, trees), np.zeros(bins.shape[1])
     for count, tree in enumerate(trees, start=1):
-        numbers = _leaf_numbers(_leaf_members(tree, above, len(margin)), len(margin))
-        margin += np.take(list(tree[1].values()), numbers, mode="wrap")
+        margin += _leaf_values(tree, above, len(margin))
         if count in stops:
             yield margin.copy()
 
 
-def margins(model: GBTClassificationModel, features: Sequence[str], stops: Sequence[int]) -> Column:
-    """List a row's margins after the ascending numbers of trees in ``stops``.
+def _without(tree: Tree, fixed_feature: int, fixed_bin: int) -> Tree:
+    """Give what is left of a tree for rows that all have the same bin of one feature."""
+    splits, leaves, pending = {}, {}, [(0, 0)]
+    while pending:
+        number, original = pending.pop()
+        if original in tree[1]:
+            leaves[number] = tree[1][original]
+            continue
+        feature, last_bin, child = tree[0][original]
+        if feature == fixed_feature:
+            pending.append((number, child + (fixed_bin > last_bin)))
+        else:
+            left = 2 * len(splits) + 1
+            splits[number] = feature, last_bin, left
+            pending += (left + 1, child + 1), (left, child)
+    return splits, leaves
 
-    A feature that is null or NaN fails the job, as it does in MLlib.
-    """
-    cuts, trees = _read_model(model)
+
+def _variant_margins(bins: np.ndarray, variants: Sequence[Sequence[Tree]]) -> np.ndarray:
+    """Give a line of margins for each form of the trees. Each tree's first form is the whole."""
+    above = _compared(bins, [forms[0] for forms in variants])
+    totals = np.zeros((len(variants[0]), bins.shape[1]))
+    for forms in variants:
+        of_whole = _leaf_values(forms[0], above, bins.shape[1])
+        for margin, tree in zip(totals, forms):
+            margin += of_whole if tree == forms[0] else _leaf_values(tree, above, len(margin))
+    return totals
+
+
+def _binned(values: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    if np.isnan(values).any():
+        raise ValueError("Cannot score a row with a null or NaN feature.")
     kind = np.min_scalar_type(max(map(len, cuts)))
+    return np.array([*map(np.searchsorted, cuts, values)]).astype(kind)
+
+
+def _by_block(features: Sequence[str], cuts: Sequence[np.ndarray], lines_of: Callable) -> Column:
+    """List a row's entries in the lines of margins that ``lines_of`` makes of a block's bins."""
 
     @F.arrow_udf("array<double>")
     def tree_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in _gathered(batches):
-            if np.isnan(values).any():
-                raise ValueError("Cannot score a row with a null or NaN feature.")
-            bins = np.array([*map(np.searchsorted, cuts, values)]).astype(kind)
-            stages = np.column_stack(list(_stages(bins, trees, stops)))
-            offsets = np.arange(len(stages) + 1) * stages.shape[1]
-            yield pa.ListArray.from_arrays(offsets, stages.ravel())
+            by_row = np.column_stack(list(lines_of(_binned(values, cuts))))
+            offsets = np.arange(len(by_row) + 1) * by_row.shape[1]
+            yield pa.ListArray.from_arrays(offsets, by_row.ravel())
 
     return tree_margins(F.struct(*(F.col(name).cast("double") for name in features)))
 
 
+def margins(model: GBTClassificationModel, features: Sequence[str], stops: Sequence[int]) -> Column:
+    """List a row's margins after the ascending numbers of trees in ``stops``.
+
+    A feature that is null or NaN fails the job, as it does in MLlib.
+    """
+    cuts, trees = _read_model(model)
+    return _by_block(features, cuts, lambda bins: _stages(bins, trees, stops))
+
+
+def margins_without_each(
+    model: GBTClassificationModel, features: Sequence[str], fill_values: Sequence[float]
+) -> Column:
+    """List a row's margin, and then its margins with each feature in turn at its fill value."""
+    cuts, trees = _read_model(model)
+    fixed = list(enumerate(_binned(np.array(fill_values, float), cuts).tolist()))
+    variants = [[tree, *(_without(tree, *place) for place in fixed)] for tree in trees]
+    return _by_block(features, cuts, lambda bins: _variant_margins(bins, variants))
+
+
 def probability(margin: Column) -> Column:
     """Turn a margin into the probability of class 1."""
     return 1 - 1 / (1 + F.exp(2 * margin))

@@ -92,7 +92,16 @@ def train_and_publish(
 def retrain(
     store: Store, scorer: NamedScorer, settings: BoostingSettings = BoostingSettings()
 ) -> dict[str, object]:
-    """Build features from the stored prices and news, save the unseen ones, train and publish."""
-    features = materialize(build_features(store, scorer))
-    save_features(store, features, scorer_name=scorer.name)
+    """Build features from the stored prices and news, save the unseen ones, train and publish.
+
+    A table without rows takes them all and is trained on directly. Any other may hold outdated
+    rows, so the fresh ones are kept beside it.
+    """
+    features = build_features(store, scorer)
+    with store.features.pinned():
+        if store.features.is_blank():
+            features = save_features(store, features, scorer_name=scorer.name)
+        else:
+            features = materialize(features)
+            save_features(store, features, scorer_name=scorer.name)
     return train_and_publish(store, features, settings)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bar, day, tuples
 from tickerloom.jobs.features import save_features
+from tickerloom.jobs.training import evaluate
 from tickerloom.operators import keys
 from tickerloom.operators.keys import join_lookup, narrow_to_keys
 from tickerloom.operators.sentiment import add_daily_totals
@@ -175,3 +176,17 @@ def test_the_search_for_unseen_features_gets_more_tasks_as_the_table_grows(
             shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", physical_plan(unseen))
             assert shuffles == [str(tasks)] * 2
         assert tuples(unseen, "*") == tuples(fresh.where("target = 1"), "*")
+
+
+def test_test_rows_that_lie_together_are_scored_on_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(parallel, "_SMALLEST_SCAN_SPLIT", 1)
+    cores, shares = spark.sparkContext.defaultParallelism, []
+    stored = spark.range(0, 400 * cores, 1, 4).withColumn("target", F.col("id") % 2)
+
+    def score(rows):
+        shares.extend(tuples(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return rows.withColumn("predicted", F.lit(1))
+
+    results = evaluate(SimpleNamespace(score=score), stored.where(F.col("id") >= 300 * cores))
+    assert (results["test_rows"], results["accuracy"]) == (100 * cores, 0.5)
+    assert shares == [(100,)] * cores

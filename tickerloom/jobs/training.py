@@ -14,6 +14,7 @@ from tickerloom.models.direction import BoostingSettings, DirectionModel, Traini
 from tickerloom.operators.quality import classification_metrics
 from tickerloom.operators.sentiment import NamedScorer
 from tickerloom.operators.splits import split_cutoff
+from tickerloom.runtime.parallel import spread_evenly
 from tickerloom.runtime.scratch import materialize
 from tickerloom.storage.store import Store
 
@@ -44,7 +45,8 @@ def hold_out(features: DataFrame) -> Holdout:
 
 def evaluate(model: DirectionModel, rows: DataFrame) -> dict[str, float]:
     """Give ``test_rows``, the confusion counts and the four metrics of a model on labelled rows."""
-    results = classification_metrics(model.score(rows), actual="target").first().asDict()
+    scored = model.score(spread_evenly(rows))
+    results = classification_metrics(scored, actual="target").first().asDict()
     return {"test_rows": sum(results[cell] for cell in CONFUSION_CELLS), **results}
 
 

@@ -1,6 +1,7 @@
 """The weekly run, and the forecasts and answers that are served from its store."""
 
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.builders import (
     write_rows,
 )
 from tests.failures import stopping_before_commit
+from tickerloom.jobs import onboarding
 from tickerloom.models import registry
 from tickerloom.models.direction import DirectionModel
 from tickerloom.operators.features import latest_rows
@@ -240,3 +242,22 @@ def test_a_restarted_onboarding_adds_only_the_new_tickers(spark, weekly, tmp_pat
     assert [table.read().count() for table in stored] == [422 + 26, 1 + 2, 361 + 3, 3 + 1, 1]
     newest = features.latest_features(spark, data, store.location, TODAY, ["LONG"])
     assert newest.first().sentiment_score == 0.5
+
+
+def test_onboarding_builds_features_from_the_new_tickers_headlines_alone(
+    spark, weekly, tmp_path, monkeypatch
+):
+    store = Store(spark, str(shutil.copytree(weekly[0].location, tmp_path / "store")))
+    data = data_folder(
+        tmp_path / "data",
+        assets=[asset("LATE")],
+        vendor_bars=[landed_bar(1, "LATE", 151, 5.0)],
+        news_responses=[reply(9, "LATE", [article("soars", f"{day(151)}T09:00:00Z")])],
+        sentiment_lexicon=LEXICON,
+    )
+    build = Mock(wraps=onboarding.feature_rows)
+    monkeypatch.setattr(onboarding, "feature_rows", build)
+    serving.onboard_tickers(spark, data, store.location, TODAY)
+    news = build.call_args.args[1]
+    assert tuples(news, "ticker", "title") == [("LATE", "soars")]
+    assert not any(store.news.path in path for path in news.inputFiles())

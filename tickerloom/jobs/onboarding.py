@@ -12,9 +12,12 @@ from tickerloom.models import registry
 from tickerloom.operators.features import feature_rows
 from tickerloom.operators.keys import join_lookup, new_rows
 from tickerloom.operators.sentiment import Scorer
+from tickerloom.runtime.parallel import run_together
 from tickerloom.runtime.scratch import materialize
 from tickerloom.storage.store import Store
 
+_SCORED_NEWS = ("ticker", "published", "title")
+
 
 def onboard_tickers(
     store: Store,
@@ -38,9 +41,13 @@ def onboard_tickers(
     def theirs(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, newcomers, ["ticker"], "left_semi")
 
-    load_prices(store, newcomers, theirs(landed_bars), today, label)
-    load_replies(store, newcomers, theirs(responses), label)
-    news = theirs(store.news.read_near(newcomers, ("ticker",)))
+    run_together(
+        store.spark,
+        lambda: load_prices(store, newcomers, theirs(landed_bars), today, label),
+        lambda: load_replies(store, newcomers, theirs(responses), label),
+    )
+    # Set apart, their headlines give the feature build its size, and not all stored news does.
+    news = materialize(theirs(store.news.read_near(newcomers, ("ticker",)).select(*_SCORED_NEWS)))
     store.features.insert_new(feature_rows(store.prices.read_label(label), news, scorer), label)
     features = store.features.read_label(label)
     forecasts = store_forecasts(store, features, run_id, model, today, label)
